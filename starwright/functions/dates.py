@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def number_date(number: ColumnOrName) -> Column:
     return F.when(names_a_month, F.when(names_a_day, F.make_date(year, month, day)))
 
 
+def day_number(day: date) -> int:
+    """The date as yyyyMMdd. Such numbers sort like dates, so a range on them reaches the scan."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def text_date(text: ColumnOrName) -> Column:
     """ISO text as a date. A bare year or month means its first day; other text gives null."""
     text = as_column(text)

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import month_number
 from starwright.plans.products import product_attributes
-from starwright.reports.lines import order_lines, summed
+from starwright.reports.lines import dated_lines, summed
 from starwright.sources.tables import SourceTables
 
 HISTORY_START = date(2022, 1, 1)
 HISTORY_MONTHS = 36
 
 
-def _position(start: date) -> Column:
-    return (month_number("order_month") - month_number(F.lit(start))).alias("position")
-
-
 def forecast_next_year(monthly: DataFrame, series: str, start: date, months: int) -> DataFrame:
     """Forecast each series for the twelve months after a history of ``months`` from ``start``.
 
@@ -30,9 +26,10 @@ def forecast_next_year(monthly: DataFrame, series: str, start: date, months: int
     if months <= 12:
         raise ValueError("telling trend from season takes more than twelve months of history")
     position, offset = F.col("position"), F.col("offset")
+    elapsed = month_number("order_month") - month_number(F.lit(start))
     amounts = F.map_from_entries(F.collect_list(F.struct(position, "sales_amount")))
     filled = (
-        monthly.groupBy(series, _position(start))
+        monthly.groupBy(series, elapsed.alias("position"))
         .agg(*summed("sales_amount"))
         .groupBy(series)
         .agg(amounts.alias("amounts"))
@@ -61,9 +58,10 @@ def forecast_category_sales(
 ) -> DataFrame:
     """Forecast the monthly sales of each product category for the year after the history."""
     sources = SourceTables(spark, source_dir)
+    years, month = divmod(start.month - 1 + months, 12)
+    last_day = date(start.year + years, month + 1, 1) - timedelta(days=1)
     monthly = (
-        order_lines(sources)
-        .where(_position(start).between(0, months - 1))
+        dated_lines(sources, start.replace(day=1), last_day)
         .groupBy("product_key", "order_month")
         .agg(*summed("sales_amount"))
         .join(product_attributes(sources, "category"), "product_key", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
-from starwright.reports.lines import order_count, order_lines, summed
+from starwright.reports.lines import dated_lines, order_count, summed
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
@@ -18,9 +18,9 @@ MEASURES = ("recency_days", "order_count", "sales_amount")
 
 
 def buying_habits(lines: DataFrame, run_date: date) -> DataFrame:
-    """Per customer, the ``MEASURES`` over its paid lines from before the run date."""
+    """Per customer, the ``MEASURES`` over its lines that have a positive amount."""
     return (
-        lines.where((F.col("sales_amount") > 0) & (F.col("order_date") < run_date))
+        lines.where(F.col("sales_amount") > 0)
         .dropna(subset=["customer_id"])
         .groupBy("customer_id")
         .agg(
@@ -57,5 +57,5 @@ def learn_customer_segments(
     spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, segments: int = 5
 ) -> DataFrame:
     """Sort the buyers into segments by how recently, how often and how much they buy."""
-    lines = order_lines(SourceTables(spark, source_dir))
+    lines = dated_lines(SourceTables(spark, source_dir), last=run_date - timedelta(days=1))
     return assign_segments(buying_habits(lines, run_date), segments)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.defaults import CUT_OFF
 from starwright.operators.joins import lookup
 from starwright.plans.products import product_attributes
-from starwright.plans.silver import clean_sales
+from starwright.reports.lines import dated_lines
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
@@ -73,10 +73,9 @@ def learn_shipping_days(
 ) -> DataFrame:
     """Learn from the lines ordered before the cut-off, and predict the delay of all later ones."""
     sources = SourceTables(spark, source_dir)
-    lines = clean_sales(sources["crm_sales_details"])
     categories = product_attributes(sources, "category")
-    history = with_features(lines.where(F.col("order_date") < cut_off), categories)
-    recent = with_features(lines.where(F.col("order_date") >= cut_off), categories)
+    history = with_features(dated_lines(sources, last=cut_off - timedelta(days=1)), categories)
+    recent = with_features(dated_lines(sources, first=cut_off), categories)
     return predict_days(history, recent).select(
         "order_num", "product_key", "order_date", "actual_days", "predicted_days"
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.skew import find_hot_keys, is_small
+from starwright.operators.skew import find_hot_keys, is_small, will_be_broadcast
 
 _ROW_SALT, _TABLE_SALT, _MATCHED = "_row_salt", "_table_salt", "_matched"
 
@@ -50,7 +50,7 @@ def fan_out(rows: DataFrame, table: DataFrame, on: str, like: DataFrame | None =
     A key can be hot on either side or both. Each side salts its own hot keys and is copied for the
     other's, so the matches of one key are worked off as a grid of pieces.
     """
-    if is_small(table):
+    if will_be_broadcast(table):
         return rows.join(table, on, "left")
     table = table.where(F.col(on).isNotNull())
     hot_rows = find_hot_keys(rows if like is None else like, on)

@@ -24,10 +24,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all input of the rows fits ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= _broadcast_limit(rows)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own upper estimate of the rows lets it broadcast them unasked."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_limit(rows)
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.frames import record, unfold
+from starwright.operators.frames import record
 from starwright.operators.joins import flag_missing
 from starwright.sources.tables import Tables
 
@@ -49,13 +49,11 @@ class RowRule(Rule):
         return sum(F.count_if(finding.broken) for finding in self.findings())
 
     def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        findings = self.findings()
-        return (
-            rows.where(reduce(or_, (finding.broken for finding in findings)))
-            .select("*", unfold(record(_broken=f.broken, **f.details) for f in findings))
-            .where("_broken")
-            .drop("_broken")
-        )
+        described = F.array(*(record(_broken=f.broken, **f.details) for f in self.findings()))
+        # Sound rows generate nothing. A filter would do too, but Spark would push it below the
+        # parsing of dates, and then parse each date again for every comparison.
+        listed = rows.select("*", F.inline(F.when(self.broken(), described)))
+        return listed.where("_broken").drop("_broken")
 
 
 @dataclass(frozen=True)

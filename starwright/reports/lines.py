@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import month_start
+from starwright.functions.dates import day_number, month_start
 from starwright.functions.numbers import total
 from starwright.functions.text import non_empty
 from starwright.plans.silver import clean_sales
@@ -14,7 +16,18 @@ from starwright.sources.tables import Tables
 
 def order_lines(sources: Tables) -> DataFrame:
     """Cleaned lines, repeats included, with order month and year and 0 for an unknown amount."""
-    return clean_sales(sources["crm_sales_details"]).withColumns(
+    return _for_reports(sources["crm_sales_details"])
+
+
+def dated_lines(sources: Tables, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The ``order_lines`` that have an order date, from ``first`` to ``last`` inclusive."""
+    in_period = F.col("sls_order_dt").between(day_number(first), day_number(last))
+    lines = _for_reports(sources["crm_sales_details"].where(in_period))
+    return lines.where(F.col("order_date").isNotNull())
+
+
+def _for_reports(raw_lines: DataFrame) -> DataFrame:
+    return clean_sales(raw_lines).withColumns(
         {
             "sales_amount": F.coalesce("sales_amount", F.lit(0.0)),
             "order_month": month_start("order_date"),
@@ -23,11 +36,6 @@ def order_lines(sources: Tables) -> DataFrame:
     )
 
 
-def dated_lines(sources: Tables) -> DataFrame:
-    """The ``order_lines`` that have an order date."""
-    return order_lines(sources).where(F.col("order_date").isNotNull())
-
-
 def line_count() -> Column:
     """Aggregate: the number of lines."""
     return F.count("*").alias("line_count")

@@ -129,8 +129,7 @@ def report_shipping_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
     shipped = F.when(plausible("ship_date") >= F.col("order_date"), F.col("ship_date"))
     histogram = (
-        order_lines(SourceTables(spark, source_dir))
-        .where(F.col("order_date").between(FIRST_SALES_DATE, LAST_SALES_DATE))
+        dated_lines(SourceTables(spark, source_dir), FIRST_SALES_DATE, LAST_SALES_DATE)
         .groupBy("order_month", F.datediff(shipped, "order_date").alias("days"))
         .agg(
             line_count(),
