@@ -6,6 +6,10 @@ session runs in ANSI mode: what cannot be read becomes null.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +19,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR. There must be at least one."""
+    return reduce(or_, conditions)

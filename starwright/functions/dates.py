@@ -12,6 +12,8 @@ from starwright.functions import ColumnOrName, as_column
 # yyyy, yyyy-M or yyyy-M-d; a time may follow a whole date after a space or a T.
 TEXT_DATE_PATTERN = r"(?s)\A\s*(?!0000)[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[ T].*)?)?)?\s*\z"
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def number_date(number: ColumnOrName) -> Column:
     """An integer of the form yyyyMMdd as a date; null unless it has eight digits and names a day.
@@ -53,3 +55,13 @@ def month_number(day: ColumnOrName) -> Column:
 def moment(value: datetime) -> Column:
     """A zone-less timestamp literal, which means the same in every session time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_stamp(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as the zone-less one that UTC shows, in any session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+
+
+def utc_instant(stamp: ColumnOrName) -> Column:
+    """The reverse of ``utc_stamp``: a zone-less UTC stamp as a zoned timestamp."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", moment(_EPOCH), stamp))

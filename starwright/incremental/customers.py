@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starwright.defaults import CUT_OFF
 from starwright.incremental.deliveries import split_at
-from starwright.operators.versions import change_history
+from starwright.operators.versions import as_of, change_history
 from starwright.operators.winners import greatest_per_key
 from starwright.plans.customers import RECORD_RANKING
-from starwright.plans.silver import customer_columns
+from starwright.plans.silver import clean_sales, customer_columns
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import ARRIVED_AT, SourceTables
 from starwright.sources.versioned import VersionedTable
@@ -85,6 +85,17 @@ def attribute_history(crm: DataFrame) -> DataFrame:
     return change_history(states, "customer_id", ARRIVED_AT, TRACKED)
 
 
+def with_customer_version(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the version of its customer that was known when a cleaned line's order day ended."""
+    # With one version per day, the calendar bounds what a hot customer's tasks are each given.
+    daily = greatest_per_key(
+        history.withColumn("known_since", F.col("valid_from").cast("date")),
+        ["customer_id", "known_since"],
+        ["version_no", "marital_status", "gender"],
+    )
+    return as_of(lines, daily, "customer_id", "order_date", "known_since").drop("known_since")
+
+
 def customer_dim_upsert(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
@@ -103,3 +114,12 @@ def customer_history_scd2(
     """Replace Silver ``customer_history``: one row per customer and period without a change."""
     history = attribute_history(SourceTables(spark, source_dir)["crm_cust_info"])
     return Lake(spark, lake_dir).replace(SILVER, "customer_history", history)
+
+
+def fact_customer_version_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with its customer as recorded on the order day, rather than as of today."""
+    sources = SourceTables(spark, source_dir)
+    lines = clean_sales(sources["crm_sales_details"]).select(
+        "order_num", "product_key", "customer_id", "order_date", "sales_amount"
+    )
+    return with_customer_version(lines, attribute_history(sources["crm_cust_info"]))

@@ -19,14 +19,6 @@ def next_key(known: DataFrame | None, surrogate: str) -> int:
     return 1 if known is None else (known.agg(F.max(surrogate)).first()[0] or 0) + 1
 
 
-def number_unseen(
-    entries: DataFrame, known: DataFrame | None, natural: str, surrogate: str, first: int
-) -> DataFrame:
-    """Those of the entries, one per natural key, that ``known`` lacks, numbered from ``first``."""
-    unseen = entries if known is None else entries.join(known, natural, "left_anti")
-    return number_rows(unseen, [natural], surrogate, first)
-
-
 def extend_key_map(
     lake: Lake, table: str, entries: DataFrame, natural: str, surrogate: str
 ) -> DataFrame:
@@ -37,8 +29,9 @@ def extend_key_map(
     schema = StructType([StructField(surrogate, LongType()), *entries.schema])
     known = lake.read_loads(GOLD, table, schema) if lake.has(GOLD, table) else None
     first = next_key(known, surrogate)
+    unseen = entries if known is None else entries.join(known, natural, "left_anti")
     # Naming a load by its first key means that it can never land on an earlier one.
-    lake.add_load(GOLD, table, number_unseen(entries, known, natural, surrogate, first), first)
+    lake.add_load(GOLD, table, number_rows(unseen, [natural], surrogate, first), first)
     return lake.read_loads(GOLD, table, schema).drop(LOAD_ID)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import total
 from starwright.incremental.customers import RECORD, as_records, with_attributes
 from starwright.incremental.deliveries import arrival_years, arrived_in
-from starwright.incremental.keys import next_key, number_unseen
+from starwright.incremental.keys import next_key
 from starwright.operators.frames import stack
 from starwright.operators.joins import lookup
 from starwright.plans.silver import clean_sales
@@ -29,18 +29,21 @@ def update_dimension(lake: Lake, crm: DataFrame, lines: DataFrame, load_id: int)
     A row remembers the load that added it and the first that brought its CRM record.
     """
     table = VersionedTable(lake, GOLD, DIMENSION)
-    known = table.read()
-    records = as_records(crm).withColumn("completed_by", F.lit(load_id))
-    ids = stack(rows.select("customer_id") for rows in (records, lines)).dropna().distinct()
-    first = next_key(known, "customer_sk")
-    added = number_unseen(ids, known, "customer_id", "customer_sk", first)
+    # New keys may leave gaps, so each task can give them out alone. The write then freezes them.
+    new_key = next_key(table.read(), "customer_sk") + F.monotonically_increasing_id()
 
     def combine(rows: DataFrame) -> DataFrame:
         earliest = (F.min(name).alias(name) for name in ("customer_sk", "added_by", "completed_by"))
         merged = rows.groupBy("customer_id").agg(*earliest, F.max(RECORD).alias(RECORD))
-        return with_attributes(merged).withColumn("is_placeholder", F.col(RECORD).isNull())
+        keyed = merged.withColumn("customer_sk", F.coalesce("customer_sk", new_key))
+        return with_attributes(keyed).withColumn("is_placeholder", F.col(RECORD).isNull())
 
-    table.merge(stack([records, added.withColumn("added_by", F.lit(load_id))]), combine)
+    records = as_records(crm).withColumn("completed_by", F.lit(load_id))
+    buyers = lines.select("customer_id").dropna().distinct()
+    sightings = stack([records, buyers]).withColumns(
+        {"added_by": F.lit(load_id), "customer_sk": F.lit(None).cast("bigint")}
+    )
+    table.merge(sightings, combine)
     return table.read()
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.skew import find_hot_keys, is_small, will_be_broadcast
+from starwright.operators.skew import find_hot_keys, input_bytes, is_small, will_be_broadcast
+from starwright.sources.scratch import materialize
 
-_ROW_SALT, _TABLE_SALT, _MATCHED = "_row_salt", "_table_salt", "_matched"
+_SALT, _MATCHED = "_salt", "_matched"
 
 
 def lookup(
@@ -30,39 +31,66 @@ def lookup(
     if not hot:
         return rows.join(table, keys, "left")
     return (
-        rows.withColumn(_ROW_SALT, hot.salt(rows))
-        .join(table.withColumn(_ROW_SALT, hot.every_salt()), [*keys, _ROW_SALT], "left")
-        .drop(_ROW_SALT)
+        rows.withColumn(_SALT, hot.salt(rows))
+        .join(table.withColumn(_SALT, hot.every_salt()), [*keys, _SALT], "left")
+        .drop(_SALT)
     )
 
 
-def flag_missing(
-    rows: DataFrame, key: str, known: DataFrame, flag: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``flag``: true where ``key`` is null or not among the values in ``known``'s one column."""
-    present = known.toDF(key).distinct().withColumn(flag, F.lit(False))
-    return lookup(rows, present, key, like).withColumn(flag, F.col(flag).isNull())
+def flag_missing(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``missing_KEY`` for each key column: true where it is null or not a ``known`` value.
+
+    Each of ``known`` has one column. Where that is too large to broadcast and the rows are larger
+    still, only their distinct keys meet it. The unknown keys that remain are usually few, so the
+    rows themselves needn't be shuffled.
+    """
+    flagged = rows
+    for key, values in known.items():
+        present = values.toDF(key).distinct()
+        if is_small(present) or input_bytes(rows) <= input_bytes(present):
+            listed, missing = present, F.col(_MATCHED).isNull()
+        else:
+            listed = materialize(rows.select(key).distinct().join(present, key, "left_anti"))
+            missing = F.col(_MATCHED).isNotNull() | F.col(key).isNull()
+        marked = lookup(flagged, listed.withColumn(_MATCHED, F.lit(True)), key, like=rows)
+        flagged = marked.select(*flagged.columns, missing.alias(f"missing_{key}"))
+    return flagged
 
 
-def fan_out(rows: DataFrame, table: DataFrame, on: str, like: DataFrame | None = None) -> DataFrame:
-    """Left join in which ``table`` may repeat its key: a row comes out once for every match.
+def fan_out(
+    rows: DataFrame, *tables: DataFrame, on: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Left joins to tables that may repeat the key: a row comes out once per mix of its matches.
 
-    A key can be hot on either side or both. Each side salts its own hot keys and is copied for the
-    other's, so the matches of one key are worked off as a grid of pieces.
+    A key can be hot on any side. Each side salts its own hot keys and is copied for those of the
+    others, so the matches of one key are worked off as a grid of pieces. All sides share the grid,
+    and the rows are shuffled once however many tables they meet.
     """
-    if will_be_broadcast(table):
-        return rows.join(table, on, "left")
-    table = table.where(F.col(on).isNotNull())
-    hot_rows = find_hot_keys(rows if like is None else like, on)
-    hot_table = find_hot_keys(table, on)
-    if not hot_rows and not hot_table:
-        return rows.join(table, on, "left")
-
-    left = rows.withColumn(_ROW_SALT, hot_rows.salt(rows))
-    right = table.withColumns({_TABLE_SALT: hot_table.salt(table), _MATCHED: F.lit(True)})
-    joined = left.withColumn(_TABLE_SALT, hot_table.every_salt()).join(
-        right.withColumn(_ROW_SALT, hot_rows.every_salt()), [on, _ROW_SALT, _TABLE_SALT], "left"
-    )
-    # A key that is hot in the table has matches, so a copy that met an empty piece is no orphan.
-    is_result = F.col(_MATCHED).isNotNull() | (hot_table.piece_count() == 1)
-    return joined.where(is_result).drop(_ROW_SALT, _TABLE_SALT, _MATCHED)
+    large = []
+    joined = rows
+    for table in tables:
+        if will_be_broadcast(table):
+            joined = joined.join(table, on, "left")
+        else:
+            large.append(table.where(F.col(on).isNotNull()))
+    if not large:
+        return joined
+
+    hot = [find_hot_keys(side, on) for side in (rows if like is None else like, *large)]
+    salts = {f"{_SALT}_{i}": keys for i, keys in enumerate(hot) if keys}
+
+    def on_grid(side: DataFrame, place: int) -> DataFrame:
+        spread = side
+        for salt, keys in salts.items():
+            spread = spread.withColumn(
+                salt, keys.salt(side) if keys is hot[place] else keys.every_salt()
+            )
+        return spread
+
+    joined = on_grid(joined, 0)
+    for place, table in enumerate(large, start=1):
+        matches = on_grid(table, place).withColumn(_MATCHED, F.lit(True))
+        # A key that is hot in the table has matches, so a copy that met none is no orphan.
+        is_result = F.col(_MATCHED).isNotNull() | (hot[place].piece_count() == 1)
+        joined = joined.join(matches, [on, *salts], "left").where(is_result).drop(_MATCHED)
+    return joined.drop(*salts)

@@ -1,7 +1,7 @@
 """The Bronze layer: source CSV files as Parquet tables, with nothing lost and nothing cleaned.
 
-Every cell stays text. A type guessed from today's files would drop leading zeros and change with
-tomorrow's; Silver applies the declared types instead.
+By default every cell stays text. A type guessed from today's files would drop leading zeros and
+change with tomorrow's; Silver applies the declared types either way.
 """
 
 from __future__ import annotations
@@ -12,18 +12,19 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.csv_text import fitting_types, narrowest_type
 from starwright.operators.frames import record, stack, summary_rows
 from starwright.session import run_together
-from starwright.sources.csv_files import CsvFolder, CsvTable
-from starwright.sources.lake import BRONZE, Lake
+from starwright.sources.csv_files import CsvTable
+from starwright.sources.csv_folder import CsvFolder
+from starwright.sources.lake import BRONZE, INGEST_TIME, SOURCE_SYSTEM, Lake
 
 log = logging.getLogger(__name__)
 
-INGEST_TIME, SOURCE_SYSTEM, SOURCE_FILE = "_ingest_ts", "_source_system", "_source_file"
 REFUSED_FILES = "refused_files"
 
 INVENTORY_SCHEMA = (
-    "source_system string, table_name string, column_name string, "
+    "source_system string, table_name string, column_name string, stored_type string, "
     "file_count bigint, row_count bigint, filled_count bigint"
 )
 
@@ -44,7 +45,25 @@ def stamp(rows: DataFrame, system: str) -> DataFrame:
     return rows.withColumns({INGEST_TIME: F.current_timestamp(), SOURCE_SYSTEM: F.lit(system)})
 
 
-def load_bronze(folder: CsvFolder, lake: Lake) -> dict[CsvTable, DataFrame]:
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type that holds all its cells. This takes one scan."""
+    cells = _by_place(rows)
+    fitting = cells.select(*(fitting_types(place).alias(place) for place in cells.columns))
+    types = fitting.agg(*(narrowest_type(F.bit_and(place)) for place in cells.columns)).first()
+    # The files name no time zone, so their timestamps are stored without one.
+    stored = (kind.replace("timestamp", "timestamp_ntz") for kind in types)
+    typed = (F.col(place).cast(kind) for place, kind in zip(cells.columns, stored, strict=True))
+    return cells.select(*typed).toDF(*rows.columns)
+
+
+def _by_place(rows: DataFrame) -> DataFrame:
+    """Header names may hold dots and backticks, so columns are addressed by their position."""
+    return rows.toDF(*(f"_{i}" for i in range(len(rows.columns))))
+
+
+def load_bronze(
+    folder: CsvFolder, lake: Lake, infer_types: bool = False
+) -> dict[CsvTable, DataFrame]:
     """Replace the Bronze table of every source table in the folder, and return them as stored.
 
     Refused files don't stop the load; the Bronze table ``refused_files`` lists them with reasons.
@@ -52,8 +71,9 @@ def load_bronze(folder: CsvFolder, lake: Lake) -> dict[CsvTable, DataFrame]:
     tables = folder.read_tables()
 
     def load(table: CsvTable) -> DataFrame:
+        rows = with_inferred_types(tables[table]) if infer_types else tables[table]
         place = bronze_table(table.system, table.name)
-        return lake.replace(BRONZE, place, stamp(tables[table], table.system))
+        return lake.replace(BRONZE, place, stamp(rows, table.system))
 
     _report_refusals(folder.files, lake)
     return run_together(lake.spark, load, tables)
@@ -67,29 +87,32 @@ def _report_refusals(files: DataFrame, lake: Lake) -> None:
 
 
 def inventory(spark: SparkSession, stored: dict[CsvTable, DataFrame]) -> DataFrame:
-    """Per stored table and source column: the table's files and rows, and the non-null cells."""
+    """Per stored table and source column: its type and non-null cells, and the table's size."""
 
     def describe(table: CsvTable, rows: DataFrame) -> DataFrame:
-        # Header names may hold dots and backticks, so the columns are addressed by position.
-        by_place = rows.toDF(*(f"_{i}" for i in range(len(rows.columns))))
+        types = dict(rows.dtypes)
         per_column = (
             record(
                 source_system=table.system,
                 table_name=table.name,
                 column_name=name,
+                stored_type=types[name],
                 file_count=F.lit(table.file_count).cast("bigint"),
                 row_count=F.count("*"),
                 filled_count=F.count(f"_{i}"),
             )
             for i, name in enumerate(table.columns)
         )
-        return summary_rows(by_place, per_column)
+        return summary_rows(_by_place(rows), per_column)
 
     if not stored:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
     return stack(describe(table, rows) for table, rows in stored.items())
 
 
-def ingest_folder(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def ingest_folder(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, infer_types: bool = False
+) -> DataFrame:
     """Load all source files below ``input_dir`` into Bronze, and return the ``inventory``."""
-    return inventory(spark, load_bronze(CsvFolder(spark, input_dir), Lake(spark, lake_dir)))
+    stored = load_bronze(CsvFolder(spark, input_dir), Lake(spark, lake_dir), infer_types)
+    return inventory(spark, stored)

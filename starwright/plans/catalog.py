@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.numbers import total
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import dense_keys, number_rows
 from starwright.plans.customers import current_customers
@@ -116,6 +117,35 @@ def build_fact(lines: DataFrame, keys: Tables, orders: DataFrame) -> DataFrame:
     )
 
 
+def build_order_fact(lines: DataFrame, keys: Tables, orders: DataFrame) -> DataFrame:
+    """One fact row per order: its totals, the day it was placed and its last shipping and due day.
+
+    The order has a customer only if those of its lines that name one agree.
+    """
+    buyer = F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id"))
+    details = {
+        "order_date": F.min("order_date"),
+        "shipping_date": F.max("ship_date"),
+        "due_date": F.max("due_date"),
+        "line_count": F.count("*"),
+        "quantity": total("quantity"),
+        "sales_amount": total("sales_amount"),
+    }
+    totals = (
+        lines.where(F.col("order_num") != "")
+        .groupBy("order_num")
+        .agg(buyer.alias("customer_id"), *(value.alias(name) for name, value in details.items()))
+        .join(orders, "order_num", "left")
+    )
+    return lookup(totals, keys["dim_customers"], "customer_id", like=lines).select(
+        F.col("order_num").alias("order_number"),
+        "customer_key",
+        "salesperson_key",
+        "discount_key",
+        *details,
+    )
+
+
 def with_load_date(rows: DataFrame) -> DataFrame:
     """Add the technical column that says on which day the row was loaded."""
     return rows.withColumn(LOAD_DATE, F.current_date())
@@ -137,7 +167,9 @@ def _load_fact(sources: Tables, lake: Lake, keys: Tables) -> DataFrame:
 def load_catalog(sources: Tables, lake: Lake) -> Tables:
     """Replace the whole catalog star in the lake and return it as stored."""
     stored = run_together(lake.spark, lambda name: _load_dimension(sources, lake, name), DIMENSIONS)
-    keys = {name: stored[name].select(d.business_key, d.surrogate) for name, d in DIMENSIONS.items()}
+    keys = {
+        name: stored[name].select(d.business_key, d.surrogate) for name, d in DIMENSIONS.items()
+    }
     return {**stored, "fact_sales": _load_fact(sources, lake, keys)}
 
 
@@ -179,3 +211,14 @@ def catalog_fact_sales(
     """
     sources = SourceTables(spark, source_dir)
     return _load_fact(sources, Lake(spark, lake_dir), dimension_keys(spark, sources))
+
+
+def catalog_fact_orders(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Replace the catalog's ``fact_orders``, on which orders can be counted like lines."""
+    sources = SourceTables(spark, source_dir)
+    keys = dimension_keys(spark, sources, "dim_customers", "dim_salesperson", "dim_discount")
+    lines = clean_sales(sources["crm_sales_details"])
+    fact = build_order_fact(lines, keys, order_keys(sources, keys))
+    return _store(Lake(spark, lake_dir), "fact_orders", fact)

@@ -106,14 +106,19 @@ def build_dimension(entity_rows: DataFrame, name: str) -> DataFrame:
 
 def build_fact(silver: Tables, dimensions: Tables) -> DataFrame:
     """Order lines with the surrogates of the stored dimensions, null where nothing matches."""
-    lines = fact = silver["sales"]
-    # The bridges come first: they share one shuffle by order, and multiply the fewest lines.
-    for name, dimension in sorted(DIMENSIONS.items(), key=lambda item: item[1].bridge is None):
-        on = dimension.matched_on
-        keys = dimensions[name].select(on, dimension.surrogate)
-        if dimension.bridge:
-            keys, on = fan_out(silver[dimension.bridge], keys, on).drop(on), "order_num"
-        fact = fan_out(fact, keys, on, like=lines)
+    keys = {
+        name: dimensions[name].select(d.matched_on, d.surrogate) for name, d in DIMENSIONS.items()
+    }
+    by_order = [
+        fan_out(silver[d.bridge], keys[name], on=d.matched_on).drop(d.matched_on)
+        for name, d in DIMENSIONS.items()
+        if d.bridge
+    ]
+    # Products come last: their versions multiply the most lines, which then need no more shuffle.
+    lines = silver["sales"]
+    fact = fan_out(lines, *by_order, on="order_num")
+    fact = fan_out(fact, keys["dim_customers"], on="customer_id", like=lines)
+    fact = fan_out(fact, keys["dim_products"], on="product_key", like=lines)
     surrogates = (F.col(d.surrogate).alias(d.fact_key) for d in DIMENSIONS.values())
     return fact.select("order_num", *surrogates, *LINE_DETAILS)
 
@@ -176,7 +181,7 @@ def key_usage(star: Tables) -> DataFrame:
 def gold_layer_load(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store Silver, store the star from it, and show that the stored keys agree."""
     lake = Lake(spark, lake_dir)
-    silver = load_silver(read_bronze(spark, SourceTables(spark, source_dir).path), lake)
+    silver = load_silver(read_bronze(SourceTables(spark, source_dir)), lake)
     return key_usage(load_gold(silver, lake))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starwright.functions import any_of
 from starwright.operators.frames import stack
 from starwright.operators.joins import flag_missing
 from starwright.plans.gold import DIMENSIONS, FACT, STAR_TABLES, build_dimension, build_fact
@@ -79,13 +80,10 @@ class LoadAttempt:
 
 def with_dangling_flag(star: Tables) -> DataFrame:
     """The fact's keys and ``dangling``: whether one of them is set but not in its dimension."""
-    fact = flagged = star[FACT].select(*(d.fact_key for d in DIMENSIONS.values()))
-    dangling = F.lit(False)
-    for name, dimension in DIMENSIONS.items():
-        known = star[name].select(dimension.surrogate)
-        flagged = flag_missing(flagged, dimension.fact_key, known, f"not_in_{name}", like=fact)
-        dangling |= F.col(f"not_in_{name}") & F.col(dimension.fact_key).isNotNull()
-    return flagged.select(*fact.columns, dangling.alias("dangling"))
+    known = {d.fact_key: star[name].select(d.surrogate) for name, d in DIMENSIONS.items()}
+    loose = (F.col(f"missing_{key}") & F.col(key).isNotNull() for key in known)
+    flagged = flag_missing(star[FACT].select(*known), known)
+    return flagged.select(*known, any_of(loose).alias("dangling"))
 
 
 def resume_load(bronze: Tables, lake: Lake, load_name: str) -> DataFrame:

@@ -21,12 +21,11 @@ from starwright.functions.text import (
     upper_code,
     without_spaces,
 )
-from starwright.operators.frames import normalize_columns, record, stack, summary_rows
+from starwright.operators.frames import record, stack, summary_rows
 from starwright.operators.joins import fan_out
 from starwright.session import run_together
-from starwright.sources import files
 from starwright.sources.lake import SILVER, Lake
-from starwright.sources.tables import MissingSourceError, SourceTables, Tables, conform
+from starwright.sources.tables import SourceTables, Tables
 
 
 def customer_columns() -> list[Column]:
@@ -71,7 +70,7 @@ def with_erp_details(customers: DataFrame) -> DataFrame:
 def clean_customers(crm: DataFrame, erp: DataFrame) -> DataFrame:
     """CRM records, once for each ERP record of the same customer and once if there is none."""
     erp = with_customer_id(erp.select("cid", "bdate", "gen"))
-    return with_erp_details(fan_out(crm.select(customer_columns()), erp, "customer_id"))
+    return with_erp_details(fan_out(crm.select(customer_columns()), erp, on="customer_id"))
 
 
 def clean_categories(categories: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def clean_product_versions(versions: DataFrame) -> DataFrame:
 
 def clean_products(versions: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product version, once for each lookup row of its category and once if there is none."""
-    return fan_out(clean_product_versions(versions), clean_categories(categories), "category_id")
+    return fan_out(clean_product_versions(versions), clean_categories(categories), on="category_id")
 
 
 def clean_sales(lines: DataFrame) -> DataFrame:
@@ -137,15 +136,9 @@ ENTITIES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 BRONZE_INPUTS = tuple(table for _, inputs in ENTITIES.values() for table in inputs)
 
 
-def read_bronze(spark: SparkSession, path_of: Callable[[str], str]) -> Tables:
+def read_bronze(sources: SourceTables) -> Tables:
     """The nine Bronze inputs in their declared types, checked before anything is written."""
-
-    def read(table: str) -> DataFrame:
-        if not files.exists(spark, path_of(table)):
-            raise MissingSourceError(f"Bronze table {table} is missing: {path_of(table)}")
-        return conform(normalize_columns(spark.read.parquet(path_of(table))), table)
-
-    return run_together(spark, read, BRONZE_INPUTS)
+    return run_together(sources.spark, sources.verified, BRONZE_INPUTS)
 
 
 def build_entity(bronze: Tables, entity: str) -> DataFrame:
@@ -166,12 +159,16 @@ def load_silver(bronze: Tables, lake: Lake) -> Tables:
     )
 
 
+def read_silver(lake: Lake) -> Tables:
+    """The Silver tables that an earlier load stored."""
+    return run_together(lake.spark, lambda name: lake.read(SILVER, name), ENTITIES)
+
+
 def silver_layer_load(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the whole Silver layer, and count the rows and nulls of every stored column."""
-    bronze = read_bronze(spark, SourceTables(spark, source_dir).path)
-    stored = load_silver(bronze, Lake(spark, lake_dir))
+    stored = load_silver(read_bronze(SourceTables(spark, source_dir)), Lake(spark, lake_dir))
     return stack(_null_counts(name, rows) for name, rows in stored.items())
 
 

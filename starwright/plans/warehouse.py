@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.frames import stack
 from starwright.plans.bronze import load_bronze
-from starwright.plans.gold import load_gold
+from starwright.plans.gold import load_gold, read_gold
 from starwright.plans.publish import publish_star
-from starwright.plans.silver import BRONZE_INPUTS, load_silver
-from starwright.sources.csv_files import CsvFolder
+from starwright.plans.silver import BRONZE_INPUTS, load_silver, read_bronze, read_silver
+from starwright.quality.checks import enforce
+from starwright.quality.suites import CheckedTables, gold_checks, silver_checks
+from starwright.session import job_description
+from starwright.sources.csv_folder import CsvFolder
 from starwright.sources.database import DatabaseSettings
 from starwright.sources.lake import BRONZE, GOLD, SILVER, Lake
-from starwright.sources.tables import MissingSourceError, conform
+from starwright.sources.tables import MissingSourceError, SourceTables, Tables, conform
 
 log = logging.getLogger(__name__)
 
+LAYERS = (BRONZE, SILVER, GOLD)
+
 # The column that carries the sales amount through each layer.
 AMOUNT_COLUMNS = {
     "crm_sales_details": "sls_sales",
@@ -27,40 +35,85 @@ AMOUNT_COLUMNS = {
 }
 
 
-def load_warehouse(
-    spark: SparkSession,
-    input_dir: str,
-    lake_dir: str | None = None,
-    publish_to: DatabaseSettings | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
+@dataclass(frozen=True)
+class LoadSettings:
+    """What a load reads, where it writes, and how strict it is.
+
+    input_dir: holds ``source_crm``, ``source_erp`` and ``source_marketing``, in which each extract
+        ``NAME.csv`` is a file or a folder of part files.
+    lake_dir: the lake to fill; without one, the tables last as long as the application.
+    app_name: what the load is called in the log and in Spark's job descriptions.
+    layers: the layers to replace. The others are used as they are stored.
+    publish_to: the database that receives Gold; None turns publishing off.
+    enforce_checks: stop with ``QualityError`` before replacing Silver, or before publishing Gold,
+        if one of that layer's checks is violated.
+    multi_line: quoted cells may hold line breaks.
+    infer_types: store Bronze columns in the narrowest type that fits, instead of as text.
+    """
+
+    input_dir: str
+    lake_dir: str | None = None
+    app_name: str = "starwright"
+    layers: Collection[str] = LAYERS
+    publish_to: DatabaseSettings | None = None
+    enforce_checks: bool = False
+    multi_line: bool = False
+    infer_types: bool = False
+
+
+def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     """Replace Bronze, Silver and Gold in turn, each from the stored layer before it, and publish.
 
-    ``input_dir`` holds the folders ``source_crm``, ``source_erp`` and ``source_marketing``, in which
-    each extract ``NAME.csv`` is a file or a folder of part files. Returns the row count of every
-    stored table, and the total sales amount of those that hold order lines.
+    Returns the row count of every table that was stored or published, and the total sales amount of
+    those that hold order lines.
     """
-    lake = Lake(spark, lake_dir)
-    extracts = CsvFolder(spark, input_dir, multipart=True, multi_line=multi_line)
-    bronze = {f"{t.system}_{t.name}": rows for t, rows in load_bronze(extracts, lake).items()}
-    if absent := [table for table in BRONZE_INPUTS if table not in bronze]:
-        raise MissingSourceError(f"{input_dir} has no usable extract for {', '.join(absent)}")
-
-    silver = load_silver({table: conform(bronze[table], table) for table in BRONZE_INPUTS}, lake)
-    gold = load_gold(silver, lake)
-    if publish_to is None:
-        log.info("Publishing is off")
-    else:
-        publish_star(spark, gold, publish_to)
-
-    layers = {BRONZE: bronze, SILVER: silver, GOLD: gold}
+    lake = Lake(spark, settings.lake_dir)
+    stored: dict[str, Tables] = {}
+    with job_description(spark, settings.app_name):
+        log.info("%s is loading %s into %s", settings.app_name, settings.input_dir, lake.root)
+        if BRONZE in settings.layers:
+            stored[BRONZE] = _load_extracts(lake, settings)
+        if SILVER in settings.layers:
+            inputs = _silver_inputs(lake, stored.get(BRONZE))
+            if settings.enforce_checks:
+                enforce(silver_checks(date.today()), CheckedTables(inputs))
+            stored[SILVER] = load_silver(inputs, lake)
+        if GOLD in settings.layers:
+            stored[GOLD] = load_gold(stored.get(SILVER) or read_silver(lake), lake)
+        elif settings.publish_to or not stored:
+            stored[GOLD] = read_gold(lake)
+
+        if settings.enforce_checks and GOLD in stored:
+            enforce(gold_checks(), stored[GOLD])
+        if settings.publish_to is None:
+            log.info("Publishing is off")
+        else:
+            publish_star(spark, stored[GOLD], settings.publish_to)
+
     return stack(
         _totals(layer, name, rows)
-        for layer, tables in layers.items()
+        for layer, tables in stored.items()
         for name, rows in tables.items()
     )
 
 
+def _load_extracts(lake: Lake, settings: LoadSettings) -> Tables:
+    extracts = CsvFolder(
+        lake.spark, settings.input_dir, multipart=True, multi_line=settings.multi_line
+    )
+    tables = load_bronze(extracts, lake, settings.infer_types)
+    return {f"{table.system}_{table.name}": rows for table, rows in tables.items()}
+
+
+def _silver_inputs(lake: Lake, just_loaded: Tables | None) -> Tables:
+    """After a Bronze load only its own tables count, so a missing extract can't go unnoticed."""
+    if just_loaded is None:
+        return read_bronze(SourceTables(lake.spark, lake.root))
+    if absent := [table for table in BRONZE_INPUTS if table not in just_loaded]:
+        raise MissingSourceError(f"there is no usable extract for {', '.join(absent)}")
+    return {table: conform(just_loaded[table], table) for table in BRONZE_INPUTS}
+
+
 def _totals(layer: str, table: str, rows: DataFrame) -> DataFrame:
     amount = F.col(AMOUNT_COLUMNS[table]) if table in AMOUNT_COLUMNS else F.lit(None)
     return rows.agg(

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
 from starwright.operators.frames import stack
+from starwright.plans.catalog import load_catalog
 from starwright.plans.gold import FACT, build_fact, load_dimensions
 from starwright.plans.silver import build_silver
 from starwright.quality import rules
 from starwright.quality.checks import Check, list_violations, report
 from starwright.quality.suites import CheckedTables, gold_checks, silver_checks
 from starwright.sources.lake import Lake
+from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
 _LOCATION = ("check_no", "table_name", "row_key")
@@ -40,7 +42,16 @@ def dq_gold_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the five Gold checks on the star that the sources would give, before it replaces any."""
     silver = build_silver(SourceTables(spark, source_dir))
     dimensions = load_dimensions(silver, Lake(spark))
-    return report(gold_checks(), {**dimensions, FACT: build_fact(silver, dimensions)})
+    fact_keys = materialize(build_fact(silver, dimensions).select("customer_key", "product_key"))
+    return report(gold_checks(), {**dimensions, FACT: fact_keys})
+
+
+def dq_catalog_report(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Replace the whole catalog star, and run the five Gold checks on what was stored."""
+    star = load_catalog(SourceTables(spark, source_dir), Lake(spark, lake_dir))
+    return report(gold_checks("customer_key", "product_key"), star)
 
 
 def dq_duplicate_or_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,22 +10,11 @@ from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
 from starwright.operators.frames import record, unfold
-from starwright.plans.customers import latest_records
-from starwright.plans.silver import BRONZE_INPUTS, load_silver
+from starwright.plans.silver import load_silver
 from starwright.quality.checks import Check, QualityError, enforce
 from starwright.quality.suites import CheckedTables, silver_checks
 from starwright.sources.lake import Lake
-from starwright.sources.tables import SourceTables, Tables
-
-
-def candidate_load(sources: Tables) -> Tables:
-    """The sources after the two routine fixes: one record per customer, and all text trimmed."""
-    tables = {name: sources[name] for name in BRONZE_INPUTS}
-    tables["crm_cust_info"] = latest_records(tables["crm_cust_info"]).drop("record_count")
-    return {
-        name: rows.withColumns({c: F.trim(c) for c, kind in rows.dtypes if kind == "string"})
-        for name, rows in tables.items()
-    }
+from starwright.sources.tables import Tables
 
 
 def load_silver_guarded(sources: Tables, lake: Lake, run_date: date = RUN_DATE) -> Tables:
@@ -56,13 +45,11 @@ def gate_outcome(
     return spark.range(1, numPartitions=1).select(unfold(map(outcome, checks)))
 
 
-def dq_fail_fast_gate(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, run_date: date = RUN_DATE
-) -> DataFrame:
-    """Try a guarded Silver load of the ``candidate_load``, and report where the gate stopped it."""
-    candidate = candidate_load(SourceTables(spark, source_dir))
+def try_guarded_load(sources: Tables, lake: Lake, run_date: date = RUN_DATE) -> DataFrame:
+    """Run ``load_silver_guarded``, and report where the gate stopped it instead of failing."""
+    checks = silver_checks(run_date)
     try:
-        load_silver_guarded(candidate, Lake(spark, lake_dir), run_date)
+        load_silver_guarded(sources, lake, run_date)
     except QualityError as failure:
-        return gate_outcome(spark, silver_checks(run_date), failure)
-    return gate_outcome(spark, silver_checks(run_date), None)
+        return gate_outcome(lake.spark, checks, failure)
+    return gate_outcome(lake.spark, checks, None)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import total
-from starwright.operators.frames import record, stack, summary_rows, unfold
+from starwright.operators.frames import record, stack, summary_rows
 from starwright.sources.tables import SOURCE_COLUMNS, SourceTables, Tables
 
 # The longest text, in characters, that the data catalog allows for what each source column becomes.
@@ -24,56 +25,47 @@ CATALOG_LENGTHS = {
     "marketing_discount_info": {"description": 100},
 }
 
-# A cell goes into the slot for its type, so that numbers and dates aren't ordered as text.
-_SLOT_TYPES = {"number": "bigint", "day": "date", "text": "string"}
-_SLOT_OF = {"int": "number", "bigint": "number", "date": "day", "string": "text"}
-
 
 def profile_columns(tables: Tables) -> DataFrame:
-    """Nulls, blanks, exact distinct values and range of every integer, date and text column.
+    """Nulls, blanks, exact distinct values and range of every column.
 
-    Each table is scanned once and its cells are counted by value, so a value that fills most of a
-    column costs no more than a rare one.
+    Cells are counted by value first, so a value that fills most of a column costs no more than a
+    rare one. Columns of one type share a shuffle, in which they go by their place in one list.
     """
-    columns = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
-
-    def cells(table: str) -> DataFrame:
-        own = (_cell(i, name, kind) for i, (t, name, kind) in enumerate(columns) if t == table)
-        return tables[table].select(unfold(own))
-
-    def as_text(of_slot: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(of_slot(slot).cast("string") for slot in _SLOT_TYPES))
-
-    is_null = F.col("number").isNull() & F.col("day").isNull() & F.col("text").isNull()
-    counts = {
-        "row_count": total("count"),
-        "null_count": total(F.when(is_null, F.col("count"))),
-        "blank_count": total(F.when(F.trim("text") == "", F.col("count"))),
-        "distinct_count": F.count_if(~is_null),
-    }
-    measured = (
-        stack(map(cells, tables))
-        .groupBy("place", *_SLOT_TYPES)
+    names, cells_by_type = [], defaultdict(list)
+    for table, rows in tables.items():
+        for kind in dict.fromkeys(kind for _, kind in rows.dtypes):
+            columns = [name for name, own_kind in rows.dtypes if own_kind == kind]
+            cells = rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+            cells_by_type[kind].append(cells.withColumn("place", F.col("place") + len(names)))
+            names += [record(table_name=table, column_name=name) for name in columns]
+    measured = stack(_measure(stack(cells), kind) for kind, cells in cells_by_type.items())
+    # The columns of an empty table have no cells, but still get their row.
+    listed = measured.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.array(*names)))
+    return (
+        listed.select(F.col("pos").alias("place"), "col.*")
+        .join(measured, "place", "left")
+        .drop("place")
+        .fillna(0)
+    )
+
+
+def _measure(cells: DataFrame, kind: str) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    is_blank = F.trim(value) == "" if kind == "string" else F.lit(False)
+    return (
+        cells.groupBy("place", value)
         .count()
         .groupBy("place")
         .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            as_text(F.min).alias("min_value"),
-            as_text(F.max).alias("max_value"),
+            total(count).alias("row_count"),
+            total(F.when(value.isNull(), count)).alias("null_count"),
+            total(F.when(is_blank, count)).alias("blank_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).cast("string").alias("min_value"),
+            F.max(value).cast("string").alias("max_value"),
         )
     )
-    # The columns of an empty table have no cells, but still get their row.
-    names = (record(place=i, table_name=t, column_name=c) for i, (t, c, _) in enumerate(columns))
-    listed = measured.sparkSession.range(1, numPartitions=1).select(unfold(names))
-    return listed.join(measured, "place", "left").drop("place").fillna(0, list(counts))
-
-
-def _cell(place: int, name: str, kind: str) -> Column:
-    slots = {
-        slot: (F.col(name) if slot == _SLOT_OF[kind] else F.lit(None)).cast(slot_type)
-        for slot, slot_type in _SLOT_TYPES.items()
-    }
-    return record(place=place, **slots)
 
 
 def text_lengths(table: str, rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:

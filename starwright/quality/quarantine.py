@@ -29,11 +29,11 @@ LINE_RULES = {
 
 def with_missing_keys(lines: DataFrame, sources: Tables) -> DataFrame:
     """Flag the cleaned lines whose customer or product the CRM doesn't know."""
-    customers = customer_ids(sources["crm_cust_info"])
-    products = product_codes(sources["crm_prd_info"])
-    flagged = flag_missing(lines, "customer_id", customers, "missing_customer")
-    flagged = flag_missing(flagged, "product_key", products, "missing_product", like=lines)
-    return flagged.select(*lines.columns, "missing_customer", "missing_product")
+    known = {
+        "customer_id": customer_ids(sources["crm_cust_info"]),
+        "product_key": product_codes(sources["crm_prd_info"]),
+    }
+    return flag_missing(lines, known).toDF(*lines.columns, "missing_customer", "missing_product")
 
 
 def with_reasons(lines: DataFrame, sources: Tables) -> DataFrame:

@@ -6,13 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions import any_of
 from starwright.operators.frames import record
 from starwright.operators.joins import flag_missing
 from starwright.sources.tables import Tables
@@ -42,7 +41,7 @@ class RowRule(Rule):
 
     def broken(self) -> Column:
         """Whether the row breaks the rule in any way; never null."""
-        return F.coalesce(reduce(or_, (f.broken for f in self.findings())), F.lit(False))
+        return F.coalesce(any_of(f.broken for f in self.findings()), F.lit(False))
 
     def times_broken(self) -> Column:
         """Aggregate: the number of rows that ``violations`` would list."""
@@ -149,7 +148,7 @@ class AmountIsProduct(RowRule):
             "mismatch": amount != quantity * price.cast("double"),
         }
         never_null = {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
-        return [Finding(reduce(or_, flags.values()), never_null)]
+        return [Finding(any_of(flags.values()), never_null)]
 
 
 @dataclass(frozen=True)
@@ -184,8 +183,5 @@ class Resolves(Rule):
     keys: Sequence[ForeignKey]
 
     def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        flagged = rows
-        for column, parent, parent_column in self.keys:
-            known = tables[parent].select(parent_column)
-            flagged = flag_missing(flagged, column, known, f"missing_{column}", like=rows)
-        return flagged.where(reduce(or_, (F.col(f"missing_{key.column}") for key in self.keys)))
+        known = {key.column: tables[key.parent].select(key.parent_column) for key in self.keys}
+        return flag_missing(rows, known).where(any_of(F.col(f"missing_{key}") for key in known))

@@ -58,11 +58,14 @@ def silver_checks(run_date: date = RUN_DATE) -> list[Check]:
     ]
 
 
-def gold_checks() -> list[Check]:
-    """The checks on the star. A line may lack a salesperson or discount, but no other key."""
+def gold_checks(customer: str = "customer_sk", product: str = "product_sk") -> list[Check]:
+    """The checks on a star, given what its dimensions call the customer and product surrogates.
+
+    A line may lack a salesperson or discount, but no other key.
+    """
     required_keys = [
-        ForeignKey("customer_key", "dim_customers", "customer_sk"),
-        ForeignKey("product_key", "dim_products", "product_sk"),
+        ForeignKey("customer_key", "dim_customers", customer),
+        ForeignKey("product_key", "dim_products", product),
     ]
     return [
         Check(20, "dim_customers", Unique("customer_key")),

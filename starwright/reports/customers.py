@@ -1,4 +1,4 @@
-"""Who the customers are, what they are worth, whether they come back, and which are one person."""
+"""Who the customers are, what they are worth, and whether they come back."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from starwright.defaults import FIRST_BIRTH_DATE, RUN_DATE
 from starwright.functions.dates import month_number, month_start, text_date
 from starwright.functions.text import non_empty
-from starwright.operators.clusters import connected_components
-from starwright.operators.joins import lookup
 from starwright.operators.numbering import rank_descending
 from starwright.plans.customers import current_customers, customer_ids
 from starwright.reports.lines import line_count, order_count, order_lines, summed
@@ -83,30 +81,3 @@ def report_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("cohort_month", "months_since", "cohort_size", "active_customers")
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
-
-
-def identity_clusters(crm: DataFrame) -> DataFrame:
-    """Group the customer ids that share business codes, directly or through other ids."""
-    holders = crm.select("cst_id", non_empty(F.trim("cst_key")).alias("code")).dropna()
-    # Linking each holder of a code to the first one connects them all without pairing them up.
-    first_holders = holders.groupBy("code").agg(F.min("cst_id").alias("first_id"))
-    links = lookup(holders, first_holders, "code").select("cst_id", "first_id")
-    masters = connected_components(links).toDF("customer_id", "master_id")
-    sizes = masters.groupBy("master_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = lookup(masters, sizes, "master_id").unionByName(
-        sizes.withColumn("customer_id", F.col("master_id"))
-    )
-    return (
-        customer_ids(crm)
-        .join(members, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce("master_id", "customer_id").alias("master_id"),
-            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        )
-    )
-
-
-def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find people who registered more than once: each id with its cluster's least id and size."""
-    return identity_clusters(SourceTables(spark, source_dir)["crm_cust_info"])

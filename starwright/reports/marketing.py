@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.text import non_empty
+from starwright.operators.joins import flag_missing
 from starwright.plans.orders import (
     current_discounts,
     current_salespeople,
     order_discounts,
     order_salespeople,
 )
+from starwright.plans.silver import clean_bridge
 from starwright.reports.lines import dated_lines, line_count, order_lines, summed
 from starwright.sources.tables import SourceTables, Tables
 
@@ -88,3 +90,35 @@ def report_sales_by_discount(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(*summed(*MEASURES))
         .withColumn("discount_amount", cost)
     )
+
+
+def report_salesperson_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split each order's sales evenly among all known salespeople who were assigned to it.
+
+    The other reports give an order to its latest salesperson alone. Here ``credited_amount`` still
+    adds up to all sales, with a null row for the orders that no known salesperson handled.
+    """
+    sources = SourceTables(spark, source_dir)
+    known = {"salesperson_id": current_salespeople(sources).select("salesperson_id")}
+    teams = (
+        flag_missing(clean_bridge(sources["marketing_salesperson_sales"]), known)
+        .where(~F.col("missing_salesperson_id"))
+        .select("order_num", "salesperson_id")
+        .distinct()
+    )
+    order, amount = non_empty("order_num"), F.col("sales_amount")
+    # An order is one row by now and a team has each person once, so the staff bounds this window.
+    return (
+        order_lines(sources)
+        .groupBy("order_num")
+        .agg(*summed("sales_amount"))
+        .join(teams, "order_num", "left")
+        .withColumn("team_size", F.count("*").over(Window.partitionBy("order_num")))
+        .groupBy("salesperson_id")
+        .agg(
+            F.count(order).alias("order_count"),
+            F.count(F.when(F.col("team_size") > 1, order)).alias("shared_orders"),
+            F.sum(amount).alias("touched_amount"),
+            F.sum(amount / F.col("team_size")).alias("credited_amount"),
+        )
+    )

@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
+# Stamps on Bronze rows.
+INGEST_TIME, SOURCE_SYSTEM, SOURCE_FILE = "_ingest_ts", "_source_system", "_source_file"
+
 # Partition column of tables that grow load by load.
 LOAD_ID = "dwh_load_id"
 

@@ -7,8 +7,11 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import text_date
+from starwright.functions.dates import text_date, utc_stamp
 from starwright.functions.numbers import whole_number
+from starwright.operators.frames import normalize_columns
+from starwright.sources import files
+from starwright.sources.lake import BRONZE, INGEST_TIME, LOAD_ID
 
 Tables = Mapping[str, DataFrame]
 
@@ -90,50 +93,82 @@ class MissingSourceError(LookupError):
     """A table or column that a load needs is not there."""
 
 
+def declared_schema(table: str) -> str:
+    """The columns and types in which a source table, or the landing table, is delivered."""
+    columns = dict(LANDING_COLUMNS if table == LANDING_TABLE else SOURCE_COLUMNS[table])
+    if table not in DELIVERED_WHOLE:
+        columns[ARRIVED_AT] = "timestamp_ntz"
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 class SourceTables(Mapping[str, DataFrame]):
-    """A folder that holds each typed, uncleaned source table as ``NAME.parquet``."""
+    """The typed, uncleaned source tables in a folder.
 
-    _columns = {**SOURCE_COLUMNS, LANDING_TABLE: LANDING_COLUMNS}
+    The folder either holds each of them as ``NAME.parquet``, or is a lake with a Bronze layer. So
+    every job can work on tables that were delivered typed as well as on loaded CSV extracts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._is_lake = files.exists(spark, f"{self.folder}/{BRONZE}")
 
     def path(self, table: str) -> str:
         """Where the table lies."""
+        if self._in_bronze(table):
+            return f"{self.folder}/{BRONZE}/{table.replace('_', '/', 1)}"
         return f"{self.folder}/{table}.parquet"
 
+    def only(self, *tables: str) -> Tables:
+        """Just the named tables."""
+        return {table: self[table] for table in tables}
+
+    def verified(self, table: str) -> DataFrame:
+        """The table after a look at what is stored; ``MissingSourceError`` if it has gaps."""
+        path = self.path(table)
+        if not files.exists(self.spark, path):
+            raise MissingSourceError(f"table {table} is missing: {path}")
+        stored = self.spark.read.parquet(path)
+        if LOAD_ID in stored.columns:
+            # The loads of a growing table needn't all have brought the same columns.
+            stored = self.spark.read.parquet(path, mergeSchema=True)
+        return conform(normalize_columns(stored), table)
+
+    def _in_bronze(self, table: str) -> bool:
+        return self._is_lake and table in SOURCE_COLUMNS
+
     def __getitem__(self, table: str) -> DataFrame:
-        columns = dict(self._columns[table])
-        if table not in DELIVERED_WHOLE:
-            columns[ARRIVED_AT] = "timestamp_ntz"
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        if self._in_bronze(table):
+            return self.verified(table)
+        return self.spark.read.schema(declared_schema(table)).parquet(self.path(table))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._columns)
+        return iter(SOURCE_COLUMNS)
 
     def __len__(self) -> int:
-        return len(self._columns)
+        return len(SOURCE_COLUMNS)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The table's source columns in their declared types, whether stored typed or as text.
 
-    A missing column is an error, while a cell that doesn't fit its type becomes null. Technical and
-    unknown columns are left behind.
+    A missing column is an error, while a cell that doesn't fit its type becomes null. Of the other
+    columns only the time of arrival is kept, for which the time of ingest can stand in.
     """
     stored = dict(rows.dtypes)
     declared = SOURCE_COLUMNS[table]
     missing = [name for name in declared if name not in stored]
     if missing:
         raise MissingSourceError(f"{table} lacks the columns {', '.join(missing)}")
-    return rows.select(
-        *(
-            name if stored[name] == kind else _convert(name, kind).alias(name)
-            for name, kind in declared.items()
-        )
-    )
+    columns = [
+        name if stored[name] == kind else _convert(name, kind).alias(name)
+        for name, kind in declared.items()
+    ]
+    if ARRIVED_AT in stored:
+        columns.append(F.col(ARRIVED_AT).try_cast("timestamp_ntz").alias(ARRIVED_AT))
+    elif INGEST_TIME in stored and table not in DELIVERED_WHOLE:
+        columns.append(utc_stamp(INGEST_TIME).alias(ARRIVED_AT))
+    return rows.select(columns)
 
 
 def _convert(name: str, kind: str) -> Column:

@@ -1,6 +1,8 @@
 """Structured Streaming jobs that keep lake tables current as rows and files arrive.
 
 Each ``start_...`` function takes streaming DataFrames from any source, keeps its checkpoint in the
-lake, and neither loses nor doubles a row when it is stopped and started again. Each ``stream_...``
-function builds that job's table by replaying the stored source tables through it.
+lake, and neither loses nor doubles a row when it is stopped and started again.
+
+Each ``stream_...`` job runs one of them on the lake's inbox until it has caught up. Its first run
+backfills the inbox from the stored source tables.
 """

@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.functions.dates import moment
+from starwright.functions.dates import utc_instant
 from starwright.operators.skew import HotKeys, find_hot_keys
-from starwright.session import session_settings
+from starwright.sources import files
 from starwright.sources.lake import SILVER, Lake
-from starwright.sources.tables import ARRIVED_AT, SourceTables
-from starwright.streaming.running import Feed, replay, start
+from starwright.sources.tables import ARRIVED_AT, Tables
+from starwright.streaming.running import backfill, start
 
 MATCHES = "sales_with_salesperson"
+MATCHED_TABLES = ("crm_sales_details", "marketing_salesperson_sales")
 
 # How far apart a line and its assignment may arrive, and how far out of order a stream may be.
 MATCH_WINDOW = timedelta(hours=72)
 DISORDER = "1 hour"
 
-# A row with this arrival time is no data, but announces that its stream has ended for good. It
-# moves the watermark past every line that is still waiting for an assignment.
-END_OF_STREAM = datetime(9999, 12, 1)
-
-
-def _instant(stamp: Column) -> Column:
-    """A UTC stamp as the zoned timestamp that watermarks need, in any session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", moment(datetime(1970, 1, 1)), stamp))
-
 
 def match_assignments(
     lines: DataFrame, assignments: DataFrame, window: timedelta, hot_orders: HotKeys
@@ -50,9 +42,9 @@ def match_assignments(
         order,
         F.trim("sls_prd_key").alias("product_key"),
         arrived.alias("line_arrived_at"),
-        _instant(arrived).alias("line_time"),
+        utc_instant(arrived).alias("line_time"),
     ).withWatermark("line_time", DISORDER)
-    left = left.where(F.col("line_time") < _instant(moment(END_OF_STREAM))).withColumns(
+    left = left.withColumns(
         {"line_period": period("line_time"), "line_salt": hot_orders.salt(left)}
     )
     periods = F.sequence(period("assigned_time", -reach), period("assigned_time", reach))
@@ -61,7 +53,7 @@ def match_assignments(
             order,
             F.trim("salesperson_id").alias("salesperson_id"),
             arrived.alias("assigned_at"),
-            _instant(arrived).alias("assigned_time"),
+            utc_instant(arrived).alias("assigned_time"),
         )
         .withWatermark("assigned_time", DISORDER)
         .withColumn("assigned_period", F.explode(periods))
@@ -96,29 +88,21 @@ def start_assignment_match(
     return start(writer, lake, MATCHES, interval)
 
 
-def end_of_stream(table: DataFrame) -> DataFrame:
-    """The announcement that no more rows of this table will come."""
-    values = {ARRIVED_AT: moment(END_OF_STREAM), "sls_ord_num": F.lit("")}
-    cells = (values.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in table.dtypes)
-    return table.sparkSession.range(1, numPartitions=1).select(*cells)
+def backfill_matches(lake: Lake, history: Tables, window: timedelta = MATCH_WINDOW) -> DataFrame:
+    """Catch up on the lines and assignments, and return all matches and released lines so far.
 
-
-def stream_order_salesperson_match(
-    spark: SparkSession, source_dir: str, window: timedelta = MATCH_WINDOW
-) -> DataFrame:
-    """Replay lines and assignments side by side; return every match and every line without one."""
-    lake, sources = Lake(spark), SourceTables(spark, source_dir)
-    feeds = [Feed(sources["crm_sales_details"]), Feed(sources["marketing_salesperson_sales"])]
-    orders = feeds[0].table.select(F.trim("sls_ord_num").alias("order_num"))
-    hot_orders = find_hot_keys(orders, "order_num")
+    The orders that are hot in the history are noted in the lake, for later runs to salt alike.
+    """
+    path = f"{lake.path('_checkpoints', MATCHES)}_hot_orders.json"
+    noted = files.read_record(lake.spark, path)
+    if noted is None:
+        orders = history["crm_sales_details"].select(F.trim("sls_ord_num").alias("order_num"))
+        noted = {"pieces": list(find_hot_keys(orders, "order_num").pieces.items())}
+        files.write_record(lake.spark, path, noted)
+    hot_orders = HotKeys("order_num", dict(noted["pieces"]))
 
     def job(lines: DataFrame, assignments: DataFrame) -> StreamingQuery:
         return start_assignment_match(lines, assignments, lake, window, hot_orders)
 
-    # Each delivery releases what the one before left waiting, so only the last needs an idle batch.
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        replay(feeds, job)
-    for feed in feeds:
-        feed.deliver(end_of_stream(feed.table))
-    job(*(feed.stream() for feed in feeds)).awaitTermination()
+    backfill(lake, {table: history[table] for table in MATCHED_TABLES}, job)
     return lake.read(SILVER, MATCHES)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starwright.incremental.customers import ATTRIBUTES, customer_table, upsert_customers
 from starwright.sources.lake import Lake
 from starwright.sources.tables import SourceTables
-from starwright.streaming.running import Feed, replay, start
+from starwright.streaming.running import backfill, start
 
 
 def start_customer_upsert(
@@ -20,9 +20,11 @@ def start_customer_upsert(
     return start(writer, lake, "current_customers", interval)
 
 
-def stream_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the CRM records; return each customer's latest state and first and last arrival."""
-    lake, crm = Lake(spark), SourceTables(spark, source_dir)["crm_cust_info"]
-    replay([Feed(crm)], lambda stream: start_customer_upsert(stream, lake))
+def stream_customer_upsert(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the CRM records; return each customer's state and first and last arrival."""
+    lake, history = Lake(spark, lake_dir), SourceTables(spark, source_dir).only("crm_cust_info")
+    backfill(lake, history, lambda crm: start_customer_upsert(crm, lake))
     current = customer_table(lake).read()
     return current.select("customer_id", *ATTRIBUTES, "first_seen_at", "updated_at")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.csv_text import data_lines
-from starwright.plans.bronze import SOURCE_FILE, bronze_table, stamp
+from starwright.plans.bronze import bronze_table, stamp
 from starwright.session import run_together
 from starwright.sources import csv_files
 from starwright.sources.csv_files import CsvTable
-from starwright.sources.lake import BRONZE, LOAD_ID, Lake
+from starwright.sources.lake import BRONZE, LOAD_ID, SOURCE_FILE, Lake
 from starwright.sources.tables import ARRIVED_AT, LANDING_TABLE, SourceTables
-from starwright.streaming.running import Feed, replay, start
+from starwright.streaming.running import backfill, start
 
 LOAD_LOG = "load_log"
 
@@ -87,8 +87,10 @@ def start_bronze_ingest(
     return start(writer, lake, "bronze_ingest", interval)
 
 
-def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the dropped files into Bronze, and return the load log."""
-    lake, landing = Lake(spark), SourceTables(spark, source_dir)[LANDING_TABLE]
-    replay([Feed(landing)], lambda stream: start_bronze_ingest(stream, lake))
+def stream_bronze_ingest(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the dropped files, loading each into Bronze once; return the load log."""
+    lake, history = Lake(spark, lake_dir), SourceTables(spark, source_dir).only(LANDING_TABLE)
+    backfill(lake, history, lambda landing: start_bronze_ingest(landing, lake))
     return lake.read(BRONZE, LOAD_LOG).drop("refusal", LOAD_ID)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starwright.functions import any_of
 from starwright.quality.suites import (
     SALES_DATE_ORDER,
     SALES_DATE_RANGE,
@@ -20,7 +18,7 @@ from starwright.session import session_settings
 from starwright.sources.lake import GOLD, Lake
 from starwright.sources.tables import ARRIVED_AT, SourceTables
 from starwright.sources.versioned import VersionedTable
-from starwright.streaming.running import Feed, replay, start
+from starwright.streaming.running import backfill, start
 
 MONITOR = "report_quality_daily"
 
@@ -33,7 +31,7 @@ def daily_violations(lines: DataFrame) -> DataFrame:
     delivered = {f"{name}_given": F.col(name).isNotNull() for name in SALES_DATES}
     unreadable = (F.col(f"{name}_given") & F.col(name).isNull() for name in SALES_DATES)
     flags = {
-        "unreadable_dates": reduce(or_, unreadable),
+        "unreadable_dates": any_of(unreadable),
         "range_violations": SALES_DATE_RANGE.broken(),
         "order_violations": SALES_DATE_ORDER.broken(),
         "measure_violations": SALES_MEASURES.broken(),
@@ -45,7 +43,7 @@ def daily_violations(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             *(F.count_if(name).alias(name) for name in flags),
-            (F.count_if(reduce(or_, map(F.col, flags))) / F.count("*")).alias("bad_share"),
+            (F.count_if(any_of(map(F.col, flags))) / F.count("*")).alias("bad_share"),
         )
     )
 
@@ -64,8 +62,10 @@ def start_quality_monitor(
         return start(writer, lake, MONITOR, interval)
 
 
-def stream_quality_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the order lines through the monitor, and return its counts per arrival day."""
-    lake, lines = Lake(spark), SourceTables(spark, source_dir)["crm_sales_details"]
-    replay([Feed(lines)], lambda stream: start_quality_monitor(stream, lake))
+def stream_quality_monitor(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the order lines, counting the violations of their checks per arrival day."""
+    lake, history = Lake(spark, lake_dir), SourceTables(spark, source_dir).only("crm_sales_details")
+    backfill(lake, history, lambda lines: start_quality_monitor(lines, lake))
     return VersionedTable(lake, GOLD, MONITOR).read()

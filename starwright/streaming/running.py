@@ -1,8 +1,9 @@
-"""Starting streaming jobs, and replaying stored tables through them."""
+"""The inboxes that streaming jobs watch, how the jobs start, and how they are given their past."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 from datetime import datetime
 from itertools import pairwise
 
@@ -11,60 +12,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starwright.incremental.deliveries import arrived_between
-from starwright.session import run_together
+from starwright.operators.skew import input_bytes
+from starwright.session import run_together, session_settings
+from starwright.sources import files
 from starwright.sources.lake import Lake
-from starwright.sources.scratch import scratch_folder
-from starwright.sources.tables import ARRIVED_AT
+from starwright.sources.tables import ARRIVED_AT, Tables, declared_schema
 
-REPLAY_DELIVERIES = 3
+# A backfill goes in steps, so that neither a batch nor a job's state has to hold all of history.
+FEWEST_STEPS = 3
+BYTES_PER_STEP = 256 * 2**30
 
-
-def start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None) -> StreamingQuery:
-    """Start a job from its checkpoint in the lake.
-
-    With an ``interval`` such as ``"1 minute"`` it keeps running; without one it works off what has
-    arrived and then stops, which suits a scheduler.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = lake.path("_checkpoints", job)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-class Feed:
-    """A folder that receives deliveries of a table's rows, and the stream that watches it."""
+class Inbox:
+    """The lake's folder ``inbox/TABLE``, below which rows of a source table arrive as Parquet."""
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, lake: Lake, table: str) -> None:
+        self.spark = lake.spark
         self.table = table
-        self._folder = scratch_folder(table.sparkSession)
+        self.folder = lake.path("inbox", table)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Drop rows into the folder."""
-        rows.write.mode("append").parquet(self._folder)
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Drop rows into the inbox, unless a delivery of that name is already complete."""
+        if not files.exists(self.spark, f"{self.folder}/{name}/_DELIVERED"):
+            rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+            files.write_record(self.spark, f"{self.folder}/{name}/_DELIVERED", {})
 
     def stream(self) -> DataFrame:
-        """The delivered rows as a streaming DataFrame."""
-        return self.table.sparkSession.readStream.schema(self.table.schema).parquet(self._folder)
+        """All that is and will be delivered, as a streaming DataFrame."""
+        reader = self.spark.readStream.schema(declared_schema(self.table))
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
 
-def replay(
-    feeds: Sequence[Feed], job: Callable[..., StreamingQuery], deliveries: int = REPLAY_DELIVERIES
-) -> None:
-    """Deliver the feeds' tables in order of arrival, and run the job after every delivery.
+def start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None) -> StreamingQuery:
+    """Start a job from its checkpoint in the lake.
 
-    The job stops each time, so every delivery but the first is a restart from its checkpoint.
+    With an ``interval`` such as ``"1 minute"`` it keeps running; without one it works off what has
+    arrived and then stops, which suits a scheduler.
     """
-    for period in pairwise([None, *_borders(feeds[0].table, deliveries), None]):
-        _deliver(feeds, *period)
-        job(*(feed.stream() for feed in feeds)).awaitTermination()
-
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    checkpoint = lake.path("_checkpoints", job)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-def _deliver(feeds: Sequence[Feed], since: datetime | None, until: datetime | None) -> None:
-    spark = feeds[0].table.sparkSession
-    run_together(spark, lambda feed: feed.deliver(arrived_between(feed.table, since, until)), feeds)
 
+def backfill(lake: Lake, history: Tables, job: Callable[..., StreamingQuery]) -> None:
+    """Deliver stored source tables to their inboxes in order of arrival, running the job meanwhile.
 
-def _borders(table: DataFrame, deliveries: int) -> list[datetime]:
-    """The arrival times that cut the table into deliveries of about equal size."""
-    shares = [i / deliveries for i in range(deliveries)]
-    (quantiles,) = table.agg(F.percentile_approx(ARRIVED_AT, shares, 100)).first()
-    return (quantiles or [])[1:]
+    ``job`` gets one stream per table, and restarts from its checkpoint after every step. History is
+    delivered to a lake only once, so later calls just work off what has reached the inboxes since.
+    """
+    inboxes = [Inbox(lake, table) for table in history]
+    borders = _step_borders(inboxes[0], history[inboxes[0].table])
+
+    def run_step(number: int, since: datetime | None, until: datetime | None) -> None:
+        def deliver(inbox: Inbox) -> None:
+            inbox.deliver(f"history_{number}", arrived_between(history[inbox.table], since, until))
+
+        run_together(lake.spark, deliver, inboxes)
+        # Each step releases the state that the one before left, so only the last needs to idle.
+        with session_settings(lake.spark, {IDLE_BATCHES: str(until is None).lower()}):
+            query = job(*(inbox.stream() for inbox in inboxes))
+        query.awaitTermination()
+
+    for number, period in enumerate(pairwise([None, *borders, None])):
+        run_step(number, *period)
+
+
+def _step_borders(inbox: Inbox, rows: DataFrame) -> list[datetime]:
+    """Arrival times that cut the rows into about equal steps. They are kept for a second try."""
+    path = f"{inbox.folder}/_history.json"
+    plan = files.read_record(inbox.spark, path)
+    if plan is None:
+        steps = max(FEWEST_STEPS, math.ceil(input_bytes(rows) / BYTES_PER_STEP))
+        shares = [step / steps for step in range(1, steps)]
+        (quantiles,) = rows.agg(F.percentile_approx(ARRIVED_AT, shares, 30 * steps)).first()
+        plan = {"borders": [border.isoformat() for border in quantiles or []]}
+        files.write_record(inbox.spark, path, plan)
+    return [datetime.fromisoformat(border) for border in plan["borders"]]

@@ -17,8 +17,9 @@ from starwright.sources.lake import GOLD, LOAD_ID, SILVER, Lake
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import ARRIVED_AT, SourceTables, Tables
 from starwright.sources.versioned import VersionedTable
-from starwright.streaming.running import Feed, replay, start
+from starwright.streaming.running import backfill, start
 
+LINES = "crm_sales_details"
 DISTINCT_SALES, FACT, DAILY_SALES = "distinct_sales", "fact_sales_live", "report_sales_daily"
 
 # A line that arrives more than this many days after its order date is late.
@@ -103,26 +104,31 @@ def start_daily_sales(
     return start(writer, lake, DAILY_SALES, interval)
 
 
-def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the order lines, cleaning them and dropping re-sent copies."""
-    lake, lines = Lake(spark), SourceTables(spark, source_dir)["crm_sales_details"]
-    replay([Feed(lines)], lambda stream: start_silver_sales(stream, lake))
-    stored = lake.read_loads(SILVER, DISTINCT_SALES, _by_month(lines).schema)
+def stream_silver_sales(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the order lines, cleaning them and dropping re-sent copies."""
+    lake, history = Lake(spark, lake_dir), SourceTables(spark, source_dir).only(LINES)
+    backfill(lake, history, lambda lines: start_silver_sales(lines, lake))
+    stored = lake.read_loads(SILVER, DISTINCT_SALES, _by_month(history[LINES]).schema)
     return stored.drop("order_month", LOAD_ID)
 
 
-def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the order lines into fact rows, looking up the stored customer and product keys."""
-    lake, sources = Lake(spark), SourceTables(spark, source_dir)
+def stream_fact_sales(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the order lines, looking up the stored customer and product keys for each."""
+    lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
     keys = catalog.dimension_keys(spark, sources, "dim_customers", "dim_products")
-    replay([Feed(sources["crm_sales_details"])], lambda lines: start_fact_sales(lines, keys, lake))
+    backfill(lake, sources.only(LINES), lambda lines: start_fact_sales(lines, keys, lake))
     return lake.read(catalog.CATALOG, FACT).drop(LOAD_ID)
 
 
-def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the order lines into daily sales per category; late lines correct their past day."""
-    lake, sources = Lake(spark), SourceTables(spark, source_dir)
+def stream_daily_sales(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Catch up on the daily sales per category; late lines correct their past day."""
+    lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
     categories = materialize(product_attributes(sources, "category"))
-    feed = Feed(sources["crm_sales_details"])
-    replay([feed], lambda lines: start_daily_sales(lines, categories, lake))
+    backfill(lake, sources.only(LINES), lambda lines: start_daily_sales(lines, categories, lake))
     return VersionedTable(lake, GOLD, DAILY_SALES).read()
