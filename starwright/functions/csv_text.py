@@ -28,7 +28,7 @@ def header_line(content: ColumnOrName) -> Column:
 def data_lines(content: ColumnOrName) -> Column:
     """The lines after the header as an array, blank ones left out. Lines end in LF or CRLF."""
     lines = F.split(content, r"\r?\n|\r\z")
-    return F.array_remove(F.slice(lines, 2, 2**31 - 2), "")
+    return F.filter(lines, lambda line, place: (place > 0) & (F.trim(line) != ""))
 
 
 def split_cells(line: ColumnOrName) -> Column:

@@ -64,4 +64,4 @@ def utc_stamp(instant: ColumnOrName) -> Column:
 
 def utc_instant(stamp: ColumnOrName) -> Column:
     """The reverse of ``utc_stamp``: a zone-less UTC stamp as a zoned timestamp."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", moment(_EPOCH), stamp))
+    return F.timestamp_seconds((as_column(stamp) - moment(_EPOCH)).cast("decimal(18,6)"))

@@ -11,11 +11,12 @@ WITH written AS (
         nullif(cells[list_position(names, 'sls_quantity')], '') AS quantity,
         nullif(cells[list_position(names, 'sls_price')], '') AS price,
         len(cells) <> len(names) AS ragged,
-        ' *[+-]?\d+ *' AS whole,
-        ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *' AS fractional
+        '^ *[+-]?\d+ *$' AS whole,
+        '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$' AS fractional
     FROM $accepted_files
     JOIN $source_file_lines USING (file_path)
-    WHERE source_system = 'crm' AND table_name = 'sales_details' AND line_no > 1 AND line <> ''
+    WHERE source_system = 'crm' AND table_name = 'sales_details'
+        AND line_no > 1 AND trim(line, ' ') <> ''
 )
 SELECT
     file_path,

@@ -60,6 +60,8 @@ def frequent_values(rows: DataFrame, share: float) -> DataFrame:
         rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("_group")
         .agg(F.count("*").alias("total_rows"), *each_column("approx_top_k_accumulate"))
+        # Without a group, a task that got no sketch would pass on an empty one, which Spark can't.
+        .groupBy(F.lit("all"))
         .agg(*summed("total_rows"), *each_column("approx_top_k_combine"))
     )
     leaders = (

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load repeats some hundred plan fragments; these two let it compile each of them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 CONCURRENT_JOBS = 12

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -43,8 +44,8 @@ class CsvFolder:
         uris = text.inputFiles()
         listing = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
         listed = listing.where(F.col("uri").rlike(self.pattern))
-        if uris and _opens_with_arrow(uris[0]):
-            heads = peek_first_lines(listed.coalesce(1 + len(uris) // HEADERS_PER_TASK))
+        if uris and (access := _arrow_access(uris[0])):
+            heads = peek_first_lines(listed.coalesce(1 + len(uris) // HEADERS_PER_TASK), *access)
         else:
             heads = scan_first_lines(listed, text)
         named = csv_files.with_source(heads.withColumn("file_path", _plain("uri")), self.pattern)
@@ -96,15 +97,15 @@ class CsvFolder:
         return placed.dropna(subset=["positions"]).select(csv_files.named_cells(table.columns))
 
 
-def peek_first_lines(files: DataFrame) -> DataFrame:
+def peek_first_lines(files: DataFrame, store: str, bucket: str) -> DataFrame:
     """Each ``uri`` with its ``first_line``, for which tasks read only the start of the file."""
 
     def peek(batches):
+        file_system, _ = fs.FileSystem.from_uri(store)
         for batch in batches:
-            uris, file_system, heads = batch["uri"].to_pylist(), None, []
-            for uri in uris:
-                found, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
-                file_system = file_system or found
+            heads = []
+            for uri in batch["uri"].to_pylist():
+                path = bucket + unquote(urlsplit(uri).path)
                 with file_system.open_input_stream(path, compression=None) as stream:
                     head = b""
                     while len(head.splitlines()) < 2 and (more := stream.read(1 << 16)):
@@ -127,12 +128,17 @@ def scan_first_lines(files: DataFrame, text: DataFrame) -> DataFrame:
     return files.select(_uri("uri")).join(first_lines, "uri", "left")
 
 
-def _opens_with_arrow(uri: str) -> bool:
+def _arrow_access(uri: str) -> tuple[str, str] | None:
+    """The file's store as Arrow names it, and what precedes its paths; None if it can't get in."""
+    scheme, host, path, *_ = urlsplit(uri)
+    store = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
     try:
-        file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
-        return file_system.get_file_info(path).is_file
+        file_system, root = fs.FileSystem.from_uri(store)
+        bucket = root.rstrip("/")
+        found = file_system.get_file_info(bucket + unquote(path))
     except (OSError, pa.ArrowException):
-        return False
+        return None
+    return (store, bucket) if found.is_file else None
 
 
 def _uri(name: str) -> Column:
