@@ -1,4 +1,4 @@
-"""The command line: run the whole load, list the jobs, or run one of them."""
+"""The command line: run or resume a load, list the jobs, or run one of them."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from starwright.jobs import Job, all_jobs, options_of, summary_of
+from starwright.plans.resume import resume_load
+from starwright.plans.silver import read_bronze
 from starwright.plans.warehouse import LAYERS, LoadSettings, load_warehouse
 from starwright.quality.checks import QualityError
 from starwright.session import build_session
 from starwright.sources.database import DatabaseSettings
-from starwright.sources.tables import MissingSourceError
+from starwright.sources.lake import Lake
+from starwright.sources.tables import MissingSourceError, SourceTables
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     for switch, meaning in switches.items():
         load.add_argument(switch, action="store_true", help=meaning)
 
+    resume = add("resume", _resume)
+    resume.add_argument("load_name", help="such as the business day; a new name rebuilds all")
+    resume.add_argument("--lake-dir", required=True, help="folder of a lake with a Bronze layer")
+
     add("jobs", _list_jobs)
 
     run = add("run", _run_job)
@@ -85,6 +92,13 @@ def _load(options: argparse.Namespace) -> None:
     load_warehouse(build_session(settings.app_name), settings).show(SHOWN_ROWS, truncate=False)
 
 
+def _resume(options: argparse.Namespace) -> None:
+    """Build Silver and Gold from Bronze, keeping what an earlier try at the same load finished."""
+    lake = Lake(build_session(options.app_name), options.lake_dir)
+    bronze = read_bronze(SourceTables(lake.spark, lake.root))
+    resume_load(bronze, lake, options.load_name).show(SHOWN_ROWS, truncate=False)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs with their options."""
     for name, job in all_jobs().items():

@@ -7,7 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.skew import find_hot_keys, input_bytes, is_small, will_be_broadcast
+from starwright.operators.frames import stack
+from starwright.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    input_bytes,
+    is_small,
+    will_be_broadcast,
+)
 from starwright.sources.scratch import materialize
 
 _SALT, _MATCHED = "_salt", "_matched"
@@ -37,6 +44,17 @@ def lookup(
     )
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that ``seen``, which has the same columns, lacks. Two nulls are equal.
+
+    This is one aggregate, which merges copies before its shuffle. Spark may move an anti join ahead
+    of a ``distinct``, and would then send all copies of a hot row to one task.
+    """
+    sides = [rows.withColumn(_MATCHED, F.lit(False)), seen.withColumn(_MATCHED, F.lit(True))]
+    merged = stack(sides).groupBy(rows.columns).agg(F.max(_MATCHED).alias(_MATCHED))
+    return merged.where(~F.col(_MATCHED)).drop(_MATCHED)
+
+
 def flag_missing(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``missing_KEY`` for each key column: true where it is null or not a ``known`` value.
 
@@ -46,51 +64,58 @@ def flag_missing(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """
     flagged = rows
     for key, values in known.items():
-        present = values.toDF(key).distinct()
-        if is_small(present) or input_bytes(rows) <= input_bytes(present):
-            listed, missing = present, F.col(_MATCHED).isNull()
+        if is_small(values) or input_bytes(rows) <= input_bytes(values):
+            listed, missing = values.toDF(key).distinct(), F.col(_MATCHED).isNull()
         else:
-            listed = materialize(rows.select(key).distinct().join(present, key, "left_anti"))
+            listed = materialize(unseen_rows(rows.select(key), values.toDF(key)))
             missing = F.col(_MATCHED).isNotNull() | F.col(key).isNull()
         marked = lookup(flagged, listed.withColumn(_MATCHED, F.lit(True)), key, like=rows)
         flagged = marked.select(*flagged.columns, missing.alias(f"missing_{key}"))
     return flagged
 
 
-def fan_out(
-    rows: DataFrame, *tables: DataFrame, on: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Left joins to tables that may repeat the key: a row comes out once per mix of its matches.
+def fan_out(rows: DataFrame, tables: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+    """Left joins to tables that may repeat their key: a row comes out once per mix of its matches.
+
+    ``tables`` lists, for each key column in turn, the tables to be joined on it.
+    """
+    joined = like = rows
+    for key, group in tables.items():
+        large = []
+        for table in group:
+            if will_be_broadcast(table):
+                joined = joined.join(table, key, "left")
+            else:
+                large.append(table.where(F.col(key).isNotNull()))
+        if large:
+            if like is None:
+                joined = like = materialize(joined)
+            hot = [find_hot_keys(side, key) for side in (like, *large)]
+            joined = _join_on_grid([joined, *large], hot, key)
+            # Rows that meet a table's hot key multiply so far that their other keys turn hot too.
+            like = None if any(hot[1:]) else like
+    return joined
+
+
+def _join_on_grid(sides: Sequence[DataFrame], hot: Sequence[HotKeys], key: str) -> DataFrame:
+    """Left-join the other sides to the first, which is shuffled once however many they are.
 
     A key can be hot on any side. Each side salts its own hot keys and is copied for those of the
-    others, so the matches of one key are worked off as a grid of pieces. All sides share the grid,
-    and the rows are shuffled once however many tables they meet.
+    others, so the matches of one key are worked off as a grid of pieces.
     """
-    large = []
-    joined = rows
-    for table in tables:
-        if will_be_broadcast(table):
-            joined = joined.join(table, on, "left")
-        else:
-            large.append(table.where(F.col(on).isNotNull()))
-    if not large:
-        return joined
-
-    hot = [find_hot_keys(side, on) for side in (rows if like is None else like, *large)]
-    salts = {f"{_SALT}_{i}": keys for i, keys in enumerate(hot) if keys}
-
-    def on_grid(side: DataFrame, place: int) -> DataFrame:
-        spread = side
-        for salt, keys in salts.items():
-            spread = spread.withColumn(
-                salt, keys.salt(side) if keys is hot[place] else keys.every_salt()
-            )
-        return spread
-
-    joined = on_grid(joined, 0)
-    for place, table in enumerate(large, start=1):
-        matches = on_grid(table, place).withColumn(_MATCHED, F.lit(True))
+    salts = {f"{_SALT}_{place}": place for place, keys in enumerate(hot) if keys}
+
+    def spread(own: int) -> DataFrame:
+        side = sides[own]
+        for salt, place in salts.items():
+            piece = hot[own].salt(sides[own]) if place == own else hot[place].every_salt()
+            side = side.withColumn(salt, piece)
+        return side
+
+    joined = spread(0)
+    for place in range(1, len(sides)):
+        matches = spread(place).withColumn(_MATCHED, F.lit(True))
         # A key that is hot in the table has matches, so a copy that met none is no orphan.
         is_result = F.col(_MATCHED).isNotNull() | (hot[place].piece_count() == 1)
-        joined = joined.join(matches, [on, *salts], "left").where(is_result).drop(_MATCHED)
+        joined = joined.join(matches, [key, *salts], "left").where(is_result).drop(_MATCHED)
     return joined.drop(*salts)

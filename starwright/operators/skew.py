@@ -73,7 +73,7 @@ class HotKeys:
         """
         if not self:
             return F.lit(0)
-        return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.piece_count())
+        return F.pmod(F.hash(*rows.columns) % 2**30 + F.spark_partition_id(), self.piece_count())
 
     def every_salt(self) -> Column:
         """Generator: one row for each piece of the row's key."""

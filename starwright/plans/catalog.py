@@ -122,7 +122,7 @@ def build_order_fact(lines: DataFrame, keys: Tables, orders: DataFrame) -> DataF
 
     The order has a customer only if those of its lines that name one agree.
     """
-    buyer = F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id"))
+    buyers = [F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("other_id")]
     details = {
         "order_date": F.min("order_date"),
         "shipping_date": F.max("ship_date"),
@@ -134,12 +134,13 @@ def build_order_fact(lines: DataFrame, keys: Tables, orders: DataFrame) -> DataF
     totals = (
         lines.where(F.col("order_num") != "")
         .groupBy("order_num")
-        .agg(buyer.alias("customer_id"), *(value.alias(name) for name, value in details.items()))
+        .agg(*buyers, *(value.alias(name) for name, value in details.items()))
         .join(orders, "order_num", "left")
     )
+    one_buyer = F.col("customer_id") == F.col("other_id")
     return lookup(totals, keys["dim_customers"], "customer_id", like=lines).select(
         F.col("order_num").alias("order_number"),
-        "customer_key",
+        F.when(one_buyer, F.col("customer_key")).alias("customer_key"),
         "salesperson_key",
         "discount_key",
         *details,

@@ -110,15 +110,19 @@ def build_fact(silver: Tables, dimensions: Tables) -> DataFrame:
         name: dimensions[name].select(d.matched_on, d.surrogate) for name, d in DIMENSIONS.items()
     }
     by_order = [
-        fan_out(silver[d.bridge], keys[name], on=d.matched_on).drop(d.matched_on)
+        fan_out(silver[d.bridge], {d.matched_on: [keys[name]]}).drop(d.matched_on)
         for name, d in DIMENSIONS.items()
         if d.bridge
     ]
     # Products come last: their versions multiply the most lines, which then need no more shuffle.
-    lines = silver["sales"]
-    fact = fan_out(lines, *by_order, on="order_num")
-    fact = fan_out(fact, keys["dim_customers"], on="customer_id", like=lines)
-    fact = fan_out(fact, keys["dim_products"], on="product_key", like=lines)
+    fact = fan_out(
+        silver["sales"],
+        {
+            "order_num": by_order,
+            "customer_id": [keys["dim_customers"]],
+            "product_key": [keys["dim_products"]],
+        },
+    )
     surrogates = (F.col(d.surrogate).alias(d.fact_key) for d in DIMENSIONS.values())
     return fact.select("order_num", *surrogates, *LINE_DETAILS)
 

@@ -70,7 +70,7 @@ def with_erp_details(customers: DataFrame) -> DataFrame:
 def clean_customers(crm: DataFrame, erp: DataFrame) -> DataFrame:
     """CRM records, once for each ERP record of the same customer and once if there is none."""
     erp = with_customer_id(erp.select("cid", "bdate", "gen"))
-    return with_erp_details(fan_out(crm.select(customer_columns()), erp, on="customer_id"))
+    return with_erp_details(fan_out(crm.select(customer_columns()), {"customer_id": [erp]}))
 
 
 def clean_categories(categories: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def clean_product_versions(versions: DataFrame) -> DataFrame:
 
 def clean_products(versions: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product version, once for each lookup row of its category and once if there is none."""
-    return fan_out(clean_product_versions(versions), clean_categories(categories), on="category_id")
+    lookups = {"category_id": [clean_categories(categories)]}
+    return fan_out(clean_product_versions(versions), lookups)
 
 
 def clean_sales(lines: DataFrame) -> DataFrame:

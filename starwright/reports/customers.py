@@ -16,61 +16,50 @@ from starwright.reports.lines import line_count, order_count, order_lines, summe
 from starwright.sources.tables import SourceTables
 
 
-def report_sales_by_demographics(
-    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
-) -> DataFrame:
-    """Sales by the customer's country, gender, marital status and, if plausible, birth decade."""
-    sources = SourceTables(spark, source_dir)
+def sales_by_demographics(lines: DataFrame, customers: DataFrame, run_date: date) -> DataFrame:
+    """Totals by the traits of ``current_customers``. An implausible birth gives a null decade."""
     born = F.when(F.col("birthdate").between(FIRST_BIRTH_DATE, run_date), F.year("birthdate"))
-    customers = current_customers(sources).withColumns(
-        {"birth_decade": born - born % 10, "known": F.lit(True)}
-    )
+    traits = customers.withColumns({"birth_decade": born - born % 10, "known": F.lit(True)})
     return (
-        order_lines(sources)
-        .groupBy("customer_id")
+        lines.groupBy("customer_id")
         .agg(line_count(), *summed("sales_amount"))
-        .join(customers, "customer_id", "left")
+        .join(traits, "customer_id", "left")
         .groupBy("country", "gender", "marital_status", "birth_decade")
         .agg(F.count("known").alias("customer_count"), *summed("line_count", "sales_amount"))
     )
 
 
-def report_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every CRM customer's buying history and rank by sales. Equal sales share a rank."""
-    sources = SourceTables(spark, source_dir)
-    histories = (
-        order_lines(sources)
-        .groupBy("customer_id")
-        .agg(
-            order_count(),
-            F.count_distinct(non_empty("product_key")).alias("product_count"),
-            *summed("sales_amount"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+def customer_value(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The buying history and sales rank of each of the ``ids``. Equal sales share a rank."""
+    histories = lines.groupBy("customer_id").agg(
+        order_count(),
+        F.count_distinct(non_empty("product_key")).alias("product_count"),
+        *summed("sales_amount"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     customers = (
-        customer_ids(sources["crm_cust_info"])
-        .join(histories, "customer_id", "left")
+        ids.join(histories, "customer_id", "left")
         .fillna(0, ["order_count", "product_count", "sales_amount"])
         .withColumn("average_order_value", F.try_divide("sales_amount", "order_count"))
     )
     return rank_descending(customers, "sales_amount", "customer_id", "sales_rank")
 
 
-def report_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month of creation, the share of its customers who buy in that and each later month."""
-    sources = SourceTables(spark, source_dir)
-    cohorts = (
-        sources["crm_cust_info"]
-        .groupBy(F.col("cst_id").alias("customer_id"))
+def customer_cohorts(crm: DataFrame) -> DataFrame:
+    """Each customer's ``cohort_month``: that of its earliest readable creation date, if any."""
+    return (
+        crm.groupBy(F.col("cst_id").alias("customer_id"))
         .agg(month_start(F.min(text_date("cst_create_date"))).alias("cohort_month"))
         .dropna()
     )
+
+
+def cohort_retention(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Per cohort and number of months since, the share of its customers who bought then."""
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     return (
-        order_lines(sources)
-        .select("customer_id", "order_month")
+        lines.select("customer_id", "order_month")
         .distinct()
         .join(cohorts, "customer_id")
         .withColumn("months_since", month_number("order_month") - month_number("cohort_month"))
@@ -81,3 +70,23 @@ def report_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("cohort_month", "months_since", "cohort_size", "active_customers")
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
+
+
+def report_sales_by_demographics(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Sales by the customer's country, gender, marital status and decade of birth."""
+    sources = SourceTables(spark, source_dir)
+    return sales_by_demographics(order_lines(sources), current_customers(sources), run_date)
+
+
+def report_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every CRM customer's buying history and rank by sales, buyer or not."""
+    sources = SourceTables(spark, source_dir)
+    return customer_value(order_lines(sources), customer_ids(sources["crm_cust_info"]))
+
+
+def report_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of creation, the share of its customers who buy in that and each later month."""
+    sources = SourceTables(spark, source_dir)
+    return cohort_retention(order_lines(sources), customer_cohorts(sources["crm_cust_info"]))

@@ -24,7 +24,7 @@ from starwright.sources.tables import SourceTables, Tables
 MEASURES = ("line_count", "order_count", "sales_amount")
 
 
-def _assigned_totals(lines: DataFrame, assignments: DataFrame, *periods: str) -> DataFrame:
+def assigned_totals(lines: DataFrame, assignments: DataFrame, *periods: str) -> DataFrame:
     """``MEASURES`` per period and assigned id; the null id gathers the unassigned orders."""
     _, assigned_id = assignments.columns
     return (
@@ -39,48 +39,37 @@ def _assigned_totals(lines: DataFrame, assignments: DataFrame, *periods: str) ->
     )
 
 
-def _salesperson_years(lines: DataFrame, sources: Tables) -> DataFrame:
+def salesperson_years(lines: DataFrame, sources: Tables) -> DataFrame:
     """``MEASURES`` per year and assigned id, with the person's details if the id is ``known``."""
     people = current_salespeople(sources).withColumn("known", F.lit(True))
-    totals = _assigned_totals(lines, order_salespeople(sources), "order_year")
+    totals = assigned_totals(lines, order_salespeople(sources), "order_year")
     return totals.join(people, "salesperson_id", "left")
 
 
-def report_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly sales by the region of the responsible salesperson, null where there is none."""
-    sources = SourceTables(spark, source_dir)
-    return (
-        _salesperson_years(order_lines(sources), sources)
-        .groupBy("order_year", "region")
-        .agg(F.count("known").alias("salesperson_count"), *summed(*MEASURES))
-    )
+def sales_by_region(years: DataFrame) -> DataFrame:
+    """``salesperson_years`` added up by region, which is null without a known salesperson."""
+    people = F.count("known").alias("salesperson_count")
+    return years.groupBy("order_year", "region").agg(people, *summed(*MEASURES))
 
 
-def report_salesperson_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank the salespeople by yearly sales within their region, with their share of it."""
-    sources = SourceTables(spark, source_dir)
+def rank_within_regions(years: DataFrame) -> DataFrame:
+    """The known people of ``salesperson_years``, each with rank and share in year and region."""
+    # A region's window has one row for each of its people, however much they sold.
     region = Window.partitionBy("order_year", "region")
-    return (
-        _salesperson_years(dated_lines(sources), sources)
-        .where("known")
-        .select(
-            "order_year",
-            "salesperson_id",
-            "salesperson_name",
-            "region",
-            "order_count",
-            "sales_amount",
-            F.rank().over(region.orderBy(F.desc("sales_amount"))).alias("region_rank"),
-            F.try_divide("sales_amount", F.sum("sales_amount").over(region)).alias("region_share"),
-        )
+    return years.where("known").select(
+        "order_year",
+        "salesperson_id",
+        "salesperson_name",
+        "region",
+        "order_count",
+        "sales_amount",
+        F.rank().over(region.orderBy(F.desc("sales_amount"))).alias("region_rank"),
+        F.try_divide("sales_amount", F.sum("sales_amount").over(region)).alias("region_share"),
     )
 
 
-def report_sales_by_discount(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The use and cost of every discount campaign, and a null row for sales without a known one."""
-    sources = SourceTables(spark, source_dir)
-    discounts = current_discounts(sources)
-    totals = _assigned_totals(order_lines(sources), order_discounts(sources))
+def sales_by_discount(totals: DataFrame, discounts: DataFrame) -> DataFrame:
+    """``assigned_totals`` for every discount, used or not, with what a valid percentage cost."""
     percent = F.col("discount_percent")
     cost = F.when(percent.between(0, 100), F.col("sales_amount") * percent / 100)
     return (
@@ -92,16 +81,13 @@ def report_sales_by_discount(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def report_salesperson_credit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split each order's sales evenly among all known salespeople who were assigned to it.
+def shared_credit(lines: DataFrame, bridge: DataFrame, people: DataFrame) -> DataFrame:
+    """Per salesperson, the sales of the orders they had a part in and their even share of those.
 
-    The other reports give an order to its latest salesperson alone. Here ``credited_amount`` still
-    adds up to all sales, with a null row for the orders that no known salesperson handled.
+    ``credited_amount`` adds up to all sales, with a null row for orders without any known person.
     """
-    sources = SourceTables(spark, source_dir)
-    known = {"salesperson_id": current_salespeople(sources).select("salesperson_id")}
     teams = (
-        flag_missing(clean_bridge(sources["marketing_salesperson_sales"]), known)
+        flag_missing(bridge, {"salesperson_id": people.select("salesperson_id")})
         .where(~F.col("missing_salesperson_id"))
         .select("order_num", "salesperson_id")
         .distinct()
@@ -109,8 +95,7 @@ def report_salesperson_credit(spark: SparkSession, source_dir: str) -> DataFrame
     order, amount = non_empty("order_num"), F.col("sales_amount")
     # An order is one row by now and a team has each person once, so the staff bounds this window.
     return (
-        order_lines(sources)
-        .groupBy("order_num")
+        lines.groupBy("order_num")
         .agg(*summed("sales_amount"))
         .join(teams, "order_num", "left")
         .withColumn("team_size", F.count("*").over(Window.partitionBy("order_num")))
@@ -122,3 +107,29 @@ def report_salesperson_credit(spark: SparkSession, source_dir: str) -> DataFrame
             F.sum(amount / F.col("team_size")).alias("credited_amount"),
         )
     )
+
+
+def report_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales by the region of the responsible salesperson."""
+    sources = SourceTables(spark, source_dir)
+    return sales_by_region(salesperson_years(order_lines(sources), sources))
+
+
+def report_salesperson_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank the salespeople by yearly sales within their region, with their share of it."""
+    sources = SourceTables(spark, source_dir)
+    return rank_within_regions(salesperson_years(dated_lines(sources), sources))
+
+
+def report_sales_by_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The use and cost of every discount campaign, and a null row for sales without a known one."""
+    sources = SourceTables(spark, source_dir)
+    totals = assigned_totals(order_lines(sources), order_discounts(sources))
+    return sales_by_discount(totals, current_discounts(sources))
+
+
+def report_salesperson_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split each order among all its salespeople, where other reports give it to the latest."""
+    sources = SourceTables(spark, source_dir)
+    bridge = clean_bridge(sources["marketing_salesperson_sales"])
+    return shared_credit(order_lines(sources), bridge, current_salespeople(sources))

@@ -16,20 +16,18 @@ from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
 
-def report_product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each product's gross margin at the cost that was valid on the day it was ordered.
+def product_margins(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sales, cost and margin per product, given the CRM's raw product versions.
 
     Lines without a quantity or a known cost are counted, but stay out of the amounts.
     """
-    sources = SourceTables(spark, source_dir)
     daily = (
-        order_lines(sources)
-        .dropna(subset=["product_key"])
+        lines.dropna(subset=["product_key"])
         .groupBy("product_key", "order_date", F.col("quantity").isNotNull().alias("has_quantity"))
         .agg(line_count(), *summed("quantity", "sales_amount"))
     )
     # With daily totals the calendar bounds every product, so there are no hot keys to look for.
-    priced = with_valid_version(daily, sources["crm_prd_info"], hot=HotKeys("product_key"))
+    priced = with_valid_version(daily, versions, hot=HotKeys("product_key"))
     costed = F.col("has_quantity") & F.col("unit_cost").isNotNull()
     return (
         priced.groupBy("product_key")
@@ -44,18 +42,16 @@ def report_product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def report_top_products(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
-    """The ``top`` best-selling known products of each category and year."""
-    sources = SourceTables(spark, source_dir)
+def best_sellers(dated: DataFrame, products: DataFrame, top: int) -> DataFrame:
+    """The ``top`` of ``current_products`` per year and category; the code settles ties."""
     by_sales = Window.partitionBy("order_year", "category").orderBy(
         F.desc("sales_amount"), "product_number"
     )
     # Spark applies the rank filter before the shuffle too, so no task sees a whole category.
     return (
-        dated_lines(sources)
-        .groupBy("order_year", F.col("product_key").alias("product_number"))
+        dated.groupBy("order_year", F.col("product_key").alias("product_number"))
         .agg(*summed("sales_amount"))
-        .join(current_products(sources), "product_number")
+        .join(products, "product_number")
         .select(
             "order_year",
             "category",
@@ -88,6 +84,18 @@ def bought_together(lines: DataFrame, min_orders: int) -> DataFrame:
     return result.select(*pairs.columns, "orders_a", "orders_b", lift.alias("lift"))
 
 
+def report_product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's gross margin at the cost that was valid on the day it was ordered."""
+    sources = SourceTables(spark, source_dir)
+    return product_margins(order_lines(sources), sources["crm_prd_info"])
+
+
+def report_top_products(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` best-selling known products of each category and year."""
+    sources = SourceTables(spark, source_dir)
+    return best_sellers(dated_lines(sources), current_products(sources), top)
+
+
 def report_product_pairs(spark: SparkSession, source_dir: str, min_orders: int = 3) -> DataFrame:
     """Find the products that are bought together in at least ``min_orders`` orders."""
     return bought_together(order_lines(SourceTables(spark, source_dir)), min_orders)

@@ -19,28 +19,19 @@ from starwright.sources.lake import GOLD, Lake
 from starwright.sources.tables import SourceTables
 
 
-def report_sales_monthly(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Replace Gold ``report_sales_monthly``: lines, orders, buyers, units and sales per month."""
-    monthly = (
-        order_lines(SourceTables(spark, source_dir))
-        .groupBy("order_month")
-        .agg(
-            line_count(),
-            order_count(),
-            F.count_distinct("customer_id").alias("customer_count"),
-            *summed("quantity", "sales_amount"),
-        )
+def monthly_sales(lines: DataFrame) -> DataFrame:
+    """Lines, orders, buyers, units and sales per order month; undated lines form a null month."""
+    return lines.groupBy("order_month").agg(
+        line_count(),
+        order_count(),
+        F.count_distinct("customer_id").alias("customer_count"),
+        *summed("quantity", "sales_amount"),
     )
-    return Lake(spark, lake_dir).replace(GOLD, "report_sales_monthly", monthly)
 
 
-def report_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales and their share of the total, by product category and subcategory."""
-    sources = SourceTables(spark, source_dir)
-    lines = order_lines(sources).select("product_key", "order_num", "quantity", "sales_amount")
-    products = product_attributes(sources, "category", "subcategory")
+def sales_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Totals per ``category`` and ``subcategory`` of the products, and their share of all sales."""
+    lines = lines.select("product_key", "order_num", "quantity", "sales_amount")
     # This window spans the report's own rows, one per entry of the category lookup.
     all_sales = F.sum("sales_amount").over(Window.partitionBy())
     return (
@@ -51,14 +42,12 @@ def report_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def report_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales for every combination of year, category and country, with all subtotals.
+def sales_cube(lines: DataFrame, categories: DataFrame, countries: DataFrame) -> DataFrame:
+    """The cube of order year, the products' ``category`` and the customers' ``country``.
 
     ``rollup_level`` adds 4 where years are totalled, 2 for categories and 1 for countries.
     """
-    sources = SourceTables(spark, source_dir)
-    lines = order_lines(sources).select("product_key", "customer_id", "order_year", "sales_amount")
-    countries = customer_countries(sources["crm_cust_info"], sources["erp_loc_info"])
+    lines = lines.select("product_key", "customer_id", "order_year", "sales_amount")
     axes, measures = ["order_year", "category"], ["line_count", "sales_amount"]
 
     # A customer has one country, so customers add up across countries and need to be told apart
@@ -67,7 +56,7 @@ def report_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     subtotals = [customer + kept for kept in (axes, ["order_year"], ["category"], [])]
     level = F.grouping("order_year") * 4 + F.grouping("category") * 2
     per_customer = (
-        lookup(lines, product_attributes(sources, "category"), "product_key")
+        lookup(lines, categories, "product_key")
         .groupBy("customer_id", *axes)
         .agg(line_count(), *summed("sales_amount"))
         .join(countries, "customer_id", "left")
@@ -91,15 +80,12 @@ def report_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def report_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each product line's monthly sales beside the month and year before, and the year to date."""
-    sources = SourceTables(spark, source_dir)
-    product_lines = current_versions(sources["crm_prd_info"]).select("product_key", "product_line")
+def sales_growth(dated: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales per ``product_line``. Earlier months are found by the calendar, not by row."""
     monthly = (
-        dated_lines(sources)
-        .groupBy("product_key", "order_month")
+        dated.groupBy("product_key", "order_month")
         .agg(*summed("sales_amount"))
-        .join(product_lines, "product_key", "left")
+        .join(products, "product_key", "left")
         .groupBy("product_line", "order_month")
         .agg(*summed("sales_amount"))
     )
@@ -117,25 +103,21 @@ def report_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def report_shipping_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per order month, how long shipping takes and how often it comes after payment was due.
+def shipping_times(dated: DataFrame) -> DataFrame:
+    """Delays from order to shipping, per order month. Implausible dates count as unknown.
 
-    Implausible dates count as unknown. The percentiles are exact: they are read off a histogram of
-    whole days, whose size the calendar bounds.
+    The percentiles are exact: they are read off a histogram of whole days, whose size the calendar
+    bounds.
     """
 
     def plausible(name: str) -> Column:
         return F.when(F.col(name).between(FIRST_SALES_DATE, LAST_SALES_DATE), F.col(name))
 
     shipped = F.when(plausible("ship_date") >= F.col("order_date"), F.col("ship_date"))
-    histogram = (
-        dated_lines(SourceTables(spark, source_dir), FIRST_SALES_DATE, LAST_SALES_DATE)
-        .groupBy("order_month", F.datediff(shipped, "order_date").alias("days"))
-        .agg(
-            line_count(),
-            F.count(shipped).alias("shipped_lines"),
-            F.count_if(shipped > plausible("due_date")).alias("shipped_after_due"),
-        )
+    histogram = dated.groupBy("order_month", F.datediff(shipped, "order_date").alias("days")).agg(
+        line_count(),
+        F.count(shipped).alias("shipped_lines"),
+        F.count_if(shipped > plausible("due_date")).alias("shipped_after_due"),
     )
     month = Window.partitionBy("order_month")
     cumulated = histogram.withColumns(
@@ -155,3 +137,37 @@ def report_shipping_times(spark: SparkSession, source_dir: str) -> DataFrame:
         percentile(50).alias("median_days"),
         percentile(90).alias("p90_days"),
     )
+
+
+def report_sales_monthly(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Replace Gold ``report_sales_monthly``: lines, orders, buyers, units and sales per month."""
+    monthly = monthly_sales(order_lines(SourceTables(spark, source_dir)))
+    return Lake(spark, lake_dir).replace(GOLD, "report_sales_monthly", monthly)
+
+
+def report_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and their share of the total, by product category and subcategory."""
+    sources = SourceTables(spark, source_dir)
+    products = product_attributes(sources, "category", "subcategory")
+    return sales_by_category(order_lines(sources), products)
+
+
+def report_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales for every combination of year, category and country, with all subtotals."""
+    sources = SourceTables(spark, source_dir)
+    countries = customer_countries(sources["crm_cust_info"], sources["erp_loc_info"])
+    return sales_cube(order_lines(sources), product_attributes(sources, "category"), countries)
+
+
+def report_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product line's monthly sales beside the month and year before, and the year to date."""
+    sources = SourceTables(spark, source_dir)
+    return sales_growth(dated_lines(sources), current_versions(sources["crm_prd_info"]))
+
+
+def report_shipping_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month, how long shipping takes and how often it comes after payment was due."""
+    sources = SourceTables(spark, source_dir)
+    return shipping_times(dated_lines(sources, FIRST_SALES_DATE, LAST_SALES_DATE))

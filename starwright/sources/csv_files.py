@@ -7,6 +7,7 @@ header is refused as a whole.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -103,23 +104,28 @@ class CsvTable:
 
 def tables_of(files: DataFrame) -> list[CsvTable]:
     """The tables that have accepted files. ``uniform`` ones have one header in all their files."""
-    layouts = (
-        files.where(F.col("names").isNotNull())
-        .groupBy("source_system", "table_name", F.when(F.col("refusal").isNull(), F.col("names")))
-        .count()
-        .toDF("source_system", "table_name", "names", "files")
-    )
-    per_table: dict[tuple[str, str], list] = {}
-    for layout in sorted(layouts.collect(), key=lambda row: (-row.files, row.names or [])):
-        per_table.setdefault((layout.source_system, layout.table_name), []).append(layout)
-    return [
-        CsvTable(
-            system,
-            name,
-            columns=tuple(dict.fromkeys(column for layout in usable for column in layout.names)),
-            file_count=sum(layout.files for layout in usable),
-            uniform=len(found) == 1,
+    # A refused header counts as one nameless column. One row per table and column comes back.
+    usable_names = F.when(F.col("refusal").isNull(), F.col("names"))
+    columns = (
+        files.dropna(subset=["names"])
+        .select("source_system", "table_name", F.posexplode_outer(usable_names).alias("at", "name"))
+        .groupBy("source_system", "table_name", "name")
+        .agg(
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
+            F.count("*").alias("files"),
+            F.count_if(F.col("at") == 0).alias("files_opened"),
         )
-        for (system, name), found in sorted(per_table.items())
-        if (usable := [layout for layout in found if layout.names])
-    ]
+    )
+    per_table = defaultdict(list)
+    for column in columns.collect():
+        per_table[column.source_system, column.table_name].append(column)
+
+    tables = []
+    for (system, name), found in sorted(per_table.items()):
+        if file_count := sum(column.files_opened for column in found):
+            in_order = sorted((column.first, column.name) for column in found if column.name)
+            names = tuple(name for _, name in in_order)
+            uniform = all(c.name and c.files == file_count and c.first == c.last for c in found)
+            tables.append(CsvTable(system, name, names, file_count, uniform))
+    return tables

@@ -30,11 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside ``parent`` that goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/starwright-{uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+    file_system, location = _locate(spark, f"{parent.rstrip('/')}/starwright-{uuid4().hex}")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return folder
+    return file_system.makeQualified(location).toString()
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:

@@ -72,6 +72,17 @@ class VersionedTable:
         current = self._current()
         self._commit(current, rows, current.partitions, None)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use. They may go once nobody reads those."""
+        current = self._current()
+        versions = (f"version={version}" for version in range(1, current.version))
+        return [
+            f"{self.path}/{version}/{part}"
+            for version in versions
+            for part in files.list_names(self.spark, f"{self.path}/{version}")
+            if part.startswith(_PART) and version != f"version={current.partitions.get(part)}"
+        ]
+
     def _commit(
         self, current: _Commit, rows: DataFrame, replaced: Collection[str], batch_id: int | None
     ) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.dates import month_start
+from starwright.operators.joins import unseen_rows
 from starwright.plans import catalog
 from starwright.plans.products import product_attributes
 from starwright.plans.silver import clean_sales, sales_columns
@@ -44,8 +45,7 @@ def append_unseen_lines(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         in_months = month.isin(months) | (month.isNull() & F.lit(None in months))
         stored = lake.read_loads(SILVER, DISTINCT_SALES, lines.schema)
         earlier = stored.where(in_months & (F.col(LOAD_ID) < batch_id))
-        same = [unseen[name].eqNullSafe(earlier[name]) for name in lines.columns]
-        unseen = unseen.join(earlier, same, "left_anti")
+        unseen = unseen_rows(lines, earlier.drop(LOAD_ID))
     lake.add_load(SILVER, DISTINCT_SALES, unseen, batch_id, partition_by="order_month")
 
 

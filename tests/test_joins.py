@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import fan_out, flag_missing, lookup
+from starwright.operators.joins import fan_out, flag_missing, lookup, unseen_rows
 from starwright.operators.skew import find_hot_keys, is_small
 from tests.support import bag, frame, plan_of
 
@@ -65,25 +65,30 @@ def test_lookup_spreads_a_hot_key(shuffling, hot_key):
     assert largest_task_share(lookup(rows, table, "key")) < 0.25
 
 
-@pytest.mark.parametrize(
-    "hot_keys", [(1, 2, 3), (1, 1, 3), (1, 1, 1), (None, None, 500)], ids=str
-)
+@pytest.mark.parametrize("hot_keys", [(1, 2, 3), (1, 1, 3), (1, 1, 1), (None, None, 500)], ids=str)
 def test_fan_out_equals_left_joins_wherever_keys_are_hot(either_plan, hot_keys):
     rows = keyed(hot_keys[0], 30, [*range(60), None])
     first, second = keyed(hot_keys[1], 12, range(2, 30)), keyed(hot_keys[2], 9, range(20, 40))
-    result = fan_out(
-        frame(either_plan, "key int, a int", rows),
+    tables = [
         frame(either_plan, "key int, b int", first),
         frame(either_plan, "key int, c int", second),
-        on="key",
-    )
+    ]
+    result = fan_out(frame(either_plan, "key int, a int", rows), {"key": tables})
     assert bag(result) == Counter(left_join(left_join(rows, first), second))
 
 
 def test_fan_out_spreads_a_key_that_is_hot_in_the_table(shuffling):
     rows = frame(shuffling, "key int, a int", keyed(0, 0, range(2000)))
     table = frame(shuffling, "key int, b int", keyed(1, 2000, range(2000)))
-    assert largest_task_share(fan_out(rows, table, on="key")) < 0.25
+    assert largest_task_share(fan_out(rows, {"key": [table]})) < 0.25
+
+
+def test_fan_out_spreads_a_key_that_an_earlier_join_made_hot(shuffling):
+    rows = frame(shuffling, "key int, a int", keyed(0, 0, range(2000)))
+    first = frame(shuffling, "key int, b int", keyed(1, 2000, range(2000)))
+    second = frame(shuffling, "a int, c int", keyed(0, 0, range(2000)))
+    result = fan_out(rows, {"key": [first], "a": [second]})
+    assert result.count() == 4000 and largest_task_share(result) < 0.25
 
 
 def test_fan_out_shuffles_each_side_once(shuffling):
@@ -91,7 +96,13 @@ def test_fan_out_shuffles_each_side_once(shuffling):
         frame(shuffling, f"key int, {name} int", keyed(hot, 50, range(100)))
         for hot, name in enumerate("abc")
     )
-    assert plan_of(fan_out(rows, first, second, on="key")).count("Exchange") == 3
+    assert plan_of(fan_out(rows, {"key": [first, second]})).count("Exchange") == 3
+
+
+def test_unseen_rows_come_once_and_nulls_are_equal(spark):
+    rows = frame(spark, "a int, b int", [(1, None), (1, 1), (1, 1), (None, None), (2, 2)])
+    seen = frame(spark, "a int, b int", [(1, None), (2, 2), (2, 2), (3, 3)])
+    assert bag(unseen_rows(rows, seen)) == Counter([(1, 1), (None, None)])
 
 
 @pytest.mark.parametrize("known_count", [5, 2000], ids=["fewer known", "more known"])

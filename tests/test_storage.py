@@ -52,6 +52,7 @@ class TestVersionedTable:
         assert bag(table.read()) == Counter([(1, 1, 10), (2, 2, 25)])
         assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
         assert bag(before) == Counter([(1, 1, 10), (2, 2, 20)])
+        assert table.superseded_folders() == [f"{table.path}/version=1/part=2"]
 
     def test_a_row_can_move_and_empty_its_partition(self, spark, table):
         table.merge(frame(spark, self.SCHEMA, [(1, 3, 1)]), self.add_up, moving_key=["id"])
