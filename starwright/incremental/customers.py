@@ -13,10 +13,13 @@ from starwright.operators.versions import as_of, change_history
 from starwright.operators.winners import greatest_per_key
 from starwright.plans.customers import RECORD_RANKING
 from starwright.plans.silver import clean_sales, customer_columns
+from starwright.sources import files
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import ARRIVED_AT, SourceTables
 from starwright.sources.versioned import VersionedTable
 
+CURRENT = "current_customers"
+
 TRACKED = ("customer_key", "first_name", "last_name", "marital_status", "gender")
 ATTRIBUTES = (*TRACKED, "created_date")
 
@@ -37,13 +40,14 @@ def with_attributes(rows: DataFrame) -> DataFrame:
     return rows.select("*", f"{RECORD}.*").select(*rows.columns, *attributes)
 
 
-def customer_table(lake: Lake, buckets: int = 8) -> VersionedTable:
-    """The table of current customers. With more buckets, a small delivery rewrites less of it.
+def customer_table(lake: Lake) -> VersionedTable:
+    """The table of current customers, in hash buckets so that a small delivery rewrites few.
 
-    The number of buckets must stay the same for the life of the table.
+    It keeps for life as many buckets as the cluster that first opened it had cores.
     """
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-    return VersionedTable(lake, SILVER, "current_customers", bucket)
+    spark, note = lake.spark, f"{lake.path(SILVER, CURRENT)}/_buckets.json"
+    buckets = files.remembered(spark, note, lambda: spark.sparkContext.defaultParallelism)
+    return VersionedTable(lake, SILVER, CURRENT, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
 
 
 def upsert_customers(table: VersionedTable, crm: DataFrame) -> None:
@@ -59,7 +63,7 @@ def upsert_customers(table: VersionedTable, crm: DataFrame) -> None:
         )
         return with_attributes(winners).withColumn("updated_at", arrival)
 
-    table.merge(as_records(crm).withColumn("first_seen_at", arrival), newest)
+    table.merge(as_records(crm).withColumn("first_seen_at", arrival), ["customer_id"], newest)
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:

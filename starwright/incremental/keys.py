@@ -9,9 +9,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from starwright.functions.text import non_empty
 from starwright.incremental.deliveries import arrival_years, arrived_in
 from starwright.operators.numbering import number_rows
+from starwright.plans import catalog
 from starwright.plans.customers import customer_ids
+from starwright.session import run_together
 from starwright.sources.lake import GOLD, LOAD_ID, Lake
-from starwright.sources.tables import SourceTables
+from starwright.sources.tables import SourceTables, Tables
 
 
 def next_key(known: DataFrame | None, surrogate: str) -> int:
@@ -35,6 +37,22 @@ def extend_key_map(
     return lake.read_loads(GOLD, table, schema).drop(LOAD_ID)
 
 
+def lasting_keys(lake: Lake, sources: Tables, *names: str) -> Tables:
+    """Bring the stored key maps of the named catalog dimensions, or of all, up to date.
+
+    They start out with the catalog's own keys, but don't shift when a business key is added in
+    between. A fact that grows load by load needs that, since its old rows are never keyed again.
+    """
+
+    def extend(name: str) -> DataFrame:
+        dimension, entries = catalog.DIMENSIONS[name], catalog.business_keys(sources, name)
+        return extend_key_map(
+            lake, f"{name}_keys", entries, dimension.business_key, dimension.surrogate
+        )
+
+    return run_together(lake.spark, extend, names or catalog.DIMENSIONS)
+
+
 def surrogate_key_dense(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number all order numbers 1 to n in ascending order, whatever the layout of the input."""
     lines = SourceTables(spark, source_dir)["crm_sales_details"]

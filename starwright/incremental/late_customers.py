@@ -43,7 +43,7 @@ def update_dimension(lake: Lake, crm: DataFrame, lines: DataFrame, load_id: int)
     sightings = stack([records, buyers]).withColumns(
         {"added_by": F.lit(load_id), "customer_sk": F.lit(None).cast("bigint")}
     )
-    table.merge(sightings, combine)
+    table.merge(sightings, ["customer_id"], combine)
     return table.read()
 
 

@@ -12,6 +12,7 @@ from starwright.functions.dates import month_number, month_start, number_date
 from starwright.functions.numbers import total
 from starwright.functions.text import non_empty
 from starwright.incremental.deliveries import split_at
+from starwright.incremental.keys import lasting_keys
 from starwright.plans import catalog
 from starwright.plans.silver import clean_sales, sales_columns
 from starwright.sources.lake import LOAD_ID, SILVER, Lake
@@ -60,7 +61,7 @@ def merge_corrections(lake: Lake, delivery: DataFrame, load_id: int) -> None:
 
     states = delivery.where(has_key).select(order, product, F.struct(*STATE_RANKING))
     # A correction of the order date moves its line to another month.
-    sales_table(lake).merge(states.toDF(*LINE_KEY, STATE), latest, moving_key=LINE_KEY)
+    sales_table(lake).merge(states.toDF(*LINE_KEY, STATE), LINE_KEY, latest, rows_move=True)
 
 
 def refresh_fact(
@@ -92,7 +93,7 @@ def fact_month_refresh(
 ) -> DataFrame:
     """Store the fact by month as of the cut-off, refresh it, and show which months were touched."""
     lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
-    keys = catalog.dimension_keys(spark, sources)
+    keys = lasting_keys(lake, sources)
     orders = materialize(catalog.order_keys(sources, keys))
     loaded, delivery = split_at(sources["crm_sales_details"], cut_off)
     refresh_fact(lake, loaded, keys, orders, load_id=1)

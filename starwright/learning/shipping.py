@@ -26,7 +26,7 @@ FEATURES = ["category", "month", "quantity_band"]
 
 
 def with_features(lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """Cleaned lines with their believable ``actual_days``, and the ``FEATURES`` as labels."""
+    """Cleaned lines with their believable ``actual_days`` and the ``FEATURES``."""
     days = F.datediff("ship_date", "order_date")
     quantity = F.greatest("quantity", F.lit(0))
     # Small quantities are told apart exactly, larger ones by their power of two.
@@ -39,21 +39,26 @@ def with_features(lines: DataFrame, categories: DataFrame) -> DataFrame:
         F.month("order_date").alias("month"),
         band.alias("quantity_band"),
     )
-    labels = {name: F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in FEATURES}
-    return lookup(described, categories, "product_key").withColumns(labels)
+    return lookup(described, categories, "product_key")
+
+
+def _as_labels(rows: DataFrame) -> DataFrame:
+    """The ``FEATURES`` as text, in which null is a value like any other."""
+    return rows.withColumns(
+        {name: F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in FEATURES}
+    )
 
 
 def predict_days(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``predicted_days`` to ``lines``: a sum of one effect per feature, fitted to ``history``.
+    """Swap the lines' features for ``predicted_days``: the sum of their effects in ``history``.
 
     Least squares on weighted group means has the same solution as on the lines themselves, so the
     history is read once and the model is fitted to a few hundred rows per category.
     """
-    groups = materialize(
-        history.dropna(subset=["actual_days"])
-        .groupBy(FEATURES)
-        .agg(F.avg("actual_days").alias("label"), F.count("*").alias("lines"))
+    means = history.groupBy(FEATURES).agg(
+        F.avg("actual_days").alias("label"), F.count("actual_days").alias("lines")
     )
+    groups = materialize(_as_labels(means.where(F.col("lines") > 0)))
     if groups.isEmpty():
         return lines.withColumn("predicted_days", F.lit(0.0))
     indexes, vectors = ([f"{name}_{kind}" for name in FEATURES] for kind in ("index", "vector"))
@@ -63,9 +68,9 @@ def predict_days(history: DataFrame, lines: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=vectors, outputCol="features"),
         LinearRegression(weightCol="lines", regParam=0.001, solver="normal"),
     ]
-    predicted = Pipeline(stages=stages).fit(groups).transform(lines)
+    predicted = Pipeline(stages=stages).fit(groups).transform(_as_labels(lines))
     days = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(LONGEST_DELAY)))
-    return predicted.select(*lines.columns, days.alias("predicted_days"))
+    return predicted.select(*lines.drop(*FEATURES).columns, days.alias("predicted_days"))
 
 
 def learn_shipping_days(

@@ -5,7 +5,10 @@ WITH history AS (
     WHERE order_year BETWEEN 2022 AND 2024
 ),
 trends AS (
-    SELECT category, unnest(range(1, 13)) AS season, sum((order_year - 2023) * amount) / 288 AS slope
+    SELECT
+        category,
+        unnest(range(1, 13)) AS season,
+        sum((order_year - 2023) * amount) / 288 AS slope
     FROM history
     GROUP BY category
 )

@@ -24,6 +24,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many partitions a shuffle would spread the rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -88,7 +93,7 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """
     if is_small(rows):
         return HotKeys(column)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
     commonest = (
         rows.select(column)

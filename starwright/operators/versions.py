@@ -8,27 +8,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.numbering import SLICE, sorted_slices
-from starwright.operators.skew import HotKeys, find_hot_keys
+from starwright.operators.skew import find_hot_keys, is_small
 
+# Up to this many versions per key, trying a row against each is cheaper than sorting the rows.
+FEW_VERSIONS = 32
 
-def as_of(
-    rows: DataFrame,
-    versions: DataFrame,
-    key: str,
-    at: str,
-    since: str,
-    hot: HotKeys | None = None,
-) -> DataFrame:
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """Give each row the columns of its key's version with the latest ``since`` not after ``at``.
 
-    ``versions`` has one row per key and start. Rows and versions are sorted into one timeline along
-    which the last version is carried forward, so no row is ever paired with all versions of its
-    key. A hot key gets several timelines, each with a copy of the versions; ``hot`` saves the
-    search for such keys where the caller knows them.
+    ``versions`` has one row per key and start. If it is small and no key has many, it is broadcast
+    and the rows stay where they are.
+    """
+    versions = versions.dropna(subset=[key, since])
+    crowded_keys = versions.groupBy(key).count().where(F.col("count") > FEW_VERSIONS)
+    if is_small(versions) and crowded_keys.isEmpty():
+        return _within_periods(rows, versions, key, at, since)
+    return _along_timelines(rows, versions, key, at, since)
+
+
+def _within_periods(
+    rows: DataFrame, versions: DataFrame, key: str, at: str, since: str
+) -> DataFrame:
+    until = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    periods = versions.withColumn("_until", until).withColumnRenamed(key, "_key")
+    valid = [
+        F.col(key) == F.col("_key"),
+        F.col(at) >= F.col(since),
+        F.col("_until").isNull() | (F.col(at) < F.col("_until")),
+    ]
+    return rows.join(F.broadcast(periods), valid, "left").drop("_key", "_until")
+
+
+def _along_timelines(
+    rows: DataFrame, versions: DataFrame, key: str, at: str, since: str
+) -> DataFrame:
+    """Sort rows and versions into one timeline per key, and carry the last version forward.
+
+    No row is paired with all versions of its key. A hot key gets several timelines, each with a
+    copy of the versions.
     """
-    hot = find_hot_keys(rows, key) if hot is None else hot
+    hot = find_hot_keys(rows, key)
     attributes = [name for name in versions.columns if name != key]
-    changes = versions.dropna(subset=[key, since]).select(
+    changes = versions.select(
         key,
         F.col(since).alias(at),
         F.struct(*attributes).alias("_version"),
@@ -90,12 +112,12 @@ def _seams(changes: DataFrame, key: str) -> DataFrame:
     """What a key's slice must know about its other slices; at most two keys per slice have any.
 
     ``_continues`` says that the slice's first state merely repeats the last one before it,
-    ``_shift`` turns places within the slice into version numbers, and ``_next_slice_opens`` ends the
-    slice's last version.
+    ``_shift`` turns places within the slice into version numbers, and ``_next_slice_opens`` ends
+    the slice's last version.
     """
     in_order = Window.partitionBy(key).orderBy(SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    later = in_order.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     repeated = F.col("_continues").cast("int")
     opens = F.when(F.col("_continues"), F.col("_second_at")).otherwise(F.col("_first_at"))
     opened_earlier = F.coalesce(F.sum(F.col("_changes") - repeated).over(earlier), F.lit(0))

@@ -73,13 +73,18 @@ def build_dimension(sources: Tables, name: str) -> DataFrame:
     return number_rows(dimension.rows(sources), [dimension.business_key], dimension.surrogate)
 
 
+def business_keys(sources: Tables, name: str) -> DataFrame:
+    """The dimension's business keys, once each, without the work of building its rows."""
+    dimension = DIMENSIONS[name]
+    key = F.expr(dimension.source_key).alias(dimension.business_key)
+    return sources[dimension.source_table].select(key).dropna().distinct()
+
+
 def dimension_keys(spark: SparkSession, sources: Tables, *names: str) -> Tables:
     """Just the two keys of the named dimensions, or of all: as much as a fact needs of them."""
 
     def keys(name: str) -> DataFrame:
-        dimension = DIMENSIONS[name]
-        business_key = F.expr(dimension.source_key).alias(dimension.business_key)
-        return dense_keys(sources[dimension.source_table].select(business_key), dimension.surrogate)
+        return dense_keys(business_keys(sources, name), DIMENSIONS[name].surrogate)
 
     return run_together(spark, keys, names or DIMENSIONS)
 

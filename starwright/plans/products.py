@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starwright.functions.text import category_code, without_spaces
 from starwright.operators.joins import lookup
-from starwright.operators.skew import HotKeys
 from starwright.operators.versions import as_of
 from starwright.operators.winners import greatest_per_key
 from starwright.plans.silver import clean_categories, clean_product_versions, clean_sales
@@ -88,9 +87,7 @@ def product_attributes(sources: Tables, *attributes: str) -> DataFrame:
     return current_products(sources).select(code, *attributes)
 
 
-def with_valid_version(
-    lines: DataFrame, versions: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def with_valid_version(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the id, start and unit cost of the product version that was valid on the order date."""
     costs = greatest_per_key(
         clean_product_versions(versions),
@@ -102,7 +99,7 @@ def with_valid_version(
         F.col("start_date").alias("version_start"),
         F.col("product_cost").alias("unit_cost"),
     )
-    return as_of(lines, costs, "product_key", at="order_date", since="version_start", hot=hot)
+    return as_of(lines, costs, "product_key", at="order_date", since="version_start")
 
 
 def product_validity_repair(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def with_dangling_flag(star: Tables) -> DataFrame:
 
 
 def resume_load(bronze: Tables, lake: Lake, load_name: str) -> DataFrame:
-    """Run or resume a load. Per table, report the attempt that wrote it, its size and loose keys."""
+    """Run or resume a load. Per table, report the attempt that wrote it, rows and loose keys."""
     attempt = LoadAttempt(lake, load_name)
     stored = attempt.run(bronze)
 

@@ -9,9 +9,8 @@ from starwright.functions.numbers import total
 from starwright.functions.text import non_empty
 from starwright.operators.joins import lookup
 from starwright.operators.pairs import frequent_pairs
-from starwright.operators.skew import HotKeys
 from starwright.plans.products import current_products, with_valid_version
-from starwright.reports.lines import dated_lines, line_count, order_lines, summed
+from starwright.reports.lines import dated_lines, order_lines, summed
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
@@ -21,19 +20,14 @@ def product_margins(lines: DataFrame, versions: DataFrame) -> DataFrame:
 
     Lines without a quantity or a known cost are counted, but stay out of the amounts.
     """
-    daily = (
-        lines.dropna(subset=["product_key"])
-        .groupBy("product_key", "order_date", F.col("quantity").isNotNull().alias("has_quantity"))
-        .agg(line_count(), *summed("quantity", "sales_amount"))
-    )
-    # With daily totals the calendar bounds every product, so there are no hot keys to look for.
-    priced = with_valid_version(daily, versions, hot=HotKeys("product_key"))
-    costed = F.col("has_quantity") & F.col("unit_cost").isNotNull()
+    sold = lines.select("product_key", "order_date", "quantity", "sales_amount")
+    costed = F.col("quantity").isNotNull() & F.col("unit_cost").isNotNull()
     return (
-        priced.groupBy("product_key")
+        with_valid_version(sold.dropna(subset=["product_key"]), versions)
+        .groupBy("product_key")
         .agg(
-            total(F.when(costed, F.col("line_count"))).alias("costed_lines"),
-            total(F.when(~costed, F.col("line_count"))).alias("uncosted_lines"),
+            F.count_if(costed).alias("costed_lines"),
+            F.count_if(~costed).alias("uncosted_lines"),
             total(F.when(costed, F.col("sales_amount"))).alias("sales_amount"),
             total(F.when(costed, F.col("quantity") * F.col("unit_cost"))).alias("cost_amount"),
         )

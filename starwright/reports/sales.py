@@ -16,6 +16,7 @@ from starwright.plans.customers import customer_countries
 from starwright.plans.products import current_versions, product_attributes
 from starwright.reports.lines import dated_lines, line_count, order_count, order_lines, summed
 from starwright.sources.lake import GOLD, Lake
+from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
 
@@ -32,14 +33,13 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
 def sales_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Totals per ``category`` and ``subcategory`` of the products, and their share of all sales."""
     lines = lines.select("product_key", "order_num", "quantity", "sales_amount")
-    # This window spans the report's own rows, one per entry of the category lookup.
-    all_sales = F.sum("sales_amount").over(Window.partitionBy())
-    return (
+    totals = materialize(
         lookup(lines, products, "product_key")
         .groupBy("category", "subcategory")
         .agg(line_count(), order_count(), *summed("quantity", "sales_amount"))
-        .withColumn("sales_share", F.try_divide("sales_amount", all_sales))
     )
+    all_sales = totals.agg(F.sum("sales_amount")).scalar()
+    return totals.withColumn("sales_share", F.try_divide("sales_amount", all_sales))
 
 
 def sales_cube(lines: DataFrame, categories: DataFrame, countries: DataFrame) -> DataFrame:

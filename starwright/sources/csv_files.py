@@ -33,7 +33,7 @@ def with_source(files: DataFrame, pattern: str = SINGLE_FILE_EXTRACT) -> DataFra
 
 
 def with_header(files: DataFrame, header: Column) -> DataFrame:
-    """Add the header's cells as ``raw_names`` and ``names``, and the ``refusal`` if there is one."""
+    """Add the header's cells as ``raw_names`` and ``names``, and the ``refusal`` if any."""
     names = F.col("names")
     refusal = (
         F.when(names.isNull(), "empty file")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
@@ -59,3 +60,12 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """A choice that must stay the same across runs: made once, then read from a file."""
+    record = read_record(spark, path)
+    if record is None:
+        record = {"choice": decide()}
+        write_record(spark, path, record)
+    return record["choice"]

@@ -61,6 +61,9 @@ class Lake:
         """
         log.info("Adding load %s to %s", load_id, self.path(layer, table))
         if partition_by is None:
+            # Beside a partition folder, readers would overlook the files of a full load.
+            if files.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS"):
+                raise ValueError(f"{self.path(layer, table)} was loaded in full and can't grow")
             rows.write.mode("overwrite").parquet(f"{self.path(layer, table)}/{LOAD_ID}={load_id}")
             return
         (

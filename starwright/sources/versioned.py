@@ -7,8 +7,10 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starwright.operators.skew import is_small
 from starwright.sources import files
 from starwright.sources.lake import Lake
 
@@ -48,53 +50,60 @@ class VersionedTable:
     def merge(
         self,
         delivery: DataFrame,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        moving_key: Sequence[str] = (),
+        rows_move: bool = False,
         batch_id: int | None = None,
     ) -> None:
-        """Replace the touched partitions by ``combine`` of their rows and the delivered ones.
+        """Replace the stored rows of the delivered keys by ``combine`` of them and the delivery.
 
-        ``combine`` gets rows with the columns of ``delivery``, and returns one row per key with at
-        least those columns. Where a delivery can move a row to another partition, ``moving_key``
-        names the key by which to find the partition that it leaves. A stream passes its
+        ``combine`` gets rows with the columns of ``delivery`` and returns one row per ``key``, with
+        at least those columns; a row that is alone with its key must come back as it was stored.
+
+        ``rows_move`` says that a delivery can take a key to another partition. A stream passes its
         ``batch_id``, so that a batch replayed after a stop isn't merged twice.
         """
         current = self._current()
         if batch_id is not None and batch_id <= current.batch_id:
             return
-        touched = self._touched(current, delivery, moving_key)
-        if touched:
-            delivery = delivery.unionByName(self._read(current, touched).select(delivery.columns))
-        self._commit(current, combine(delivery), touched, batch_id)
+        keys = delivery.select(*key).distinct()
+        touched = self._touched(current, delivery, keys if rows_move else None)
+
+        def merged_with(stored: DataFrame) -> DataFrame:
+            return self._arranged(combine(delivery.unionByName(stored.select(delivery.columns))))
+
+        stored = self._read(current, touched) if touched else None
+        if stored is None:
+            rows = self._arranged(combine(delivery))
+        elif is_small(delivery) and not is_small(stored):
+            # The many rows that a small delivery doesn't concern are copied without a shuffle.
+            others = self._placed(_by_keys(stored, F.broadcast(keys), "left_anti"))
+            rows = merged_with(_by_keys(stored, F.broadcast(keys), "left_semi")).unionByName(others)
+        else:
+            rows = merged_with(stored)
+        self._commit(current, rows, touched, batch_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows at once."""
         current = self._current()
-        self._commit(current, rows, current.partitions, None)
+        self._commit(current, self._arranged(rows), current.partitions, None)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. They may go once nobody reads those."""
         current = self._current()
-        versions = (f"version={version}" for version in range(1, current.version))
         return [
-            f"{self.path}/{version}/{part}"
-            for version in versions
-            for part in files.list_names(self.spark, f"{self.path}/{version}")
-            if part.startswith(_PART) and version != f"version={current.partitions.get(part)}"
+            f"{self._folder(version)}/{part}"
+            for version in range(1, current.version)
+            for part in self._partitions_in(version)
+            if current.partitions.get(part) != version
         ]
 
-    def _commit(
-        self, current: _Commit, rows: DataFrame, replaced: Collection[str], batch_id: int | None
-    ) -> None:
-        version = current.version + 1
-        kept = {part: held for part, held in current.partitions.items() if part not in replaced}
-        commit = _Commit(
-            version,
-            current.batch_id if batch_id is None else batch_id,
-            rows.schema.jsonValue(),
-            kept | dict.fromkeys(self._write(rows, version), version),
-        )
-        files.write_record(self.spark, f"{self.path}/_commits/{version:012}.json", asdict(commit))
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _partitions_in(self, version: int) -> list[str]:
+        names = files.list_names(self.spark, self._folder(version))
+        return [name for name in names if name.startswith(f"{_PART}=")]
 
     def _current(self) -> _Commit:
         folder = f"{self.path}/_commits"
@@ -103,34 +112,47 @@ class VersionedTable:
             return _Commit(version=0, batch_id=-1, schema={}, partitions={})
         return _Commit(**files.read_record(self.spark, f"{folder}/{commits[-1]}"))
 
-    def _touched(self, current: _Commit, delivery: DataFrame, key: Sequence[str]) -> set[str]:
+    def _read(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
+        folders = [f"{self._folder(commit.partitions[part])}/{part}" for part in partitions]
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
+
+    def _touched(self, current: _Commit, delivery: DataFrame, moving: DataFrame | None) -> set[str]:
+        """The stored partitions that delivered rows go to, or that the ``moving`` keys are in."""
         if self.partition is None or not current.partitions:
             return set(current.partitions)
         parts = delivery.select(self.partition)
-        if key:
-            stored = self._read(current, current.partitions)
-            leaving = stored.join(delivery.select(*key).distinct(), list(key), "left_semi")
+        if moving is not None:
+            leaving = _by_keys(self._read(current, current.partitions), moving, "left_semi")
             parts = parts.union(leaving.select(self.partition))
         named = {f"{_PART}={part}" for (part,) in parts.distinct().collect()}
         return named & current.partitions.keys()
 
-    def _read(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        folders = [f"{self.path}/version={commit.partitions[part]}/{part}" for part in partitions]
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.partition is None else rows.withColumn(_PART, self.partition)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows gathered by partition, so that each gets few files and a hot one many tasks."""
+        return rows if self.partition is None else self._placed(rows).hint("rebalance", _PART)
 
-    def _write(self, rows: DataFrame, version: int) -> list[str]:
-        """Write a version, over whatever a stopped merge left there, and name its partitions."""
-        folder = f"{self.path}/version={version}"
+    def _commit(
+        self, current: _Commit, rows: DataFrame, replaced: Collection[str], batch_id: int | None
+    ) -> None:
+        """Write the next version, over whatever a stopped merge left there, and make it current."""
+        version = current.version + 1
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.partition is None:
-            rows.write.mode("overwrite").parquet(f"{folder}/{_PART}=0")
+            writer.parquet(f"{self._folder(version)}/{_PART}=0")
         else:
-            (
-                rows.withColumn(_PART, self.partition)
-                .hint("rebalance", _PART)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy(_PART)
-                .parquet(folder)
-            )
-        return [name for name in files.list_names(self.spark, folder) if name.startswith(_PART)]
+            writer.partitionBy(_PART).parquet(self._folder(version))
+        kept = {part: held for part, held in current.partitions.items() if part not in replaced}
+        commit = _Commit(
+            version,
+            current.batch_id if batch_id is None else batch_id,
+            rows.drop(_PART).schema.jsonValue(),
+            kept | dict.fromkeys(self._partitions_in(version), version),
+        )
+        files.write_record(self.spark, f"{self.path}/_commits/{version:012}.json", asdict(commit))
+
+
+def _by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)

@@ -13,7 +13,7 @@ from starwright.operators.skew import HotKeys, find_hot_keys
 from starwright.sources import files
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import ARRIVED_AT, Tables
-from starwright.streaming.running import backfill, start
+from starwright.streaming.running import CHECKPOINTS, backfill, start
 
 MATCHES = "sales_with_salesperson"
 MATCHED_TABLES = ("crm_sales_details", "marketing_salesperson_sales")
@@ -22,6 +22,9 @@ MATCHED_TABLES = ("crm_sales_details", "marketing_salesperson_sales")
 MATCH_WINDOW = timedelta(hours=72)
 DISORDER = "1 hour"
 
+# Assignments near the border of two periods are kept in both; at this length, one in four is.
+WINDOWS_PER_PERIOD = 8
+
 
 def match_assignments(
     lines: DataFrame, assignments: DataFrame, window: timedelta, hot_orders: HotKeys
@@ -29,14 +32,15 @@ def match_assignments(
     """Left-join two raw streams on order number, where arrivals lie at most ``window`` apart.
 
     A line without a match comes out once the watermark shows that none can come; state is dropped
-    at the same time. Besides the order, the join key holds a period of twice the window, so that a
+    at the same time. Besides the order, the join key holds the period of arrival, so that a
     busy or null order number is spread over time, and a salt for the ``hot_orders``.
     """
     reach = window // timedelta(microseconds=1)
+    period_length = WINDOWS_PER_PERIOD * reach + 1
     order, arrived = F.trim("sls_ord_num").alias("order_num"), F.col(ARRIVED_AT)
 
     def period(time: str, shift: int = 0) -> Column:
-        return F.call_function("div", F.unix_micros(time) + shift, F.lit(2 * reach + 1))
+        return F.call_function("div", F.unix_micros(time) + shift, F.lit(period_length))
 
     left = lines.select(
         order,
@@ -93,13 +97,13 @@ def backfill_matches(lake: Lake, history: Tables, window: timedelta = MATCH_WIND
 
     The orders that are hot in the history are noted in the lake, for later runs to salt alike.
     """
-    path = f"{lake.path('_checkpoints', MATCHES)}_hot_orders.json"
-    noted = files.read_record(lake.spark, path)
-    if noted is None:
+
+    def hot_pieces() -> list[tuple[str | None, int]]:
         orders = history["crm_sales_details"].select(F.trim("sls_ord_num").alias("order_num"))
-        noted = {"pieces": list(find_hot_keys(orders, "order_num").pieces.items())}
-        files.write_record(lake.spark, path, noted)
-    hot_orders = HotKeys("order_num", dict(noted["pieces"]))
+        return list(find_hot_keys(orders, "order_num").pieces.items())
+
+    note = lake.path(CHECKPOINTS, f"{MATCHES}_hot_orders.json")
+    hot_orders = HotKeys("order_num", dict(files.remembered(lake.spark, note, hot_pieces)))
 
     def job(lines: DataFrame, assignments: DataFrame) -> StreamingQuery:
         return start_assignment_match(lines, assignments, lake, window, hot_orders)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.incremental.customers import ATTRIBUTES, customer_table, upsert_customers
+from starwright.incremental.customers import ATTRIBUTES, CURRENT, customer_table, upsert_customers
 from starwright.sources.lake import Lake
 from starwright.sources.tables import SourceTables
 from starwright.streaming.running import backfill, start
@@ -17,7 +17,7 @@ def start_customer_upsert(
     """Upsert each batch into Silver ``current_customers``; a replayed batch changes nothing."""
     table = customer_table(lake)
     writer = crm.writeStream.foreachBatch(lambda batch, _: upsert_customers(table, batch))
-    return start(writer, lake, "current_customers", interval)
+    return start(writer, lake, CURRENT, interval)
 
 
 def stream_customer_upsert(

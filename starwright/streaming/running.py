@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starwright.incremental.deliveries import arrived_between
-from starwright.operators.skew import input_bytes
+from starwright.operators.skew import input_bytes, shuffle_partitions
 from starwright.session import run_together, session_settings
 from starwright.sources import files
 from starwright.sources.lake import Lake
 from starwright.sources.tables import ARRIVED_AT, Tables, declared_schema
 
+INBOXES, CHECKPOINTS = "inbox", "_checkpoints"
+
 # A backfill goes in steps, so that neither a batch nor a job's state has to hold all of history.
 FEWEST_STEPS = 3
-BYTES_PER_STEP = 256 * 2**30
+STEP_BYTES_PER_PARTITION = 32 * 2**20
 
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -31,7 +33,7 @@ class Inbox:
     def __init__(self, lake: Lake, table: str) -> None:
         self.spark = lake.spark
         self.table = table
-        self.folder = lake.path("inbox", table)
+        self.folder = lake.path(INBOXES, table)
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Drop rows into the inbox, unless a delivery of that name is already complete."""
@@ -52,7 +54,7 @@ def start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None)
     arrived and then stops, which suits a scheduler.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = lake.path("_checkpoints", job)
+    checkpoint = lake.path(CHECKPOINTS, job)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -81,12 +83,13 @@ def backfill(lake: Lake, history: Tables, job: Callable[..., StreamingQuery]) ->
 
 def _step_borders(inbox: Inbox, rows: DataFrame) -> list[datetime]:
     """Arrival times that cut the rows into about equal steps. They are kept for a second try."""
-    path = f"{inbox.folder}/_history.json"
-    plan = files.read_record(inbox.spark, path)
-    if plan is None:
-        steps = max(FEWEST_STEPS, math.ceil(input_bytes(rows) / BYTES_PER_STEP))
+
+    def decide() -> list[str]:
+        step_bytes = shuffle_partitions(rows) * STEP_BYTES_PER_PARTITION
+        steps = max(FEWEST_STEPS, math.ceil(input_bytes(rows) / step_bytes))
         shares = [step / steps for step in range(1, steps)]
         (quantiles,) = rows.agg(F.percentile_approx(ARRIVED_AT, shares, 30 * steps)).first()
-        plan = {"borders": [border.isoformat() for border in quantiles or []]}
-        files.write_record(inbox.spark, path, plan)
-    return [datetime.fromisoformat(border) for border in plan["borders"]]
+        return [border.isoformat() for border in quantiles or []]
+
+    borders = files.remembered(inbox.spark, f"{inbox.folder}/_history.json", decide)
+    return [datetime.fromisoformat(border) for border in borders]

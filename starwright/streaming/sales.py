@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.dates import month_start
+from starwright.incremental.keys import lasting_keys
 from starwright.operators.joins import unseen_rows
 from starwright.plans import catalog
 from starwright.plans.products import product_attributes
@@ -92,7 +93,7 @@ def add_daily_sales(lake: Lake, categories: DataFrame, batch: DataFrame, batch_i
         .select(*cell, *measures)
     )
     VersionedTable(lake, GOLD, DAILY_SALES).merge(
-        additions, lambda rows: rows.groupBy(cell).agg(*summed(*measures)), batch_id=batch_id
+        additions, cell, lambda rows: rows.groupBy(cell).agg(*summed(*measures)), batch_id=batch_id
     )
 
 
@@ -119,7 +120,7 @@ def stream_fact_sales(
 ) -> DataFrame:
     """Catch up on the order lines, looking up the stored customer and product keys for each."""
     lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
-    keys = catalog.dimension_keys(spark, sources, "dim_customers", "dim_products")
+    keys = lasting_keys(lake, sources, "dim_customers", "dim_products")
     backfill(lake, sources.only(LINES), lambda lines: start_fact_sales(lines, keys, lake))
     return lake.read(catalog.CATALOG, FACT).drop(LOAD_ID)
 

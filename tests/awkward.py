@@ -12,7 +12,7 @@ ORDERS = [f"SO{n}" for n in range(90)] + [None, "", " ", " SO1", "SO2 ", "so3",
 PRODUCTS = [f"{group}-{n}" for group in ("KT-PN", "GD-TL", "ZZ-ZZ") for n in range(6)]
 ODD_PRODUCTS = [None, "", " KT-PN-1", "KT-PN-2 ", "kt-pn-3", "KT"]
 CUSTOMERS = [*range(1, 50), 2**40, -5, None]
-NAMES = [None, "", "  ", " mary-ANN ", "o'neil", "ÉLODIE  anne", "\tbo", "li\xa0wei", "иван", "x" * 60]
+NAMES = [None, "", "  ", " mary-ANN ", "o'neil", "ÉLO  anne", "\tbo", "li\xa0wei", "иван", "x" * 60]
 TEXT_DATES = [
     *(None, "", "soon", "2021-02-30", "01/02/2020", "2020", "2021-7", " 2022-1-5 "),
     *("2022-03-04T05:06", "2019-12-31 23:59:59", "1923-12-31", "1924-01-01", "1985-06-15"),
@@ -33,7 +33,7 @@ SALES_LINE = "SO1,KT-PN-1,7,20230105,20230109,20230120,30,3,10"
 FILES = {
     "a/source_crm/sales_details.csv": f"{SALES_HEADER}\n" + f"{SALES_LINE}\n" * 2500,
     "b/source_crm/SALES_DETAILS.csv": (
-        f"﻿{SALES_HEADER.upper()}\r\n\r\n{SALES_LINE},surplus\r\nSO2,KT\r\n"
+        f"\ufeff{SALES_HEADER.upper()}\r\n\r\n{SALES_LINE},surplus\r\nSO2,KT\r\n"
         ' SO3 ,,n/a, 20230101 ,99999999999,#ERR,"1,5",2.0,1e2'
     ),
     "c d/source_crm/sales_details.csv": ' SLS_PRICE ,note,sls_ord_num\n.5,"a,b",SO4\n,,\n',

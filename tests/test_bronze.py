@@ -16,7 +16,9 @@ from tests.support import bag, write_files
 
 @pytest.mark.parametrize("peek", [True, False], ids=["peeked headers", "scanned headers"])
 def test_files_are_united_by_column_name(either_plan, tmp_path, monkeypatch, peek):
-    if not peek:
+    if peek:
+        monkeypatch.delattr(csv_folder, "scan_first_lines")
+    else:
         monkeypatch.setattr(csv_folder, "_arrow_access", lambda _: None)
     lake = Lake(either_plan, tmp_path / "lake")
     stored = load_bronze(CsvFolder(either_plan, write_files(tmp_path / "in", FILES)), lake)

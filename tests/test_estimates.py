@@ -55,7 +55,8 @@ def test_quantiles_are_order_values_near_their_place(spark, sources):
         values = sorted(months[month])
         assert count == len(values) and value in values
         place, slack = count * percent / 100, 0.005 * count + 1
-        assert bisect_left(values, value) + 1 - slack <= place <= bisect_right(values, value) + slack
+        first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+        assert first - slack <= place <= last + slack
 
 
 def test_hot_keys_are_all_found_and_rare_ones_never(spark, sources):

@@ -63,7 +63,7 @@ CASES = {
         "2020": date(2020, 1, 1),
         **dict.fromkeys(["2023-02-29", "20230101", "01/02/2020", "0000-01-01", "today", "", None]),
     },
-    csv_text.header_line: {"﻿a,b\r\n1,2": "a,b", "a": "a", "\nb": "", "": None},
+    csv_text.header_line: {"\ufeffa,b\r\n1,2": "a,b", "a": "a", "\nb": "", "": None},
     csv_text.data_lines: {"h\r\n1\r\n\r\n2": ["1", "2"], "h\n \n": [], "h": [], "h\n,\n": [","]},
     csv_text.split_cells: {
         "a,,b,": ["a", "", "b", ""],
@@ -138,6 +138,6 @@ def test_utc_stamps_ignore_the_session_time_zone(shuffling):
 
 def test_column_names_are_normalised_unless_they_collide(spark):
     pair = spark.range(1).select("id", "id")
-    assert normalize_columns(pair.toDF("﻿ID ", " Sub Cat")).columns == ["id", "sub cat"]
+    assert normalize_columns(pair.toDF("\ufeffID ", " Sub Cat")).columns == ["id", "sub cat"]
     with pytest.raises(ValueError, match="collide.*id"):
         normalize_columns(pair.toDF("ID", " id"))

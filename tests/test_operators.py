@@ -11,12 +11,12 @@ from starwright.operators.numbering import dense_keys, rank_descending
 from starwright.operators.pairs import frequent_pairs
 from starwright.operators.versions import as_of, change_history
 from starwright.operators.winners import greatest_per_key
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_dense_keys_follow_code_points_in_any_layout(either_plan, partitions):
-    values = [f"k{n}" for n in range(300)] + ["", "Z", "a", "é", "￿", "\U0001f600"]
+    values = [f"k{n}" for n in range(300)] + ["", "Z", "a", "é", "\uffff", "\U0001f600"]
     rows = frame(either_plan, "code string", [(v,) for v in [*values, *values[:50], None]])
     keys = dense_keys(rows.repartition(partitions), "key", first=10)
     assert bag(keys) == Counter(enumerate(sorted(values), start=10))
@@ -60,6 +60,14 @@ def test_as_of_finds_the_latest_started_version(either_plan):
     assert bag(result) == Counter((*row, *valid(*row)) for row in rows)
 
 
+def test_a_key_with_many_versions_is_not_tried_against_each(spark):
+    rows = spark.range(100).selectExpr("0 AS key", "id AS day")
+    versions = spark.range(0, 100, 2).selectExpr("0 AS key", "id AS since")
+    result = as_of(rows, versions, "key", at="day", since="since")
+    assert "Join" not in plan_of(result)
+    assert bag(result) == Counter((0, day, day - day % 2) for day in range(100))
+
+
 @pytest.mark.parametrize("change_rate", [0.0, 0.01, 0.6])
 def test_history_of_a_key_that_spans_many_tasks(shuffling, change_rate):
     random, states = Random(2), []

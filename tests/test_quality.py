@@ -102,7 +102,7 @@ def test_every_line_is_either_accepted_or_quarantined_whole(spark, awkward_sourc
 
 def test_days_are_judged_by_their_weekday(spark):
     rows_per_day = [20, 20, 20, 20, 20, 2, 2] + [20, 9, 41, 0, 40, 0, 2]
-    days = (MONDAY + timedelta(days=n) for n, count in enumerate(rows_per_day) for _ in range(count))
+    days = (MONDAY + timedelta(n) for n, count in enumerate(rows_per_day) for _ in range(count))
     volumes = daily_volumes({"t": frame(spark, "arrived_at timestamp_ntz", [(d,) for d in days])})
     judged = judge_volumes(volumes, weeks=4, tolerance=2.0, fewest_rows=10).orderBy("arrival_date")
     assert [row.row_count for row in judged.collect()] == rows_per_day

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.session import run_together, session_settings
 from starwright.sources import files, scratch
-from starwright.sources.lake import SILVER
+from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import MissingSourceError, SourceTables, conform
 from starwright.sources.versioned import VersionedTable
 from tests.support import bag, data_files, frame
@@ -32,51 +32,60 @@ def test_a_repeated_load_replaces_only_itself(spark, lake, partition_by):
     assert first_files.items() <= data_files(lake.root).items()
 
 
-class TestVersionedTable:
-    SCHEMA = "id int, month int, amount bigint"
+def test_a_table_that_was_loaded_in_full_takes_no_further_load(spark, lake):
+    lake.replace(SILVER, "numbers", spark.range(3))
+    with pytest.raises(ValueError, match="loaded in full"):
+        lake.add_load(SILVER, "numbers", spark.range(3), 1)
+
+
+def add_up(rows):
+    return rows.groupBy("id").agg(F.max("month").alias("month"), F.sum("amount").alias("amount"))
 
-    @staticmethod
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.max("month").alias("month"), F.sum("amount").alias("amount"))
 
-    @pytest.fixture
-    def table(self, spark, lake):
-        table = VersionedTable(lake, SILVER, "totals", F.col("month"))
+def merge(table, *rows, combine=add_up, **options):
+    delivery = frame(table.spark, "id int, month int, amount bigint", rows)
+    table.merge(delivery, ["id"], combine, **options)
+
+
+class TestVersionedTable:
+    @pytest.fixture(params=["10m", "100"], ids=["small table", "large table"])
+    def table(self, request, spark, tmp_path):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+        table = VersionedTable(Lake(session, tmp_path), SILVER, "totals", F.col("month"))
         assert table.read() is None
-        table.merge(frame(spark, self.SCHEMA, [(1, 1, 10), (2, 2, 20)]), self.add_up, batch_id=0)
+        merge(table, (1, 1, 10), (2, 2, 20), (None, 2, 30), batch_id=0)
         return table
 
-    def test_only_touched_partitions_are_rewritten(self, spark, table):
+    def test_only_touched_partitions_are_rewritten(self, table):
         before = table.read()
-        table.merge(frame(spark, self.SCHEMA, [(2, 2, 5)]), self.add_up)
-        assert bag(table.read()) == Counter([(1, 1, 10), (2, 2, 25)])
+        merge(table, (None, 2, 5))
+        assert bag(table.read()) == Counter([(1, 1, 10), (2, 2, 20), (None, 2, 35)])
         assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
-        assert bag(before) == Counter([(1, 1, 10), (2, 2, 20)])
+        assert bag(before) == Counter([(1, 1, 10), (2, 2, 20), (None, 2, 30)])
         assert table.superseded_folders() == [f"{table.path}/version=1/part=2"]
 
-    def test_a_row_can_move_and_empty_its_partition(self, spark, table):
-        table.merge(frame(spark, self.SCHEMA, [(1, 3, 1)]), self.add_up, moving_key=["id"])
-        assert bag(table.read()) == Counter([(1, 3, 11), (2, 2, 20)])
+    def test_a_row_can_move_and_empty_its_partition(self, table):
+        merge(table, (1, 3, 1), rows_move=True)
+        assert bag(table.read()) == Counter([(1, 3, 11), (2, 2, 20), (None, 2, 30)])
 
-    def test_a_replayed_batch_is_skipped(self, spark, table):
+    def test_a_replayed_batch_is_skipped(self, table):
         for _ in range(2):
-            table.merge(frame(spark, self.SCHEMA, [(1, 1, 1)]), self.add_up, batch_id=1)
-        assert bag(table.read()) == Counter([(1, 1, 11), (2, 2, 20)])
+            merge(table, (1, 1, 1), batch_id=1)
+        assert bag(table.read()) == Counter([(1, 1, 11), (2, 2, 20), (None, 2, 30)])
 
-    def test_a_failed_write_leaves_the_old_rows(self, spark, table):
+    def test_a_merge_that_stops_leaves_no_trace(self, table, monkeypatch):
         def fail(rows):
             return rows.withColumn("amount", F.raise_error("stopped on purpose").cast("bigint"))
 
         with pytest.raises(PySparkException, match="stopped on purpose"):
-            table.merge(frame(spark, self.SCHEMA, [(1, 1, 1)]), fail)
-        assert bag(table.read()) == Counter([(1, 1, 10), (2, 2, 20)])
-
-    def test_rows_without_a_commit_never_show(self, spark, table, monkeypatch):
-        with monkeypatch.context() as patch:
-            patch.setattr(files, "write_record", lambda *_: None)
-            table.merge(frame(spark, self.SCHEMA, [(9, 9, 9)]), self.add_up)
-        table.merge(frame(spark, self.SCHEMA, [(1, 1, 1)]), self.add_up)
-        assert bag(table.read()) == Counter([(1, 1, 11), (2, 2, 20)])
+            merge(table, (1, 1, 1), combine=fail)
+        with monkeypatch.context() as never_committing:
+            never_committing.setattr(files, "write_record", lambda *_: None)
+            merge(table, (9, 9, 9))
+        assert bag(table.read()) == Counter([(1, 1, 10), (2, 2, 20), (None, 2, 30)])
+        merge(table, (1, 1, 1))
+        assert bag(table.read()) == Counter([(1, 1, 11), (2, 2, 20), (None, 2, 30)])
 
 
 def test_a_record_is_written_only_once(spark, tmp_path):

@@ -63,7 +63,9 @@ def test_a_violated_gold_check_keeps_gold_from_being_published(spark, tmp_path,
 
 
 def test_jobs_run_on_the_lake_that_a_load_filled(spark, tmp_path, lake, capsys):
-    assert main(["load", "--input-dir", extracts(tmp_path), "--lake-dir", lake.root]) == 0
+    load = ["load", "--input-dir", extracts(tmp_path), "--lake-dir", lake.root]
+    assert main([*load, "--layers", "bronze"]) == 0
+    assert main(["resume", "monday", "--lake-dir", lake.root]) == 0
     assert "fact_sales" in capsys.readouterr().out
 
     def run(job):
