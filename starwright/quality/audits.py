@@ -13,6 +13,7 @@ from starwright.functions.text import initial
 from starwright.operators.frames import record, stack, summary_rows
 from starwright.operators.joins import lookup
 from starwright.plans import silver
+from starwright.plans.gold import DIMENSIONS
 from starwright.sources.lake import BRONZE, GOLD, SILVER
 from starwright.sources.tables import SourceTables, Tables
 
@@ -42,16 +43,20 @@ def with_fanout(lines: DataFrame, sources: Tables) -> DataFrame:
     erp_customers = silver.with_customer_id(sources["erp_cust_info"])
     versions = silver.clean_product_versions(sources["crm_prd_info"])
     categories = silver.clean_categories(sources["erp_px_cat_info"])
-    people, assignments = entity("salesperson"), entity("salesperson_sales")
-    paths = {
-        "salesperson": (assignments, "order_num", people, "salesperson_id"),
-        "discount": (entity("sales_discount"), "order_num", entity("discount"), "discount_id"),
-        "product": (versions, "product_key", categories, "category_id"),
-        "customer": (customers, "customer_id", erp_customers, "customer_id"),
-    }
+    bridges = stack(
+        _matches_per_key(entity(d.bridge), "order_num", entity(d.entity), d.matched_on, d.entity)
+        for d in DIMENSIONS.values()
+        if d.bridge
+    )
+    per_order = (F.max(name).alias(name) for name in ("salesperson", "discount"))
+    factors = [
+        bridges.groupBy("order_num").agg(*per_order),
+        _matches_per_key(versions, "product_key", categories, "category_id", "product"),
+        _matches_per_key(customers, "customer_id", erp_customers, "customer_id", "customer"),
+    ]
     result = lines
-    for name, (rows, key, table, via) in paths.items():
-        result = lookup(result, _matches_per_key(rows, key, table, via, name), key, like=lines)
+    for factor in factors:
+        result = lookup(result, factor, factor.columns[0], like=lines)
     return result.fillna(1, LOOKUPS).withColumn("all", math.prod(map(F.col, LOOKUPS)))
 
 

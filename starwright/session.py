@@ -29,6 +29,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 CONCURRENT_JOBS = 12
 
 
@@ -39,7 +41,10 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Master and sizing are left to ``spark-submit`` unless given."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Source files are read by position on purpose, which Spark would warn of once for every file.
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(HEADER_LOGGER, "ERROR")
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

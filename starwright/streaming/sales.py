@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starwright.functions.dates import month_start
 from starwright.incremental.keys import lasting_keys
 from starwright.operators.joins import unseen_rows
+from starwright.operators.skew import is_small
 from starwright.plans import catalog
 from starwright.plans.products import product_attributes
 from starwright.plans.silver import clean_sales, sales_columns
@@ -46,6 +47,11 @@ def append_unseen_lines(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         in_months = month.isin(months) | (month.isNull() & F.lit(None in months))
         stored = lake.read_loads(SILVER, DISTINCT_SALES, lines.schema)
         earlier = stored.where(in_months & (F.col(LOAD_ID) < batch_id))
+        if is_small(lines) and not is_small(earlier):
+            # Of the stored lines, only the few that look like one in the batch need a shuffle.
+            fingerprint = F.xxhash64(*lines.columns)
+            arriving = F.broadcast(lines.select(fingerprint.alias("fingerprint")))
+            earlier = earlier.join(arriving, fingerprint == F.col("fingerprint"), "left_semi")
         unseen = unseen_rows(lines, earlier.drop(LOAD_ID))
     lake.add_load(SILVER, DISTINCT_SALES, unseen, batch_id, partition_by="order_month")
 

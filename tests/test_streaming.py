@@ -9,7 +9,7 @@ import pytest
 from starwright.incremental.customers import customer_table
 from starwright.operators.skew import HotKeys
 from starwright.plans.catalog import CATALOG
-from starwright.sources.lake import BRONZE, GOLD, SILVER, SOURCE_FILE
+from starwright.sources.lake import BRONZE, GOLD, SILVER, SOURCE_FILE, Lake
 from starwright.sources.tables import LANDING_TABLE, SourceTables
 from starwright.sources.versioned import VersionedTable
 from starwright.streaming import assignments, customers, files, quality, sales
@@ -39,7 +39,10 @@ def run_with_crashes(lake, table, job, *deliveries):
         assert repeated.recentProgress[0]["batchId"] == number
 
 
-def test_late_copies_are_dropped_and_corrections_kept(lake):
+@pytest.mark.parametrize("threshold", ["10m", "4k"], ids=["small table", "large table"])
+def test_late_copies_are_dropped_and_corrections_kept(spark, tmp_path, threshold):
+    lake = Lake(spark.newSession(), tmp_path)
+    lake.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     undated = line("SO2", customer=None, ordered=0)
     run_with_crashes(
         lake,
