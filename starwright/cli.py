@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = add("load", _load)
-    load.add_argument("--input-dir", required=True, help="folder with the source_SYSTEM folders")
+    load.add_argument("--input-dir", help="folder with the source_SYSTEM folders, for Bronze")
     load.add_argument("--lake-dir", required=True, help="folder of the lake")
     load.add_argument("--layers", nargs="*", choices=LAYERS, default=LAYERS, help="what to replace")
     switches = {

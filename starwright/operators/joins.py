@@ -20,6 +20,11 @@ from starwright.sources.scratch import materialize
 _SALT, _MATCHED = "_salt", "_matched"
 
 
+def _hot_unless_small(side: DataFrame, key: str) -> HotKeys:
+    """A side that could be broadcast whole can't overfill a task, so it isn't searched."""
+    return HotKeys(key) if is_small(side) else find_hot_keys(side, key)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, "left")
-    hot = find_hot_keys(rows if like is None else like, keys[0])
+    hot = _hot_unless_small(rows if like is None else like, keys[0])
     if not hot:
         return rows.join(table, keys, "left")
     return (
@@ -90,7 +95,7 @@ def fan_out(rows: DataFrame, tables: Mapping[str, Sequence[DataFrame]]) -> DataF
         if large:
             if like is None:
                 joined = like = materialize(joined)
-            hot = [find_hot_keys(side, key) for side in (like, *large)]
+            hot = [_hot_unless_small(side, key) for side in (like, *large)]
             joined = _join_on_grid([joined, *large], hot, key)
             # Rows that meet a table's hot key multiply so far that their other keys turn hot too.
             like = None if any(hot[1:]) else like

@@ -91,8 +91,6 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     Shares are estimated from a sample, as for any range partitioning. They decide only where rows
     are sent, never which rows come out. At most two values per partition can be that frequent.
     """
-    if is_small(rows):
-        return HotKeys(column)
     partitions = shuffle_partitions(rows)
     fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
     commonest = (

@@ -40,7 +40,7 @@ class LoadSettings:
     """What a load reads, where it writes, and how strict it is.
 
     input_dir: holds ``source_crm``, ``source_erp`` and ``source_marketing``, in which each extract
-        ``NAME.csv`` is a file or a folder of part files.
+        ``NAME.csv`` is a file or a folder of part files. Only Bronze needs it.
     lake_dir: the lake to fill; without one, the tables last as long as the application.
     app_name: what the load is called in the log and in Spark's job descriptions.
     layers: the layers to replace. The others are used as they are stored.
@@ -51,7 +51,7 @@ class LoadSettings:
     infer_types: store Bronze columns in the narrowest type that fits, instead of as text.
     """
 
-    input_dir: str
+    input_dir: str | None
     lake_dir: str | None = None
     app_name: str = "starwright"
     layers: Collection[str] = LAYERS
@@ -70,7 +70,7 @@ def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     lake = Lake(spark, settings.lake_dir)
     stored: dict[str, Tables] = {}
     with job_description(spark, settings.app_name):
-        log.info("%s is loading %s into %s", settings.app_name, settings.input_dir, lake.root)
+        log.info("%s is loading %s", settings.app_name, lake.root)
         if BRONZE in settings.layers:
             stored[BRONZE] = _load_extracts(lake, settings)
         if SILVER in settings.layers:
@@ -98,6 +98,8 @@ def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
 
 
 def _load_extracts(lake: Lake, settings: LoadSettings) -> Tables:
+    if not settings.input_dir:
+        raise MissingSourceError("Bronze can't be loaded without an input folder")
     extracts = CsvFolder(
         lake.spark, settings.input_dir, multipart=True, multi_line=settings.multi_line
     )

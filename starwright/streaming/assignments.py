@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.dates import utc_instant
 from starwright.operators.skew import HotKeys, find_hot_keys
+from starwright.session import session_settings
 from starwright.sources import files
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import ARRIVED_AT, Tables
-from starwright.streaming.running import CHECKPOINTS, backfill, start
+from starwright.streaming.running import CHECKPOINTS, backfill, start, state_partitions
 
 MATCHES = "sales_with_salesperson"
 MATCHED_TABLES = ("crm_sales_details", "marketing_salesperson_sales")
@@ -97,16 +98,19 @@ def backfill_matches(lake: Lake, history: Tables, window: timedelta = MATCH_WIND
 
     The orders that are hot in the history are noted in the lake, for later runs to salt alike.
     """
+    past_lines = history["crm_sales_details"]
 
     def hot_pieces() -> list[tuple[str | None, int]]:
-        orders = history["crm_sales_details"].select(F.trim("sls_ord_num").alias("order_num"))
+        orders = past_lines.select(F.trim("sls_ord_num").alias("order_num"))
         return list(find_hot_keys(orders, "order_num").pieces.items())
 
     note = lake.path(CHECKPOINTS, f"{MATCHES}_hot_orders.json")
     hot_orders = HotKeys("order_num", dict(files.remembered(lake.spark, note, hot_pieces)))
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions(past_lines))}
 
     def job(lines: DataFrame, assignments: DataFrame) -> StreamingQuery:
-        return start_assignment_match(lines, assignments, lake, window, hot_orders)
+        with session_settings(lake.spark, partitions):
+            return start_assignment_match(lines, assignments, lake, window, hot_orders)
 
     backfill(lake, {table: history[table] for table in MATCHED_TABLES}, job)
     return lake.read(SILVER, MATCHES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,22 +60,34 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     if lake.has(BRONZE, LOAD_LOG):
         logged = lake.read(BRONZE, LOAD_LOG, f"file_path string, {LOAD_ID} bigint")
         new = new.join(logged.where(F.col(LOAD_ID) < batch_id), "file_path", "left_anti")
-    files = csv_files.source_files(new).persist()
+    with _cached(csv_files.source_files(new)) as files:
+        if tables := csv_files.tables_of(files):
+            _append_lines(lake, csv_files.accepted(files), tables, batch_id)
+        lake.add_load(BRONZE, LOAD_LOG, _log_entries(files), batch_id)
 
-    def append(table: CsvTable) -> None:
-        own = csv_files.accepted(files).where(table.owns_file())
-        lines = csv_files.records(own, "file_path", csv_files.positions_of(table.columns))
-        rows = lines.select(
-            *csv_files.named_cells(table.columns), F.col("file_path").alias(SOURCE_FILE)
-        )
-        place = bronze_table(table.system, table.name)
-        lake.add_load(BRONZE, place, stamp(rows, table.system), batch_id)
 
+def _append_lines(lake: Lake, files: DataFrame, tables: Sequence[CsvTable], batch_id: int) -> None:
+    """Split the files into cells once, and then hand each table its own lines."""
+    positions = (F.when(t.owns_file(), csv_files.positions_of(t.columns)) for t in tables)
+    origin = ("source_system", "table_name", F.col("file_path").alias(SOURCE_FILE))
+    split = csv_files.records(files, *origin, F.coalesce(*positions).alias("positions"))
+    with _cached(split) as lines:
+
+        def append(table: CsvTable) -> None:
+            own = lines.where(table.owns_file())
+            rows = own.select(*csv_files.named_cells(table.columns), SOURCE_FILE)
+            place = bronze_table(table.system, table.name)
+            lake.add_load(BRONZE, place, stamp(rows, table.system), batch_id)
+
+        run_together(lake.spark, append, tables)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
-        run_together(lake.spark, append, csv_files.tables_of(files))
-        lake.add_load(BRONZE, LOAD_LOG, _log_entries(files), batch_id)
+        yield rows.persist()
     finally:
-        files.unpersist()
+        rows.unpersist()
 
 
 def start_bronze_ingest(

@@ -58,6 +58,16 @@ def start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def state_partitions(history: DataFrame) -> int:
+    """How many partitions a job's state should have: as many as cores or history call for.
+
+    More would only cost time, since each writes its files in every batch, even if it is empty.
+    """
+    by_size = math.ceil(input_bytes(history) / STEP_BYTES_PER_PARTITION)
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(history), max(cores, by_size))
+
+
 def backfill(lake: Lake, history: Tables, job: Callable[..., StreamingQuery]) -> None:
     """Deliver stored source tables to their inboxes in order of arrival, running the job meanwhile.
 

@@ -9,8 +9,8 @@ import pytest
 from starwright.equivalent_sql import sql_by_job
 from starwright.learning.categories import learn_product_category, suggest_categories
 from starwright.learning.forecast import forecast_next_year
-from starwright.learning.segments import learn_customer_segments
-from starwright.learning.shipping import learn_shipping_days
+from starwright.learning.segments import assign_segments, learn_customer_segments
+from starwright.learning.shipping import learn_shipping_days, predict_days
 from tests.support import assert_matches_sql, frame, run_sql
 
 SQL = sql_by_job()
@@ -39,6 +39,15 @@ def test_segments_are_tight_and_all_used(spark, medium_sources):
     assert ((points - means[segments]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
+def test_five_plain_groups_become_five_segments(spark):
+    kinds = [(5, 40, 9000.0), (5, 1, 10.0), (900, 40, 9000.0), (900, 1, 10.0), (70, 8, 300.0)]
+    habits = [(n, kinds[n % 5][0], kinds[n % 5][1], kinds[n % 5][2] + n / 50) for n in range(150)]
+    schema = "customer_id int, recency_days int, order_count bigint, sales_amount double"
+    result = assign_segments(frame(spark, schema, habits), 5).collect()
+    assert len({(row.customer_id % 5, row.segment) for row in result}) == 5
+    assert len({row.segment for row in result}) == 5
+
+
 def test_every_buyer_gets_a_segment(spark, odd_sources):
     result = learn_customer_segments(spark, odd_sources)
     assert {row.segment for row in result.collect()} <= set(range(5))
@@ -92,6 +101,16 @@ def test_later_shipping_days_are_predicted_better_than_by_the_mean(spark, medium
     assert np.linalg.norm(actual - predicted) <= 0.8 * np.linalg.norm(actual - mean)
 
 
+def test_effects_add_up_for_a_mix_that_history_never_had(spark):
+    schema = "id int, category string, month int, quantity_band int, actual_days int"
+    history = [(0, "Small", 1, 1, 2), (0, "Bulky", 1, 1, 9), (0, "Small", 12, 1, 5)] * 20
+    history += [(0, None, 1, 1, 4), (0, "Bulky", 12, 1, None)]
+    unseen = [(1, "Bulky", 12, 1, None), (2, None, 1, 1, None), (3, "New", None, None, None)]
+    result = predict_days(frame(spark, schema, history), frame(spark, schema, unseen))
+    days = dict(result.select("id", "predicted_days").collect())
+    assert (days[1], days[2]) == pytest.approx((12, 4), abs=0.1) and 0 <= days[3] <= 60
+
+
 def test_every_later_line_gets_a_prediction(shuffling, odd_sources):
     result = learn_shipping_days(shuffling, odd_sources)
     later = f"FROM ({DELAYS}) WHERE order_date >= DATE '2024-07-01'"
