@@ -60,7 +60,7 @@ def predict_days(history: DataFrame, lines: DataFrame) -> DataFrame:
     )
     groups = materialize(_as_labels(means.where(F.col("lines") > 0)))
     if groups.isEmpty():
-        return lines.withColumn("predicted_days", F.lit(0.0))
+        return lines.drop(*FEATURES).withColumn("predicted_days", F.lit(0.0))
     indexes, vectors = ([f"{name}_{kind}" for name in FEATURES] for kind in ("index", "vector"))
     stages = [
         StringIndexer(inputCols=FEATURES, outputCols=indexes, handleInvalid="keep"),

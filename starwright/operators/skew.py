@@ -93,21 +93,10 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """
     partitions = shuffle_partitions(rows)
     fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
-    commonest = (
-        rows.select(column)
-        .sample(fraction, seed=0)
-        .rollup(column)
-        .agg(F.count("*").alias("seen"), F.grouping(column).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("seen"))
-        .take(2 * partitions + 1)
-    )
-    filled = {row[0]: row.seen * partitions / commonest[0].seen for row in commonest[1:]}
+    counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
+    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    hot = counts.select(column, filled.alias("filled")).where(F.col("filled") >= 0.5).collect()
     # Powers of two keep the expression in piece_count short, however many keys are hot.
     return HotKeys(
-        column,
-        {
-            value: 2 ** math.ceil(math.log2(share * PIECES_PER_PARTITION))
-            for value, share in filled.items()
-            if share >= 0.5
-        },
+        column, {value: 2 ** math.ceil(math.log2(n * PIECES_PER_PARTITION)) for value, n in hot}
     )

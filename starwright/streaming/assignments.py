@@ -33,8 +33,8 @@ def match_assignments(
     """Left-join two raw streams on order number, where arrivals lie at most ``window`` apart.
 
     A line without a match comes out once the watermark shows that none can come; state is dropped
-    at the same time. Besides the order, the join key holds the period of arrival, so that a
-    busy or null order number is spread over time, and a salt for the ``hot_orders``.
+    at the same time. Besides the order, the join key holds the period of arrival, so that a busy or
+    null order number is spread over time, and a salt for the ``hot_orders``.
     """
     reach = window // timedelta(microseconds=1)
     period_length = WINDOWS_PER_PERIOD * reach + 1
@@ -69,13 +69,19 @@ def match_assignments(
         F.col("order_num") == F.col("assigned_order"),
         F.col("line_period") == F.col("assigned_period"),
         F.col("line_salt") == F.col("assigned_salt"),
-        F.col("assigned_time").between(F.col("line_time") - window, F.col("line_time") + window),
+        _near("assigned_at", "line_arrived_at", window),
+        # Spark bounds the state by the zoned times, whose days can be an hour short or long.
+        _near("assigned_time", "line_time", window + timedelta(hours=1)),
     ]
     return left.join(right, meet, "left").select(
         "order_num", "product_key", "line_arrived_at", "salesperson_id", "assigned_at"
     )
 
 
+def _near(time: str, other: str, distance: timedelta) -> Column:
+    return F.col(time).between(F.col(other) - distance, F.col(other) + distance)
+
+
 def start_assignment_match(
     lines: DataFrame,
     assignments: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.csv_text import data_lines
+from starwright.functions.dates import utc_stamp
 from starwright.plans.bronze import bronze_table, stamp
 from starwright.session import run_together
 from starwright.sources import csv_files
@@ -32,7 +33,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             F.col("path").alias("file_path"),
             F.col("content").cast("string"),
-            F.col("modificationTime").cast("timestamp_ntz").alias(ARRIVED_AT),
+            utc_stamp("modificationTime").alias(ARRIVED_AT),
         )
     )
 

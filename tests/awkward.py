@@ -145,7 +145,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (" D2", None, 101, "maybe"),
             ("D3", "d" * 120, None, "1"),
             ("D4", "", 100, ""),
-            ("D5", "Unused", 0, "YES"),
+            ("D5", 'Unused, "so\nfar"', 0, "YES"),
             (None, None, -1, None),
         ],
         "marketing_salesperson_sales": repeated(

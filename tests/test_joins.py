@@ -32,6 +32,19 @@ def test_hot_keys_are_found_and_null_can_be_one(shuffling):
     assert set(find_hot_keys(rows, "key").pieces) == {7, None}
 
 
+def test_the_search_for_hot_keys_reads_the_rows_once(shuffling):
+    reads = shuffling.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = shuffling.range(300_000).select(F.greatest("id", F.lit(100_000)).alias("key"))
+    assert set(find_hot_keys(rows.mapInArrow(counted, rows.schema), "key").pieces) == {100_000}
+    assert reads.value == 300_000
+
+
 @pytest.mark.parametrize("rows", [keyed(0, 0, range(500)), []], ids=["even", "empty"])
 def test_no_key_is_hot(shuffling, rows):
     assert not find_hot_keys(frame(shuffling, "key int, a int", rows), "key")

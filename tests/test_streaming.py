@@ -1,7 +1,7 @@
 """Streaming jobs neither lose nor double a row, even if they die between a write and its commit."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -157,6 +157,23 @@ def test_lines_wait_for_assignments_until_the_window_has_passed(spark, lake, pie
     assert advance("second", *recent) == expected
 
 
+def test_the_window_keeps_its_length_when_clocks_change(shuffling):
+    spring, autumn = datetime(2024, 3, 9), datetime(2024, 11, 2)
+    lines = [line("SO1", at=spring), line("SO2", at=autumn)]
+    assigned = [
+        ("R1", "SO1", spring + timedelta(hours=72)),
+        ("R2", "SO2", autumn + timedelta(hours=72, minutes=1)),
+    ]
+    matches = assignments.match_assignments(
+        source_frame(shuffling, "crm_sales_details", lines),
+        source_frame(shuffling, "marketing_salesperson_sales", assigned),
+        timedelta(hours=72),
+        HotKeys("order_num"),
+    )
+    found = matches.select("order_num", "salesperson_id")
+    assert bag(found) == Counter([("SO1", "R1"), ("SO2", None)])
+
+
 def test_history_is_delivered_once_and_later_runs_catch_up(spark, tmp_path, lake):
     history = write_sources(tmp_path / "sources", clean_shop())
     assert sales.stream_fact_sales(spark, history, lake.root).count() == 3
