@@ -103,7 +103,11 @@ def with_customer_version(lines: DataFrame, history: DataFrame) -> DataFrame:
 def customer_dim_upsert(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
-    """Store the customers as of the cut-off, merge the later records in, and say what changed."""
+    """Store the customers as of the cut-off, merge the later records in, and say what changed.
+
+    ``change_type`` is ``inserted``, ``updated``, ``unchanged`` for a customer who was delivered
+    again with the same values, or ``kept`` for one who wasn't delivered.
+    """
     table = customer_table(Lake(spark, lake_dir))
     loaded, delivery = split_at(SourceTables(spark, source_dir)["crm_cust_info"], cut_off)
     upsert_customers(table, loaded)
@@ -115,7 +119,10 @@ def customer_dim_upsert(
 def customer_history_scd2(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Replace Silver ``customer_history``: one row per customer and period without a change."""
+    """Replace Silver ``customer_history``: one row per customer and period without a change.
+
+    Upserts overwrite the past; this table keeps it, for questions about what was known when.
+    """
     history = attribute_history(SourceTables(spark, source_dir)["crm_cust_info"])
     return Lake(spark, lake_dir).replace(SILVER, "customer_history", history)
 

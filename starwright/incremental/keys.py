@@ -68,7 +68,10 @@ def surrogate_key_dense(spark: SparkSession, source_dir: str) -> DataFrame:
 def surrogate_key_stable(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Build the customer key map in one load per year of arrival; known ids keep their key."""
+    """Build the customer key map in one load per year of arrival; known ids keep their key.
+
+    Facts that were stored under earlier loads therefore stay valid.
+    """
     lake = Lake(spark, lake_dir)
     crm = SourceTables(spark, source_dir)["crm_cust_info"]
     for year in arrival_years(crm):

@@ -79,7 +79,11 @@ def placeholder_history(dimension: DataFrame, lines: DataFrame) -> DataFrame:
 def late_arriving_customers(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Load customers and lines year by year, and list the customers that needed a placeholder."""
+    """Load customers and lines year by year, and list the customers that needed a placeholder.
+
+    ``inferred_year`` is the load that made the placeholder and ``resolved_year`` the one that
+    completed it, if any. ``early_lines`` were loaded in between.
+    """
     lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
     crm, lines = sources["crm_cust_info"], sources["crm_sales_details"]
     for year in arrival_years(crm, lines):

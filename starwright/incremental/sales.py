@@ -80,7 +80,10 @@ def refresh_fact(
 def sales_corrections_merge(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
-    """Store the order lines as of the cut-off, then upsert later re-sends and corrections."""
+    """Store the order lines as of the cut-off, then upsert later re-sends and corrections.
+
+    Returns the latest state of each line, so that a line which was sent twice counts once.
+    """
     lake = Lake(spark, lake_dir)
     loaded, delivery = split_at(SourceTables(spark, source_dir)["crm_sales_details"], cut_off)
     merge_corrections(lake, loaded, load_id=1)
@@ -91,7 +94,10 @@ def sales_corrections_merge(
 def fact_month_refresh(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
-    """Store the fact by month as of the cut-off, refresh it, and show which months were touched."""
+    """Store the fact by month as of the cut-off, refresh it, and show which months were touched.
+
+    A month is ``touched`` if the refresh added lines to it, however long ago it was.
+    """
     lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
     keys = lasting_keys(lake, sources)
     orders = materialize(catalog.order_keys(sources, keys))

@@ -76,7 +76,10 @@ def predict_days(history: DataFrame, lines: DataFrame) -> DataFrame:
 def learn_shipping_days(
     spark: SparkSession, source_dir: str, cut_off: date = TRAINING_END
 ) -> DataFrame:
-    """Learn from the lines ordered before the cut-off, and predict the delay of all later ones."""
+    """Learn from the lines ordered before the cut-off, and predict the delay of all later ones.
+
+    The ship date is no input, so lines whose own is missing or wrong get a prediction too.
+    """
     sources = SourceTables(spark, source_dir)
     categories = product_attributes(sources, "category")
     history = with_features(dated_lines(sources, last=cut_off - timedelta(days=1)), categories)

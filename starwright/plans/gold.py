@@ -183,14 +183,22 @@ def key_usage(star: Tables) -> DataFrame:
 
 
 def gold_layer_load(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store Silver, store the star from it, and show that the stored keys agree."""
+    """Store Silver, store the star from it, and show that the stored keys agree.
+
+    They agree if each dimension has as many distinct keys as rows, and every fact row that has a
+    key for it is linked.
+    """
     lake = Lake(spark, lake_dir)
     silver = load_silver(read_bronze(SourceTables(spark, source_dir)), lake)
     return key_usage(load_gold(silver, lake))
 
 
 def gold_fact_sales(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace ``fact_sales`` and its dimensions; return it with the ids behind its surrogates."""
+    """Replace ``fact_sales`` and its dimensions; return it with the ids behind its surrogates.
+
+    Surrogates change from load to load, so the ids are what lets a reader trace a fact row. They
+    are looked up in the stored dimensions and aren't stored in the fact.
+    """
     silver = build_silver(SourceTables(spark, source_dir))
     return with_source_ids(load_gold(silver, Lake(spark, lake_dir)))
 

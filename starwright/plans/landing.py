@@ -141,7 +141,10 @@ def csv_header_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Infer the column types of every source file from all of its cells."""
+    """Infer the column types of every source file from all of its cells.
+
+    A number column that comes out as ``string`` has a damaged cell somewhere in the file.
+    """
     return infer_types(SourceTables(spark, source_dir)[LANDING_TABLE])
 
 
@@ -157,5 +160,9 @@ def csv_typed_sales_read(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find source files whose columns differ from what Silver expects, before they break a load."""
+    """Find source files whose columns differ from what Silver expects, before they break a load.
+
+    ``status`` is the worst that applies of ``unknown_table``, ``missing``, ``extra``, ``reordered``
+    and ``ok``.
+    """
     return schema_drift(SourceTables(spark, source_dir)[LANDING_TABLE])

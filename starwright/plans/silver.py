@@ -168,7 +168,11 @@ def read_silver(lake: Lake) -> Tables:
 def silver_layer_load(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store the whole Silver layer, and count the rows and nulls of every stored column."""
+    """Store the whole Silver layer, and count the rows and nulls of every stored column.
+
+    The counts are taken from what was written, so a source that starts sending unreadable cells
+    shows up as a jump in nulls.
+    """
     stored = load_silver(read_bronze(SourceTables(spark, source_dir)), Lake(spark, lake_dir))
     return stack(_null_counts(name, rows) for name, rows in stored.items())
 

@@ -137,7 +137,11 @@ def reconcile_customers(crm: DataFrame, erp: DataFrame) -> DataFrame:
 
 
 def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how far repeated dimension and bridge keys multiply fact rows and inflate sales."""
+    """Show how far repeated dimension and bridge keys multiply fact rows and inflate sales.
+
+    There is one row for each of the fact's four lookups and one for ``all``, whose ``rows_after``
+    is the size of the Gold fact and whose ``extra_amount`` is what a sum over it overstates.
+    """
     sources = SourceTables(spark, source_dir)
     lines = silver.clean_sales(sources["crm_sales_details"]).select(
         "order_num", "product_key", "customer_id", "sales_amount"
@@ -158,6 +162,10 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def crm_erp_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare the customers of CRM and ERP: who is missing on a side, and where gender differs."""
+    """Compare the customers of CRM and ERP: who is missing on a side, and where gender differs.
+
+    ``status`` is ``both``, ``crm_only`` or ``erp_only``; one ``no_id`` row counts the records that
+    name no customer.
+    """
     sources = SourceTables(spark, source_dir)
     return reconcile_customers(sources["crm_cust_info"], sources["erp_cust_info"])

@@ -34,7 +34,10 @@ def _of_kind(kind: type[rules.Rule], run_date: date = RUN_DATE) -> list[Check]:
 
 
 def dq_silver_report(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Run all nineteen Silver checks and count the violations of each."""
+    """Run all nineteen Silver checks and count the violations of each.
+
+    Unlike the gate, it goes on after a violated check, and so gives the whole picture.
+    """
     return report(silver_checks(run_date), _checked(spark, source_dir))
 
 
@@ -55,7 +58,10 @@ def dq_catalog_report(
 
 
 def dq_duplicate_or_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the business keys that are null or held by more than one row."""
+    """List the business keys that are null or held by more than one row.
+
+    Each repeated key will multiply the fact rows that point to it.
+    """
     columns = ("check_no", "table_name", "key_value", "row_count")
     return list_violations(_of_kind(rules.Unique), _checked(spark, source_dir), *columns)
 
@@ -73,7 +79,10 @@ def dq_numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_date_range(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """List the order, shipping, due and birth dates that lie outside their plausible range."""
+    """List the order, shipping, due and birth dates that lie outside their plausible range.
+
+    Unreadable dates aren't listed: Silver turns them into nulls, which mislead no report.
+    """
     checks = _of_kind(rules.DatesWithin, run_date)
     columns = (*_LOCATION, "column_name", "cell_date", "reason")
     return list_violations(checks, _checked(spark, source_dir), *columns)
@@ -86,7 +95,10 @@ def dq_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the order lines whose measures are missing, not positive or at odds with each other."""
+    """List the order lines whose measures are missing, not positive or at odds with each other.
+
+    The measures are judged as delivered, before Silver fills in missing amounts.
+    """
     line = ("row_key", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price")
     flags = ("has_null", "not_positive", "mismatch")
     checks = _of_kind(rules.AmountIsProduct)
@@ -95,7 +107,10 @@ def dq_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_orphan_bridge_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the bridge rows that name an unknown salesperson, discount or order."""
+    """List the bridge rows that name an unknown salesperson, discount or order.
+
+    A row whose id and order are both unknown is listed under both checks.
+    """
     tables = _checked(spark, source_dir)
     return stack(check.violations(tables) for check in _of_kind(rules.Resolves)).select(
         "check_no",

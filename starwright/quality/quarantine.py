@@ -70,7 +70,10 @@ def dq_quarantine_sales(
 
 
 def dq_orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the order lines that would reach the fact without a customer or a product."""
+    """List the order lines that would reach the fact without a customer or a product.
+
+    Their amounts are missing from every report by customer or product.
+    """
     sources = SourceTables(spark, source_dir)
     lines = clean_sales(sources["crm_sales_details"]).select(
         "order_num", "customer_id", "product_key", "sales_amount"

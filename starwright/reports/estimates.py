@@ -84,13 +84,19 @@ def frequent_values(rows: DataFrame, share: float) -> DataFrame:
 def approx_distinct_buyers(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of buyers and orders, and estimate every period from those."""
+    """Store monthly sketches of buyers and orders, and estimate every period from those.
+
+    Exact monthly counts can't be added up, since a buyer returns; sketches can be.
+    """
     sketches = monthly_sketches(dated_lines(SourceTables(spark, source_dir)))
     return distinct_estimates(Lake(spark, lake_dir).replace(GOLD, "sketch_sales_monthly", sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``PERCENTILES`` of order values, per month of the order's earliest line."""
+    """The ``PERCENTILES`` of order values, per month of the order's earliest line.
+
+    A few bulk orders pull the mean up, so percentiles say more about a typical order.
+    """
     orders = (
         order_lines(SourceTables(spark, source_dir))
         .where(F.col("order_num") != "")

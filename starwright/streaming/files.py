@@ -105,7 +105,10 @@ def start_bronze_ingest(
 def stream_bronze_ingest(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Catch up on the dropped files, loading each into Bronze once; return the load log."""
+    """Catch up on the dropped files, loading each into Bronze once; return the load log.
+
+    The log has each source file's ``status``, ``loaded`` or ``refused``, and its rows.
+    """
     lake, history = Lake(spark, lake_dir), SourceTables(spark, source_dir).only(LANDING_TABLE)
     backfill(lake, history, lambda landing: start_bronze_ingest(landing, lake))
     return lake.read(BRONZE, LOAD_LOG).drop("refusal", LOAD_ID)

@@ -65,7 +65,10 @@ def start_quality_monitor(
 def stream_quality_monitor(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Catch up on the order lines, counting the violations of their checks per arrival day."""
+    """Catch up on the order lines, counting the violations of their checks per arrival day.
+
+    A rising ``bad_share`` points to the day on which a source began to send bad lines.
+    """
     lake, history = Lake(spark, lake_dir), SourceTables(spark, source_dir).only("crm_sales_details")
     backfill(lake, history, lambda lines: start_quality_monitor(lines, lake))
     return VersionedTable(lake, GOLD, MONITOR).read()

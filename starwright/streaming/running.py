@@ -73,6 +73,7 @@ def backfill(lake: Lake, history: Tables, job: Callable[..., StreamingQuery]) ->
 
     ``job`` gets one stream per table, and restarts from its checkpoint after every step. History is
     delivered to a lake only once, so later calls just work off what has reached the inboxes since.
+    If the tables are stored in order of arrival, each step reads only its own part of them.
     """
     inboxes = [Inbox(lake, table) for table in history]
     borders = _step_borders(inboxes[0], history[inboxes[0].table])
