@@ -13,8 +13,8 @@ from starwright.functions.text import initial
 from starwright.operators.frames import record, stack, summary_rows
 from starwright.operators.joins import lookup
 from starwright.plans import silver
-from starwright.plans.gold import DIMENSIONS
-from starwright.sources.lake import BRONZE, GOLD, SILVER
+from starwright.plans.gold import DIMENSIONS, FACT
+from starwright.sources.lake import BRONZE, GOLD, SILVER, Lake
 from starwright.sources.tables import SourceTables, Tables
 
 LOOKUPS = ("customer", "product", "salesperson", "discount")
@@ -150,13 +150,15 @@ def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconcile, month by month, the Bronze, Silver and Gold that the sources give.
+    """Reconcile the lines and amounts of Bronze, Silver and Gold, month by month.
 
-    Gold is worked out from each line's fan-out, so the fact needn't be built. To reconcile a lake
-    that is already loaded, give its tables to ``reconcile_layers``.
+    A lake that holds a star is measured as it is stored. For other sources, Gold is worked out from
+    each line's fan-out, so the fact needn't be built.
     """
-    sources = SourceTables(spark, source_dir)
+    sources, lake = SourceTables(spark, source_dir), Lake(spark, source_dir)
     bronze = sources["crm_sales_details"]
+    if lake.has(GOLD, FACT) and lake.has(SILVER, "sales"):
+        return reconcile_layers(bronze, lake.read(SILVER, "sales"), lake.read(GOLD, FACT))
     lines = silver.clean_sales(bronze).drop("ship_date", "due_date", "quantity", "price")
     return reconcile_layers(bronze, lines, with_fanout(lines, sources), F.col("all"))
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from starwright.defaults import RUN_DATE
 from starwright.operators.frames import stack
 from starwright.plans.catalog import load_catalog
-from starwright.plans.gold import FACT, build_fact, load_dimensions
+from starwright.plans.gold import FACT, build_fact, load_dimensions, read_gold
 from starwright.plans.silver import build_silver
 from starwright.quality import rules
 from starwright.quality.checks import Check, list_violations, report
 from starwright.quality.suites import CheckedTables, gold_checks, silver_checks
-from starwright.sources.lake import Lake
+from starwright.sources.lake import GOLD, Lake
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
@@ -42,7 +42,10 @@ def dq_silver_report(spark: SparkSession, source_dir: str, run_date: date = RUN_
 
 
 def dq_gold_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the five Gold checks on the star that the sources would give, before it replaces any."""
+    """Run the five Gold checks on a lake's stored star, or on the one the sources would give."""
+    lake = Lake(spark, source_dir)
+    if lake.has(GOLD, FACT):
+        return report(gold_checks(), read_gold(lake))
     silver = build_silver(SourceTables(spark, source_dir))
     dimensions = load_dimensions(silver, Lake(spark))
     fact_keys = materialize(build_fact(silver, dimensions).select("customer_key", "product_key"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions import any_of
 from starwright.functions.csv_text import header_line
 from starwright.operators.joins import lookup
+from starwright.operators.skew import input_bytes
 from starwright.session import session_settings
 from starwright.sources import csv_files
 from starwright.sources.csv_files import CsvTable
@@ -20,6 +21,7 @@ from starwright.sources.scratch import materialize
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 HEADERS_PER_TASK = 1000
+BYTES_PER_TASK = 128 * 2**20
 
 
 class CsvFolder:
@@ -63,7 +65,11 @@ class CsvFolder:
             reader.format("csv").options(header=True, escape='"', multiLine=self.multi_line)
         )
         in_table = self._path_filters()
-        return {t: self._by_name(t, lines.where(in_table[t.system, t.name])) for t in tables}
+        # Spark gives a task a few dozen files at most, so tiny ones would stay tiny when stored.
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, input_bytes(lines) // BYTES_PER_TASK)
+        rows = {t: self._by_name(t, lines.where(in_table[t.system, t.name])) for t in tables}
+        return {t: rows[t].coalesce(tasks) if t.file_count > tasks else rows[t] for t in tables}
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
         # Unless told otherwise, Spark lists a tree of many small folders with one task for each.

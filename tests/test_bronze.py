@@ -57,6 +57,13 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert bag(rows) == {(str(n), str(-n)): 2 for n in range(2000)}
 
 
+def test_many_tiny_files_are_stored_as_few(spark, tmp_path, lake):
+    contents = {f"drop_{n}/source_crm/ids.csv": f"id\n{n}\n" for n in range(150)}
+    (stored,) = load_bronze(CsvFolder(spark, write_files(tmp_path / "in", contents)), lake).values()
+    assert stored.count() == 150
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_extracts_may_be_folders_with_line_breaks_in_cells(spark, tmp_path):
     contents = {
         "source_crm/notes.csv/part-0.csv": 'id,note\n1,"two\nlines"\n',

@@ -8,9 +8,12 @@ import pytest
 
 from starwright.cli import main
 from starwright.plans.warehouse import LoadSettings, load_warehouse
+from starwright.quality.audits import layer_reconciliation
 from starwright.quality.checks import QualityError
+from starwright.quality.findings import dq_gold_report
 from starwright.sources.database import connect, embedded_database
 from starwright.sources.lake import BRONZE, GOLD, SILVER
+from starwright.sources.scratch import materialize
 from tests.shop import as_extracts, clean_shop, line
 from tests.support import bag, data_files, write_files, write_sources
 
@@ -47,6 +50,17 @@ def test_layers_can_be_loaded_one_by_one_and_again(spark, tmp_path, lake):
     assert one_by_one == at_once
 
 
+def test_audits_see_damage_to_the_stored_star(spark, tmp_path, lake):
+    load_warehouse(spark, LoadSettings(extracts(tmp_path), lake.root))
+    fact = lake.read(GOLD, "fact_sales").where("order_num = 'SO1'")
+    lake.replace(GOLD, "fact_sales", materialize(fact.withColumn("product_key", -fact.product_key)))
+
+    months = layer_reconciliation(spark, lake.root).select("silver_rows", "gold_rows")
+    assert bag(months) == Counter([(2, 2), (1, 0)])
+    failed = dq_gold_report(spark, lake.root).where("NOT passed")
+    assert bag(failed) == Counter([(24, "fact_sales", 2, False)])
+
+
 def test_a_violated_silver_check_keeps_silver_from_being_written(spark, tmp_path, lake):
     folder = extracts(tmp_path, crm_sales_details=[line(quantity=-1)])
     with pytest.raises(QualityError, match="check 9 on crm_sales_details"):
