@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from starwright.jobs import Job, all_jobs, options_of, summary_of
+from starwright.plans.catalog import CATALOG
 from starwright.plans.resume import resume_load
 from starwright.plans.silver import read_bronze
 from starwright.plans.warehouse import LAYERS, LoadSettings, load_warehouse
 from starwright.quality.checks import QualityError
 from starwright.session import build_session
 from starwright.sources.database import DatabaseSettings
-from starwright.sources.lake import Lake
+from starwright.sources.lake import GOLD, Lake
 from starwright.sources.tables import MissingSourceError, SourceTables
 
 log = logging.getLogger(__name__)
@@ -52,9 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load)
     load.add_argument("--input-dir", help="folder with the source_SYSTEM folders, for Bronze")
     load.add_argument("--lake-dir", required=True, help="folder of the lake")
-    load.add_argument("--layers", nargs="*", choices=LAYERS, default=LAYERS, help="what to replace")
+    layers, stars = (*LAYERS, CATALOG), (GOLD, CATALOG)
+    load.add_argument("--layers", nargs="*", choices=layers, default=LAYERS, help="what to replace")
+    load.add_argument("--star", choices=stars, default=GOLD, help="the star to check and publish")
     switches = {
-        "--publish": "copy Gold to the database that STARWRIGHT_DB_URL and its like name",
+        "--publish": "copy the star to the database that STARWRIGHT_DB_URL and its like name",
         "--enforce-checks": "stop at the first violated quality check",
         "--multi-line": "allow line breaks in quoted cells",
         "--infer-types": "store Bronze columns typed instead of as text",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import CUT_OFF
+from starwright.functions.dates import moment
 from starwright.incremental.deliveries import split_at
 from starwright.operators.versions import as_of, change_history
 from starwright.operators.winners import greatest_per_key
@@ -66,14 +67,12 @@ def upsert_customers(table: VersionedTable, crm: DataFrame) -> None:
     table.merge(as_records(crm).withColumn("first_seen_at", arrival), ["customer_id"], newest)
 
 
-def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The customer table after an upsert, with what the upsert did to each row."""
-    old = before.select(
-        "customer_id", F.col(RECORD).alias("old_record"), F.struct(*ATTRIBUTES).alias("old_values")
-    )
+def describe_changes(before: DataFrame, after: DataFrame, since: datetime) -> DataFrame:
+    """The customer table, with what an upsert of the records from ``since`` on did to each row."""
+    old = before.select("customer_id", F.struct(*ATTRIBUTES).alias("old_values"))
     change = (
-        F.when(F.col("old_record").isNull(), "inserted")
-        .when(F.col("old_record") == F.col(RECORD), "kept")
+        F.when(F.col("old_values").isNull(), "inserted")
+        .when(F.col("updated_at") < moment(since), "kept")
         .when(F.col("old_values") == F.struct(*ATTRIBUTES), "unchanged")
         .otherwise("updated")
     )
@@ -113,7 +112,7 @@ def customer_dim_upsert(
     upsert_customers(table, loaded)
     before = table.read()
     upsert_customers(table, delivery)
-    return describe_changes(before, table.read())
+    return describe_changes(before, table.read(), cut_off)
 
 
 def customer_history_scd2(

@@ -142,9 +142,9 @@ def load_gold(silver: Tables, lake: Lake) -> Tables:
     return {**dimensions, FACT: lake.replace(GOLD, FACT, build_fact(silver, dimensions))}
 
 
-def read_gold(lake: Lake) -> Tables:
-    """The star that an earlier load stored."""
-    return run_together(lake.spark, lambda name: lake.read(GOLD, name), STAR_TABLES)
+def read_star(lake: Lake, layer: str = GOLD) -> Tables:
+    """The star that an earlier load stored in the layer."""
+    return run_together(lake.spark, lambda name: lake.read(layer, name), STAR_TABLES)
 
 
 def with_source_ids(star: Tables) -> DataFrame:

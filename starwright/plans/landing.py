@@ -22,12 +22,7 @@ from starwright.sources.csv_files import (
     with_source,
 )
 from starwright.sources.lake import BRONZE
-from starwright.sources.tables import (
-    FRACTIONAL_COLUMNS,
-    LANDING_TABLE,
-    SOURCE_COLUMNS,
-    SourceTables,
-)
+from starwright.sources.tables import LANDING_TABLE, SOURCE_COLUMNS, SourceTables, declared_columns
 
 
 def discover_files(landing: DataFrame) -> DataFrame:
@@ -151,10 +146,7 @@ def csv_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_typed_sales_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the dropped order-line files under their declared schema, flagging damaged lines."""
     files = accepted(source_files(SourceTables(spark, source_dir)[LANDING_TABLE]))
-    schema = {
-        name: "double" if name in FRACTIONAL_COLUMNS else kind
-        for name, kind in SOURCE_COLUMNS["crm_sales_details"].items()
-    }
+    schema = declared_columns("crm_sales_details", fractional=True)
     is_sales = (F.col("source_system") == "crm") & (F.col("table_name") == "sales_details")
     return read_typed(files.where(is_sales), schema)
 

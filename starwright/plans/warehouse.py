@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from starwright.operators.frames import stack
 from starwright.plans.bronze import load_bronze
-from starwright.plans.gold import load_gold, read_gold
+from starwright.plans.catalog import CATALOG, load_catalog
+from starwright.plans.gold import load_gold, read_star
 from starwright.plans.publish import publish_star
 from starwright.plans.silver import BRONZE_INPUTS, load_silver, read_bronze, read_silver
 from starwright.quality.checks import enforce
-from starwright.quality.suites import CheckedTables, gold_checks, silver_checks
+from starwright.quality.suites import CheckedTables, silver_checks, star_checks
 from starwright.session import job_description
 from starwright.sources.csv_folder import CsvFolder
 from starwright.sources.database import DatabaseSettings
@@ -43,10 +44,11 @@ class LoadSettings:
         ``NAME.csv`` is a file or a folder of part files. Only Bronze needs it.
     lake_dir: the lake to fill; without one, the tables last as long as the application.
     app_name: what the load is called in the log and in Spark's job descriptions.
-    layers: the layers to replace. The others are used as they are stored.
-    publish_to: the database that receives Gold; None turns publishing off.
-    enforce_checks: stop with ``QualityError`` before replacing Silver, or before publishing Gold,
-        if one of that layer's checks is violated.
+    layers: the layers to replace, which may include ``catalog``. Others are used as stored.
+    star: the star to check and publish, ``gold`` or ``catalog``.
+    publish_to: the database that receives the star; None turns publishing off.
+    enforce_checks: stop with ``QualityError`` before replacing Silver, or before publishing the
+        star, if one of that layer's checks is violated.
     multi_line: quoted cells may hold line breaks.
     infer_types: store Bronze columns in the narrowest type that fits, instead of as text.
     """
@@ -55,6 +57,7 @@ class LoadSettings:
     lake_dir: str | None = None
     app_name: str = "starwright"
     layers: Collection[str] = LAYERS
+    star: str = GOLD
     publish_to: DatabaseSettings | None = None
     enforce_checks: bool = False
     multi_line: bool = False
@@ -80,15 +83,17 @@ def load_warehouse(spark: SparkSession, settings: LoadSettings) -> DataFrame:
             stored[SILVER] = load_silver(inputs, lake)
         if GOLD in settings.layers:
             stored[GOLD] = load_gold(stored.get(SILVER) or read_silver(lake), lake)
-        elif settings.publish_to or not stored:
-            stored[GOLD] = read_gold(lake)
+        if CATALOG in settings.layers:
+            stored[CATALOG] = load_catalog(SourceTables(spark, lake.root), lake)
 
-        if settings.enforce_checks and GOLD in stored:
-            enforce(gold_checks(), stored[GOLD])
+        if settings.star not in stored and (settings.publish_to or not stored):
+            stored[settings.star] = read_star(lake, settings.star)
+        if settings.enforce_checks and settings.star in stored:
+            enforce(star_checks(settings.star), stored[settings.star])
         if settings.publish_to is None:
             log.info("Publishing is off")
         else:
-            publish_star(spark, stored[GOLD], settings.publish_to)
+            publish_star(spark, stored[settings.star], settings.publish_to)
 
     return stack(
         _totals(layer, name, rows)

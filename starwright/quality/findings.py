@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from starwright.defaults import RUN_DATE
 from starwright.operators.frames import stack
-from starwright.plans.catalog import load_catalog
-from starwright.plans.gold import FACT, build_fact, load_dimensions, read_gold
+from starwright.plans.catalog import CATALOG, load_catalog
+from starwright.plans.gold import FACT, build_fact, load_dimensions, read_star
 from starwright.plans.silver import build_silver
 from starwright.quality import rules
 from starwright.quality.checks import Check, list_violations, report
-from starwright.quality.suites import CheckedTables, gold_checks, silver_checks
+from starwright.quality.suites import CheckedTables, silver_checks, star_checks
 from starwright.sources.lake import GOLD, Lake
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
@@ -45,11 +45,11 @@ def dq_gold_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the five Gold checks on a lake's stored star, or on the one the sources would give."""
     lake = Lake(spark, source_dir)
     if lake.has(GOLD, FACT):
-        return report(gold_checks(), read_gold(lake))
+        return report(star_checks(), read_star(lake))
     silver = build_silver(SourceTables(spark, source_dir))
     dimensions = load_dimensions(silver, Lake(spark))
     fact_keys = materialize(build_fact(silver, dimensions).select("customer_key", "product_key"))
-    return report(gold_checks(), {**dimensions, FACT: fact_keys})
+    return report(star_checks(), {**dimensions, FACT: fact_keys})
 
 
 def dq_catalog_report(
@@ -57,7 +57,7 @@ def dq_catalog_report(
 ) -> DataFrame:
     """Replace the whole catalog star, and run the five Gold checks on what was stored."""
     star = load_catalog(SourceTables(spark, source_dir), Lake(spark, lake_dir))
-    return report(gold_checks("customer_key", "product_key"), star)
+    return report(star_checks(CATALOG), star)
 
 
 def dq_duplicate_or_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from starwright.quality.rules import (
     Trimmed,
     Unique,
 )
+from starwright.sources.lake import GOLD
 from starwright.sources.tables import Tables
 
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
@@ -58,14 +59,12 @@ def silver_checks(run_date: date = RUN_DATE) -> list[Check]:
     ]
 
 
-def gold_checks(customer: str = "customer_sk", product: str = "product_sk") -> list[Check]:
-    """The checks on a star, given what its dimensions call the customer and product surrogates.
-
-    A line may lack a salesperson or discount, but no other key.
-    """
+def star_checks(layer: str = GOLD) -> list[Check]:
+    """The checks on a layer's star. A line may lack a salesperson or discount, but no other key."""
+    surrogate = "sk" if layer == GOLD else "key"
     required_keys = [
-        ForeignKey("customer_key", "dim_customers", customer),
-        ForeignKey("product_key", "dim_products", product),
+        ForeignKey("customer_key", "dim_customers", f"customer_{surrogate}"),
+        ForeignKey("product_key", "dim_products", f"product_{surrogate}"),
     ]
     return [
         Check(20, "dim_customers", Unique("customer_key")),

@@ -93,9 +93,16 @@ class MissingSourceError(LookupError):
     """A table or column that a load needs is not there."""
 
 
-def declared_schema(table: str) -> str:
-    """The columns and types in which a source table, or the landing table, is delivered."""
-    columns = dict(LANDING_COLUMNS if table == LANDING_TABLE else SOURCE_COLUMNS[table])
+def declared_columns(table: str, fractional: bool = False) -> dict[str, str]:
+    """A source or landing table's columns and types; with ``fractional``, money is a double."""
+    columns = LANDING_COLUMNS if table == LANDING_TABLE else SOURCE_COLUMNS[table]
+    widened = FRACTIONAL_COLUMNS if fractional else ()
+    return {name: "double" if name in widened else kind for name, kind in columns.items()}
+
+
+def declared_schema(table: str, fractional: bool = False) -> str:
+    """The ``declared_columns`` as a schema, with the time of arrival if the table has one."""
+    columns = declared_columns(table, fractional)
     if table not in DELIVERED_WHOLE:
         columns[ARRIVED_AT] = "timestamp_ntz"
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

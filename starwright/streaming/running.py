@@ -42,8 +42,8 @@ class Inbox:
             files.write_record(self.spark, f"{self.folder}/{name}/_DELIVERED", {})
 
     def stream(self) -> DataFrame:
-        """All that is and will be delivered, as a streaming DataFrame."""
-        reader = self.spark.readStream.schema(declared_schema(self.table))
+        """All that is and will be delivered, as a stream. Money may be whole or fractional."""
+        reader = self.spark.readStream.schema(declared_schema(self.table, fractional=True))
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
 

@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date, datetime
 
-from starwright.incremental.customers import customer_table, upsert_customers
+from starwright.incremental.customers import customer_dim_upsert, customer_table, upsert_customers
 from starwright.incremental.keys import extend_key_map
 from starwright.incremental.late_customers import LINES, load_delivery
 from starwright.incremental.sales import (
@@ -48,6 +48,15 @@ def test_a_newer_record_replaces_a_customer_whole_and_an_older_one_never(spark,
     assert upsert(customer(2, first_name="outdated", at=EARLY)) == expected
 
 
+def test_a_delivery_that_is_merged_again_changes_nothing(spark, tmp_path, lake):
+    records = [customer(1), customer(2), customer(2, status="M", at=LATE), customer(3, at=LATE)]
+    sources = write_sources(tmp_path / "sources", {"crm_cust_info": records})
+    first, second = (customer_dim_upsert(spark, sources, lake.root) for _ in range(2))
+    assert bag(first.drop("change_type")) == bag(second.drop("change_type"))
+    assert [row.change_type for row in sorted(first.collect())] == ["kept", "updated", "inserted"]
+    assert [row.change_type for row in sorted(second.collect())] == ["kept"] + ["unchanged"] * 2
+
+
 def test_a_correction_can_move_its_line_to_another_month(spark, lake):
     def merge(load_id, *lines):
         merge_corrections(lake, source_frame(spark, "crm_sales_details", lines), load_id)

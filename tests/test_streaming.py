@@ -8,13 +8,14 @@ import pytest
 
 from starwright.incremental.customers import customer_table
 from starwright.operators.skew import HotKeys
+from starwright.plans.bronze import ingest_folder
 from starwright.plans.catalog import CATALOG
 from starwright.sources.lake import BRONZE, GOLD, SILVER, SOURCE_FILE, Lake
 from starwright.sources.tables import LANDING_TABLE, SourceTables
 from starwright.sources.versioned import VersionedTable
 from starwright.streaming import assignments, customers, files, quality, sales
 from starwright.streaming.running import Inbox
-from tests.shop import MONDAY, clean_shop, customer, line
+from tests.shop import MONDAY, as_extracts, clean_shop, customer, line
 from tests.support import bag, frame, source_frame, write_files, write_sources
 
 MONTHS_LATER = MONDAY + timedelta(days=200)
@@ -180,3 +181,9 @@ def test_history_is_delivered_once_and_later_runs_catch_up(spark, tmp_path, lake
     arriving = source_frame(spark, "crm_sales_details", [line("SO3")])
     Inbox(lake, "crm_sales_details").deliver("today", arriving)
     assert sales.stream_fact_sales(spark, history, lake.root).count() == 4
+
+
+def test_history_may_come_from_loaded_extracts_with_fractional_money(spark, tmp_path, lake):
+    extracts = as_extracts({"crm_sales_details": [line(quantity=3, price=2.5)]})
+    ingest_folder(spark, write_files(tmp_path / "in", extracts), lake.root)
+    assert sales.stream_silver_sales(spark, lake.root, lake.root).first().sales_amount == 7.5

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from starwright.cli import main
+from starwright.plans.catalog import CATALOG
 from starwright.plans.warehouse import LoadSettings, load_warehouse
 from starwright.quality.audits import layer_reconciliation
 from starwright.quality.checks import QualityError
@@ -14,7 +15,7 @@ from starwright.quality.findings import dq_gold_report
 from starwright.sources.database import connect, embedded_database
 from starwright.sources.lake import BRONZE, GOLD, SILVER
 from starwright.sources.scratch import materialize
-from tests.shop import as_extracts, clean_shop, line
+from tests.shop import as_extracts, clean_shop, line, product
 from tests.support import bag, data_files, write_files, write_sources
 
 
@@ -39,6 +40,17 @@ def test_a_checked_load_reaches_the_database(spark, tmp_path, lake, infer_types)
         assert published.read("fact_sales").count() == 3
 
 
+def test_the_catalog_star_can_be_published_instead(spark, tmp_path):
+    database = embedded_database(spark)
+    folder = extracts(tmp_path, crm_prd_info=[product(1), product(2), product(3, "KT-PN-2")])
+    settings = LoadSettings(
+        folder, layers=[BRONZE, CATALOG], star=CATALOG, publish_to=database, enforce_checks=True
+    )
+    load_warehouse(spark, settings)
+    with connect(spark, database) as published:
+        assert bag(published.read("fact_sales").select("product_key")) == {(1,): 2, (2,): 1}
+
+
 def test_layers_can_be_loaded_one_by_one_and_again(spark, tmp_path, lake):
     folder = extracts(tmp_path)
     at_once = bag(load_warehouse(spark, LoadSettings(folder, lake.root)))
