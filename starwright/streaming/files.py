@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starwright.functions.csv_text import data_lines
 from starwright.functions.dates import utc_stamp
 from starwright.plans.bronze import bronze_table, stamp
-from starwright.session import run_together
+from starwright.session import run_together, session_settings
 from starwright.sources import csv_files
 from starwright.sources.csv_files import CsvTable
 from starwright.sources.lake import BRONZE, LOAD_ID, SOURCE_FILE, Lake
@@ -22,6 +22,9 @@ from starwright.streaming.running import backfill, start
 
 LOAD_LOG = "load_log"
 
+# Without this, even a batch of a few files is cached, and then written, in all shuffle partitions.
+CACHE_BY_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty CSV files that appear below a folder, as a stream of landing rows."""
@@ -99,7 +102,8 @@ def start_bronze_ingest(
     Later files may bring further columns, so read these tables with the ``mergeSchema`` option.
     """
     writer = landing.writeStream.foreachBatch(partial(ingest_batch, lake))
-    return start(writer, lake, "bronze_ingest", interval)
+    with session_settings(lake.spark, CACHE_BY_SIZE):
+        return start(writer, lake, "bronze_ingest", interval)
 
 
 def stream_bronze_ingest(
