@@ -23,6 +23,9 @@ MATCHED_TABLES = ("crm_sales_details", "marketing_salesperson_sales")
 MATCH_WINDOW = timedelta(hours=72)
 DISORDER = "1 hour"
 
+# Spark's first watermark is 1970 and drops what isn't later, so its clock runs this far ahead.
+CLOCK_SHIFT = timedelta(days=366 * 1970)
+
 # Assignments near the border of two periods are kept in both; at this length, one in four is.
 WINDOWS_PER_PERIOD = 8
 
@@ -39,6 +42,7 @@ def match_assignments(
     reach = window // timedelta(microseconds=1)
     period_length = WINDOWS_PER_PERIOD * reach + 1
     order, arrived = F.trim("sls_ord_num").alias("order_num"), F.col(ARRIVED_AT)
+    event_time = utc_instant(arrived + CLOCK_SHIFT)
 
     def period(time: str, shift: int = 0) -> Column:
         return F.call_function("div", F.unix_micros(time) + shift, F.lit(period_length))
@@ -47,7 +51,7 @@ def match_assignments(
         order,
         F.trim("sls_prd_key").alias("product_key"),
         arrived.alias("line_arrived_at"),
-        utc_instant(arrived).alias("line_time"),
+        event_time.alias("line_time"),
     ).withWatermark("line_time", DISORDER)
     left = left.withColumns(
         {"line_period": period("line_time"), "line_salt": hot_orders.salt(left)}
@@ -58,7 +62,7 @@ def match_assignments(
             order,
             F.trim("salesperson_id").alias("salesperson_id"),
             arrived.alias("assigned_at"),
-            utc_instant(arrived).alias("assigned_time"),
+            event_time.alias("assigned_time"),
         )
         .withWatermark("assigned_time", DISORDER)
         .withColumn("assigned_period", F.explode(periods))

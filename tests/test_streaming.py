@@ -158,6 +158,20 @@ def test_lines_wait_for_assignments_until_the_window_has_passed(spark, lake, pie
     assert advance("second", *recent) == expected
 
 
+def test_rows_from_before_the_first_watermark_are_not_late(spark, lake):
+    stamps = {"SO1": datetime(1900, 1, 1), "SO2": datetime(1970, 1, 1), "SO3": MONDAY}
+    rows = (
+        [line(order, at=at) for order, at in stamps.items()],
+        [("R1", order, at) for order, at in stamps.items()],
+    )
+    history = {
+        table: source_frame(spark, table, own)
+        for table, own in zip(assignments.MATCHED_TABLES, rows, strict=True)
+    }
+    found = assignments.backfill_matches(lake, history).select("order_num", "salesperson_id")
+    assert bag(found) == Counter((order, "R1") for order in stamps)
+
+
 def test_the_window_keeps_its_length_when_clocks_change(shuffling):
     spring, autumn = datetime(2024, 3, 9), datetime(2024, 11, 2)
     lines = [line("SO1", at=spring), line("SO2", at=autumn)]
