@@ -37,19 +37,24 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write a new JSON file that appears whole or not at all. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was already written, probably by a concurrent job")
 
 
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a new JSON file, as ``write_bytes`` does."""
+    write_bytes(spark, path, json.dumps(record).encode())
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The JSON file that ``write_record`` left, or None if there is none."""
     file_system, location = _locate(spark, path)
