@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.embedding_dedup import find_similar_vectors
 from starwright.llm.exact_dedup import find_exact_copies
+from starwright.llm.extraction import extract_texts, learn_wrappers
 from starwright.llm.language import identify_languages, learn_languages
 from starwright.llm.mixing import plan_mixture
+from starwright.llm.near_dedup import Similarity, find_near_copies
 from starwright.llm.packing import cut_pieces, pack_pieces
 from starwright.llm.token_files import read_token_files, write_token_files
 from starwright.llm.tokenizing import Vocabulary
@@ -48,6 +51,11 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
 
 
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their five-word shingles."""
+    return find_near_copies(read_table(spark, corpus_dir, "documents"), Similarity(threshold=0.85))
+
+
 def exact_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For each document, which of those that equal it but for white space stays."""
     copies = find_exact_copies(read_table(spark, corpus_dir, "documents"))
@@ -69,6 +77,13 @@ FROM squeezed
 """
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The article on each page, without what the site's template puts around it."""
+    pages = read_table(spark, corpus_dir, "pages")
+    texts = extract_texts(pages, learn_wrappers(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def stored_token_ids(
     spark: SparkSession, corpus_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +105,11 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return pack_pieces(_with_checksum(cut_pieces(documents, vocabulary)))
 
 
+def similar_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the vectors of one label that are linked by a cosine of 0.98 or more."""
+    return find_similar_vectors(read_table(spark, corpus_dir, "embeddings"), cosine=0.98)
+
+
 def source_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Plan a training stream as long as the corpus, in which the sources are more evenly mixed."""
     return plan_mixture(read_table(spark, corpus_dir, "documents"))

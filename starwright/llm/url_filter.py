@@ -24,6 +24,16 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
+def host_of(url: str) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
+    return _lower_ascii(F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, 1))
+
+
+def path_of(url: str) -> Column:
+    """What follows the host up to ``?`` or ``#``."""
+    return F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, 2)
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = MAX_CASCADE_BYTES
 ) -> DataFrame:
@@ -39,10 +49,8 @@ def judge_urls(
     listed = materialize(_keyed(rules))
     shapes = [F.collect_set(F.length("path")), F.max(F.size(F.split("host", r"\.")))]
     path_lengths, most_labels = listed.agg(*shapes).first()
-    urls = pages.select(F.col("page_id").cast("bigint"), text_or_empty("url")).select(
-        "page_id",
-        _lower_ascii(F.regexp_extract("url", _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path"),
+    urls = pages.select(
+        F.col("page_id").cast("bigint"), host_of("url").alias("host"), path_of("url").alias("path")
     )
     keyed = urls.withColumn("keys", _possible_rules(sorted(path_lengths), most_labels or 1))
 
