@@ -8,38 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.frames import stack
-from starwright.operators.skew import (
-    HotKeys,
-    find_hot_keys,
-    input_bytes,
-    is_small,
-    will_be_broadcast,
-)
+from starwright.operators.skew import HotKeys, KeyProbe, input_bytes, is_small, will_be_broadcast
 from starwright.sources.scratch import materialize
 
 _SALT, _MATCHED = "_salt", "_matched"
 
 
-def _hot_unless_small(side: DataFrame, key: str) -> HotKeys:
-    """A side that could be broadcast whole can't overfill a task, so it isn't searched."""
-    return HotKeys(key) if is_small(side) else find_hot_keys(side, key)
-
-
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], like: KeyProbe | None = None
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Null matches nothing.
 
     A table reduced from small files is broadcast. Otherwise both sides are shuffled, and the rows
     of a hot first key column are spread over several tasks that each get a copy of the match.
 
-    ``like`` is a cheaper frame with the same spread of keys, such as the start of a chain of joins,
-    in which to look for the hot ones.
+    ``like`` probes a cheaper frame with the same spread of keys, such as the start of a chain of
+    joins, which can then share it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, "left")
-    hot = _hot_unless_small(rows if like is None else like, keys[0])
+    hot = (like or KeyProbe(rows, keys[0])).hot(keys[0])
     if not hot:
         return rows.join(table, keys, "left")
     return (
@@ -67,14 +56,14 @@ def flag_missing(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     still, only their distinct keys meet it. The unknown keys that remain are usually few, so the
     rows themselves needn't be shuffled.
     """
-    flagged = rows
+    flagged, probe = rows, KeyProbe(rows, *known)
     for key, values in known.items():
         if is_small(values) or input_bytes(rows) <= input_bytes(values):
             listed, missing = values.toDF(key).distinct(), F.col(_MATCHED).isNull()
         else:
             listed = materialize(unseen_rows(rows.select(key), values.toDF(key)))
             missing = F.col(_MATCHED).isNotNull() | F.col(key).isNull()
-        marked = lookup(flagged, listed.withColumn(_MATCHED, F.lit(True)), key, like=rows)
+        marked = lookup(flagged, listed.withColumn(_MATCHED, F.lit(True)), key, like=probe)
         flagged = marked.select(*flagged.columns, missing.alias(f"missing_{key}"))
     return flagged
 
@@ -84,7 +73,7 @@ def fan_out(rows: DataFrame, tables: Mapping[str, Sequence[DataFrame]]) -> DataF
 
     ``tables`` lists, for each key column in turn, the tables to be joined on it.
     """
-    joined = like = rows
+    joined, like = rows, KeyProbe(rows, *tables)
     for key, group in tables.items():
         large = []
         for table in group:
@@ -94,8 +83,9 @@ def fan_out(rows: DataFrame, tables: Mapping[str, Sequence[DataFrame]]) -> DataF
                 large.append(table.where(F.col(key).isNotNull()))
         if large:
             if like is None:
-                joined = like = materialize(joined)
-            hot = [_hot_unless_small(side, key) for side in (like, *large)]
+                joined = materialize(joined)
+                like = KeyProbe(joined, *tables)
+            hot = [like.hot(key), *(KeyProbe(table, key).hot(key) for table in large)]
             joined = _join_on_grid([joined, *large], hot, key)
             # Rows that meet a table's hot key multiply so far that their other keys turn hot too.
             like = None if any(hot[1:]) else like

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.frames import stack
 from starwright.operators.joins import lookup
+from starwright.operators.skew import KeyProbe
 from starwright.sources.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
@@ -83,12 +84,12 @@ def _pair_in_tiles(items: DataFrame, tile_size: int) -> DataFrame:
 def _shared_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame) -> DataFrame:
     """One row per pair and basket that holds both items but was set aside by either."""
     per_item = set_aside.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
-    probes = pairs
+    probes, hot_items = pairs, KeyProbe(pairs, *PAIR)
     for side in PAIR:
-        probes = lookup(probes, per_item.toDF(side, f"{side}_baskets"), side, like=pairs)
+        probes = lookup(probes, per_item.toDF(side, f"{side}_baskets"), side, like=hot_items)
     either = F.array_union(*(F.coalesce(f"{side}_baskets", F.array()) for side in PAIR))
     held = probes.select(*PAIR, F.explode(either).alias("basket"))
     for side in PAIR:
         holds = in_large.select(F.col("item").alias(side), "basket", F.lit(True).alias("holds"))
-        held = lookup(held, holds, [side, "basket"], like=pairs).where("holds").drop("holds")
+        held = lookup(held, holds, [side, "basket"], like=hot_items).where("holds").drop("holds")
     return held

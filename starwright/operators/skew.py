@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -85,18 +86,48 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self.piece_count() - 1)) if self else F.lit(0)
 
 
+class KeyProbe:
+    """The hot keys of several columns of a table, all found in one pass when one is first needed.
+
+    A table that could be broadcast whole can't overfill a task, so it isn't searched.
+    """
+
+    def __init__(self, rows: DataFrame, *columns: str) -> None:
+        self._rows = rows
+        self._columns = columns
+
+    def hot(self, column: str) -> HotKeys:
+        """As ``find_hot_keys`` gives them."""
+        return HotKeys(column) if is_small(self._rows) else self._found[column]
+
+    @cached_property
+    def _found(self) -> dict[str, HotKeys]:
+        return _search(self._rows, self._columns)
+
+
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Find the values, null included, that would fill half a shuffle partition or more.
 
     Shares are estimated from a sample, as for any range partitioning. They decide only where rows
     are sent, never which rows come out. At most two values per partition can be that frequent.
     """
+    return _search(rows, [column])[column]
+
+
+def _search(rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
     partitions = shuffle_partitions(rows)
     fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
-    counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
-    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
-    hot = counts.select(column, filled.alias("filled")).where(F.col("filled") >= 0.5).collect()
-    # Powers of two keep the expression in piece_count short, however many keys are hot.
-    return HotKeys(
-        column, {value: 2 ** math.ceil(math.log2(n * PIECES_PER_PARTITION)) for value, n in hot}
+    counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
+    counts = (
+        rows.select(*columns)
+        .sample(fraction, seed=0)
+        .groupingSets([[name] for name in columns], *columns)
+        .agg(counted.alias("_column"), F.count("*").alias("_rows"))
     )
+    filled = F.col("_rows") * partitions * len(columns) / counts.agg(F.sum("_rows")).scalar()
+    pieces = {name: {} for name in columns}
+    for hot in counts.withColumn("_filled", filled).where(F.col("_filled") >= 0.5).collect():
+        # Powers of two keep the expression in piece_count short, however many keys are hot.
+        count = 2 ** math.ceil(math.log2(hot["_filled"] * PIECES_PER_PARTITION))
+        pieces[hot["_column"]][hot[hot["_column"]]] = count
+    return {name: HotKeys(name, pieces[name]) for name in columns}

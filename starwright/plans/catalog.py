@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import total
 from starwright.operators.joins import lookup
 from starwright.operators.numbering import dense_keys, number_rows
+from starwright.operators.skew import KeyProbe
 from starwright.plans.customers import current_customers
+from starwright.plans.generations import FACT, stamp_fact
 from starwright.plans.orders import (
     current_discounts,
     current_salespeople,
@@ -25,12 +27,15 @@ from starwright.plans.orders import (
 from starwright.plans.products import current_products
 from starwright.plans.silver import clean_sales
 from starwright.session import run_together
-from starwright.sources.lake import Lake
+from starwright.sources.lake import Lake, without_technical_columns
 from starwright.sources.tables import SourceTables, Tables
 
 CATALOG = "catalog"
 LOAD_DATE = "dwh_load_date"
 
+# A fact row keeps what its line named, so that unknown customers and products can be told apart.
+LINE_CUSTOMER, LINE_PRODUCT = "dwh_customer_id", "dwh_product_number"
+
 
 @dataclass(frozen=True)
 class CatalogDimension:
@@ -42,6 +47,10 @@ class CatalogDimension:
     source_table: str
     source_key: str
 
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        """The dimension's two keys."""
+        return rows.select(self.business_key, self.surrogate)
+
 
 DIMENSIONS = {
     "dim_customers": CatalogDimension(
@@ -92,22 +101,35 @@ def dimension_keys(spark: SparkSession, sources: Tables, *names: str) -> Tables:
 def order_keys(sources: Tables, keys: Tables) -> DataFrame:
     """Per order its salesperson and discount surrogates, so that the lines need only one join."""
     orders = order_salespeople(sources).join(order_discounts(sources), "order_num", "full")
-    with_salesperson = lookup(orders, keys["dim_salesperson"], "salesperson_id")
-    with_discount = lookup(with_salesperson, keys["dim_discount"], "discount_id", like=orders)
-    return with_discount.select("order_num", "salesperson_key", "discount_key")
+    return with_order_keys(orders, keys)
+
+
+def with_order_keys(orders: DataFrame, keys: Tables) -> DataFrame:
+    """Swap the salesperson and discount ids of orders for their surrogates."""
+    probe = KeyProbe(orders, "salesperson_id", "discount_id")
+    with_salesperson = lookup(orders, keys["dim_salesperson"], "salesperson_id", probe)
+    with_discount = lookup(with_salesperson, keys["dim_discount"], "discount_id", probe)
+    return with_discount.drop("salesperson_id", "discount_id")
 
 
-def with_line_keys(lines: DataFrame, keys: Tables) -> DataFrame:
-    """Swap the customer id and product code of cleaned order lines for their surrogates."""
+def with_line_keys(lines: DataFrame, keys: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Add the customer and product surrogates, and any ``order_keys``, to cleaned order lines.
+
+    Their product code becomes ``product_number``.
+    """
     lines = lines.withColumnRenamed("product_key", "product_number")
-    with_product = lookup(lines, keys["dim_products"], "product_number").drop("product_number")
-    with_customer = lookup(with_product, keys["dim_customers"], "customer_id", like=lines)
-    return with_customer.drop("customer_id")
+    tables = {"product_number": keys["dim_products"], "customer_id": keys["dim_customers"]}
+    if orders is not None:
+        tables["order_num"] = orders
+    probe = KeyProbe(lines, *tables)
+    for key, table in tables.items():
+        lines = lookup(lines, table, key, probe)
+    return lines
 
 
-def build_fact(lines: DataFrame, keys: Tables, orders: DataFrame) -> DataFrame:
+def build_fact(lines: DataFrame, keys: Tables, orders: DataFrame, *carried: str) -> DataFrame:
     """One fact row per cleaned order line, given ``dimension_keys`` and ``order_keys``."""
-    return lookup(with_line_keys(lines, keys), orders, "order_num", like=lines).select(
+    return with_line_keys(lines, keys, orders).select(
         F.col("order_num").alias("order_number"),
         "product_key",
         "customer_key",
@@ -119,6 +141,9 @@ def build_fact(lines: DataFrame, keys: Tables, orders: DataFrame) -> DataFrame:
         "price",
         "salesperson_key",
         "discount_key",
+        F.col("customer_id").alias(LINE_CUSTOMER),
+        F.col("product_number").alias(LINE_PRODUCT),
+        *carried,
     )
 
 
@@ -143,7 +168,8 @@ def build_order_fact(lines: DataFrame, keys: Tables, orders: DataFrame) -> DataF
         .join(orders, "order_num", "left")
     )
     one_buyer = F.col("customer_id") == F.col("other_id")
-    return lookup(totals, keys["dim_customers"], "customer_id", like=lines).select(
+    probe = KeyProbe(lines, "customer_id")
+    return lookup(totals, keys["dim_customers"], "customer_id", probe).select(
         F.col("order_num").alias("order_number"),
         F.when(one_buyer, F.col("customer_key")).alias("customer_key"),
         "salesperson_key",
@@ -158,7 +184,7 @@ def with_load_date(rows: DataFrame) -> DataFrame:
 
 
 def _store(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    return lake.replace(CATALOG, name, with_load_date(rows)).drop(LOAD_DATE)
+    return without_technical_columns(lake.replace(CATALOG, name, with_load_date(rows)))
 
 
 def _load_dimension(sources: Tables, lake: Lake, name: str) -> DataFrame:
@@ -167,16 +193,16 @@ def _load_dimension(sources: Tables, lake: Lake, name: str) -> DataFrame:
 
 def _load_fact(sources: Tables, lake: Lake, keys: Tables) -> DataFrame:
     lines = clean_sales(sources["crm_sales_details"])
-    return _store(lake, "fact_sales", build_fact(lines, keys, order_keys(sources, keys)))
+    stored = _store(lake, FACT, build_fact(lines, keys, order_keys(sources, keys)))
+    stamp_fact(lake, CATALOG, keys)
+    return stored
 
 
 def load_catalog(sources: Tables, lake: Lake) -> Tables:
     """Replace the whole catalog star in the lake and return it as stored."""
     stored = run_together(lake.spark, lambda name: _load_dimension(sources, lake, name), DIMENSIONS)
-    keys = {
-        name: stored[name].select(d.business_key, d.surrogate) for name, d in DIMENSIONS.items()
-    }
-    return {**stored, "fact_sales": _load_fact(sources, lake, keys)}
+    keys = {name: dimension.keys_of(stored[name]) for name, dimension in DIMENSIONS.items()}
+    return {**stored, FACT: _load_fact(sources, lake, keys)}
 
 
 def catalog_dim_customers(
@@ -214,6 +240,7 @@ def catalog_fact_sales(
     """Replace the catalog's ``fact_sales``: exactly one row per order line.
 
     Catalog keys follow from the business keys alone, so the dimensions need not be stored first.
+    If they were stored from other sources, the star is refused until they are replaced too.
     """
     sources = SourceTables(spark, source_dir)
     return _load_fact(sources, Lake(spark, lake_dir), dimension_keys(spark, sources))

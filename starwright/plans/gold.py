@@ -6,6 +6,7 @@ carry it. ``quality.audits`` measures that effect; ``plans.catalog`` builds a st
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starwright.functions.numbers import total
 from starwright.operators.frames import stack
-from starwright.operators.joins import fan_out, lookup
+from starwright.operators.joins import fan_out
+from starwright.plans.generations import FACT, STAMP, stamp_fact, verify_star
 from starwright.plans.silver import build_entity, build_silver, load_silver, read_bronze
 from starwright.session import run_together
 from starwright.sources.lake import GOLD, Lake
+from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables, Tables
 
 
@@ -32,6 +35,10 @@ class Dimension:
     fact_key: str
     bridge: str | None = None
 
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        """The columns of the dimension that say what each surrogate stands for."""
+        return rows.select(*dict.fromkeys([self.surrogate, self.matched_on, self.source_id]))
+
 
 DIMENSIONS = {
     "dim_customers": Dimension(
@@ -89,7 +96,6 @@ DIMENSIONS = {
         bridge="sales_discount",
     ),
 }
-FACT = "fact_sales"
 STAR_TABLES = (*DIMENSIONS, FACT)
 LINE_DETAILS = ("order_date", "ship_date", "due_date", "quantity", "price", "sales_amount")
 
@@ -104,27 +110,36 @@ def build_dimension(entity_rows: DataFrame, name: str) -> DataFrame:
     return keyed.select(*dimension.columns)
 
 
-def build_fact(silver: Tables, dimensions: Tables) -> DataFrame:
-    """Order lines with the surrogates of the stored dimensions, null where nothing matches."""
-    keys = {
-        name: dimensions[name].select(d.matched_on, d.surrogate) for name, d in DIMENSIONS.items()
-    }
+def build_fact(
+    silver: Tables, dimensions: Tables, details: Sequence[str] = LINE_DETAILS, traced: bool = False
+) -> DataFrame:
+    """Order lines with the surrogates of the stored dimensions, null where nothing matches.
+
+    Only the lines' ``details`` go through the joins. A ``traced`` fact also has the source id of
+    each dimension row that it points to.
+    """
+    ids = {d.source_id: f"_{d.source_id}" for d in DIMENSIONS.values() if traced}
+
+    def keys(name: str) -> DataFrame:
+        d = DIMENSIONS[name]
+        carried = [F.col(d.source_id).alias(ids[d.source_id])] if traced else []
+        return dimensions[name].select(d.matched_on, d.surrogate, *carried)
+
     by_order = [
-        fan_out(silver[d.bridge], {d.matched_on: [keys[name]]}).drop(d.matched_on)
+        fan_out(silver[d.bridge], {d.matched_on: [keys(name)]}).drop(d.matched_on)
         for name, d in DIMENSIONS.items()
         if d.bridge
     ]
     # Products come last: their versions multiply the most lines, which then need no more shuffle.
-    fact = fan_out(
-        silver["sales"],
-        {
-            "order_num": by_order,
-            "customer_id": [keys["dim_customers"]],
-            "product_key": [keys["dim_products"]],
-        },
-    )
+    matches = {
+        "order_num": by_order,
+        "customer_id": [keys("dim_customers")],
+        "product_key": [keys("dim_products")],
+    }
+    fact = fan_out(silver["sales"].select(*matches, *details), matches)
     surrogates = (F.col(d.surrogate).alias(d.fact_key) for d in DIMENSIONS.values())
-    return fact.select("order_num", *surrogates, *LINE_DETAILS)
+    source_ids = (F.col(carried).alias(name) for name, carried in ids.items())
+    return fact.select("order_num", *surrogates, *details, *source_ids)
 
 
 def load_dimensions(silver: Tables, lake: Lake) -> Tables:
@@ -136,25 +151,30 @@ def load_dimensions(silver: Tables, lake: Lake) -> Tables:
     return run_together(lake.spark, load, DIMENSIONS)
 
 
+def store_fact(lake: Lake, fact: DataFrame, dimensions: Tables) -> DataFrame:
+    """Replace the fact, stamped with the keys of the dimensions that it was built from."""
+    stored = lake.replace(GOLD, FACT, fact)
+    stamp_fact(lake, GOLD, {name: d.keys_of(dimensions[name]) for name, d in DIMENSIONS.items()})
+    return stored
+
+
+def restamp_fact(lake: Lake) -> None:
+    """Stamp a fact that was rewritten in step with the stored dimensions, and so lost its stamp."""
+    if not (lake.temporary or lake.has(GOLD, f"{FACT}/{STAMP}")):
+        stamp_fact(lake, GOLD, {n: d.keys_of(lake.read(GOLD, n)) for n, d in DIMENSIONS.items()})
+
+
 def load_gold(silver: Tables, lake: Lake) -> Tables:
     """Replace the whole star in the lake and return it as stored."""
     dimensions = load_dimensions(silver, lake)
-    return {**dimensions, FACT: lake.replace(GOLD, FACT, build_fact(silver, dimensions))}
+    return {**dimensions, FACT: store_fact(lake, build_fact(silver, dimensions), dimensions)}
 
 
 def read_star(lake: Lake, layer: str = GOLD) -> Tables:
-    """The star that an earlier load stored in the layer."""
-    return run_together(lake.spark, lambda name: lake.read(layer, name), STAR_TABLES)
-
-
-def with_source_ids(star: Tables) -> DataFrame:
-    """The fact, with the source id of each dimension row that it points to."""
-    fact = traced = star[FACT]
-    for name, dimension in DIMENSIONS.items():
-        key = F.col(dimension.surrogate).alias(dimension.fact_key)
-        ids = star[name].select(key, dimension.source_id)
-        traced = lookup(traced, ids, dimension.fact_key, like=fact)
-    return traced.select(*fact.columns, *(d.source_id for d in DIMENSIONS.values()))
+    """The star that is stored in the layer; ``MixedStarError`` if its tables' keys disagree."""
+    star = run_together(lake.spark, lambda name: lake.read(layer, name), STAR_TABLES)
+    verify_star(lake, layer, star)
+    return star
 
 
 def key_usage(star: Tables) -> DataFrame:
@@ -197,10 +217,13 @@ def gold_fact_sales(spark: SparkSession, source_dir: str, lake_dir: str | None =
     """Replace ``fact_sales`` and its dimensions; return it with the ids behind its surrogates.
 
     Surrogates change from load to load, so the ids are what lets a reader trace a fact row. They
-    are looked up in the stored dimensions and aren't stored in the fact.
+    come along from the stored dimensions in the fact's own joins, and aren't stored in it.
     """
-    silver = build_silver(SourceTables(spark, source_dir))
-    return with_source_ids(load_gold(silver, Lake(spark, lake_dir)))
+    lake, silver = Lake(spark, lake_dir), build_silver(SourceTables(spark, source_dir))
+    dimensions = load_dimensions(silver, lake)
+    traced = materialize(build_fact(silver, dimensions, traced=True))
+    store_fact(lake, traced.drop(*(d.source_id for d in DIMENSIONS.values())), dimensions)
+    return traced
 
 
 def _load_one(spark: SparkSession, source_dir: str, lake_dir: str | None, name: str) -> DataFrame:

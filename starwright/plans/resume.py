@@ -12,7 +12,14 @@ from pyspark.sql.types import StructType
 from starwright.functions import any_of
 from starwright.operators.frames import stack
 from starwright.operators.joins import flag_missing
-from starwright.plans.gold import DIMENSIONS, FACT, STAR_TABLES, build_dimension, build_fact
+from starwright.plans.gold import (
+    DIMENSIONS,
+    FACT,
+    STAR_TABLES,
+    build_dimension,
+    build_fact,
+    store_fact,
+)
 from starwright.plans.silver import ENTITIES, build_entity
 from starwright.session import run_together
 from starwright.sources import files
@@ -43,32 +50,37 @@ class LoadAttempt:
 
     def run(self, bronze: Tables) -> Tables:
         """Finish the load, and return all twelve tables as stored."""
-        spark = self.lake.spark
+        lake = self.lake
 
         def entity(name: str) -> DataFrame:
-            return self._finish(name, (), lambda: build_entity(bronze, name))
+            return lake.replace(SILVER, name, build_entity(bronze, name))
 
         def dimension(name: str) -> DataFrame:
-            source = DIMENSIONS[name].entity
-            return self._finish(name, [source], lambda: build_dimension(silver[source], name))
+            return lake.replace(GOLD, name, build_dimension(silver[DIMENSIONS[name].entity], name))
 
-        silver = run_together(spark, entity, ENTITIES)
-        dimensions = run_together(spark, dimension, DIMENSIONS)
-        fact = self._finish(FACT, [*silver, *dimensions], lambda: build_fact(silver, dimensions))
-        return {**silver, **dimensions, FACT: fact}
+        def fact(_: str) -> DataFrame:
+            return store_fact(lake, build_fact(silver, dimensions), dimensions)
+
+        silver = run_together(lake.spark, lambda name: self._finish(name, (), entity), ENTITIES)
+        dimensions = run_together(
+            lake.spark,
+            lambda name: self._finish(name, [DIMENSIONS[name].entity], dimension),
+            DIMENSIONS,
+        )
+        return {**silver, **dimensions, FACT: self._finish(FACT, [*silver, *dimensions], fact)}
 
     def written_by(self, table: str) -> int:
         """The number of the attempt whose write of a finished table stands."""
         return self._seals[table]["attempt"]
 
     def _finish(
-        self, table: str, inputs: Iterable[str], build: Callable[[], DataFrame]
+        self, table: str, inputs: Iterable[str], store: Callable[[str], DataFrame]
     ) -> DataFrame:
         seal = self._seals.get(table)
         if seal and all(self.written_by(name) <= seal["attempt"] for name in inputs):
             log.info("Keeping %s from attempt %s", table, seal["attempt"])
             return self.lake.read(LAYER_OF[table], table, StructType.fromJson(seal["schema"]))
-        stored = self.lake.replace(LAYER_OF[table], table, build())
+        stored = store(table)
         seal = {"load": self.load_name, "attempt": self.number, "schema": stored.schema.jsonValue()}
         files.write_record(self.lake.spark, self._seal_path(table), seal)
         self._seals[table] = seal

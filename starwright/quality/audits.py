@@ -12,6 +12,7 @@ from starwright.functions.numbers import total
 from starwright.functions.text import initial
 from starwright.operators.frames import record, stack, summary_rows
 from starwright.operators.joins import lookup
+from starwright.operators.skew import KeyProbe
 from starwright.plans import silver
 from starwright.plans.gold import DIMENSIONS, FACT
 from starwright.sources.lake import BRONZE, GOLD, SILVER, Lake
@@ -54,9 +55,9 @@ def with_fanout(lines: DataFrame, sources: Tables) -> DataFrame:
         _matches_per_key(versions, "product_key", categories, "category_id", "product"),
         _matches_per_key(customers, "customer_id", erp_customers, "customer_id", "customer"),
     ]
-    result = lines
+    result, probe = lines, KeyProbe(lines, *(factor.columns[0] for factor in factors))
     for factor in factors:
-        result = lookup(result, factor, factor.columns[0], like=lines)
+        result = lookup(result, factor, factor.columns[0], like=probe)
     return result.fillna(1, LOOKUPS).withColumn("all", math.prod(map(F.col, LOOKUPS)))
 
 

@@ -29,6 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new place, where there must be nothing yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(f"{path} can't be moved to {new_path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside ``parent`` that goes when the application ends."""
     file_system, location = _locate(spark, f"{parent.rstrip('/')}/starwright-{uuid4().hex}")
@@ -74,3 +88,24 @@ def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any
         record = {"choice": decide()}
         write_record(spark, path, record)
     return record["choice"]
+
+
+class Journal:
+    """A folder of numbered records, each of which is written once."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def last(self) -> int:
+        """The greatest number that has a record; 0 if there is none."""
+        names = [name for name in list_names(self.spark, self.folder) if name.endswith(".json")]
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def read(self, number: int) -> dict[str, Any] | None:
+        """The record of that number, if there is one."""
+        return read_record(self.spark, f"{self.folder}/{number:012}.json")
+
+    def write(self, number: int, record: dict[str, Any]) -> None:
+        """Add a record. A number that is taken is an error."""
+        write_record(self.spark, f"{self.folder}/{number:012}.json", record)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ INGEST_TIME, SOURCE_SYSTEM, SOURCE_FILE = "_ingest_ts", "_source_system", "_sour
 LOAD_ID = "dwh_load_id"
 
 
+def without_technical_columns(rows: DataFrame) -> DataFrame:
+    """The rows without the ``dwh_`` columns that the warehouse keeps for its own use."""
+    return rows.select([name for name in rows.columns if not name.startswith("dwh_")])
+
+
 class Lake:
     """Tables under ``root/LAYER/TABLE``. Without a root, the lake lasts as long as the application.
 
@@ -30,6 +36,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
+        self.temporary = not root
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
     def path(self, layer: str, table: str) -> str:
@@ -45,24 +52,33 @@ class Lake:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(layer, table))
 
-    def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, layer: str, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace the table in full."""
         log.info("Writing %s", self.path(layer, table))
-        rows.write.mode("overwrite").parquet(self.path(layer, table))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(layer, table), partitionBy=list(partition_by) or None)
         return self.read(layer, table, rows.schema)
 
     def add_load(
-        self, layer: str, table: str, rows: DataFrame, load_id: int, partition_by: str | None = None
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        load_id: int,
+        partition_by: str | None = None,
+        start_over: bool = False,
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Add rows to a growing table as one load.
 
         Each load has partitions of its own and replaces only those, so repeating or restarting it
-        doubles nothing and no file of another load is touched.
+        doubles nothing and no file of another load is touched. A table with a ``partition_by`` can
+        also ``start_over`` with this load, and be sorted within files so that readers skip more.
         """
         log.info("Adding load %s to %s", load_id, self.path(layer, table))
         if partition_by is None:
             # Beside a partition folder, readers would overlook the files of a full load.
-            if files.exists(self.spark, f"{self.path(layer, table)}/_SUCCESS"):
+            if self.has(layer, f"{table}/_SUCCESS") and self._has_own_files(layer, table):
                 raise ValueError(f"{self.path(layer, table)} was loaded in full and can't grow")
             rows.write.mode("overwrite").parquet(f"{self.path(layer, table)}/{LOAD_ID}={load_id}")
             return
@@ -70,12 +86,17 @@ class Lake:
             # Rebalancing merges small partitions into few files and splits those that are hot.
             rows.hint("rebalance", partition_by)
             .withColumn(LOAD_ID, F.lit(load_id))
+            .sortWithinPartitions(partition_by, LOAD_ID, *sort_by)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if start_over else "dynamic")
             .partitionBy(partition_by, LOAD_ID)
             .parquet(self.path(layer, table))
         )
 
+    def _has_own_files(self, layer: str, table: str) -> bool:
+        names = files.list_names(self.spark, self.path(layer, table))
+        return any(name.endswith(".parquet") for name in names)
+
     def read_loads(self, layer: str, table: str, schema: StructType) -> DataFrame:
         """A table that ``add_load`` built from rows of this schema, with each row's load id."""
         return self.read(layer, table, StructType([*schema, StructField(LOAD_ID, LongType())]))

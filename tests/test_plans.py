@@ -2,16 +2,20 @@
 
 import re
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from starwright.incremental.deliveries import split_at
 from starwright.jobs import all_jobs
+from starwright.operators import skew
+from starwright.plans import gold
 from starwright.plans.customers import current_customers
-from starwright.plans.silver import clean_sales
+from starwright.plans.silver import build_silver, clean_sales
 from starwright.quality.checks import report
 from starwright.quality.suites import CheckedTables, silver_checks
 from starwright.reports.lines import dated_lines
+from starwright.sources.lake import Lake
 from starwright.sources.tables import SourceTables
 from tests.support import plan_of
 
@@ -48,3 +52,20 @@ def test_current_customers_shuffle_each_source_once(sources):
 def test_top_products_are_cut_before_the_shuffle(sources):
     plan = plan_of(all_jobs()["report_top_products"](sources.spark, sources.folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_the_fact_probes_its_lines_once_and_salts_only_the_columns_it_needs(sources, monkeypatch):
+    silver = build_silver(sources)
+    dimensions = gold.load_dimensions(silver, Lake(sources.spark))
+    # Without the bridges' hot orders, the lines aren't stored and probed again halfway.
+    silver |= {d.bridge: silver[d.bridge].limit(0) for d in gold.DIMENSIONS.values() if d.bridge}
+    dimensions = {name: rows.limit(0) for name, rows in dimensions.items()} | {
+        "dim_products": dimensions["dim_products"]
+    }
+    monkeypatch.setattr(skew, "_search", search := Mock(wraps=skew._search))
+    plan = plan_of(gold.build_fact(silver, dimensions, details=()))
+    probes = [call.args for call in search.mock_calls]
+    on_lines = [keys for rows, keys in probes if "sales_details" in str(rows.inputFiles())]
+    assert on_lines == [("order_num", "customer_id", "product_key")]
+    assert "_salt" in plan
+    assert "ReadSchema: struct<sls_ord_num:string,sls_prd_key:string,sls_cust_id:bigint>" in plan
