@@ -14,10 +14,9 @@ from starwright.operators.versions import as_of, change_history
 from starwright.operators.winners import greatest_per_key
 from starwright.plans.customers import RECORD_RANKING
 from starwright.plans.silver import clean_sales, customer_columns
-from starwright.sources import files
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import ARRIVED_AT, SourceTables
-from starwright.sources.versioned import VersionedTable
+from starwright.sources.versioned import MergeRule, VersionedTable
 
 CURRENT = "current_customers"
 
@@ -42,13 +41,15 @@ def with_attributes(rows: DataFrame) -> DataFrame:
 
 
 def customer_table(lake: Lake) -> VersionedTable:
-    """The table of current customers, in hash buckets so that a small delivery rewrites few.
+    """The table of current customers, each from its newest record."""
 
-    It keeps for life as many buckets as the cluster that first opened it had cores.
-    """
-    spark, note = lake.spark, f"{lake.path(SILVER, CURRENT)}/_buckets.json"
-    buckets = files.remembered(spark, note, lambda: spark.sparkContext.defaultParallelism)
-    return VersionedTable(lake, SILVER, CURRENT, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
+    def newest(rows: DataFrame) -> DataFrame:
+        winners = rows.groupBy("customer_id").agg(
+            F.max(RECORD).alias(RECORD), F.min("first_seen_at").alias("first_seen_at")
+        )
+        return with_attributes(winners).withColumn("updated_at", F.col(RECORD)[ARRIVED_AT])
+
+    return VersionedTable(lake, SILVER, CURRENT, MergeRule(["customer_id"], newest))
 
 
 def upsert_customers(table: VersionedTable, crm: DataFrame) -> None:
@@ -56,15 +57,7 @@ def upsert_customers(table: VersionedTable, crm: DataFrame) -> None:
 
     The outcome depends neither on the order of deliveries nor on how often one is merged.
     """
-    arrival = F.col(RECORD)[ARRIVED_AT]
-
-    def newest(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy("customer_id").agg(
-            F.max(RECORD).alias(RECORD), F.min("first_seen_at").alias("first_seen_at")
-        )
-        return with_attributes(winners).withColumn("updated_at", arrival)
-
-    table.merge(as_records(crm).withColumn("first_seen_at", arrival), ["customer_id"], newest)
+    table.merge(as_records(crm).withColumn("first_seen_at", F.col(RECORD)[ARRIVED_AT]))
 
 
 def describe_changes(before: DataFrame, after: DataFrame, since: datetime) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from starwright.defaults import RUN_DATE
 from starwright.functions.dates import moment
 from starwright.operators.frames import stack
+from starwright.sources.files import Journal
+from starwright.sources.lake import Lake
 from starwright.sources.tables import ARRIVED_AT
 
 
@@ -38,3 +43,70 @@ def arrival_years(*tables: DataFrame) -> list[int]:
     """
     years = stack(rows.select(F.year(ARRIVED_AT).alias("year")) for rows in tables).distinct()
     return sorted(year for (year,) in years.collect()) or [RUN_DATE.year]
+
+
+@dataclass(frozen=True)
+class Load:
+    """The rows that arrived from ``start`` up to ``end``; with them, ``rows_so_far`` are taken."""
+
+    number: int
+    start: datetime | None
+    end: datetime
+    rows_so_far: int
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The load's part of a source table."""
+        return arrived_between(table, self.start, self.end)
+
+
+class LoadLog:
+    """Which arrival times the loads of a stored table have covered, so that none is taken twice."""
+
+    def __init__(self, lake: Lake, name: str) -> None:
+        self._begun = Journal(lake.spark, lake.path("_loads", f"{name}/begun"))
+        self._finished = Journal(lake.spark, lake.path("_loads", f"{name}/finished"))
+
+    def last(self) -> int:
+        """The number of the last finished load; 0 before the first."""
+        return self._finished.last()
+
+    def outcome(self, number: int) -> Any:
+        """What a finished load returned."""
+        return self._finished.read(number)["outcome"]
+
+    def pending(self, tables: Iterable[DataFrame], cut_offs: Sequence[datetime]) -> list[Load]:
+        """The loads that take in the rest of the tables. Each cut-off still ahead opens one.
+
+        A load that was stopped is repeated with the end that it had. If the tables no longer have
+        as many earlier rows as were taken, they were rewritten, and the next load starts over.
+        """
+        last = self.last()
+        done, stopped = self._finished.read(last), self._begun.read(last + 1)
+        reached = [datetime.fromisoformat(record["end"]) for record in (done, stopped) if record]
+        rows_before, final = _rows_before(tables, [*reached, *cut_offs])
+        ends = sorted([*(min(cut_off, final) for cut_off in cut_offs), final])
+        if reached:
+            ends = [reached[-1], *dict.fromkeys(end for end in ends if end > reached[-1])]
+        start = reached[0] if done and rows_before[reached[0]] == done["rows_so_far"] else None
+        if start and not stopped:
+            ends.remove(start)
+        periods = enumerate(zip([start, *ends], ends, strict=False), last + 1)
+        return [Load(number, since, end, rows_before[end]) for number, (since, end) in periods]
+
+    def carry_out(self, load: Load, apply: Callable[[Load], Any]) -> None:
+        """Apply a pending load, which must be harmless to repeat, and note that it is finished."""
+        record = {"end": load.end.isoformat(), "rows_so_far": load.rows_so_far}
+        if not self._begun.read(load.number):
+            self._begun.write(load.number, record)
+        self._finished.write(load.number, record | {"outcome": apply(load)})
+
+
+def _rows_before(
+    tables: Iterable[DataFrame], times: Sequence[datetime]
+) -> tuple[dict[datetime, int], datetime]:
+    """How many rows arrived before each time and before a final one, which follows them all."""
+    arrivals = stack(rows.select(ARRIVED_AT) for rows in tables)
+    earlier = (F.count_if(F.col(ARRIVED_AT) < moment(time)) for time in times)
+    latest, *counts = arrivals.agg(F.max(ARRIVED_AT), *earlier, F.count("*")).first()
+    final = latest + timedelta(microseconds=1) if latest else datetime.min
+    return dict(zip([*times, final], counts, strict=True)), final

@@ -18,7 +18,7 @@ from starwright.operators.joins import lookup
 from starwright.plans.silver import clean_sales
 from starwright.sources.lake import GOLD, LOAD_ID, Lake
 from starwright.sources.tables import SourceTables
-from starwright.sources.versioned import VersionedTable
+from starwright.sources.versioned import MergeRule, VersionedTable
 
 DIMENSION, LINES = "dim_customers_inferred", "fact_sales_inferred"
 
@@ -28,25 +28,25 @@ def update_dimension(lake: Lake, crm: DataFrame, lines: DataFrame, load_id: int)
 
     A row remembers the load that added it and the first that brought its CRM record.
     """
-    table = VersionedTable(lake, GOLD, DIMENSION)
-    # New keys may leave gaps, so each task can give them out alone. The write then freezes them.
-    new_key = next_key(table.read(), "customer_sk") + F.monotonically_increasing_id()
-
-    def combine(rows: DataFrame) -> DataFrame:
-        earliest = (F.min(name).alias(name) for name in ("customer_sk", "added_by", "completed_by"))
-        merged = rows.groupBy("customer_id").agg(*earliest, F.max(RECORD).alias(RECORD))
-        keyed = merged.withColumn("customer_sk", F.coalesce("customer_sk", new_key))
-        return with_attributes(keyed).withColumn("is_placeholder", F.col(RECORD).isNull())
-
+    table = VersionedTable(lake, GOLD, DIMENSION, MergeRule(["customer_id"], _combined))
     records = as_records(crm).withColumn("completed_by", F.lit(load_id))
     buyers = lines.select("customer_id").dropna().distinct()
     sightings = stack([records, buyers]).withColumns(
         {"added_by": F.lit(load_id), "customer_sk": F.lit(None).cast("bigint")}
     )
-    table.merge(sightings, ["customer_id"], combine)
+    # New keys may leave gaps, so each task can give them out alone, and the write freezes them. A
+    # known customer keeps its own, which is smaller.
+    new_key = next_key(table.read(), "customer_sk") + F.monotonically_increasing_id()
+    table.merge(_combined(sightings).withColumn("customer_sk", new_key))
     return table.read()
 
 
+def _combined(rows: DataFrame) -> DataFrame:
+    earliest = (F.min(name).alias(name) for name in ("customer_sk", "added_by", "completed_by"))
+    merged = rows.groupBy("customer_id").agg(*earliest, F.max(RECORD).alias(RECORD))
+    return with_attributes(merged).withColumn("is_placeholder", F.col(RECORD).isNull())
+
+
 def load_delivery(
     lake: Lake, crm: DataFrame, lines: DataFrame, load_id: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import CUT_OFF
-from starwright.functions.dates import month_number, month_start, number_date
+from starwright.functions.dates import moment, month_number, month_start
 from starwright.functions.numbers import total
 from starwright.functions.text import non_empty
-from starwright.incremental.deliveries import split_at
+from starwright.incremental.deliveries import Load, LoadLog, split_at
 from starwright.incremental.keys import lasting_keys
 from starwright.plans import catalog
-from starwright.plans.silver import clean_sales, sales_columns
-from starwright.sources.lake import LOAD_ID, SILVER, Lake
+from starwright.plans.silver import sales_columns
+from starwright.sources.lake import SILVER, Lake
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import ARRIVED_AT, SourceTables, Tables
-from starwright.sources.versioned import VersionedTable
+from starwright.sources.versioned import MergeRule, VersionedTable
 
 LINE_KEY = ("order_num", "product_key")
 REJECTS, MONTHLY_FACT = "current_sales_rejects", "fact_sales_by_month"
@@ -38,11 +39,29 @@ STATE_RANKING = (
 # The raw state behind a stored line, against which later deliveries are ranked.
 STATE = "dwh_state"
 
+LINE_ARRIVAL = "dwh_arrived_at"
+
+
+def line_states(lines: DataFrame) -> DataFrame:
+    """Raw order lines as their ``LINE_KEY``, null where a part is empty, and their ``STATE``."""
+    order, product = (non_empty(F.trim(name)) for name in ("sls_ord_num", "sls_prd_key"))
+    return lines.select(order, product, F.struct(*STATE_RANKING)).toDF(*LINE_KEY, STATE)
+
+
+def with_details(states: DataFrame) -> DataFrame:
+    """Add the cleaned values and the time of arrival of each row's ``STATE``."""
+    _, _, *cleaned = sales_columns()
+    return states.select("*", f"{STATE}.*").select(*states.columns, *cleaned, ARRIVED_AT)
+
 
 def sales_table(lake: Lake) -> VersionedTable:
     """The table of current order lines, one per order and product, partitioned by order month."""
-    month = month_number(number_date(F.col(STATE)["sls_order_dt"]))
-    return VersionedTable(lake, SILVER, "current_sales", F.coalesce(month, F.lit(0)))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return with_details(rows.groupBy(*LINE_KEY).agg(F.max(STATE).alias(STATE)))
+
+    month = F.coalesce(month_number("order_date"), F.lit(0))
+    return VersionedTable(lake, SILVER, "current_sales", MergeRule(LINE_KEY, latest, month))
 
 
 def merge_corrections(lake: Lake, delivery: DataFrame, load_id: int) -> None:
@@ -50,31 +69,22 @@ def merge_corrections(lake: Lake, delivery: DataFrame, load_id: int) -> None:
 
     Rows without an order number or a product code identify no line and go to a reject table.
     """
-    order, product = (non_empty(F.trim(name)) for name in ("sls_ord_num", "sls_prd_key"))
-    has_key = order.isNotNull() & product.isNotNull()
-    lake.add_load(SILVER, REJECTS, delivery.where(~has_key), load_id)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        _, _, *cleaned = sales_columns()
-        winners = rows.groupBy(*LINE_KEY).agg(F.max(STATE).alias(STATE))
-        return winners.select("*", f"{STATE}.*").select(*LINE_KEY, *cleaned, ARRIVED_AT, STATE)
-
-    states = delivery.where(has_key).select(order, product, F.struct(*STATE_RANKING))
-    # A correction of the order date moves its line to another month.
-    sales_table(lake).merge(states.toDF(*LINE_KEY, STATE), LINE_KEY, latest, rows_move=True)
+    has_key = (F.trim("sls_ord_num") != "") & (F.trim("sls_prd_key") != "")
+    lake.add_load(SILVER, REJECTS, delivery.where(~has_key | has_key.isNull()), load_id)
+    sales_table(lake).merge(line_states(delivery.where(has_key)))
 
 
-def refresh_fact(
-    lake: Lake, delivery: DataFrame, keys: Tables, orders: DataFrame, load_id: int
-) -> None:
-    """Add raw order lines to the catalog fact that is stored by order month.
+def refresh_fact(lake: Lake, lines: DataFrame, keys: Tables, orders: DataFrame, load: Load) -> None:
+    """Add the raw order lines of one load to the catalog fact that is stored by order month.
 
-    The cost follows the delivery, not the table: it gets a folder of its own in each month that it
-    has lines for, and no stored line is read or rewritten.
+    The cost follows the load, not the table: it gets a folder of its own in each month that it has
+    lines for, and no stored line is read or rewritten. A load from the beginning replaces all.
     """
-    fact = catalog.with_load_date(catalog.build_fact(clean_sales(delivery), keys, orders))
+    cleaned = load.rows_of(lines).select(*sales_columns(), F.col(ARRIVED_AT).alias(LINE_ARRIVAL))
+    fact = catalog.with_load_date(catalog.build_fact(cleaned, keys, orders, LINE_ARRIVAL))
     by_month = fact.withColumn("order_month", month_start("order_date"))
-    lake.add_load(catalog.CATALOG, MONTHLY_FACT, by_month, load_id, partition_by="order_month")
+    first = load.start is None
+    lake.add_load(catalog.CATALOG, MONTHLY_FACT, by_month, load.number, "order_month", first)
 
 
 def sales_corrections_merge(
@@ -94,18 +104,20 @@ def sales_corrections_merge(
 def fact_month_refresh(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
-    """Store the fact by month as of the cut-off, refresh it, and show which months were touched.
+    """Bring the fact that is stored by month up to date, and show which months were touched.
 
-    A month is ``touched`` if the refresh added lines to it, however long ago it was.
+    Only lines that no earlier run took are loaded: those before the cut-off first, then the rest.
+    A month is ``touched`` if it has lines that arrived from the cut-off on, however old it is.
     """
     lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
-    keys = lasting_keys(lake, sources)
-    orders = materialize(catalog.order_keys(sources, keys))
-    loaded, delivery = split_at(sources["crm_sales_details"], cut_off)
-    refresh_fact(lake, loaded, keys, orders, load_id=1)
-    refresh_fact(lake, delivery, keys, orders, load_id=2)
-    columns = f"sales_amount double, order_month date, {LOAD_ID} bigint"
-    added = F.count_if(F.col(LOAD_ID) == 2)
+    lines, log = sources["crm_sales_details"], LoadLog(lake, MONTHLY_FACT)
+    if loads := log.pending([lines], [cut_off]):
+        keys = lasting_keys(lake, sources)
+        orders = materialize(catalog.order_keys(sources, keys))
+        for load in loads:
+            log.carry_out(load, partial(refresh_fact, lake, lines, keys, orders))
+    columns = f"sales_amount double, {LINE_ARRIVAL} timestamp_ntz, order_month date"
+    added = F.count_if(F.col(LINE_ARRIVAL) >= moment(cut_off))
     return (
         lake.read(catalog.CATALOG, MONTHLY_FACT, columns)
         .groupBy("order_month")

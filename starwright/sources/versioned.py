@@ -3,155 +3,185 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.operators.skew import is_small
+from starwright.operators.skew import input_bytes, is_small
 from starwright.sources import files
 from starwright.sources.lake import Lake
 
-_PART = "part"
+_PART, _DELTA = "part", "delta"
+
+# Deltas are folded in once they reach this share of the table's bytes, so that every byte written
+# again is paid for by one that was delivered. Until then, this many are merged into one.
+FOLD_AT_SHARE, MOST_DELTAS = 0.2, 16
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of one ``key`` become one, and where that is stored.
+
+    ``combine`` takes delivered or stored rows and returns one stored row per key. It must give the
+    same result in however many steps it gets them. ``partition`` gives a stored row's partition as
+    a non-null integer with a bounded number of values, such as a month; it may change with a merge.
+    """
+
+    key: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+    partition: Column | None = None
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """A state of the table: for each partition, the version folder that holds its rows."""
+    """A state of the table: the version folders that hold each partition, and each delta."""
 
-    version: int
-    batch_id: int
-    schema: dict[str, Any]
-    partitions: dict[str, int]
+    version: int = 0
+    batch_id: int = -1
+    schema: dict[str, Any] = field(default_factory=dict)
+    partitions: dict[str, int] = field(default_factory=dict)
+    deltas: Sequence[int] = ()
 
 
 class VersionedTable:
-    """A table with one writer, in which a merge rewrites only the partitions that it touches.
+    """A table with one writer, in which a merge costs what its delivery costs.
 
-    They go to a new folder ``version=N``, and a small commit file written last makes them current.
+    A delivery is stored as a delta, which readers combine with the table's rows. Whatever is
+    written goes to a new folder ``version=N``, and a small commit file written last makes it count.
     A merge that stops midway therefore leaves the table as it was. Old versions are left in place.
 
-    ``partition`` gives each row's partition as a non-null integer with a bounded number of values,
-    such as a month or a hash bucket. Without it, the table is one partition.
+    A table without a ``rule`` can only be replaced whole.
     """
 
-    def __init__(self, lake: Lake, layer: str, name: str, partition: Column | None = None) -> None:
+    def __init__(self, lake: Lake, layer: str, name: str, rule: MergeRule | None = None) -> None:
         self.spark = lake.spark
         self.path = lake.path(layer, name)
-        self.partition = partition
-
-    def read(self) -> DataFrame | None:
-        """The current rows, which later merges don't affect; None before the first merge."""
-        current = self._current()
-        return self._read(current, current.partitions) if current.version else None
-
-    def merge(
-        self,
-        delivery: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        rows_move: bool = False,
-        batch_id: int | None = None,
-    ) -> None:
-        """Replace the stored rows of the delivered keys by ``combine`` of them and the delivery.
-
-        ``combine`` gets rows with the columns of ``delivery`` and returns one row per ``key``, with
-        at least those columns; a row that is alone with its key must come back as it was stored.
-
-        ``rows_move`` says that a delivery can take a key to another partition. A stream passes its
-        ``batch_id``, so that a batch replayed after a stop isn't merged twice.
+        self.rule = rule
+        self._partition = rule.partition if rule else None
+
+    def version(self) -> int:
+        """The number of the current version; 0 before the first merge."""
+        return self._commit().version
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The rows now or in an earlier version, which no merge affects; None if there is none."""
+        commit = self._commit(version)
+        return self._rows(commit, commit.partitions) if commit.version else None
+
+    def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert the delivery.
+
+        A stream passes its ``batch_id``, so that a batch replayed after a stop isn't merged twice.
         """
-        current = self._current()
-        if batch_id is not None and batch_id <= current.batch_id:
+        current = self._commit()
+        if batch_id is not None:
+            if batch_id <= current.batch_id:
+                return
+            current = replace(current, batch_id=batch_id)
+        if not current.version:
+            self._rewrite(current, self.rule.combine(delivery), ())
             return
-        keys = delivery.select(*key).distinct()
-        touched = self._touched(current, delivery, keys if rows_move else None)
-
-        def merged_with(stored: DataFrame) -> DataFrame:
-            return self._arranged(combine(delivery.unionByName(stored.select(delivery.columns))))
-
-        stored = self._read(current, touched) if touched else None
-        if stored is None:
-            rows = self._arranged(combine(delivery))
-        elif is_small(delivery) and not is_small(stored):
-            # The many rows that a small delivery doesn't concern are copied without a shuffle.
-            others = self._placed(_by_keys(stored, F.broadcast(keys), "left_anti"))
-            rows = merged_with(_by_keys(stored, F.broadcast(keys), "left_semi")).unionByName(others)
-        else:
-            rows = merged_with(stored)
-        self._commit(current, rows, touched, batch_id)
+        current = self._add_delta(current, delivery, kept=current.deltas)
+        deltas = self._deltas(current)
+        if input_bytes(deltas) >= FOLD_AT_SHARE * input_bytes(self._base(current)):
+            self.fold()
+        elif len(current.deltas) >= MOST_DELTAS:
+            self._add_delta(current, deltas, kept=())
+
+    def fold(self) -> None:
+        """Rewrite the partitions that the deltas touch, which spares readers from combining."""
+        current = self._commit()
+        if current.deltas:
+            touched = self._touched(current)
+            self._rewrite(current, self._rows(current, touched), touched)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows at once."""
-        current = self._current()
-        self._commit(current, self._arranged(rows), current.partitions, None)
+        current = self._commit()
+        self._rewrite(current, rows, current.partitions)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. They may go once nobody reads those."""
-        current = self._current()
+        current = self._commit()
+        used = {*current.partitions.items(), *((_DELTA, version) for version in current.deltas)}
         return [
-            f"{self._folder(version)}/{part}"
+            f"{self._folder(version)}/{name}"
             for version in range(1, current.version)
-            for part in self._partitions_in(version)
-            if current.partitions.get(part) != version
+            for name in self._contents(version)
+            if (name, version) not in used
         ]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _partitions_in(self, version: int) -> list[str]:
+    def _contents(self, version: int) -> list[str]:
         names = files.list_names(self.spark, self._folder(version))
-        return [name for name in names if name.startswith(f"{_PART}=")]
+        return [name for name in names if name.startswith((f"{_PART}=", _DELTA))]
+
+    def _commit(self, version: int | None = None) -> _Commit:
+        log = files.Journal(self.spark, f"{self.path}/_commits")
+        return _Commit(**log.read(log.last() if version is None else version) or {})
 
-    def _current(self) -> _Commit:
-        folder = f"{self.path}/_commits"
-        commits = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not commits:
-            return _Commit(version=0, batch_id=-1, schema={}, partitions={})
-        return _Commit(**files.read_record(self.spark, f"{folder}/{commits[-1]}"))
+    def _record(self, commit: _Commit) -> _Commit:
+        files.Journal(self.spark, f"{self.path}/_commits").write(commit.version, asdict(commit))
+        return commit
 
-    def _read(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
-        folders = [f"{self._folder(commit.partitions[part])}/{part}" for part in partitions]
+    def _scan(self, commit: _Commit, places: Collection[tuple[int, str]]) -> DataFrame:
+        folders = (f"{self._folder(version)}/{name}" for version, name in places)
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
 
-    def _touched(self, current: _Commit, delivery: DataFrame, moving: DataFrame | None) -> set[str]:
-        """The stored partitions that delivered rows go to, or that the ``moving`` keys are in."""
-        if self.partition is None or not current.partitions:
-            return set(current.partitions)
-        parts = delivery.select(self.partition)
-        if moving is not None:
-            leaving = _by_keys(self._read(current, current.partitions), moving, "left_semi")
-            parts = parts.union(leaving.select(self.partition))
-        named = {f"{_PART}={part}" for (part,) in parts.distinct().collect()}
-        return named & current.partitions.keys()
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows if self.partition is None else rows.withColumn(_PART, self.partition)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows gathered by partition, so that each gets few files and a hot one many tasks."""
-        return rows if self.partition is None else self._placed(rows).hint("rebalance", _PART)
-
-    def _commit(
-        self, current: _Commit, rows: DataFrame, replaced: Collection[str], batch_id: int | None
-    ) -> None:
+    def _base(self, commit: _Commit, partitions: Collection[str] | None = None) -> DataFrame:
+        wanted = commit.partitions if partitions is None else partitions
+        return self._scan(commit, [(commit.partitions[part], part) for part in wanted])
+
+    def _deltas(self, commit: _Commit) -> DataFrame:
+        return self._scan(commit, [(version, _DELTA) for version in commit.deltas])
+
+    def _rows(self, commit: _Commit, partitions: Collection[str]) -> DataFrame:
+        base = self._base(commit, partitions)
+        if not commit.deltas:
+            return base
+        deltas = self._deltas(commit)
+        if is_small(base) or not is_small(deltas):
+            return self.rule.combine(base.union(deltas))
+        # The many rows that small deltas don't concern pass without a shuffle.
+        keys = F.broadcast(self._deltas(commit).select(*self.rule.key))
+        concerned = _by_keys(base, keys, "left_semi").union(deltas)
+        return self.rule.combine(concerned).unionByName(_by_keys(base, keys, "left_anti"))
+
+    def _touched(self, commit: _Commit) -> set[str]:
+        """The stored partitions that the deltas' rows go to, or that hold their keys so far."""
+        if self._partition is None:
+            return set(commit.partitions)
+        deltas = self._deltas(commit)
+        replaced = _by_keys(self._base(commit), deltas.select(*self.rule.key), "left_semi")
+        parts = deltas.union(replaced).select(self._partition).distinct()
+        return {f"{_PART}={part}" for (part,) in parts.collect()} & commit.partitions.keys()
+
+    def _add_delta(self, current: _Commit, rows: DataFrame, kept: Sequence[int]) -> _Commit:
+        version, delta = current.version + 1, self.rule.combine(rows)
+        delta.write.mode("overwrite").parquet(f"{self._folder(version)}/{_DELTA}")
+        # A delivery may have wider types than the table, such as fractions for whole amounts.
+        schema = self._base(current, ()).unionByName(delta).schema.jsonValue()
+        deltas = [*kept, version]
+        return self._record(replace(current, version=version, schema=schema, deltas=deltas))
+
+    def _rewrite(self, current: _Commit, rows: DataFrame, replaced: Collection[str]) -> None:
         """Write the next version, over whatever a stopped merge left there, and make it current."""
         version = current.version + 1
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.partition is None:
-            writer.parquet(f"{self._folder(version)}/{_PART}=0")
+        if self._partition is None:
+            placed = rows.withColumn(_PART, F.lit(0))
         else:
-            writer.partitionBy(_PART).parquet(self._folder(version))
+            # Gathered by partition, each gets few files and a hot one many tasks.
+            placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(_PART).parquet(self._folder(version))
         kept = {part: held for part, held in current.partitions.items() if part not in replaced}
-        commit = _Commit(
-            version,
-            current.batch_id if batch_id is None else batch_id,
-            rows.drop(_PART).schema.jsonValue(),
-            kept | dict.fromkeys(self._partitions_in(version), version),
-        )
-        files.write_record(self.spark, f"{self.path}/_commits/{version:012}.json", asdict(commit))
+        partitions = kept | dict.fromkeys(self._contents(version), version)
+        self._record(_Commit(version, current.batch_id, rows.schema.jsonValue(), partitions))
 
 
 def _by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

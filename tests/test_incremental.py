@@ -1,21 +1,26 @@
 """Incremental loads are harmless to repeat, and leave alone what a delivery doesn't concern."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
 from starwright.incremental.customers import customer_dim_upsert, customer_table, upsert_customers
+from starwright.incremental.deliveries import LoadLog
 from starwright.incremental.keys import extend_key_map
 from starwright.incremental.late_customers import LINES, load_delivery
 from starwright.incremental.sales import (
     MONTHLY_FACT,
     REJECTS,
+    fact_month_refresh,
     merge_corrections,
-    refresh_fact,
     sales_table,
 )
-from starwright.plans import catalog
-from starwright.sources.lake import GOLD, SILVER
-from starwright.sources.tables import SourceTables
+from starwright.plans.catalog import CATALOG, catalog_fact_sales
+from starwright.sources.lake import GOLD, SILVER, without_technical_columns
 from tests.shop import clean_shop, customer, line
 from tests.support import bag, data_files, frame, source_frame, write_sources
 
@@ -73,22 +78,53 @@ def test_a_correction_can_move_its_line_to_another_month(spark, lake):
     assert len(set(before) & set(after.inputFiles())) == 1
 
 
-def test_a_refresh_writes_only_to_the_months_of_its_lines(spark, tmp_path, lake):
-    sources = SourceTables(spark, write_sources(tmp_path / "sources", clean_shop()))
-    keys = catalog.dimension_keys(spark, sources)
-    orders = catalog.order_keys(sources, keys)
-    refresh_fact(lake, sources["crm_sales_details"], keys, orders, load_id=1)
-    before = data_files(lake.root)
-
-    late = source_frame(spark, "crm_sales_details", [line(ordered=20240220), line(ordered=0)])
-    for _ in range(2):
-        refresh_fact(lake, late, keys, orders, load_id=2)
+def test_a_small_delivery_writes_a_small_share_of_a_large_table(spark, lake):
+    def records(count, **values):
+        row = source_frame(spark, "crm_cust_info", [customer(**values)])
+        return row.withColumn("cst_id", F.explode(F.sequence(F.lit(1), F.lit(count).cast("long"))))
 
-    after = data_files(lake.root)
-    assert before.items() <= after.items()
-    assert not any("2024-01" in path for path in after.keys() - before.keys())
-    months = bag(lake.read(catalog.CATALOG, MONTHLY_FACT).select("order_month"))
-    assert months == {(date(2024, 1, 1),): 2, (date(2024, 2, 1),): 2, (None,): 1}
+    table = customer_table(lake)
+    upsert_customers(table, records(30_000))
+    before = data_files(lake.root)
+    upsert_customers(table, records(20, status="M", at=LATE))
+    written = data_files(lake.root).keys() - before.keys()
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 20
+    assert bag(table.read().select("marital_status")) == {("S",): 29_980, ("M",): 20}
+
+
+def test_refreshes_with_a_moving_cut_off_equal_a_rebuild(spark, tmp_path, lake):
+    tables = clean_shop()
+
+    def refresh(cut_off, *lines):
+        tables["crm_sales_details"] += lines
+        before, sources = data_files(lake.root), write_sources(tmp_path / "sources", tables)
+        report = fact_month_refresh(spark, sources, lake.root, cut_off)
+        stored = lake.read(CATALOG, MONTHLY_FACT).drop("order_month")
+        assert bag(without_technical_columns(stored)) == bag(catalog_fact_sales(spark, sources))
+        changed = dict(before.items() ^ data_files(lake.root).items())
+        months = set(re.findall("order_month=(....-..)", str(list(changed))))
+        return months, sum(row.added_lines for row in report.collect())
+
+    summer, autumn = datetime(2024, 7, 1), datetime(2024, 10, 1)
+    assert refresh(summer, line(ordered=0, at=summer)) == ({"2024-01", "2024-02"}, 1)
+    assert refresh(autumn) == (set(), 0)
+    assert refresh(autumn, line(ordered=20240220, at=LATE)) == ({"2024-02"}, 1)
+    assert refresh(LATE, line("back-dated", at=EARLY)) == ({"2024-01", "2024-02"}, 1)
+
+
+def test_a_stopped_load_is_repeated_with_the_end_that_it_had(spark, lake):
+    def die(load):
+        raise TimeoutError
+
+    log, summer = LoadLog(lake, "lines"), datetime(2024, 7, 1)
+    lines = source_frame(spark, "crm_sales_details", [line(at=EARLY), line(), line(at=LATE)])
+    with pytest.raises(TimeoutError):
+        log.carry_out(log.pending([lines], [summer])[0], die)
+    loads = log.pending([lines], [EARLY])
+    assert [(load.number, load.start, load.rows_so_far) for load in loads] == [
+        (1, None, 2),
+        (2, summer, 3),
+    ]
 
 
 def test_a_placeholder_is_completed_under_its_key(spark, lake):

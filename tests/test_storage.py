@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starwright.session import run_together, session_settings
-from starwright.sources import files, scratch
+from starwright.sources import files, scratch, versioned
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import MissingSourceError, SourceTables, conform
-from starwright.sources.versioned import VersionedTable
+from starwright.sources.versioned import MergeRule, VersionedTable
 from tests.support import bag, data_files, frame
 
 
@@ -42,17 +42,19 @@ def add_up(rows):
     return rows.groupBy("id").agg(F.max("month").alias("month"), F.sum("amount").alias("amount"))
 
 
-def merge(table, *rows, combine=add_up, **options):
-    delivery = frame(table.spark, "id int, month int, amount bigint", rows)
-    table.merge(delivery, ["id"], combine, **options)
+def merge(table, *rows, **options):
+    table.merge(frame(table.spark, "id int, month int, amount bigint", rows), **options)
 
 
 class TestVersionedTable:
-    @pytest.fixture(params=["10m", "100"], ids=["small table", "large table"])
-    def table(self, request, spark, tmp_path):
-        session = spark.newSession()
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
-        table = VersionedTable(Lake(session, tmp_path), SILVER, "totals", F.col("month"))
+    @pytest.fixture(params=["folded at once", "small deltas", "large deltas"])
+    def table(self, request, spark, tmp_path, monkeypatch):
+        if request.param != "folded at once":
+            monkeypatch.setattr(versioned, "FOLD_AT_SHARE", 100)
+        if request.param == "small deltas":
+            monkeypatch.setattr(versioned, "is_small", lambda t: "/delta/" in str(t.inputFiles()))
+        rule = MergeRule(["id"], add_up, F.col("month"))
+        table = VersionedTable(Lake(spark, tmp_path / "lake"), SILVER, "totals", rule)
         assert table.read() is None
         merge(table, (1, 1, 10), (2, 2, 20), (None, 2, 30), batch_id=0)
         return table
@@ -61,25 +63,28 @@ class TestVersionedTable:
         before = table.read()
         merge(table, (None, 2, 5))
         assert bag(table.read()) == Counter([(1, 1, 10), (2, 2, 20), (None, 2, 35)])
+        table.fold()
+        assert bag(table.read()) == Counter([(1, 1, 10), (2, 2, 20), (None, 2, 35)])
         assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
-        assert bag(before) == Counter([(1, 1, 10), (2, 2, 20), (None, 2, 30)])
-        assert table.superseded_folders() == [f"{table.path}/version=1/part=2"]
+        assert bag(before) == bag(table.read(1)) == Counter([(1, 1, 10), (2, 2, 20), (None, 2, 30)])
+        superseded = [f"{table.path}/version=1/part=2", f"{table.path}/version=2/delta"]
+        assert table.superseded_folders() == superseded
 
     def test_a_row_can_move_and_empty_its_partition(self, table):
-        merge(table, (1, 3, 1), rows_move=True)
+        merge(table, (1, 3, 1))
+        table.fold()
         assert bag(table.read()) == Counter([(1, 3, 11), (2, 2, 20), (None, 2, 30)])
 
-    def test_a_replayed_batch_is_skipped(self, table):
-        for _ in range(2):
-            merge(table, (1, 1, 1), batch_id=1)
-        assert bag(table.read()) == Counter([(1, 1, 11), (2, 2, 20), (None, 2, 30)])
+    def test_a_replayed_batch_is_skipped(self, table, monkeypatch):
+        monkeypatch.setattr(versioned, "MOST_DELTAS", 2)
+        for batch_id in (1, 1, 2, 2):
+            merge(table, (1, 1, 1), batch_id=batch_id)
+        assert bag(table.read()) == Counter([(1, 1, 12), (2, 2, 20), (None, 2, 30)])
 
     def test_a_merge_that_stops_leaves_no_trace(self, table, monkeypatch):
-        def fail(rows):
-            return rows.withColumn("amount", F.raise_error("stopped on purpose").cast("bigint"))
-
-        with pytest.raises(PySparkException, match="stopped on purpose"):
-            merge(table, (1, 1, 1), combine=fail)
+        failing = table.read().withColumn("amount", F.raise_error("on purpose").cast("bigint"))
+        with pytest.raises(PySparkException, match="on purpose"):
+            table.merge(failing)
         with monkeypatch.context() as never_committing:
             never_committing.setattr(files, "write_record", lambda *_: None)
             merge(table, (9, 9, 9))
@@ -120,6 +125,14 @@ def test_text_is_conformed_to_the_declared_types(spark):
     assert bag(conform(rows, "crm_prd_info")) == Counter([expected])
 
 
+def test_money_is_a_finite_decimal_number_or_null(spark):
+    cells = {" 12 ": 12.0, "1e2": 100.0, **dict.fromkeys(["NaN", "12d", "Infinity", "1e999"])}
+    schema = "discount_id string, description string, percent string, active string"
+    rows = frame(spark, schema, [(cell, None, cell, None) for cell in cells])
+    conformed = conform(rows, "marketing_discount_info").select("discount_id", "percent")
+    assert dict(conformed.collect()) == cells
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path: Path):
     frame(spark, "cid string", [("A1",)]).write.parquet(str(tmp_path / "erp_cust_info.parquet"))
     with pytest.raises(MissingSourceError, match="erp_cust_info lacks the columns bdate, gen"):
