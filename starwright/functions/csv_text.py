@@ -9,8 +9,9 @@ from starwright.functions import ColumnOrName, as_column
 from starwright.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from starwright.functions.text import non_empty
 
-# A comma and the cell after it, either in double quotes or bare. Group 1 is the cell's text.
-CELL_PATTERN = r',(?:"(?=[^"]*+"(?:,|\z)))?+((?<=")[^"]*+|[^,]*+)'
+# A cell in double quotes, inside which a quote is doubled; and a comma with the cell after it.
+QUOTED_PATTERN = '"(?:[^"]++|"")*+"'
+CELL_PATTERN = rf",({QUOTED_PATTERN}(?=,|\z)|[^,]*+)"
 
 DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -28,14 +29,24 @@ def header_line(content: ColumnOrName) -> Column:
 def data_lines(content: ColumnOrName) -> Column:
     """The lines after the header as an array, blank ones left out. Lines end in LF or CRLF."""
     lines = F.split(content, r"\r?\n|\r\z")
-    return F.filter(lines, lambda line, place: (place > 0) & (F.trim(line) != ""))
+    return F.filter(lines, lambda line, place: (place > 0) & has_content(line))
+
+
+def has_content(line: ColumnOrName) -> Column:
+    """Whether a line isn't blank. As in Spark's CSV reader, spaces and control codes are."""
+    return as_column(line).rlike(r"[^\x00-\x20]")
 
 
 def split_cells(line: ColumnOrName) -> Column:
     """A line's cells as an array. Double quotes around a cell protect commas and are dropped."""
     line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), 1)
+    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.rlike(rf"\A{QUOTED_PATTERN}\z"), inner).otherwise(cell)
 
 
 def cell_at(cells: ColumnOrName, position: Column) -> Column:
@@ -54,29 +65,45 @@ def fitting_types(cell: ColumnOrName) -> Column:
     ``bit_and`` over a column leaves the types that hold all of its cells.
     """
     cell = as_column(cell)
-
-    def bits(*types: str) -> int:
-        return sum(1 << CELL_TYPES.index(name) for name in types)
-
     integer = (
-        F.when(cell.try_cast("int").isNotNull(), bits("int", "bigint", "double"))
-        .when(cell.try_cast("bigint").isNotNull(), bits("bigint", "double"))
-        .otherwise(bits("double"))
+        F.when(cell.try_cast("int").isNotNull(), _bits("int", "bigint", "double"))
+        .when(cell.try_cast("bigint").isNotNull(), _bits("bigint", "double"))
+        .otherwise(_bits("double"))
     )
     day = (
         F.when(F.substring(cell, 1, 10).try_cast("date").isNull(), 0)
-        .when(F.length(cell) == 10, bits("date", "timestamp"))
-        .otherwise(bits("timestamp"))
+        .when(F.length(cell) == 10, _bits("date", "timestamp"))
+        .otherwise(_bits("timestamp"))
     )
     return (
         F.when(cell.rlike(INTEGER_PATTERN), integer)
-        .when(cell.rlike(DECIMAL_PATTERN), bits("double"))
+        .when(cell.rlike(DECIMAL_PATTERN), _bits("double"))
         .when(cell.rlike(rf"{DAY_PATTERN}(?:{TIME_PATTERN})?\z"), day)
-        .when(cell.rlike(r"(?i)\A(?:true|false)\z"), bits("boolean"))
+        .when(cell.rlike(r"(?i)\A(?:true|false)\z"), _bits("boolean"))
         .when(cell.isNotNull(), 0)
     )
 
 
+def lossless_types(cell: ColumnOrName) -> Column:
+    """The ``fitting_types`` in which no digit of the cell is lost.
+
+    A number has no leading zeros, and a double keeps 15 digits and a bounded exponent.
+    """
+    cell = as_column(cell)
+    digits = F.regexp_replace(cell, r"\A[+-]?[0.]*+|[eE].*|\.", "")
+    too_fine = (F.length(cell) > 15) & (F.length(digits) > 15)
+    lost = (
+        F.when(cell.rlike(r"\A[+-]?0[0-9]"), _bits("int", "bigint", "double"))
+        .when(too_fine | cell.rlike("[eE][+-]?[0-9]{3}|0{100}"), _bits("double"))
+        .otherwise(0)
+    )
+    return fitting_types(cell).bitwiseAND(F.bitwise_not(lost))
+
+
+def _bits(*types: str) -> int:
+    return sum(1 << CELL_TYPES.index(name) for name in types)
+
+
 def narrowest_type(fitting: ColumnOrName) -> Column:
     """The name of the narrowest type among the bits of ``fitting_types``."""
     fitting = as_column(fitting)

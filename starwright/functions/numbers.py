@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def strict_number(text: ColumnOrName, number_type: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(number_type))
 
 
+def finite_number(text: ColumnOrName) -> Column:
+    """The text as a double, forgiving padding; null unless it is a finite decimal number."""
+    number = strict_number(F.btrim(text, F.lit(" \t")), "double")
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def whole_number(text: ColumnOrName, number_type: str) -> Column:
     """The text as ``int`` or ``bigint``, forgiving padding and cutting off a fraction."""
     text = as_column(text)

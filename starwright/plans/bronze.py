@@ -7,17 +7,19 @@ change with tomorrow's; Silver applies the declared types either way.
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.csv_text import fitting_types, narrowest_type
+from starwright.functions.csv_text import lossless_types, narrowest_type
 from starwright.operators.frames import record, stack, summary_rows
 from starwright.session import run_together
 from starwright.sources.csv_files import CsvTable
 from starwright.sources.csv_folder import CsvFolder
-from starwright.sources.lake import BRONZE, INGEST_TIME, SOURCE_SYSTEM, Lake
+from starwright.sources.lake import BRONZE, INGEST_TIME, LOAD_ID, SOURCE_FILE, SOURCE_SYSTEM, Lake
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +42,21 @@ def bronze_table(system: str, name: str) -> str:
     return f"{system}/{escaped}"
 
 
+def stored_names(names: Iterable[str]) -> list[str]:
+    """The names under which source columns are stored. One like a stamp's gets another ``_``."""
+    stamp_like = re.compile(f"_*({'|'.join((INGEST_TIME, SOURCE_SYSTEM, SOURCE_FILE, LOAD_ID))})")
+    return [f"_{name}" if stamp_like.fullmatch(name) else name for name in names]
+
+
 def stamp(rows: DataFrame, system: str) -> DataFrame:
     """Record on every row when it was ingested and from which source system."""
     return rows.withColumns({INGEST_TIME: F.current_timestamp(), SOURCE_SYSTEM: F.lit(system)})
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that holds all its cells. This takes one scan."""
+    """Give each text column the narrowest type that loses no digit of it. This takes one scan."""
     cells = _by_place(rows)
-    fitting = cells.select(*(fitting_types(place).alias(place) for place in cells.columns))
+    fitting = cells.select(*(lossless_types(place).alias(place) for place in cells.columns))
     types = fitting.agg(*(narrowest_type(F.bit_and(place)) for place in cells.columns)).first()
     # The files name no time zone, so their timestamps are stored without one.
     stored = (kind.replace("timestamp", "timestamp_ntz") for kind in types)
@@ -71,7 +79,8 @@ def load_bronze(
     tables = folder.read_tables()
 
     def load(table: CsvTable) -> DataFrame:
-        rows = with_inferred_types(tables[table]) if infer_types else tables[table]
+        rows = tables[table].toDF(*stored_names(table.columns))
+        rows = with_inferred_types(rows) if infer_types else rows
         place = bronze_table(table.system, table.name)
         return lake.replace(BRONZE, place, stamp(rows, table.system))
 

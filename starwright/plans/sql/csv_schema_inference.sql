@@ -5,7 +5,7 @@ WITH named AS (
 cells AS (
     SELECT file_path, column_name, nullif(cells[place], '') AS cell
     FROM named
-    LEFT JOIN (FROM $source_file_lines WHERE line_no > 1 AND trim(line, ' ') <> '')
+    LEFT JOIN (FROM $source_file_lines WHERE line_no > 1 AND NOT blank)
         USING (file_path)
 ),
 shapes AS (

@@ -16,7 +16,7 @@ WITH written AS (
     FROM $accepted_files
     JOIN $source_file_lines USING (file_path)
     WHERE source_system = 'crm' AND table_name = 'sales_details'
-        AND line_no > 1 AND trim(line, ' ') <> ''
+        AND line_no > 1 AND NOT blank
 )
 SELECT
     file_path,

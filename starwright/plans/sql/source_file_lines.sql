@@ -14,5 +14,6 @@ numbered AS (
 )
 SELECT
     *,
+    regexp_full_match(line, '[\x00-\x20]*') AS blank,
     [trim(cell, '"') FOR cell IN regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1)] AS cells
 FROM numbered

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.numbers import finite_number
 from starwright.operators.frames import stack
 from starwright.plans.bronze import load_bronze
 from starwright.plans.catalog import CATALOG, load_catalog
@@ -49,7 +50,7 @@ class LoadSettings:
     publish_to: the database that receives the star; None turns publishing off.
     enforce_checks: stop with ``QualityError`` before replacing Silver, or before publishing the
         star, if one of that layer's checks is violated.
-    multi_line: quoted cells may hold line breaks.
+    multi_line: quoted cells may hold line breaks, in all tables or in the ones named.
     infer_types: store Bronze columns in the narrowest type that fits, instead of as text.
     """
 
@@ -60,7 +61,7 @@ class LoadSettings:
     star: str = GOLD
     publish_to: DatabaseSettings | None = None
     enforce_checks: bool = False
-    multi_line: bool = False
+    multi_line: bool | Collection[str] = False
     infer_types: bool = False
 
 
@@ -123,9 +124,10 @@ def _silver_inputs(lake: Lake, just_loaded: Tables | None) -> Tables:
 
 def _totals(layer: str, table: str, rows: DataFrame) -> DataFrame:
     amount = F.col(AMOUNT_COLUMNS[table]) if table in AMOUNT_COLUMNS else F.lit(None)
+    amount = finite_number(amount.cast("string")) if layer == BRONZE else amount.cast("double")
     return rows.agg(
         F.lit(layer).alias("layer"),
         F.lit(table).alias("table_name"),
         F.count("*").alias("row_count"),
-        F.sum(amount.try_cast("double")).alias("amount_total"),
+        F.sum(amount).alias("amount_total"),
     )

@@ -96,25 +96,31 @@ class CsvTable:
     columns: tuple[str, ...]
     file_count: int
     uniform: bool
+    size: int
 
     def owns_file(self) -> Column:
         """Whether a row of a file list belongs to this table."""
         return (F.col("source_system") == self.system) & (F.col("table_name") == self.name)
 
 
-def tables_of(files: DataFrame) -> list[CsvTable]:
-    """The tables that have accepted files. ``uniform`` ones have one header in all their files."""
+def tables_of(files: DataFrame, size: Column) -> list[CsvTable]:
+    """The tables that have accepted files, with the total ``size`` of these.
+
+    ``uniform`` ones have one header in all their files.
+    """
     # A refused header counts as one nameless column. One row per table and column comes back.
     usable_names = F.when(F.col("refusal").isNull(), F.col("names"))
     columns = (
         files.dropna(subset=["names"])
-        .select("source_system", "table_name", F.posexplode_outer(usable_names).alias("at", "name"))
+        .withColumn("size", size)
+        .select("*", F.posexplode_outer(usable_names).alias("at", "name"))
         .groupBy("source_system", "table_name", "name")
         .agg(
             F.min("at").alias("first"),
             F.max("at").alias("last"),
             F.count("*").alias("files"),
             F.count_if(F.col("at") == 0).alias("files_opened"),
+            F.sum(F.when(F.col("at") == 0, F.col("size")).otherwise(0)).alias("size"),
         )
     )
     per_table = defaultdict(list)
@@ -127,5 +133,6 @@ def tables_of(files: DataFrame) -> list[CsvTable]:
             in_order = sorted((column.first, column.name) for column in found if column.name)
             names = tuple(name for _, name in in_order)
             uniform = all(c.name and c.files == file_count and c.first == c.last for c in found)
-            tables.append(CsvTable(system, name, names, file_count, uniform))
+            total_size = sum(column.size for column in found)
+            tables.append(CsvTable(system, name, names, file_count, uniform, total_size))
     return tables

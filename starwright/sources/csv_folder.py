@@ -1,157 +1,164 @@
-"""Source CSV files that lie in folders, read by Spark's splittable CSV reader."""
+"""Source CSV files that lie in folders.
+
+Dropped files are listed and read in tasks, whatever their names, and are cut into cells just as
+streamed ones are. Bulk exports, and stores that only Spark can open, go through Spark's CSV reader.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Collection, Sequence
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions import any_of
-from starwright.functions.csv_text import header_line
+from starwright.functions.csv_text import has_content, header_line, split_cells
 from starwright.operators.joins import lookup
-from starwright.operators.skew import input_bytes
 from starwright.session import session_settings
 from starwright.sources import csv_files
 from starwright.sources.csv_files import CsvTable
+from starwright.sources.file_tree import FileTree
 from starwright.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-HEADERS_PER_TASK = 1000
-BYTES_PER_TASK = 128 * 2**20
+
+# Opening a file takes about as long as reading this much, and a task should have this much to do.
+OPENING_BYTES, LEAST_TASK_BYTES = 16 << 10, 4 << 20
+
+# A name that Spark passes over; inside an extract's folder, that is the work of its writer.
+_HIDDEN = "/[_.]"
+_WORK_FILE = rf"{csv_files.MULTIPART_EXTRACT}(?:.*/)?[_.]"
 
 
 class CsvFolder:
     """The source files at any depth below a folder.
 
     With ``multipart``, an extract ``NAME.csv`` may also be a folder of part files, each with a
-    header. With ``multi_line``, quoted cells may hold line breaks; a file is then read by one task.
+    header. With ``multi_line``, quoted cells may hold line breaks, in all tables or in those named
+    as SYSTEM_NAME; such a file is read by one task.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, multipart: bool = False, multi_line: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        multipart: bool = False,
+        multi_line: bool | Collection[str] = False,
     ) -> None:
         self.spark = spark
         self.root = str(root)
+        self.multipart = multipart
         self.pattern = csv_files.MULTIPART_EXTRACT if multipart else csv_files.SINGLE_FILE_EXTRACT
         self.multi_line = multi_line
+        self._tree = FileTree.at(spark, self.root)
 
     @cached_property
     def files(self) -> DataFrame:
         """One row per source file, with its table, its header and the ``refusal`` if any."""
-        text = self._load(self.spark.read.format("text"))
-        uris = text.inputFiles()
-        listing = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-        listed = listing.where(F.col("uri").rlike(self.pattern))
-        if uris and (access := _arrow_access(uris[0])):
-            heads = peek_first_lines(listed.coalesce(1 + len(uris) // HEADERS_PER_TASK), *access)
+        if self._tree:
+            below_root = F.substr("path", F.lit(len(self._tree.root) + 1))
+            heads = self._tree.listing(self.spark, ".csv").where(~below_root.rlike(_WORK_FILE))
+            heads = heads.withColumn("hidden", below_root.rlike(_HIDDEN))
         else:
-            heads = scan_first_lines(listed, text)
-        named = csv_files.with_source(heads.withColumn("file_path", _plain("uri")), self.pattern)
+            log.warning("Only Spark can list %s; it skips names that start with _ or .", self.root)
+            heads = self._scan_first_lines().withColumn("hidden", F.lit(False))
+        listed = heads.where(F.col("path").rlike(self.pattern))
+        named = csv_files.with_source(listed.withColumnRenamed("path", "file_path"), self.pattern)
         described = csv_files.with_header(named, header_line("first_line"))
         return materialize(described.drop("first_line", "raw_names"))
 
     def read_tables(self) -> dict[CsvTable, DataFrame]:
         """Each table's rows from all its accepted files, united by column name, all as text."""
-        tables = csv_files.tables_of(self.files)
-        if not tables:
-            return {}
-        width = max(len(table.columns) for table in tables)
-        reader = self.spark.read.schema(", ".join(f"_{i} string" for i in range(width)))
-        lines = self._load(
-            reader.format("csv").options(header=True, escape='"', multiLine=self.multi_line)
+        tables = csv_files.tables_of(self.files, F.col("size"))
+        if self._tree and not (self.multipart and self.files.where("hidden").isEmpty()):
+            return {table: self._read_in_tasks(table) for table in tables}
+        kinds = {self._is_multi_line(table) for table in tables}
+        scans = {multi_line: self._scan(tables, multi_line) for multi_line in kinds}
+        return {table: self._by_name(table, scans[self._is_multi_line(table)]) for table in tables}
+
+    def _is_multi_line(self, table: CsvTable) -> bool:
+        return self.multi_line is True or f"{table.system}_{table.name}" in (self.multi_line or ())
+
+    @cached_property
+    def _task_bytes(self) -> int:
+        return self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def _tasks(self, table: CsvTable) -> int:
+        """Enough to keep the cores busy, but so few that tiny files don't stay tiny when stored."""
+        work, cores = table.size + table.file_count * OPENING_BYTES, self._cores
+        return math.ceil(max(work / self._task_bytes, min(cores, work / LEAST_TASK_BYTES)))
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _layouts(self, table: CsvTable) -> DataFrame:
+        own = csv_files.accepted(self.files).where(table.owns_file())
+        path = F.col("file_path").alias("path")
+        return own.select(path, "size", csv_files.positions_of(table.columns))
+
+    def _read_in_tasks(self, table: CsvTable) -> DataFrame:
+        multi_line, tasks = self._is_multi_line(table), self._tasks(table)
+        # Several pieces for each task even out what hashing deals to them.
+        length = F.col("size") if multi_line else F.lit(table.size // (4 * tasks) + 1)
+        pieces = (
+            self._layouts(table)
+            .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, length)))
+            .select("path", "start", (F.col("start") + length).alias("end"), "positions")
+            .repartition(tasks, "path", "start")
         )
-        in_table = self._path_filters()
-        # Spark gives a task a few dozen files at most, so tiny ones would stay tiny when stored.
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(cores, input_bytes(lines) // BYTES_PER_TASK)
-        rows = {t: self._by_name(t, lines.where(in_table[t.system, t.name])) for t in tables}
-        return {t: rows[t].coalesce(tasks) if t.file_count > tasks else rows[t] for t in tables}
+        lines = self._tree.lines(pieces, multi_line).where(has_content("line"))
+        cells = lines.withColumn("cells", split_cells("line"))
+        return cells.select(csv_files.named_cells(table.columns))
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
         # Unless told otherwise, Spark lists a tree of many small folders with one task for each.
-        tasks = 2 * self.spark.sparkContext.defaultParallelism
-        with session_settings(self.spark, {LISTING_TASKS: str(tasks)}):
+        with session_settings(self.spark, {LISTING_TASKS: str(2 * self._cores)}):
             return reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(self.root)
 
-    def _path_filters(self) -> dict[tuple[str, str], Column]:
-        """Per table, a filter on the file path, by which Spark skips the files of other tables."""
-        path = F.col("_metadata.file_path")
-        spellings = self.files.groupBy("source_system", "table_name").agg(
-            F.collect_set(F.regexp_extract("uri", self.pattern, 0))
+    def _scan_first_lines(self) -> DataFrame:
+        """The ``FileTree.listing`` by way of Spark, which takes a full scan."""
+        text = self._load(self.spark.read.format("text"))
+        heads = (
+            text.where(F.col("_metadata.file_block_start") == 0)
+            .select(_scanned_path(), "_metadata.file_size", "value")
+            .withColumn("line", F.monotonically_increasing_id())
+            .groupBy("path", F.col("file_size").alias("size"))
+            .agg(F.concat(F.min_by("value", "line"), F.lit("\n")).alias("first_line"))
         )
-        return {
-            (system, name): any_of(
-                path.contains(part) if part.endswith("/") else path.endswith(part) for part in parts
-            )
-            for system, name, parts in spellings.collect()
-        }
-
-    def _by_name(self, table: CsvTable, lines: DataFrame) -> DataFrame:
+        # Empty files have no row in the scan, but are in the list that Spark has made for it.
+        jvm, session = self.spark._jvm, self.spark._jsparkSession
+        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
+        listed = session.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        paths = DataFrame(listed, self.spark).select(_scanned_path("value"))
+        return paths.join(heads, "path", "left")
+
+    def _scan(self, tables: Sequence[CsvTable], multi_line: bool) -> DataFrame:
+        width = max(len(table.columns) for table in tables)
+        reader = self.spark.read.schema(", ".join(f"_{i} string" for i in range(width)))
+        options = {"header": True, "escape": '"', "multiLine": multi_line}
+        return self._load(reader.format("csv").options(**options))
+
+    def _by_name(self, table: CsvTable, scan: DataFrame) -> DataFrame:
         """Turn cells by position into the table's columns, following each file's own header."""
+        # This filter depends on the path alone, so Spark skips the files of other tables.
+        system, name = (F.regexp_extract(_scanned_path(), self.pattern, part) for part in (1, 2))
+        lines = scan.where((system == table.system) & (F.lower(name) == table.name))
         if table.uniform:
-            return lines.select(lines.columns[: len(table.columns)]).toDF(*table.columns)
-        layouts = csv_files.accepted(self.files).where(table.owns_file())
-        placed = lookup(
-            lines.select(_uri("_metadata.file_path"), F.array(*lines.columns).alias("cells")),
-            layouts.select("uri", csv_files.positions_of(table.columns)),
-            "uri",
-        )
-        return placed.dropna(subset=["positions"]).select(csv_files.named_cells(table.columns))
-
-
-def peek_first_lines(files: DataFrame, store: str, bucket: str) -> DataFrame:
-    """Each ``uri`` with its ``first_line``, for which tasks read only the start of the file."""
-
-    def peek(batches):
-        file_system, _ = fs.FileSystem.from_uri(store)
-        for batch in batches:
-            heads = []
-            for uri in batch["uri"].to_pylist():
-                path = bucket + unquote(urlsplit(uri).path)
-                with file_system.open_input_stream(path, compression=None) as stream:
-                    head = b""
-                    while len(head.splitlines()) < 2 and (more := stream.read(1 << 16)):
-                        head += more
-                heads.append(b"".join(head.splitlines(keepends=True)[:1]).decode(errors="replace"))
-            yield batch.append_column("first_line", pa.array(heads, pa.string()))
-
-    heads = files.mapInArrow(peek, "uri string, first_line string")
-    return heads.select(_uri("uri"), "first_line")
-
-
-def scan_first_lines(files: DataFrame, text: DataFrame) -> DataFrame:
-    """The same from a full scan of the files as ``text``, for storage that only Spark can read."""
-    first_lines = (
-        text.where(F.col("_metadata.file_block_start") == 0)
-        .select(_uri("_metadata.file_path"), "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("uri")
-        .agg(F.concat(F.min_by("value", "line"), F.lit("\n")).alias("first_line"))
-    )
-    return files.select(_uri("uri")).join(first_lines, "uri", "left")
-
-
-def _arrow_access(uri: str) -> tuple[str, str] | None:
-    """The file's store as Arrow names it, and what precedes its paths; None if it can't get in."""
-    scheme, host, path, *_ = urlsplit(uri)
-    store = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
-    try:
-        file_system, root = fs.FileSystem.from_uri(store)
-        bucket = root.rstrip("/")
-        found = file_system.get_file_info(bucket + unquote(path))
-    except (OSError, pa.ArrowException):
-        return None
-    return (store, bucket) if found.is_file else None
-
-
-def _uri(name: str) -> Column:
-    """Listings say ``file:///a`` where scans say ``file:/a``; this makes the two agree."""
-    return F.replace(F.col(name), F.lit(":///"), F.lit(":/")).alias("uri")
-
-
-def _plain(uri: str) -> Column:
-    without_scheme = F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
-    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))
+            rows = lines.select(lines.columns[: len(table.columns)]).toDF(*table.columns)
+        else:
+            cells = lines.select(_scanned_path(), F.array(*lines.columns).alias("cells"))
+            placed = lookup(cells, self._layouts(table), "path").dropna(subset=["positions"])
+            rows = placed.select(csv_files.named_cells(table.columns))
+        tasks = max(self._tasks(table), self._cores)
+        return rows.coalesce(tasks) if table.file_count > tasks else rows
+
+
+def _scanned_path(uri: str = "_metadata.file_path") -> Column:
+    """The path of a scanned row's file, spelled as a ``FileTree`` spells it."""
+    in_store = F.regexp_replace(uri, r"\A(?:hdfs://[^/]*|[^:/]+:(?://)?)", "")
+    return F.url_decode(F.replace(in_store, F.lit("+"), F.lit("%2B"))).alias("path")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import text_date, utc_stamp
-from starwright.functions.numbers import whole_number
+from starwright.functions.numbers import finite_number, whole_number
 from starwright.operators.frames import normalize_columns
 from starwright.sources import files
 from starwright.sources.lake import BRONZE, INGEST_TIME, LOAD_ID
@@ -72,6 +72,13 @@ SOURCE_COLUMNS = {
     "marketing_sales_discount": {"discount_id": "string", "sls_ord_num": "string"},
 }
 
+# Notices that a customer was deleted, or that a line or, without a product, an order was cancelled.
+DELETIONS, CANCELLATIONS = "crm_cust_deletions", "crm_sales_cancellations"
+NOTICE_COLUMNS = {
+    DELETIONS: {"cst_id": "bigint"},
+    CANCELLATIONS: {"sls_ord_num": "string", "sls_prd_key": "string"},
+}
+
 # Dropped files that nobody has parsed yet, one per row.
 LANDING_TABLE = "landing_files"
 LANDING_COLUMNS = {"file_path": "string", "content": "string"}
@@ -94,8 +101,8 @@ class MissingSourceError(LookupError):
 
 
 def declared_columns(table: str, fractional: bool = False) -> dict[str, str]:
-    """A source or landing table's columns and types; with ``fractional``, money is a double."""
-    columns = LANDING_COLUMNS if table == LANDING_TABLE else SOURCE_COLUMNS[table]
+    """Any input table's columns and types; with ``fractional``, money is a double."""
+    columns = {**SOURCE_COLUMNS, **NOTICE_COLUMNS, LANDING_TABLE: LANDING_COLUMNS}[table]
     widened = FRACTIONAL_COLUMNS if fractional else ()
     return {name: "double" if name in widened else kind for name, kind in columns.items()}
 
@@ -142,7 +149,7 @@ class SourceTables(Mapping[str, DataFrame]):
         return conform(normalize_columns(stored), table)
 
     def _in_bronze(self, table: str) -> bool:
-        return self._is_lake and table in SOURCE_COLUMNS
+        return self._is_lake and table != LANDING_TABLE
 
     def __getitem__(self, table: str) -> DataFrame:
         if self._in_bronze(table):
@@ -163,7 +170,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     columns only the time of arrival is kept, for which the time of ingest can stand in.
     """
     stored = dict(rows.dtypes)
-    declared = SOURCE_COLUMNS[table]
+    declared = declared_columns(table)
     missing = [name for name in declared if name not in stored]
     if missing:
         raise MissingSourceError(f"{table} lacks the columns {', '.join(missing)}")
@@ -181,7 +188,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 def _convert(name: str, kind: str) -> Column:
     text = F.col(name).cast("string")
     if name in FRACTIONAL_COLUMNS:
-        return text.try_cast("double")
+        return finite_number(text)
     if kind == "date":
         return text_date(text)
     return text if kind == "string" else whole_number(text, kind)

@@ -7,21 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.plans.bronze import REFUSED_FILES, bronze_table, ingest_folder, load_bronze
-from starwright.sources import csv_folder
 from starwright.sources.csv_folder import CsvFolder
+from starwright.sources.file_tree import FileTree
 from starwright.sources.lake import BRONZE, INGEST_TIME, SOURCE_SYSTEM, Lake
 from tests.awkward import FILES
 from tests.support import bag, write_files
 
 
-@pytest.mark.parametrize("peek", [True, False], ids=["peeked headers", "scanned headers"])
-def test_files_are_united_by_column_name(either_plan, tmp_path, monkeypatch, peek):
-    if peek:
-        monkeypatch.delattr(csv_folder, "scan_first_lines")
-    else:
-        monkeypatch.setattr(csv_folder, "_arrow_access", lambda _: None)
-    lake = Lake(either_plan, tmp_path / "lake")
-    stored = load_bronze(CsvFolder(either_plan, write_files(tmp_path / "in", FILES)), lake)
+@pytest.mark.parametrize("reader", ["tasks", "bulk export", "only Spark"])
+def test_files_are_united_by_column_name(either_plan, tmp_path, monkeypatch, reader):
+    if reader == "tasks":
+        monkeypatch.delattr(CsvFolder, "_load")
+    if reader == "only Spark":
+        monkeypatch.setattr(FileTree, "at", lambda *_: None)
+    lake, folder = Lake(either_plan, tmp_path / "lake"), write_files(tmp_path / "in", FILES)
+    stored = load_bronze(CsvFolder(either_plan, folder, multipart=reader == "bulk export"), lake)
 
     assert {(t.system, t.name): t.file_count for t in stored} == {
         ("crm", "sales_details"): 4,
@@ -64,10 +64,12 @@ def test_many_tiny_files_are_stored_as_few(spark, tmp_path, lake):
     assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
-def test_extracts_may_be_folders_with_line_breaks_in_cells(spark, tmp_path):
+@pytest.mark.parametrize("drop", ["today", "_today"])
+def test_extracts_may_be_folders_with_line_breaks_in_cells(spark, tmp_path, drop):
     contents = {
-        "source_crm/notes.csv/part-0.csv": 'id,note\n1,"two\nlines"\n',
-        "source_crm/notes.csv/part-1.csv": 'id,note\n2,"a ""quote"""\n',
+        f"{drop}/source_crm/notes.csv/_temporary/part-0.csv": "id,note\n1,half written",
+        f"{drop}/source_crm/notes.csv/part-0.csv": 'id,note\n1,"two\nlines"\n',
+        f"{drop}/source_crm/notes.csv/part-1.csv": 'id,note\n2,"a ""quote"""\n',
     }
     folder = CsvFolder(spark, write_files(tmp_path, contents), multipart=True, multi_line=True)
     (rows,) = folder.read_tables().values()
@@ -92,6 +94,14 @@ def test_types_can_be_inferred(spark, tmp_path, lake):
     }
 
 
+def test_no_inferred_type_loses_a_digit(spark, tmp_path, lake):
+    cells = ("007", "1234567890123456789012345", "1e999", "0.12345678901234567", "9007199254740993")
+    content = f"a,b,c,d,e,f\n{','.join(cells)},0.50\n1,1,1,1,1.5,0\n"
+    folder = write_files(tmp_path / "in", {"source_erp/codes.csv": content})
+    ingest_folder(spark, folder, lake.root, infer_types=True)
+    assert (*cells, 0.5) in bag(lake.read(BRONZE, "erp/codes").select(*"abcdef"))
+
+
 def test_a_folder_without_source_files_loads_nothing(spark, tmp_path):
     assert ingest_folder(spark, write_files(tmp_path, {"notes/readme.txt": "hello"})).isEmpty()
 
