@@ -3,6 +3,6 @@
 Each ``start_...`` function takes streaming DataFrames from any source, keeps its checkpoint in the
 lake, and neither loses nor doubles a row when it is stopped and started again.
 
-Each ``stream_...`` job runs one of them on the lake's inbox until it has caught up. Its first run
-backfills the inbox from the stored source tables.
+Each ``stream_...`` job runs one of them on the lake's inbox until it has caught up. Every run
+first hands the inbox those rows of the stored source tables that it hasn't had yet.
 """

@@ -1,126 +1,219 @@
-"""Match arriving order lines with salesperson assignments that arrive on a stream of their own."""
+"""Match arriving order lines with salesperson assignments that arrive on a stream of their own.
+
+Spark's own join of two streams drops whatever comes behind its watermark, and fixes the spread of
+its keys for life. So the memory here is a table of past arrivals instead, of which each batch reads
+only the times around its own. No row is ever too late, and each batch salts its own hot orders.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starwright.functions import any_of
 from starwright.functions.dates import utc_instant
-from starwright.operators.skew import HotKeys, find_hot_keys
-from starwright.session import session_settings
+from starwright.operators.frames import stack
+from starwright.operators.joins import fan_out, lookup
+from starwright.operators.skew import is_small
 from starwright.sources import files
-from starwright.sources.lake import SILVER, Lake
-from starwright.sources.tables import ARRIVED_AT, Tables
-from starwright.streaming.running import CHECKPOINTS, backfill, start, state_partitions
+from starwright.sources.lake import LOAD_ID, SILVER, Lake
+from starwright.sources.tables import ARRIVED_AT, SourceTables
+from starwright.streaming.running import CHECKPOINTS, backfill, start
 
-MATCHES = "sales_with_salesperson"
+MATCHES, ARRIVALS = "sales_with_salesperson", "sales_with_salesperson_arrivals"
 MATCHED_TABLES = ("crm_sales_details", "marketing_salesperson_sales")
 
-# How far apart a line and its assignment may arrive, and how far out of order a stream may be.
-MATCH_WINDOW = timedelta(hours=72)
-DISORDER = "1 hour"
+# How far apart a line and its assignment may arrive, and how long a line waits beyond that for an
+# assignment that is delivered out of order.
+MATCH_WINDOW, DISORDER = timedelta(hours=72), timedelta(hours=24)
 
-# Spark's first watermark is 1970 and drops what isn't later, so its clock runs this far ahead.
-CLOCK_SHIFT = timedelta(days=366 * 1970)
+# The load that holds the lines which were still waiting when the input ended.
+CLOSING_LOAD = -1
 
-# Assignments near the border of two periods are kept in both; at this length, one in four is.
-WINDOWS_PER_PERIOD = 8
+_MICROSECOND = timedelta(microseconds=1)
 
+# Past arrivals are stored in partitions of this length.
+_STRETCH = timedelta(days=91) // _MICROSECOND
 
-def match_assignments(
-    lines: DataFrame, assignments: DataFrame, window: timedelta, hot_orders: HotKeys
-) -> DataFrame:
-    """Left-join two raw streams on order number, where arrivals lie at most ``window`` apart.
+# Assignments near the border of two periods join in both; at this length, one in four does.
+_WINDOWS_PER_PERIOD = 8
 
-    A line without a match comes out once the watermark shows that none can come; state is dropped
-    at the same time. Besides the order, the join key holds the period of arrival, so that a busy or
-    null order number is spread over time, and a salt for the ``hot_orders``.
-    """
-    reach = window // timedelta(microseconds=1)
-    period_length = WINDOWS_PER_PERIOD * reach + 1
-    order, arrived = F.trim("sls_ord_num").alias("order_num"), F.col(ARRIVED_AT)
-    event_time = utc_instant(arrived + CLOCK_SHIFT)
-
-    def period(time: str, shift: int = 0) -> Column:
-        return F.call_function("div", F.unix_micros(time) + shift, F.lit(period_length))
-
-    left = lines.select(
-        order,
-        F.trim("sls_prd_key").alias("product_key"),
-        arrived.alias("line_arrived_at"),
-        event_time.alias("line_time"),
-    ).withWatermark("line_time", DISORDER)
-    left = left.withColumns(
-        {"line_period": period("line_time"), "line_salt": hot_orders.salt(left)}
-    )
-    periods = F.sequence(period("assigned_time", -reach), period("assigned_time", reach))
-    right = (
-        assignments.select(
-            order,
-            F.trim("salesperson_id").alias("salesperson_id"),
-            arrived.alias("assigned_at"),
-            event_time.alias("assigned_time"),
-        )
-        .withWatermark("assigned_time", DISORDER)
-        .withColumn("assigned_period", F.explode(periods))
-        .withColumn("assigned_salt", hot_orders.every_salt())
-        .withColumnRenamed("order_num", "assigned_order")
-    )
-    meet = [
-        F.col("order_num") == F.col("assigned_order"),
-        F.col("line_period") == F.col("assigned_period"),
-        F.col("line_salt") == F.col("assigned_salt"),
-        _near("assigned_at", "line_arrived_at", window),
-        # Spark bounds the state by the zoned times, whose days can be an hour short or long.
-        _near("assigned_time", "line_time", window + timedelta(hours=1)),
-    ]
-    return left.join(right, meet, "left").select(
-        "order_num", "product_key", "line_arrived_at", "salesperson_id", "assigned_at"
-    )
+_ARRIVALS_SCHEMA = (
+    "order_num string, detail string, is_line boolean, "
+    f"{ARRIVED_AT} timestamp_ntz, time bigint, stretch bigint, {LOAD_ID} bigint"
+)
 
 
-def _near(time: str, other: str, distance: timedelta) -> Column:
-    return F.col(time).between(F.col(other) - distance, F.col(other) + distance)
+@dataclass(frozen=True)
+class AssignmentMatch:
+    """Keeps Silver ``sales_with_salesperson``: lines with the assignments within ``window``.
+
+    A line without any is released alone once both streams are ``disorder`` past its window. If an
+    assignment comes even later, the pair is added all the same, beside the released line.
+    """
 
+    lake: Lake
+    window: timedelta = MATCH_WINDOW
+    disorder: timedelta = DISORDER
+
+    def start(
+        self, lines: DataFrame, assignments: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start on two raw streams."""
+        arrivals = _arrivals(lines, "sls_prd_key").union(_arrivals(assignments, "salesperson_id"))
+        return start(arrivals.writeStream.foreachBatch(self._take), self.lake, MATCHES, interval)
+
+    def close(self) -> None:
+        """Release the lines that still wait. If more input does come, they go back to waiting."""
+        if progress := self._progress.read(self._progress.last()):
+            waiting = self._stored([(progress["due"], max(progress["latest"].values()))])
+            alone = self._unmatched(waiting, F.col("time") >= progress["due"])
+            self.lake.add_load(SILVER, MATCHES, alone, CLOSING_LOAD)
+
+    def read(self) -> DataFrame:
+        """All pairs and released lines so far."""
+        return self.lake.read(SILVER, MATCHES).drop(LOAD_ID)
+
+    @property
+    def _reach(self) -> int:
+        return self.window // _MICROSECOND
+
+    @property
+    def _progress(self) -> files.Journal:
+        """Record n says how far the streams had come after n batches, and which lines were due."""
+        return files.Journal(self.lake.spark, self.lake.path(CHECKPOINTS, f"{MATCHES}_progress"))
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """Each write replaces the batch's own load, so running a batch again doubles nothing."""
+        self.lake.add_load(SILVER, ARRIVALS, batch, batch_id, "stretch", sort_by=["time"])
+        is_new = F.col(LOAD_ID) == batch_id
+        new = self.lake.read(SILVER, ARRIVALS, _ARRIVALS_SCHEMA).where(is_new)
+        extents = new.groupBy("stretch", "is_line").agg(F.min("time"), F.max("time")).collect()
+        was_due, due = self._advance(batch_id, extents)
+
+        spans = [(was_due, due), *(extent[2:] for extent in extents)]
+        known = self._stored(spans).where(F.col(LOAD_ID) <= batch_id)
+        now_due = (F.col("time") < due) & (is_new | (F.col("time") >= was_due))
+        alone = self._unmatched(known, now_due)
+        if is_small(batch) and not is_small(known):
+            known = known.join(F.broadcast(new.select("order_num")), "order_num", "left_semi")
+        if self.lake.has(SILVER, f"{MATCHES}/{LOAD_ID}={CLOSING_LOAD}"):
+            self.lake.add_load(SILVER, MATCHES, alone.limit(0), CLOSING_LOAD)
+        self.lake.add_load(SILVER, MATCHES, stack([self._pairs(known, is_new), alone]), batch_id)
+
+    def _advance(self, batch_id: int, extents: Sequence[tuple]) -> tuple[int, int]:
+        """The times before which lines were due for release until this batch, and are now."""
+        before = self._progress.read(batch_id)
+        latest = dict(before["latest"]) if before else {}
+        for _, is_line, _, last in extents:
+            table = MATCHED_TABLES[not is_line]
+            latest[table] = max(last, latest.get(table, last))
+        due = was_due = before["due"] if before else min((e[2] for e in extents), default=0)
+        if len(latest) == len(MATCHED_TABLES):
+            due = max(due, min(latest.values()) - (self.window + self.disorder) // _MICROSECOND)
+        if latest and not self._progress.read(batch_id + 1):
+            self._progress.write(batch_id + 1, {"latest": latest, "due": due})
+        return was_due, self._progress.read(batch_id + 1)["due"] if latest else due
+
+    def _stored(self, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        """The arrivals within a window of the spans of time."""
+        merged: list[list[int]] = []
+        for first, last in sorted((a - self._reach, b + self._reach) for a, b in spans):
+            if merged and first <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], last)
+            else:
+                merged.append([first, last])
+        stretch, time = F.col("stretch"), F.col("time")
+        wanted = (
+            stretch.between(first // _STRETCH, last // _STRETCH) & time.between(first, last)
+            for first, last in merged
+        )
+        return self.lake.read(SILVER, ARRIVALS, _ARRIVALS_SCHEMA).where(any_of(wanted))
+
+    def _pairs(self, known: DataFrame, is_new: Column) -> DataFrame:
+        """The matches that have a new side. The period spreads a busy order number over time."""
+        length, time = _WINDOWS_PER_PERIOD * self._reach + 1, F.col("time")
+        named = known.where(F.col("order_num").isNotNull()).withColumn("new", is_new)
+        periods = F.sequence(*(_floor(time + side * self._reach, length) for side in (-1, 1)))
+        assignments = (
+            named.where("NOT is_line")
+            .withColumn("period", F.explode(periods))
+            .select(_key("period"), F.struct("detail", ARRIVED_AT, "time", "new").alias("other"))
+        )
+        lines = named.where("is_line").withColumn("key", _key(_floor(time, length)))
+        pairs = fan_out(lines, {"key": [assignments]}).where("new OR other.new")
+        near = pairs.where(F.abs(F.col("other.time") - time) <= self._reach)
+        return _result(near, F.col("other.detail"), F.col(f"other.{ARRIVED_AT}"))
+
+    def _unmatched(self, known: DataFrame, is_due: Column) -> DataFrame:
+        """The due lines without a match.
+
+        Time is cut into slots of one window. A line matches all assignments in its own slot, and
+        of each neighbouring slot it need only look at the nearest.
+        """
+        time, side = F.col("time"), F.col("side")
+        slot = _floor(time, self._reach + 1)
+        nearest = (
+            known.where(~F.col("is_line") & F.col("order_num").isNotNull())
+            .withColumn("side", F.explode(F.lit([-1, 0, 1])))
+            .groupBy(_key(slot - side))
+            .agg(
+                F.max(F.when(side <= 0, time + self._reach)).alias("covered_until"),
+                F.min(F.when(side > 0, time - self._reach)).alias("covered_from"),
+            )
+        )
+        lines = known.where(F.col("is_line") & is_due).withColumn("key", _key(slot))
+        matched = (time <= F.col("covered_until")) | (time >= F.col("covered_from"))
+        alone = lookup(lines, nearest, "key").where(~matched | matched.isNull())
+        return _result(alone, F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz"))
+
+
+def _arrivals(rows: DataFrame, detail: str) -> DataFrame:
+    time = F.unix_micros(utc_instant(ARRIVED_AT))
+    return rows.select(
+        F.trim("sls_ord_num").alias("order_num"),
+        F.trim(detail).alias("detail"),
+        F.lit(detail == "sls_prd_key").alias("is_line"),
+        ARRIVED_AT,
+        time.alias("time"),
+        _floor(time, _STRETCH).alias("stretch"),
+    )
 
-def start_assignment_match(
-    lines: DataFrame,
-    assignments: DataFrame,
-    lake: Lake,
-    window: timedelta = MATCH_WINDOW,
-    hot_orders: HotKeys | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append ``match_assignments`` to Silver ``sales_with_salesperson``.
 
-    ``window`` and ``hot_orders`` shape the state, so they must stay the same across restarts.
-    """
-    matches = match_assignments(lines, assignments, window, hot_orders or HotKeys("order_num"))
-    writer = matches.writeStream.format("parquet").option("path", lake.path(SILVER, MATCHES))
-    return start(writer, lake, MATCHES, interval)
+def _floor(time: Column, length: int) -> Column:
+    return F.call_function("div", time - F.pmod(time, length), F.lit(length))
 
 
-def backfill_matches(lake: Lake, history: Tables, window: timedelta = MATCH_WINDOW) -> DataFrame:
-    """Catch up on the lines and assignments, and return all matches and released lines so far.
+def _key(period: Column | str) -> Column:
+    return F.concat(period, F.lit(" "), "order_num").alias("key")
 
-    The orders that are hot in the history are noted in the lake, for later runs to salt alike.
-    """
-    past_lines = history["crm_sales_details"]
 
-    def hot_pieces() -> list[tuple[str | None, int]]:
-        orders = past_lines.select(F.trim("sls_ord_num").alias("order_num"))
-        return list(find_hot_keys(orders, "order_num").pieces.items())
+def _result(lines: DataFrame, salesperson_id: Column, assigned_at: Column) -> DataFrame:
+    return lines.select("order_num", "detail", ARRIVED_AT, salesperson_id, assigned_at).toDF(
+        "order_num", "product_key", "line_arrived_at", "salesperson_id", "assigned_at"
+    )
 
-    note = lake.path(CHECKPOINTS, f"{MATCHES}_hot_orders.json")
-    hot_orders = HotKeys("order_num", dict(files.remembered(lake.spark, note, hot_pieces)))
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions(past_lines))}
 
-    def job(lines: DataFrame, assignments: DataFrame) -> StreamingQuery:
-        with session_settings(lake.spark, partitions):
-            return start_assignment_match(lines, assignments, lake, window, hot_orders)
+def stream_order_salesperson_match(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    window_hours: float = 72.0,
+    disorder_hours: float = 24.0,
+    end_of_input: bool = True,
+) -> DataFrame:
+    """Catch up on lines and assignments; return every match and every line that has none.
 
-    backfill(lake, {table: history[table] for table in MATCHED_TABLES}, job)
-    return lake.read(SILVER, MATCHES)
+    Unless it is the ``end_of_input``, the last lines are held back while a match can still come.
+    """
+    lake, history = Lake(spark, lake_dir), SourceTables(spark, source_dir).only(*MATCHED_TABLES)
+    match = AssignmentMatch(lake, timedelta(hours=window_hours), timedelta(hours=disorder_hours))
+    backfill(lake, history, match.start)
+    if end_of_input:
+        match.close()
+    return match.read()

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.functions.csv_text import data_lines
 from starwright.functions.dates import utc_stamp
-from starwright.plans.bronze import bronze_table, stamp
+from starwright.operators.frames import stack
+from starwright.plans.bronze import bronze_table, stamp, stored_names
 from starwright.session import run_together, session_settings
 from starwright.sources import csv_files
 from starwright.sources.csv_files import CsvTable
@@ -41,16 +41,16 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _log_entries(files: DataFrame) -> DataFrame:
-    loaded = F.col("refusal").isNull()
-    row_count = F.when(loaded, F.size(data_lines("content"))).otherwise(0)
-    return files.select(
-        "file_path",
-        "source_system",
-        "table_name",
-        F.when(loaded, "loaded").otherwise("refused").alias("status"),
-        row_count.cast("bigint").alias("row_count"),
-        "refusal",
+def _log_entries(files: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """Each file's ``row_count`` is counted in what was ``stored``, so that a loss would show."""
+    status = F.when(F.col("refusal").isNull(), "loaded").otherwise("refused").alias("status")
+    described = F.struct("source_system", "table_name", status, "refusal").alias("file")
+    counts = (table.groupBy(F.col(SOURCE_FILE).alias("file_path")).count() for table in stored)
+    return (
+        stack([files.select("file_path", described, F.lit(0).alias("count")), *counts])
+        .groupBy("file_path")
+        .agg(F.max("file").alias("file"), F.sum("count").alias("row_count"))
+        .select("file_path", "file.*", "row_count")
     )
 
 
@@ -65,25 +65,28 @@ def ingest_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         logged = lake.read(BRONZE, LOAD_LOG, f"file_path string, {LOAD_ID} bigint")
         new = new.join(logged.where(F.col(LOAD_ID) < batch_id), "file_path", "left_anti")
     with _cached(csv_files.source_files(new)) as files:
-        if tables := csv_files.tables_of(files):
-            _append_lines(lake, csv_files.accepted(files), tables, batch_id)
-        lake.add_load(BRONZE, LOAD_LOG, _log_entries(files), batch_id)
+        tables = csv_files.tables_of(files, F.octet_length("content"))
+        stored = _append_lines(lake, csv_files.accepted(files), tables, batch_id) if tables else []
+        lake.add_load(BRONZE, LOAD_LOG, _log_entries(files, stored), batch_id)
 
 
-def _append_lines(lake: Lake, files: DataFrame, tables: Sequence[CsvTable], batch_id: int) -> None:
-    """Split the files into cells once, and then hand each table its own lines."""
+def _append_lines(
+    lake: Lake, files: DataFrame, tables: Sequence[CsvTable], batch_id: int
+) -> list[DataFrame]:
+    """Split the files into cells once, hand each table its own lines, and return them as stored."""
     positions = (F.when(t.owns_file(), csv_files.positions_of(t.columns)) for t in tables)
     origin = ("source_system", "table_name", F.col("file_path").alias(SOURCE_FILE))
     split = csv_files.records(files, *origin, F.coalesce(*positions).alias("positions"))
     with _cached(split) as lines:
 
-        def append(table: CsvTable) -> None:
+        def append(table: CsvTable) -> DataFrame:
             own = lines.where(table.owns_file())
-            rows = own.select(*csv_files.named_cells(table.columns), SOURCE_FILE)
+            rows = own.select(*csv_files.named_cells(stored_names(table.columns)), SOURCE_FILE)
             place = bronze_table(table.system, table.name)
             lake.add_load(BRONZE, place, stamp(rows, table.system), batch_id)
+            return lake.read(BRONZE, f"{place}/{LOAD_ID}={batch_id}", f"{SOURCE_FILE} string")
 
-        run_together(lake.spark, append, tables)
+        return list(run_together(lake.spark, append, tables).values())
 
 
 @contextmanager

@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starwright.incremental.deliveries import arrived_between
+from starwright.functions.dates import moment
+from starwright.operators.frames import stack
 from starwright.operators.skew import input_bytes, shuffle_partitions
-from starwright.session import run_together, session_settings
+from starwright.session import run_together
 from starwright.sources import files
 from starwright.sources.lake import Lake
 from starwright.sources.tables import ARRIVED_AT, Tables, declared_schema
 
 INBOXES, CHECKPOINTS = "inbox", "_checkpoints"
 
-# A backfill goes in steps, so that neither a batch nor a job's state has to hold all of history.
+# A backfill goes in steps, so that no batch has to hold all of history.
 FEWEST_STEPS = 3
 STEP_BYTES_PER_PARTITION = 32 * 2**20
 
-IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_COPIES_PER_ROW = 10_000
 
 
 class Inbox:
@@ -34,6 +35,8 @@ class Inbox:
         self.spark = lake.spark
         self.table = table
         self.folder = lake.path(INBOXES, table)
+        self._schema = declared_schema(table, fractional=True)
+        self._backfills = files.Journal(self.spark, f"{self.folder}/_backfills")
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Drop rows into the inbox, unless a delivery of that name is already complete."""
@@ -43,9 +46,43 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """All that is and will be delivered, as a stream. Money may be whole or fractional."""
-        reader = self.spark.readStream.schema(declared_schema(self.table, fractional=True))
+        reader = self.spark.readStream.schema(self._schema)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
+    def unstaged(self, source: DataFrame) -> tuple[DataFrame, dict] | None:
+        """The rows that no backfill has taken from the source table, and its state; else None."""
+        taken = self._backfills.read(self._backfills.last())
+        mark = moment(datetime.fromisoformat(taken["latest"]) if taken else datetime.min)
+        later = F.col(ARRIVED_AT) > mark
+        latest, rows, added = source.agg(F.max(ARRIVED_AT), F.count("*"), F.count_if(later)).first()
+        state = {"latest": (latest or datetime.min).isoformat(), "rows": rows}
+        if not taken:
+            return source, state
+        if rows - added == taken["rows"]:
+            return (source.where(later), state) if added else None
+        # Rows were back-dated, or the whole table was loaded and stamped anew.
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return _surplus(source, reader.parquet(f"{self.folder}/history")), state
+
+    def stage(self, rows: DataFrame, state: dict, borders: Sequence[datetime]) -> None:
+        """Write source rows once, in steps by time of arrival, to where streams don't see them."""
+        number = self._backfills.last() + 1
+        writer = rows.withColumn("step", _step(borders)).hint("rebalance", "step").write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("step").parquet(f"{self.folder}/_staged/{number}")
+        self._backfills.write(number, state)
+
+    def staged_steps(self) -> list[int]:
+        """The steps of the last backfill that are still to be released, in order."""
+        names = files.list_names(self.spark, f"{self.folder}/_staged/{self._backfills.last()}")
+        return sorted(int(name[5:]) for name in names if name.startswith("step="))
+
+    def release(self, step: int) -> None:
+        """Let streams see a staged step."""
+        number = self._backfills.last()
+        staged = f"{self.folder}/_staged/{number}/step={step}"
+        files.move(self.spark, staged, f"{self.folder}/history/{number}_{step}")
+
 
 def start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None) -> StreamingQuery:
     """Start a job from its checkpoint in the lake.
@@ -58,49 +95,66 @@ def start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def state_partitions(history: DataFrame) -> int:
-    """How many partitions a job's state should have: as many as cores or history call for.
-
-    More would only cost time, since each writes its files in every batch, even if it is empty.
-    """
-    by_size = math.ceil(input_bytes(history) / STEP_BYTES_PER_PARTITION)
-    cores = history.sparkSession.sparkContext.defaultParallelism
-    return min(shuffle_partitions(history), max(cores, by_size))
-
-
 def backfill(lake: Lake, history: Tables, job: Callable[..., StreamingQuery]) -> None:
-    """Deliver stored source tables to their inboxes in order of arrival, running the job meanwhile.
+    """Pass what is new in stored source tables to their inboxes, and let the job work it off.
 
-    ``job`` gets one stream per table, and restarts from its checkpoint after every step. History is
-    delivered to a lake only once, so later calls just work off what has reached the inboxes since.
-    If the tables are stored in order of arrival, each step reads only its own part of them.
+    ``job`` gets one stream per table. The rows are released in steps, in order of arrival, and the
+    job restarts from its checkpoint for each. However many steps there are, the tables are read in
+    full once. Steps that a stopped call left behind come first.
     """
     inboxes = [Inbox(lake, table) for table in history]
-    borders = _step_borders(inboxes[0], history[inboxes[0].table])
-
-    def run_step(number: int, since: datetime | None, until: datetime | None) -> None:
-        def deliver(inbox: Inbox) -> None:
-            inbox.deliver(f"history_{number}", arrived_between(history[inbox.table], since, until))
-
-        run_together(lake.spark, deliver, inboxes)
-        # Each step releases the state that the one before left, so only the last needs to idle.
-        with session_settings(lake.spark, {IDLE_BATCHES: str(until is None).lower()}):
-            query = job(*(inbox.stream() for inbox in inboxes))
-        query.awaitTermination()
-
-    for number, period in enumerate(pairwise([None, *borders, None])):
-        run_step(number, *period)
-
-
-def _step_borders(inbox: Inbox, rows: DataFrame) -> list[datetime]:
-    """Arrival times that cut the rows into about equal steps. They are kept for a second try."""
-
-    def decide() -> list[str]:
-        step_bytes = shuffle_partitions(rows) * STEP_BYTES_PER_PARTITION
-        steps = max(FEWEST_STEPS, math.ceil(input_bytes(rows) / step_bytes))
-        shares = [step / steps for step in range(1, steps)]
-        (quantiles,) = rows.agg(F.percentile_approx(ARRIVED_AT, shares, 30 * steps)).first()
-        return [border.isoformat() for border in quantiles or []]
 
-    borders = files.remembered(inbox.spark, f"{inbox.folder}/_history.json", decide)
-    return [datetime.fromisoformat(border) for border in borders]
+    def work_off(steps: Sequence[int | None]) -> None:
+        for inbox, step in zip(inboxes, steps, strict=False):
+            if step is not None:
+                inbox.release(step)
+        job(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+
+    def staged() -> list[tuple[int | None, ...]]:
+        return list(zip_longest(*(inbox.staged_steps() for inbox in inboxes)))
+
+    for steps in staged():
+        work_off(steps)
+    found = run_together(lake.spark, lambda inbox: inbox.unstaged(history[inbox.table]), inboxes)
+    if new := [inbox for inbox in inboxes if found[inbox]]:
+        borders = _step_borders(found[new[0]][0])
+        run_together(lake.spark, lambda inbox: inbox.stage(*found[inbox], borders), new)
+        if not staged():
+            # Even without any rows, one batch has to run, so that the job's tables exist.
+            new[0].deliver("history/empty", found[new[0]][0].limit(0))
+    for steps in staged() or [()]:
+        work_off(steps)
+
+
+def _step_borders(rows: DataFrame) -> list[datetime]:
+    """Arrival times that cut the rows into about equal steps."""
+    step_bytes = shuffle_partitions(rows) * STEP_BYTES_PER_PARTITION
+    steps = max(FEWEST_STEPS, math.ceil(input_bytes(rows) / step_bytes))
+    shares = [step / steps for step in range(1, steps)]
+    return rows.agg(F.percentile_approx(ARRIVED_AT, shares, 30 * steps)).first()[0] or []
+
+
+def _step(borders: Sequence[datetime], first: int = 0) -> Column:
+    """How many of the sorted borders a row's arrival has reached, by binary search."""
+    if not borders:
+        return F.lit(first)
+    half = len(borders) // 2
+    earlier, later = _step(borders[:half], first), _step(borders[half + 1 :], first + half + 1)
+    return F.when(F.col(ARRIVED_AT) < moment(borders[half]), earlier).otherwise(later)
+
+
+def _surplus(source: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows, times aside, that ``source`` has more often than ``taken``, at their last time."""
+    content = source.drop(ARRIVED_AT).columns
+    sides = source.withColumn("_n", F.lit(1)), taken.drop(ARRIVED_AT).withColumn("_n", F.lit(-1))
+    tally = F.sum("_n").alias("_n"), F.max(ARRIVED_AT).alias(ARRIVED_AT)
+    left = F.explode(F.sequence("_n", F.lit(1), F.lit(-_COPIES_PER_ROW)))
+    return (
+        stack(sides)
+        .groupBy(content)
+        .agg(*tally)
+        .where("_n > 0")
+        .withColumn("_n", left)
+        .withColumn("_n", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(_COPIES_PER_ROW)))))
+        .drop("_n")
+    )

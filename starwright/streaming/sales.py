@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +21,7 @@ from starwright.reports.lines import line_count, summed
 from starwright.sources.lake import GOLD, LOAD_ID, SILVER, Lake
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import ARRIVED_AT, SourceTables, Tables
-from starwright.sources.versioned import VersionedTable
+from starwright.sources.versioned import MergeRule, VersionedTable
 from starwright.streaming.running import backfill, start
 
 LINES = "crm_sales_details"
@@ -28,32 +30,40 @@ DISTINCT_SALES, FACT, DAILY_SALES = "distinct_sales", "fact_sales_live", "report
 # A line that arrives more than this many days after its order date is late.
 LATE_AFTER_DAYS = 2
 
+_DAY, _DAILY_MEASURES = ("order_date", "category"), ("line_count", "late_lines", "sales_amount")
+
 
 def _by_month(lines: DataFrame) -> DataFrame:
     return clean_sales(lines).withColumn("order_month", month_start("order_date"))
 
 
+def _among(name: str, days: Set[date | None]) -> Column:
+    """Written as one SQL text, which for hundreds of days is far quicker to build."""
+    listed = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
+    return F.expr(f"{name} IN ({listed}) OR {name} IS NULL AND {None in days}")
+
+
 def append_unseen_lines(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Clean a batch of raw lines and append those that no earlier batch stored.
 
     Copies may come any time, so no watermark could ever release a state store. The table itself is
-    the memory instead: a copy has its original's order month, and only those months are read.
+    the memory instead: a copy has its original's order day, and only those days are read.
     """
     lines = _by_month(batch)
     unseen = lines.distinct()
     if lake.has(SILVER, DISTINCT_SALES):
-        months = [month for (month,) in lines.select("order_month").distinct().collect()]
-        month = F.col("order_month")
-        in_months = month.isin(months) | (month.isNull() & F.lit(None in months))
+        days = {day for (day,) in lines.select("order_date").distinct().collect()}
+        months = {day and day.replace(day=1) for day in days}
+        on_days = _among("order_month", months) & _among("order_date", days)
         stored = lake.read_loads(SILVER, DISTINCT_SALES, lines.schema)
-        earlier = stored.where(in_months & (F.col(LOAD_ID) < batch_id))
+        earlier = stored.where(on_days & (F.col(LOAD_ID) < batch_id))
         if is_small(lines) and not is_small(earlier):
             # Of the stored lines, only the few that look like one in the batch need a shuffle.
             fingerprint = F.xxhash64(*lines.columns)
             arriving = F.broadcast(lines.select(fingerprint.alias("fingerprint")))
             earlier = earlier.join(arriving, fingerprint == F.col("fingerprint"), "left_semi")
         unseen = unseen_rows(lines, earlier.drop(LOAD_ID))
-    lake.add_load(SILVER, DISTINCT_SALES, unseen, batch_id, partition_by="order_month")
+    lake.add_load(SILVER, DISTINCT_SALES, unseen, batch_id, "order_month", sort_by=["order_date"])
 
 
 def start_silver_sales(lines: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -87,20 +97,23 @@ def start_fact_sales(
     return start(lines.writeStream.foreachBatch(append), lake, FACT, interval)
 
 
+def daily_sales_table(lake: Lake) -> VersionedTable:
+    """The totals per order day and category."""
+    rule = MergeRule(_DAY, lambda rows: rows.groupBy(*_DAY).agg(*summed(*_DAILY_MEASURES)))
+    return VersionedTable(lake, GOLD, DAILY_SALES, rule)
+
+
 def add_daily_sales(lake: Lake, categories: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Add a batch of raw lines to the stored totals of their order days, however long ago."""
     late = F.datediff(F.col(ARRIVED_AT).cast("date"), "order_date") > LATE_AFTER_DAYS
-    cell, measures = ["order_date", "category"], ["line_count", "late_lines", "sales_amount"]
     additions = (
         batch.select(*sales_columns(), ARRIVED_AT)
         .groupBy("order_date", "product_key")
         .agg(line_count(), F.count_if(late).alias("late_lines"), *summed("sales_amount"))
         .join(categories, "product_key", "left")
-        .select(*cell, *measures)
-    )
-    VersionedTable(lake, GOLD, DAILY_SALES).merge(
-        additions, cell, lambda rows: rows.groupBy(cell).agg(*summed(*measures)), batch_id=batch_id
+        .select(*_DAY, *_DAILY_MEASURES)
     )
+    daily_sales_table(lake).merge(additions, batch_id)
 
 
 def start_daily_sales(
@@ -138,4 +151,4 @@ def stream_daily_sales(
     lake, sources = Lake(spark, lake_dir), SourceTables(spark, source_dir)
     categories = materialize(product_attributes(sources, "category"))
     backfill(lake, sources.only(LINES), lambda lines: start_daily_sales(lines, categories, lake))
-    return VersionedTable(lake, GOLD, DAILY_SALES).read()
+    return daily_sales_table(lake).read()

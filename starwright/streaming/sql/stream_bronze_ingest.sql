@@ -1,5 +1,5 @@
 WITH sizes AS (
-    SELECT file_path, count(*) FILTER (line_no > 1 AND trim(line, ' ') <> '') AS row_count
+    SELECT file_path, count(*) FILTER (line_no > 1 AND NOT blank) AS row_count
     FROM $accepted_files
     JOIN $source_file_lines USING (file_path)
     GROUP BY file_path

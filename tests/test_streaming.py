@@ -2,18 +2,20 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from starwright.incremental.customers import customer_table
 from starwright.operators.skew import HotKeys
-from starwright.plans.bronze import ingest_folder
+from starwright.plans.bronze import bronze_table, ingest_folder
 from starwright.plans.catalog import CATALOG
 from starwright.sources.lake import BRONZE, GOLD, SILVER, SOURCE_FILE, Lake
 from starwright.sources.tables import LANDING_TABLE, SourceTables
 from starwright.sources.versioned import VersionedTable
-from starwright.streaming import assignments, customers, files, quality, sales
+from starwright.streaming import assignments, customers, files, quality, running, sales
 from starwright.streaming.running import Inbox
 from tests.shop import MONDAY, as_extracts, clean_shop, customer, line
 from tests.support import bag, frame, source_frame, write_files, write_sources
@@ -81,7 +83,7 @@ def test_a_late_line_corrects_its_day_once(spark, lake):
         [line(), line(product="unknown", ordered=0)],
         [line(at=MONTHS_LATER)],
     )
-    assert bag(VersionedTable(lake, GOLD, sales.DAILY_SALES).read()) == Counter(
+    assert bag(sales.daily_sales_table(lake).read()) == Counter(
         [(date(2024, 1, 1), "Kitchen", 2, 1, 20.0), (None, None, 1, 0, 10.0)]
     )
 
@@ -134,67 +136,114 @@ def test_a_watched_folder_feeds_bronze(spark, tmp_path, lake):
     assert bag(lake.read(BRONZE, "crm/ids").select("id")) == Counter([("a",), ("b",)])
 
 
-@pytest.mark.parametrize("pieces", [{}, {"SO1": 4, None: 2}], ids=["plain", "salted"])
-def test_lines_wait_for_assignments_until_the_window_has_passed(spark, lake, pieces):
-    inboxes = [Inbox(lake, table) for table in assignments.MATCHED_TABLES]
-    edge, just_over = timedelta(hours=72), timedelta(hours=72, microseconds=1)
+def matcher(spark, tmp_path, **options):
+    """A match, and a function that delivers lines and assignments and returns its results."""
+    match = assignments.AssignmentMatch(Lake(spark, tmp_path / "lake"), **options)
+    inboxes = [Inbox(match.lake, table) for table in assignments.MATCHED_TABLES]
+    names = count()
 
-    def advance(name, *deliveries):
+    def advance(*deliveries):
         for inbox, rows in zip(inboxes, deliveries, strict=True):
-            inbox.deliver(name, source_frame(spark, inbox.table, rows))
-        streams = (inbox.stream() for inbox in inboxes)
-        hot = HotKeys("order_num", pieces)
-        assignments.start_assignment_match(*streams, lake, hot_orders=hot).awaitTermination()
-        return bag(lake.read(SILVER, assignments.MATCHES).select("order_num", "salesperson_id"))
+            inbox.deliver(str(next(names)), source_frame(spark, inbox.table, rows))
+        match.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+        return bag(match.read().select("order_num", "salesperson_id"))
+
+    return match, advance
+
 
+def test_lines_wait_for_assignments_until_the_window_has_passed(either_plan, tmp_path):
+    match, advance = matcher(either_plan, tmp_path)
+    edge, just_over = timedelta(hours=72), timedelta(hours=72, microseconds=1)
     lines = [line("SO1"), line("SO1", "KT-PN-2"), line("SO2"), line(None)]
     early = [("R1", " SO1", MONDAY - edge), ("R2", "SO2", MONDAY - just_over)]
-    assert advance("first", lines, early) == {("SO1", "R1"): 2}
+    assert advance(lines, early) == {("SO1", "R1"): 2}
 
-    forget_last_commit(lake)
+    forget_last_commit(match.lake)
     late = [("R3", "SO1", MONDAY + edge), ("R4", "SO2", MONDAY + just_over), ("R5", None, MONDAY)]
     recent = ([line("SO8", at=MONTHS_LATER)], [*late, ("R6", "SO9", MONTHS_LATER)])
     expected = {("SO1", "R1"): 2, ("SO1", "R3"): 2, ("SO2", None): 1, (None, None): 1}
-    assert advance("second", *recent) == expected
+    assert advance(*recent) == expected
 
 
-def test_rows_from_before_the_first_watermark_are_not_late(spark, lake):
-    stamps = {"SO1": datetime(1900, 1, 1), "SO2": datetime(1970, 1, 1), "SO3": MONDAY}
-    rows = (
-        [line(order, at=at) for order, at in stamps.items()],
-        [("R1", order, at) for order, at in stamps.items()],
-    )
-    history = {
-        table: source_frame(spark, table, own)
-        for table, own in zip(assignments.MATCHED_TABLES, rows, strict=True)
-    }
-    found = assignments.backfill_matches(lake, history).select("order_num", "salesperson_id")
-    assert bag(found) == Counter((order, "R1") for order in stamps)
-
-
-def test_the_window_keeps_its_length_when_clocks_change(shuffling):
-    spring, autumn = datetime(2024, 3, 9), datetime(2024, 11, 2)
-    lines = [line("SO1", at=spring), line("SO2", at=autumn)]
-    assigned = [
-        ("R1", "SO1", spring + timedelta(hours=72)),
-        ("R2", "SO2", autumn + timedelta(hours=72, minutes=1)),
-    ]
-    matches = assignments.match_assignments(
-        source_frame(shuffling, "crm_sales_details", lines),
-        source_frame(shuffling, "marketing_salesperson_sales", assigned),
-        timedelta(hours=72),
-        HotKeys("order_num"),
-    )
-    found = matches.select("order_num", "salesperson_id")
-    assert bag(found) == Counter([("SO1", "R1"), ("SO2", None)])
+def test_no_row_is_too_late_and_closing_can_be_undone(spark, tmp_path):
+    match, advance = matcher(spark, tmp_path, disorder=timedelta(0))
+    assigned = [("R1", "SO1", MONDAY), ("R2", "SO2", MONTHS_LATER)]
+    assert advance([line("SO8", at=MONTHS_LATER)], assigned) == {}
+    match.close()
+    assert bag(match.read().select("order_num", "salesperson_id")) == {("SO8", None): 1}
+    found = advance([line("SO1"), line("SO3")], [("R8", "SO8", MONTHS_LATER)])
+    assert found == Counter([("SO1", "R1"), ("SO3", None), ("SO8", "R8")])
+
+
+def test_an_order_that_turns_hot_in_the_bridge_is_salted(shuffling, tmp_path, monkeypatch):
+    salted, salt = [], HotKeys.salt
+    monkeypatch.setattr(HotKeys, "salt", lambda hot, rows: salted.append(hot) or salt(hot, rows))
+    _, advance = matcher(shuffling, tmp_path)
+    lines = [line(f"SO{n}") for n in range(200)]
+    assert advance(lines, [("R1", "SO7", MONDAY)] * 300) == {("SO7", "R1"): 300}
+    assert any(key.endswith(" SO7") for hot in salted for key in hot.pieces)
+
+
+def test_the_window_keeps_its_length_before_1970_and_when_clocks_change(shuffling, tmp_path):
+    stamps = [datetime(1900, 1, 1), datetime(1969, 12, 30), datetime(2024, 3, 9)]
+    lines = [line(f"SO{at.year}", at=at) for at in stamps] + [line("SO2", at=datetime(2024, 11, 2))]
+    assigned = [("R1", f"SO{at.year}", at + timedelta(hours=72)) for at in stamps]
+    assigned.append(("R2", "SO2", datetime(2024, 11, 5, 0, 1)))
+    sources = write_sources(tmp_path, dict(zip(assignments.MATCHED_TABLES, (lines, assigned))))
+    found = assignments.stream_order_salesperson_match(shuffling, sources)
+    expected = [*((f"SO{at.year}", "R1") for at in stamps), ("SO2", None)]
+    assert bag(found.select("order_num", "salesperson_id")) == Counter(expected)
 
 
-def test_history_is_delivered_once_and_later_runs_catch_up(spark, tmp_path, lake):
-    history = write_sources(tmp_path / "sources", clean_shop())
-    assert sales.stream_fact_sales(spark, history, lake.root).count() == 3
+def test_later_runs_take_what_is_new_in_the_inbox_and_in_the_source(spark, tmp_path, lake):
+    tables = clean_shop()
+
+    def run(*lines):
+        tables["crm_sales_details"] += lines
+        history = write_sources(tmp_path / "sources", tables)
+        return sales.stream_fact_sales(spark, history, lake.root).count()
+
+    assert run() == 3
     arriving = source_frame(spark, "crm_sales_details", [line("SO3")])
     Inbox(lake, "crm_sales_details").deliver("today", arriving)
-    assert sales.stream_fact_sales(spark, history, lake.root).count() == 4
+    assert run() == 4
+    assert run(line("SO4", at=MONTHS_LATER)) == 5
+    assert run(line("back-dated"), line()) == 7
+
+
+def test_a_backfill_reads_no_more_for_having_more_steps(spark, tmp_path, monkeypatch):
+    lines = [line(at=MONDAY + timedelta(hours=n * 37 % 90)) for n in range(90)]
+    source, idle = source_frame(spark, "crm_sales_details", lines), Mock()
+
+    def rows_read(steps):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            return (seen.add(len(batch)) or batch for batch in batches)
+
+        monkeypatch.setattr(running, "FEWEST_STEPS", steps)
+        history = {"crm_sales_details": source.mapInArrow(counted, source.schema)}
+        running.backfill(Lake(spark, tmp_path / str(steps)), history, idle)
+        return seen.value
+
+    assert rows_read(3) == rows_read(30) and idle.call_count == 33
+
+
+def test_batch_and_stream_load_awkward_files_alike(spark, tmp_path, lake):
+    content = 'id,_source_system,_SOURCE_FILE\n1,own,"a ""b"", c"\n\t\n2,,\n'
+    paths = ["_d/source_crm/a.csv", ".d/source_crm/a.csv", "d/e/f/source_crm/_b.csv"]
+    landing = {LANDING_TABLE: [(path, content, MONDAY) for path in paths]}
+    log = files.stream_bronze_ingest(spark, write_sources(tmp_path / "t", landing), lake.root)
+    assert bag(log.select("status", "row_count")) == {("loaded", 2): 3}
+    batch = Lake(spark, tmp_path / "batch")
+    ingest_folder(spark, write_files(tmp_path / "in", dict.fromkeys(paths, content)), batch.root)
+
+    columns = ("id", "__source_system", "__source_file", "_source_system")
+    rows = [("1", "own", 'a "b", c', "crm"), ("2", None, None, "crm")]
+    for loaded in (lake, batch):
+        for name, copies in (("a", 2), ("_b", 1)):
+            stored = loaded.read(BRONZE, bronze_table("crm", name))
+            assert bag(stored.select(*columns)) == Counter(rows * copies)
 
 
 def test_history_may_come_from_loaded_extracts_with_fractional_money(spark, tmp_path, lake):
