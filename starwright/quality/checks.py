@@ -30,6 +30,10 @@ class Check:
         labels = {"check_no": F.lit(self.number), "table_name": F.lit(self.table)}
         return self.rule.violations(tables[self.table], tables).withColumns(labels)
 
+    def to_count(self, tables: Tables) -> DataFrame:
+        """As many rows as ``violations`` has, from as few columns as possible."""
+        return self.rule.violations(self.rule.narrowed(tables[self.table]), tables)
+
 
 class QualityError(RuntimeError):
     """A check that guards a load was violated."""
@@ -58,7 +62,7 @@ def report(checks: Sequence[Check], tables: Tables) -> DataFrame:
         if isinstance(check.rule, RowRule):
             row_tallies[check.table].append(tally(check, check.rule.times_broken()))
         else:
-            counts.append(summary_rows(check.violations(tables), [tally(check, F.count("*"))]))
+            counts.append(summary_rows(check.to_count(tables), [tally(check, F.count("*"))]))
     counts += [summary_rows(tables[table], tallies) for table, tallies in row_tallies.items()]
     return stack(counts).withColumn("passed", F.col("violations") == 0)
 
@@ -66,6 +70,6 @@ def report(checks: Sequence[Check], tables: Tables) -> DataFrame:
 def enforce(checks: Sequence[Check], tables: Tables) -> None:
     """Run the checks in order and raise ``QualityError`` at the first that is violated."""
     for check in checks:
-        if violations := check.violations(tables).count():
+        if violations := check.to_count(tables).count():
             raise QualityError(check, violations)
         log.info("Check %s on %s passed", check.number, check.table)

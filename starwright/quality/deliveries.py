@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starwright.defaults import RUN_DATE
 from starwright.functions.numbers import total
 from starwright.operators.frames import stack
 from starwright.plans.silver import clean_sales
@@ -17,8 +20,8 @@ from starwright.sources.tables import (
 )
 
 
-def daily_volumes(tables: Tables) -> DataFrame:
-    """Per table, the rows that arrived on each day from its first arrival to its last."""
+def daily_volumes(tables: Tables, run_date: date) -> DataFrame:
+    """Per table, the rows of each day from its first arrival to the run date, or any later one."""
     day = F.col(ARRIVED_AT).cast("date").alias("arrival_date")
     counted = (
         stack(rows.select(F.lit(name).alias("table_name"), day) for name, rows in tables.items())
@@ -26,7 +29,8 @@ def daily_volumes(tables: Tables) -> DataFrame:
         .count()
     )
     next_day = F.lead("arrival_date").over(Window.partitionBy("table_name").orderBy("arrival_date"))
-    until_next = F.sequence("arrival_date", F.coalesce(next_day - 1, "arrival_date"))
+    last_day = F.greatest("arrival_date", F.lit(run_date))
+    until_next = F.sequence("arrival_date", F.coalesce(next_day - 1, last_day))
     return (
         counted.withColumn("days", until_next)
         .select("table_name", "count", F.posexplode("days").alias("silence", "arrival_date"))
@@ -36,14 +40,19 @@ def daily_volumes(tables: Tables) -> DataFrame:
 
 
 def judge_volumes(volumes: DataFrame, weeks: int, tolerance: float, fewest_rows: int) -> DataFrame:
-    """Compare each day with ``usual_rows``, the mean of its weekday in the ``weeks`` before.
+    """Compare each day with ``usual_rows``, the mean of its weekday's last ``weeks`` deliveries.
 
     A day is ``low`` or ``high`` if it is off by more than the factor ``tolerance``, and ``missing``
-    if nothing came. It is ``unjudged`` if fewer than ``fewest_rows`` rows are usual.
+    if nothing came. It is ``unjudged`` if fewer than ``fewest_rows`` rows are usual. Days
+    without rows don't count towards what is usual, so an outage never becomes the norm.
     """
     same_weekday = Window.partitionBy("table_name", F.weekday("arrival_date"))
-    before = same_weekday.orderBy("arrival_date").rowsBetween(-weeks, -1)
     rows, usual = F.col("row_count"), F.col("usual_rows")
+    deliveries = Window.partitionBy("table_name", F.weekday("arrival_date"), rows > 0)
+    recent = F.avg(F.when(rows > 0, rows)).over(
+        deliveries.orderBy("arrival_date").rowsBetween(1 - weeks, 0)
+    )
+    before = same_weekday.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
     status = (
         F.when(usual.isNull() | (usual < fewest_rows), "unjudged")
         .when(rows == 0, "missing")
@@ -51,7 +60,11 @@ def judge_volumes(volumes: DataFrame, weeks: int, tolerance: float, fewest_rows:
         .when(rows > usual * tolerance, "high")
         .otherwise("ok")
     )
-    return volumes.withColumn("usual_rows", F.avg(rows).over(before)).withColumn("status", status)
+    return (
+        volumes.withColumn("usual_rows", recent)
+        .withColumn("usual_rows", F.last(usual, ignorenulls=True).over(before))
+        .withColumn("status", status)
+    )
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
@@ -78,14 +91,18 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def dq_arrival_volume(
     spark: SparkSession,
     source_dir: str,
+    run_date: date = RUN_DATE,
     weeks: int = 4,
     tolerance: float = 2.0,
     fewest_rows: int = 10,
 ) -> DataFrame:
-    """Find the days on which a source delivered nothing, or far more or less than it used to."""
+    """Find the days on which a source delivered nothing, or far more or less than it used to.
+
+    The calendar runs up to the run date, so a feed that has died stays ``missing``.
+    """
     sources = SourceTables(spark, source_dir)
     stamped = {name: sources[name] for name in SOURCE_COLUMNS if name not in DELIVERED_WHOLE}
-    return judge_volumes(daily_volumes(stamped), weeks, tolerance, fewest_rows)
+    return judge_volumes(daily_volumes(stamped, run_date), weeks, tolerance, fewest_rows)
 
 
 def dq_repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.defaults import RUN_DATE
 from starwright.operators.frames import stack
 from starwright.plans.catalog import CATALOG, load_catalog
-from starwright.plans.gold import FACT, build_fact, load_dimensions, read_star
+from starwright.plans.gold import FACT, STAR_TABLES, build_fact, load_dimensions, read_star
 from starwright.plans.silver import build_silver
 from starwright.quality import rules
 from starwright.quality.checks import Check, list_violations, report
@@ -48,16 +48,20 @@ def dq_gold_report(spark: SparkSession, source_dir: str) -> DataFrame:
         return report(star_checks(), read_star(lake))
     silver = build_silver(SourceTables(spark, source_dir))
     dimensions = load_dimensions(silver, Lake(spark))
-    fact_keys = materialize(build_fact(silver, dimensions).select("customer_key", "product_key"))
+    fact = build_fact(silver, dimensions, details=())
+    fact_keys = materialize(fact.select("customer_key", "product_key"))
     return report(star_checks(), {**dimensions, FACT: fact_keys})
 
 
-def dq_catalog_report(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Replace the whole catalog star, and run the five Gold checks on what was stored."""
-    star = load_catalog(SourceTables(spark, source_dir), Lake(spark, lake_dir))
-    return report(star_checks(CATALOG), star)
+def dq_catalog_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the five star checks on a lake's stored catalog, or on the one the sources would give.
+
+    Check 20 finds the business codes that several customer ids share.
+    """
+    lake = Lake(spark, source_dir)
+    if all(lake.has(CATALOG, table) for table in STAR_TABLES):
+        return report(star_checks(CATALOG), read_star(lake, CATALOG))
+    return report(star_checks(CATALOG), load_catalog(SourceTables(spark, source_dir), Lake(spark)))
 
 
 def dq_duplicate_or_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from starwright.plans.customers import customer_ids
 from starwright.plans.products import product_codes
 from starwright.plans.silver import clean_sales
 from starwright.quality.rules import AmountIsProduct, DatesWithin, NotBefore
-from starwright.session import run_together
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import SourceTables, Tables
 
-ACCEPTED, QUARANTINE = "sales_accepted", "sales_quarantine"
+# The two tables are the partitions of one folder, so that a single pass writes both.
+SCREENED = "sales_screened"
+ACCEPTED, QUARANTINE = f"{SCREENED}/verdict=accepted", f"{SCREENED}/verdict=quarantine"
 
 LINE_RULES = {
     "date_range": DatesWithin(
@@ -45,11 +46,14 @@ def with_reasons(lines: DataFrame, sources: Tables) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame, sources: Tables, lake: Lake) -> Tables:
-    """Store every cleaned line in exactly one of ``sales_accepted`` and ``sales_quarantine``."""
-    judged = with_reasons(lines, sources)
-    sound = F.col("reasons") == ""
-    parts = {ACCEPTED: judged.where(sound).drop("reasons"), QUARANTINE: judged.where(~sound)}
-    return run_together(lake.spark, lambda name: lake.replace(SILVER, name, parts[name]), parts)
+    """Store every cleaned line in exactly one of the tables ``ACCEPTED`` and ``QUARANTINE``."""
+    verdict = F.when(F.col("reasons") == "", "accepted").otherwise("quarantine")
+    judged = with_reasons(lines, sources).withColumn("verdict", verdict)
+    stored = lake.replace(SILVER, SCREENED, judged, "verdict")
+    return {
+        ACCEPTED: stored.where("verdict = 'accepted'").drop("verdict", "reasons"),
+        QUARANTINE: stored.where("verdict = 'quarantine'").drop("verdict"),
+    }
 
 
 def dq_quarantine_sales(

@@ -24,6 +24,10 @@ class Rule(ABC):
     def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
         """One row for each time that ``rows`` break the rule. ``tables`` are their neighbours."""
 
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """The rows with just what it takes to count violations, where Spark can't tell itself."""
+        return rows
+
 
 class Finding(NamedTuple):
     """One way in which a row can break a rule, and the fields that describe it. Null passes."""
@@ -185,3 +189,7 @@ class Resolves(Rule):
     def violations(self, rows: DataFrame, tables: Tables) -> DataFrame:
         known = {key.column: tables[key.parent].select(key.parent_column) for key in self.keys}
         return flag_missing(rows, known).where(any_of(F.col(f"missing_{key}") for key in known))
+
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        # A salt is a hash of all columns, which would keep the scan from skipping any.
+        return rows.select(*(key.column for key in self.keys))

@@ -13,8 +13,9 @@ counted AS (
 calendar AS (
     SELECT
         table_name,
-        unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY))::DATE
-            AS arrival_date
+        unnest(generate_series(
+            min(arrival_date), greatest(max(arrival_date), DATE '2025-04-01'), INTERVAL 1 DAY
+        ))::DATE AS arrival_date
     FROM counted
     GROUP BY table_name
 ),
@@ -24,12 +25,12 @@ volumes AS (
     LEFT JOIN counted USING (table_name, arrival_date)
 ),
 compared AS (
-    SELECT day.*, avg(earlier.row_count) AS usual_rows
+    SELECT day.*, list_avg(max_by(earlier.row_count, earlier.arrival_date, 4)) AS usual_rows
     FROM volumes AS day
-    LEFT JOIN volumes AS earlier
+    LEFT JOIN counted AS earlier
         ON earlier.table_name = day.table_name
         AND dayofweek(earlier.arrival_date) = dayofweek(day.arrival_date)
-        AND earlier.arrival_date BETWEEN day.arrival_date - 28 AND day.arrival_date - 7
+        AND earlier.arrival_date < day.arrival_date
     GROUP BY ALL
 )
 SELECT

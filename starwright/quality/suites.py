@@ -60,17 +60,25 @@ def silver_checks(run_date: date = RUN_DATE) -> list[Check]:
 
 
 def star_checks(layer: str = GOLD) -> list[Check]:
-    """The checks on a layer's star. A line may lack a salesperson or discount, but no other key."""
-    surrogate = "sk" if layer == GOLD else "key"
+    """The checks on a layer's star. A line may lack a salesperson or discount, but no other key.
+
+    The catalog's surrogates are unique by construction, so there its business codes are checked.
+    """
+    if layer == GOLD:
+        surrogate, unique = "sk", ("customer_key", "product_key", "salesperson_key", "discount_key")
+    else:
+        surrogate = "key"
+        unique = ("customer_number", "product_number", "salesperson_id", "discount_id")
     required_keys = [
         ForeignKey("customer_key", "dim_customers", f"customer_{surrogate}"),
         ForeignKey("product_key", "dim_products", f"product_{surrogate}"),
     ]
+    customer, product, salesperson, discount = map(Unique, unique)
     return [
-        Check(20, "dim_customers", Unique("customer_key")),
-        Check(21, "dim_products", Unique("product_key")),
-        Check(22, "dim_salesperson", Unique("salesperson_key")),
-        Check(23, "dim_discount", Unique("discount_key")),
+        Check(20, "dim_customers", customer),
+        Check(21, "dim_products", product),
+        Check(22, "dim_salesperson", salesperson),
+        Check(23, "dim_discount", discount),
         Check(24, "fact_sales", Resolves(required_keys)),
     ]
 

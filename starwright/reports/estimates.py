@@ -19,8 +19,9 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 1000
 PERCENTILES = (25, 50, 75, 90, 99)
 
-# A frequent-items sketch of this size is off by less than 0.05 percent of the rows.
-TRACKED_KEYS = 6000
+# A frequent-items sketch that tracks 24 / share values is off by less than an eighth of that share
+# of the rows. Spark lets one track a million at most.
+TRACKED_PER_LEADER, MOST_TRACKED = 24, 1_000_000
 
 # The tasks' sketches are merged in this many groups first, so that no task receives them all.
 MERGE_GROUPS = 256
@@ -51,7 +52,9 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def frequent_values(rows: DataFrame, share: float) -> DataFrame:
     """Per column, the non-null values that hold about ``share`` of the rows or more."""
-    tracked, most = F.lit(TRACKED_KEYS), F.lit(min(TRACKED_KEYS, int(2 / share)))
+    if not TRACKED_PER_LEADER / MOST_TRACKED <= share <= 1:
+        raise ValueError(f"share must be from {TRACKED_PER_LEADER / MOST_TRACKED} to 1")
+    tracked, most = F.lit(round(TRACKED_PER_LEADER / share)), F.lit(int(2 / share))
 
     def each_column(function: str) -> list[Column]:
         return [F.call_function(function, F.col(c), tracked).alias(c) for c in rows.columns]

@@ -76,3 +76,10 @@ def test_a_barely_hot_key_is_found_among_far_more_keys_than_the_sketch_tracks(sp
     rows = spark.range(400_000, numPartitions=20).selectExpr("if(id % 200 = 0, -1, id) AS key")
     ((_, value, estimate, _),) = estimates.frequent_values(rows, 0.004).collect()
     assert value == "-1" and abs(estimate - 2000) <= 400
+
+
+def test_a_small_share_gives_a_full_list_or_an_error(spark):
+    values = spark.range(16_000).selectExpr("id % 8000 AS value")
+    assert estimates.frequent_values(values, share=1 / 10_000).count() == 8000
+    with pytest.raises(ValueError, match="share must be"):
+        estimates.frequent_values(values, share=1e-6)

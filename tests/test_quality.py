@@ -100,14 +100,16 @@ def test_every_line_is_either_accepted_or_quarantined_whole(spark, awkward_sourc
     assert not accepted.isEmpty() and rejected.where("reasons = ''").isEmpty()
 
 
-def test_days_are_judged_by_their_weekday(spark):
-    rows_per_day = [20, 20, 20, 20, 20, 2, 2] + [20, 9, 41, 0, 40, 0, 2]
+def test_days_are_judged_by_their_weekday_and_a_dead_feed_stays_missing(spark):
+    rows_per_day = [20, 20, 20, 20, 20, 2, 2] + [20, 9, 41, 0, 40, 0, 2] + [0] * 70
     days = (MONDAY + timedelta(n) for n, count in enumerate(rows_per_day) for _ in range(count))
-    volumes = daily_volumes({"t": frame(spark, "arrived_at timestamp_ntz", [(d,) for d in days])})
+    arrivals = frame(spark, "arrived_at timestamp_ntz", [(day,) for day in days])
+    volumes = daily_volumes({"t": arrivals}, run_date=MONDAY.date() + timedelta(83))
     judged = judge_volumes(volumes, weeks=4, tolerance=2.0, fewest_rows=10).orderBy("arrival_date")
     assert [row.row_count for row in judged.collect()] == rows_per_day
     second_week = ["ok", "low", "high", "missing", "ok", "unjudged", "unjudged"]
-    assert [row.status for row in judged.collect()] == ["unjudged"] * 7 + second_week
+    outage = (["missing"] * 5 + ["unjudged"] * 2) * 10
+    assert [row.status for row in judged.collect()] == ["unjudged"] * 7 + second_week + outage
 
 
 def test_a_line_can_be_quarantined_for_several_reasons(spark, tmp_path, lake):
