@@ -8,6 +8,9 @@ RUN_DATE = date(2025, 4, 1)
 # Incremental jobs treat rows that arrived before this moment as loaded, and the rest as new.
 CUT_OFF = datetime(2024, 7, 1)
 
+# Jobs that keep the whole star current begin another load here.
+SECOND_CUT_OFF = datetime(2025, 1, 1)
+
 # Plausible order, shipping and due dates, and the earliest plausible birth. Bounds are inclusive.
 FIRST_SALES_DATE = date(1900, 1, 1)
 LAST_SALES_DATE = date(2050, 1, 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.text import non_empty
@@ -20,6 +20,7 @@ RECORD_RANKING = (
     "cst_gndr",
     "cst_create_date",
 )
+ERP_RANKING = (ARRIVED_AT, "bdate", "gen")
 
 
 def latest_records(crm: DataFrame) -> DataFrame:
@@ -33,14 +34,18 @@ def customer_ids(crm: DataFrame) -> DataFrame:
     return crm.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
 
 
+def residence() -> Column:
+    """Of an ERP location row, a struct whose greatest value has the ``country`` that counts."""
+    country = non_empty(F.trim("cntry"))
+    return F.when(country.isNotNull(), F.struct(ARRIVED_AT, country.alias("country")))
+
+
 def latest_countries(locations: DataFrame) -> DataFrame:
     """Per customer named in the ERP, the latest non-blank country and the number of its rows."""
-    country = non_empty(F.trim("cntry"))
-    residence = F.when(country.isNotNull(), F.struct(ARRIVED_AT, country.alias("country")))
     return (
         with_customer_id(locations)
         .groupBy("customer_id")
-        .agg(F.max(residence)["country"].alias("country"), F.count("*").alias("location_rows"))
+        .agg(F.max(residence())["country"].alias("country"), F.count("*").alias("location_rows"))
     )
 
 
@@ -56,23 +61,26 @@ def current_customers(sources: Tables) -> DataFrame:
     All three inputs are first reduced by customer id, so the joins need no shuffle of their own.
     """
     crm = latest_records(sources["crm_cust_info"]).select(customer_columns())
-    erp = greatest_per_key(
-        with_customer_id(sources["erp_cust_info"]), ["customer_id"], [ARRIVED_AT, "bdate", "gen"]
+    erp = greatest_per_key(with_customer_id(sources["erp_cust_info"]), ["customer_id"], ERP_RANKING)
+    countries = latest_countries(sources["erp_loc_info"])
+    return as_catalog_customers(
+        crm.join(erp, "customer_id", "left").join(countries, "customer_id", "left")
     )
-    return (
-        with_erp_details(crm.join(erp, "customer_id", "left"))
-        .join(latest_countries(sources["erp_loc_info"]), "customer_id", "left")
-        .select(
-            "customer_id",
-            F.col("customer_key").alias("customer_number"),
-            "first_name",
-            "last_name",
-            "country",
-            "marital_status",
-            "gender",
-            F.col("birth_date").alias("birthdate"),
-            F.col("created_date").alias("create_date"),
-        )
+
+
+def as_catalog_customers(rows: DataFrame, *carried: str) -> DataFrame:
+    """Cleaned CRM records with ``bdate``, ``gen`` and ``country``, under the catalog's names."""
+    return with_erp_details(rows).select(
+        "customer_id",
+        F.col("customer_key").alias("customer_number"),
+        "first_name",
+        "last_name",
+        "country",
+        "marital_status",
+        "gender",
+        F.col("birth_date").alias("birthdate"),
+        F.col("created_date").alias("create_date"),
+        *carried,
     )
 
 

@@ -156,4 +156,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             lambda: (pick(DISCOUNTS), mostly("SO6", [*ORDERS, "SO99"]), arrival()), 75
         ),
         "landing_files": [(path, content, arrival()) for path, content in FILES.items()],
+        "crm_cust_deletions": repeated(lambda: (mostly(7, [*CUSTOMERS, 777]), arrival()), 45)
+        + [(1, datetime(2025, 1, 1))],
+        "crm_sales_cancellations": repeated(
+            lambda: (mostly("SO0", ORDERS), pick(PRODUCTS + ODD_PRODUCTS * 2), arrival()), 150
+        )
+        + [("SO7 ", None, datetime(2025, 2, 1))],
     }

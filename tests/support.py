@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.sources.tables import LANDING_TABLE, SOURCE_COLUMNS, declared_schema
+from starwright.sources.tables import LANDING_TABLE, NOTICE_COLUMNS, SOURCE_COLUMNS, declared_schema
+
+INPUT_TABLES = (*SOURCE_COLUMNS, *NOTICE_COLUMNS, LANDING_TABLE)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -47,7 +49,7 @@ def source_frame(spark: SparkSession, table: str, rows: Sequence[tuple]) -> Data
 def write_sources(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write a source folder, in which the tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in (*SOURCE_COLUMNS, LANDING_TABLE):
+    for name in INPUT_TABLES:
         rows = arrow_table(declared_schema(name), tables.get(name, []))
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
@@ -87,7 +89,7 @@ def plan_of(rows: DataFrame) -> str:
 def run_sql(source_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB computes from the source tables."""
     with duckdb.connect() as database:
-        for name in (*SOURCE_COLUMNS, LANDING_TABLE):
+        for name in INPUT_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
