@@ -11,7 +11,7 @@ from starwright.defaults import FIRST_BIRTH_DATE, RUN_DATE
 from starwright.functions.dates import month_number, month_start, text_date
 from starwright.functions.text import non_empty
 from starwright.operators.numbering import rank_descending
-from starwright.plans.customers import current_customers, customer_ids
+from starwright.reports.inputs import report_inputs
 from starwright.reports.lines import line_count, order_count, order_lines, summed
 from starwright.sources.tables import SourceTables
 
@@ -73,17 +73,17 @@ def cohort_retention(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 
 def report_sales_by_demographics(
-    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, star: str = ""
 ) -> DataFrame:
     """Sales by the customer's country, gender, marital status and decade of birth."""
-    sources = SourceTables(spark, source_dir)
-    return sales_by_demographics(order_lines(sources), current_customers(sources), run_date)
+    inputs = report_inputs(spark, source_dir, star)
+    return sales_by_demographics(inputs.lines(), inputs.dimension("dim_customers"), run_date)
 
 
-def report_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_customer_value(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """Every CRM customer's buying history and rank by sales, buyer or not."""
-    sources = SourceTables(spark, source_dir)
-    return customer_value(order_lines(sources), customer_ids(sources["crm_cust_info"]))
+    inputs = report_inputs(spark, source_dir, star)
+    return customer_value(inputs.lines(), inputs.dimension("dim_customers").select("customer_id"))
 
 
 def report_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,18 +16,19 @@ from starwright.sources.tables import Tables
 
 def order_lines(sources: Tables) -> DataFrame:
     """Cleaned lines, repeats included, with order month and year and 0 for an unknown amount."""
-    return _for_reports(sources["crm_sales_details"])
+    return for_reports(clean_sales(sources["crm_sales_details"]))
 
 
 def dated_lines(sources: Tables, first: date = date.min, last: date = date.max) -> DataFrame:
     """The ``order_lines`` that have an order date, from ``first`` to ``last`` inclusive."""
     in_period = F.col("sls_order_dt").between(day_number(first), day_number(last))
-    lines = _for_reports(sources["crm_sales_details"].where(in_period))
+    lines = for_reports(clean_sales(sources["crm_sales_details"].where(in_period)))
     return lines.where(F.col("order_date").isNotNull())
 
 
-def _for_reports(raw_lines: DataFrame) -> DataFrame:
-    return clean_sales(raw_lines).withColumns(
+def for_reports(cleaned: DataFrame) -> DataFrame:
+    """Add order month and year to cleaned lines, and take an unknown amount for 0."""
+    return cleaned.withColumns(
         {
             "sales_amount": F.coalesce("sales_amount", F.lit(0.0)),
             "order_month": month_start("order_date"),

@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 
 from starwright.functions.text import non_empty
 from starwright.operators.joins import flag_missing
-from starwright.plans.orders import (
-    current_discounts,
-    current_salespeople,
-    order_discounts,
-    order_salespeople,
-)
+from starwright.plans.orders import current_salespeople
 from starwright.plans.silver import clean_bridge
-from starwright.reports.lines import dated_lines, line_count, order_lines, summed
-from starwright.sources.tables import SourceTables, Tables
+from starwright.reports.inputs import SourceInputs, report_inputs
+from starwright.reports.lines import line_count, order_lines, summed
+from starwright.sources.tables import SourceTables
 
 MEASURES = ("line_count", "order_count", "sales_amount")
 
@@ -39,10 +35,10 @@ def assigned_totals(lines: DataFrame, assignments: DataFrame, *periods: str) ->
     )
 
 
-def salesperson_years(lines: DataFrame, sources: Tables) -> DataFrame:
+def salesperson_years(lines: DataFrame, inputs: SourceInputs) -> DataFrame:
     """``MEASURES`` per year and assigned id, with the person's details if the id is ``known``."""
-    people = current_salespeople(sources).withColumn("known", F.lit(True))
-    totals = assigned_totals(lines, order_salespeople(sources), "order_year")
+    people = inputs.dimension("dim_salesperson").withColumn("known", F.lit(True))
+    totals = assigned_totals(lines, inputs.assignments("dim_salesperson"), "order_year")
     return totals.join(people, "salesperson_id", "left")
 
 
@@ -109,23 +105,23 @@ def shared_credit(lines: DataFrame, bridge: DataFrame, people: DataFrame) -> Dat
     )
 
 
-def report_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_sales_by_region(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """Yearly sales by the region of the responsible salesperson."""
-    sources = SourceTables(spark, source_dir)
-    return sales_by_region(salesperson_years(order_lines(sources), sources))
+    inputs = report_inputs(spark, source_dir, star)
+    return sales_by_region(salesperson_years(inputs.lines(), inputs))
 
 
-def report_salesperson_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_salesperson_ranking(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """Rank the salespeople by yearly sales within their region, with their share of it."""
-    sources = SourceTables(spark, source_dir)
-    return rank_within_regions(salesperson_years(dated_lines(sources), sources))
+    inputs = report_inputs(spark, source_dir, star)
+    return rank_within_regions(salesperson_years(inputs.dated_lines(), inputs))
 
 
-def report_sales_by_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_sales_by_discount(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """The use and cost of every discount campaign, and a null row for sales without a known one."""
-    sources = SourceTables(spark, source_dir)
-    totals = assigned_totals(order_lines(sources), order_discounts(sources))
-    return sales_by_discount(totals, current_discounts(sources))
+    inputs = report_inputs(spark, source_dir, star)
+    totals = assigned_totals(inputs.lines(), inputs.assignments("dim_discount"))
+    return sales_by_discount(totals, inputs.dimension("dim_discount"))
 
 
 def report_salesperson_credit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from starwright.functions.numbers import total
 from starwright.functions.text import non_empty
 from starwright.operators.joins import lookup
 from starwright.operators.pairs import frequent_pairs
-from starwright.plans.products import current_products, with_valid_version
-from starwright.reports.lines import dated_lines, order_lines, summed
+from starwright.operators.skew import KeyProbe
+from starwright.plans.products import with_valid_version
+from starwright.reports.inputs import report_inputs
+from starwright.reports.lines import order_lines, summed
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
@@ -69,9 +71,10 @@ def bought_together(lines: DataFrame, min_orders: int) -> DataFrame:
         frequent_pairs(items, min_orders).toDF("product_a", "product_b", "pair_orders")
     )
     orders_per_product = items.groupBy("item").count()
+    probe = KeyProbe(pairs, "product_a", "product_b")
     for side in ("a", "b"):
         counts = orders_per_product.toDF(f"product_{side}", f"orders_{side}")
-        result = lookup(result, counts, f"product_{side}", like=pairs)
+        result = lookup(result, counts, f"product_{side}", like=probe)
     all_orders = items.agg(F.count_distinct("basket").cast("double")).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("pair_orders") * all_orders / by_chance
@@ -84,12 +87,16 @@ def report_product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_margins(order_lines(sources), sources["crm_prd_info"])
 
 
-def report_top_products(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+def report_top_products(
+    spark: SparkSession, source_dir: str, top: int = 10, star: str = ""
+) -> DataFrame:
     """The ``top`` best-selling known products of each category and year."""
-    sources = SourceTables(spark, source_dir)
-    return best_sellers(dated_lines(sources), current_products(sources), top)
+    inputs = report_inputs(spark, source_dir, star)
+    return best_sellers(inputs.dated_lines(), inputs.dimension("dim_products"), top)
 
 
-def report_product_pairs(spark: SparkSession, source_dir: str, min_orders: int = 3) -> DataFrame:
+def report_product_pairs(
+    spark: SparkSession, source_dir: str, min_orders: int = 3, star: str = ""
+) -> DataFrame:
     """Find the products that are bought together in at least ``min_orders`` orders."""
-    return bought_together(order_lines(SourceTables(spark, source_dir)), min_orders)
+    return bought_together(report_inputs(spark, source_dir, star).lines(), min_orders)

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from starwright.defaults import FIRST_SALES_DATE, LAST_SALES_DATE
 from starwright.functions.dates import month_number
 from starwright.operators.joins import lookup
-from starwright.plans.customers import customer_countries
-from starwright.plans.products import current_versions, product_attributes
-from starwright.reports.lines import dated_lines, line_count, order_count, order_lines, summed
+from starwright.reports.inputs import report_inputs
+from starwright.reports.lines import line_count, order_count, summed
 from starwright.sources.lake import GOLD, Lake
 from starwright.sources.scratch import materialize
-from starwright.sources.tables import SourceTables
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
@@ -140,34 +138,33 @@ def shipping_times(dated: DataFrame) -> DataFrame:
 
 
 def report_sales_monthly(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, star: str = ""
 ) -> DataFrame:
     """Replace Gold ``report_sales_monthly``: lines, orders, buyers, units and sales per month."""
-    monthly = monthly_sales(order_lines(SourceTables(spark, source_dir)))
+    monthly = monthly_sales(report_inputs(spark, source_dir, star).lines())
     return Lake(spark, lake_dir).replace(GOLD, "report_sales_monthly", monthly)
 
 
-def report_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_sales_by_category(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """Sales and their share of the total, by product category and subcategory."""
-    sources = SourceTables(spark, source_dir)
-    products = product_attributes(sources, "category", "subcategory")
-    return sales_by_category(order_lines(sources), products)
+    inputs = report_inputs(spark, source_dir, star)
+    return sales_by_category(inputs.lines(), inputs.products("category", "subcategory"))
 
 
-def report_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_sales_cube(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """Sales for every combination of year, category and country, with all subtotals."""
-    sources = SourceTables(spark, source_dir)
-    countries = customer_countries(sources["crm_cust_info"], sources["erp_loc_info"])
-    return sales_cube(order_lines(sources), product_attributes(sources, "category"), countries)
+    inputs = report_inputs(spark, source_dir, star)
+    countries = inputs.dimension("dim_customers").select("customer_id", "country")
+    return sales_cube(inputs.lines(), inputs.products("category"), countries)
 
 
-def report_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_sales_growth(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """Each product line's monthly sales beside the month and year before, and the year to date."""
-    sources = SourceTables(spark, source_dir)
-    return sales_growth(dated_lines(sources), current_versions(sources["crm_prd_info"]))
+    inputs = report_inputs(spark, source_dir, star)
+    return sales_growth(inputs.dated_lines(), inputs.products("product_line"))
 
 
-def report_shipping_times(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_shipping_times(spark: SparkSession, source_dir: str, star: str = "") -> DataFrame:
     """Per order month, how long shipping takes and how often it comes after payment was due."""
-    sources = SourceTables(spark, source_dir)
-    return shipping_times(dated_lines(sources, FIRST_SALES_DATE, LAST_SALES_DATE))
+    inputs = report_inputs(spark, source_dir, star)
+    return shipping_times(inputs.dated_lines(FIRST_SALES_DATE, LAST_SALES_DATE))
