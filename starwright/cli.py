@@ -7,8 +7,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+
 from starwright.jobs import Job, all_jobs, options_of, summary_of
 from starwright.plans.catalog import CATALOG
+from starwright.plans.generations import MixedStarError
 from starwright.plans.resume import resume_load
 from starwright.plans.silver import read_bronze
 from starwright.plans.warehouse import LAYERS, LoadSettings, load_warehouse
@@ -23,7 +26,14 @@ log = logging.getLogger(__name__)
 SHOWN_ROWS = 50
 
 # How the text of a job option is read, by the type of the option's default.
-_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {
+    bool: lambda text: text.lower() == "true",
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starwright").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (QualityError, MissingSourceError) as error:
+    except (QualityError, MissingSourceError, MixedStarError) as error:
         log.error("Stopped: %s", error)
         return 1
     return 0
@@ -47,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.add_argument("--app-name", default="starwright", help="name of the Spark application")
         added.add_argument("--log-file", help="append the log here instead of printing it")
+        added.add_argument("--jars", help="jar files for Spark, such as a database's JDBC jar")
+        added.add_argument("--packages", help="the same as Maven coordinates")
         added.set_defaults(command=command)
         return added
 
@@ -80,6 +92,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    attached = {"spark.jars": options.jars, "spark.jars.packages": options.packages}
+    return build_session(options.app_name, settings={k: v for k, v in attached.items() if v})
+
+
 def _load(options: argparse.Namespace) -> None:
     """Load CSV extracts into Bronze, Silver and Gold."""
     settings = LoadSettings(
@@ -87,17 +104,18 @@ def _load(options: argparse.Namespace) -> None:
         lake_dir=options.lake_dir,
         app_name=options.app_name,
         layers=options.layers,
+        star=options.star,
         publish_to=DatabaseSettings.from_environment() if options.publish else None,
         enforce_checks=options.enforce_checks,
         multi_line=options.multi_line,
         infer_types=options.infer_types,
     )
-    load_warehouse(build_session(settings.app_name), settings).show(SHOWN_ROWS, truncate=False)
+    load_warehouse(_session(options), settings).show(SHOWN_ROWS, truncate=False)
 
 
 def _resume(options: argparse.Namespace) -> None:
     """Build Silver and Gold from Bronze, keeping what an earlier try at the same load finished."""
-    lake = Lake(build_session(options.app_name), options.lake_dir)
+    lake = Lake(_session(options), options.lake_dir)
     bronze = read_bronze(SourceTables(lake.spark, lake.root))
     resume_load(bronze, lake, options.load_name).show(SHOWN_ROWS, truncate=False)
 
@@ -119,8 +137,10 @@ def _run_job(options: argparse.Namespace) -> None:
         given[name] = _READERS[type(settable[name])](text)
     if "lake_dir" in options_of(job):
         given["lake_dir"] = options.lake_dir
+    if "settings" in options_of(job):
+        given["settings"] = DatabaseSettings.from_environment()
 
-    result = job(build_session(options.app_name), options.source_dir, **given)
+    result = job(_session(options), options.source_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -3,11 +3,15 @@
 import logging
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from starwright import cli
 from starwright.cli import main
+from starwright.jobs import all_jobs
 from starwright.plans.catalog import CATALOG
+from starwright.plans.generations import MixedStarError
 from starwright.plans.warehouse import LoadSettings, load_warehouse
 from starwright.quality.audits import layer_reconciliation
 from starwright.quality.checks import QualityError
@@ -15,7 +19,7 @@ from starwright.quality.findings import dq_gold_report
 from starwright.sources.database import connect, embedded_database
 from starwright.sources.lake import BRONZE, GOLD, SILVER
 from starwright.sources.scratch import materialize
-from tests.shop import as_extracts, clean_shop, line, product
+from tests.shop import as_extracts, clean_shop, customer, line, product
 from tests.support import bag, data_files, write_files, write_sources
 
 
@@ -73,6 +77,30 @@ def test_audits_see_damage_to_the_stored_star(spark, tmp_path, lake):
     assert bag(failed) == Counter([(24, "fact_sales", 2, False)])
 
 
+@pytest.mark.parametrize(
+    ("star", "job"), [(GOLD, "gold_dim_customers"), (CATALOG, "catalog_fact_sales")]
+)
+def test_a_star_with_one_table_from_other_sources_is_refused(spark, tmp_path, lake, star, job):
+    layers = [BRONZE, SILVER, star]
+    load_warehouse(spark, LoadSettings(extracts(tmp_path), lake.root, layers=layers))
+    tables = clean_shop()
+    tables["crm_cust_info"].insert(0, customer(0, "C0"))
+    all_jobs()[job](spark, write_sources(tmp_path / "changed", tables), lake.root)
+
+    with pytest.raises(MixedStarError, match="stored dim_customers;"):
+        all_jobs()[f"dq_{star}_report"](spark, lake.root)
+    assert main(["load", "--lake-dir", lake.root, "--layers", "--star", star, "--publish"]) == 1
+
+
+def test_a_jdbc_jar_or_package_reaches_the_session(monkeypatch):
+    build_session = Mock()
+    monkeypatch.setattr(cli, "build_session", build_session)
+    monkeypatch.setattr(cli, "load_warehouse", Mock())
+    assert main(["load", "--lake-dir", "lake", "--jars", "db.jar", "--packages", "a:b:1"]) == 0
+    attached = {"spark.jars": "db.jar", "spark.jars.packages": "a:b:1"}
+    build_session.assert_called_once_with("starwright", settings=attached)
+
+
 def test_a_violated_silver_check_keeps_silver_from_being_written(spark, tmp_path, lake):
     folder = extracts(tmp_path, crm_sales_details=[line(quantity=-1)])
     with pytest.raises(QualityError, match="check 9 on crm_sales_details"):
