@@ -21,7 +21,7 @@ _TRIAL_PAIRS = 2000
 
 @dataclass(frozen=True)
 class CrossPolytopeIndex:
-    """``tables`` hash tables of ``hashes`` rotations each; a vector looks into ``probes`` buckets."""
+    """``tables`` hash tables of ``hashes`` rotations each; a vector tries ``probes`` buckets."""
 
     tables: int
     hashes: int
@@ -31,7 +31,7 @@ class CrossPolytopeIndex:
     def sized_for(
         cls, vectors: int, dimensions: int, cosine: float, recall: float
     ) -> CrossPolytopeIndex:
-        """An index with far more buckets than vectors, that finds ``recall`` of pairs at ``cosine``.
+        """An index with more buckets than vectors, that finds ``recall`` of pairs at ``cosine``.
 
         How often one table finds such a pair is measured on random ones. That holds for any others,
         since the rotations are random.
@@ -47,7 +47,7 @@ class CrossPolytopeIndex:
         return replace(index, tables=math.ceil(math.log(1 - recall, missed)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and table, the 64-bit numbers of its home bucket and of those it probes."""
+        """For each vector and table, the 64-bit numbers of its home bucket and the probed ones."""
         axes = _axes(vectors.shape[1])
         padded = np.pad(_unit(vectors).T.astype(np.float32), ((0, axes - vectors.shape[1]), (0, 0)))
         return np.stack([self._table(padded, table) for table in range(self.tables)], axis=1)

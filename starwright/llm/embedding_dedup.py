@@ -1,8 +1,8 @@
 """Near duplicates among embeddings, by cross-polytope hashing and exact cosines.
 
 Equal vectors are merged first. The others are shuffled to their buckets as bare ids, and only where
-a bucket has company do the vectors follow. Buckets are worked off in tiles, which report link counts
-and a spanning forest instead of pairs. A pair counts in the first table in which it meets.
+a bucket has company do the vectors follow. Buckets are worked off in tiles, which report link
+counts and a spanning forest instead of pairs. A pair counts in the first table in which it meets.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def find_similar_vectors(
     )
     vectors, dimensions = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     index = CrossPolytopeIndex.sized_for(vectors, dimensions or 1, cosine, recall)
-    hashed = materialize(_hashed(distinct, index).withColumn("key", F.monotonically_increasing_id()))
+    hashed = _hashed(distinct, index).withColumn("key", F.monotonically_increasing_id())
+    hashed = materialize(hashed)
 
     found = materialize(_search(hashed, index, cosine, slice_size))
     counts = found.groupBy("key").agg(F.sum("links").alias("links"))

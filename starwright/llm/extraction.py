@@ -41,7 +41,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_texts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the article's ``text`` of each page (``page_id``, ``url``, ``html``).
+    """``page_id``, ``url`` and article ``text`` of each page (``page_id``, ``url``, ``html``).
 
     Each page is aligned with its host's wrapper, which takes in whatever it doesn't cover yet. So
     a page is judged on its own if its URL is null or has no host, or the host has no wrapper. The
@@ -52,8 +52,8 @@ def extract_texts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
         parsed = lru_cache(_HOSTS_IN_MEMORY)(Wrapper.from_json)
         for rows in text_slices(batches, "html"):
             pairs = zip(rows["html"].to_pylist(), rows["wrapper"].to_pylist(), strict=True)
-            texts = [main_text(html, stored and parsed(stored)) for html, stored in pairs]
-            yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            texts = pa.array(main_text(html, stored and parsed(stored)) for html, stored in pairs)
+            yield rows.select(["page_id", "url"]).append_column("text", texts)
 
     hosted = _hosted(pages, F.col("page_id").cast("bigint"), "url")
     schema = "page_id bigint, url string, text string"
@@ -74,7 +74,8 @@ def _merging(column: str, to_wrapper: Callable[[str], Wrapper]) -> Callable[[Bat
     def merge(batches: Batches) -> Batches:
         learned: dict[str, Wrapper] = {}
         for rows in text_slices(batches, column):
-            for host, source in zip(rows["host"].to_pylist(), rows[column].to_pylist(), strict=True):
+            hosts, sources = rows["host"].to_pylist(), rows[column].to_pylist()
+            for host, source in zip(hosts, sources, strict=True):
                 if host not in learned and len(learned) == _HOSTS_IN_MEMORY:
                     yield from _flushed(learned)
                 wrapper = to_wrapper(source)

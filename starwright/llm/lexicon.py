@@ -1,8 +1,8 @@
 """Learn from labelled texts which words make a text toxic, in whatever language.
 
 Each word is taken to be a possible cause on its own: a text is clean with probability
-``exp(-sum of its words' weights)``. Fitting this with a penalty on the weights leaves out words that
-merely keep company with offensive ones, such as all the others of a much-copied toxic text.
+``exp(-sum of its words' weights)``. Fitting this with a penalty on the weights leaves out words
+that merely keep company with offensive ones, such as all the others of a much-copied toxic text.
 """
 
 from __future__ import annotations
@@ -66,10 +66,10 @@ def _candidates(uses: DataFrame, folds: int, toxic_share: float) -> DataFrame:
     """The words whose texts are most markedly toxic, with their ``clean`` texts in each fold."""
     clean = (F.count_if((F.col("label") == 0) & (F.col("fold") == fold)) for fold in range(folds))
     surplus = (F.sum("label") - toxic_share * F.count("*")) / F.sqrt(F.count("*"))
-    tallies = F.sum("label").alias("toxic"), surplus.alias("surplus"), F.array(*clean).alias("clean")
+    toxic = F.sum("label").alias("toxic")
     return (
         uses.groupBy("word")
-        .agg(*tallies)
+        .agg(toxic, surplus.alias("surplus"), F.array(*clean).alias("clean"))
         .where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (F.col("surplus") > 0))
         .orderBy(F.desc("surplus"), "word")
         .limit(_MAX_CANDIDATES)

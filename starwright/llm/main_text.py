@@ -92,7 +92,8 @@ def _article(page: Term) -> Term:
     if region is None:
         region = _marked(page, MAIN) or page
         while (place := _dominant_child(region)) is not None:
-            before = (t for t in region.body[:place] if t.label.role != HEADER or region is not page)
+            inside = region is not page
+            before = (t for t in region.body[:place] if inside or t.label.role != HEADER)
             headline = [h for t in before for h in t.walk() if h.label.tag == "h1"][-1:] or headline
             region = region.body[place]
     return Term(GROUP, [*headline, _with_bare_headers(region, keep_headings=region is not page)])

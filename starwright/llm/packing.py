@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.packing_plan import Slots, plan_slots
-from starwright.llm.tasks import map_texts, offsets_of, ship_library, text_or_empty, to_binary
+from starwright.llm.tasks import map_texts, offsets_of, text_or_empty, to_binary
 from starwright.llm.tokenizing import Vocabulary
 from starwright.operators.numbering import number_rows
 from starwright.sources.scratch import materialize
+from starwright.sources.shipping import ship_library
 
 CAPACITY = 4096
 
@@ -54,9 +55,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_depth: int = 4)
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
     slots = np.array(sorted(plan_slots(_histogram(stored, capacity), max_depth)), np.int64)
-    context = pieces.sparkSession.sparkContext
-    shared = context.broadcast(Slots(*slots.reshape(-1, len(Slots._fields)).T))
-    ship_library(context)
+    spark = pieces.sparkSession
+    shared = spark.sparkContext.broadcast(Slots(*slots.reshape(-1, len(Slots._fields)).T))
+    ship_library(spark)
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
     def place(ranks: pa.Array) -> pa.Array:

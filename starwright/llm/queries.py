@@ -85,7 +85,10 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def stored_token_ids(
-    spark: SparkSession, corpus_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    corpus_dir: str,
+    folder: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Store the documents as token files, read those back, and give each document's checksum."""
     folder = folder or f"{scratch_folder(spark)}/tokens"

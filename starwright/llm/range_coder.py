@@ -7,7 +7,6 @@ and learns from the symbols coded so far, in the decoder just as in the encoder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

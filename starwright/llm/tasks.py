@@ -2,43 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.sources import files
-from starwright.sources.scratch import scratch_folder
+from starwright.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
 # Text that a task works on at once. Its working arrays are some tens of times as large.
 SLICE_BYTES = 4 << 20
 
-_LIBRARY = Path(__file__).parent.parent
-
-
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Let the executors import this library, whether or not it is installed on their machines."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in _LIBRARY.rglob("*.py"):
-            modules.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{scratch_folder(spark)}/{_LIBRARY.name}-modules.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
-
 
 def text_or_empty(name: str = "text") -> Column:
     """The column as valid UTF-8, with the empty text for null."""
@@ -47,7 +26,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

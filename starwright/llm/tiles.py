@@ -20,7 +20,8 @@ def slice_counts(members: DataFrame) -> DataFrame:
     loads = (F.sum(F.when(F.col(side), F.least("load", F.lit(1.0)))) for side in ("left", "right"))
     left, right = map(F.ceil, loads)
     counts = left.alias("left_slices"), right.alias("right_slices"), F.count("*").alias("rows")
-    return materialize(members.groupBy("group").agg(*counts).dropna().where("rows > 1").drop("rows"))
+    groups = members.groupBy("group").agg(*counts)
+    return materialize(groups.dropna().where("rows > 1").drop("rows"))
 
 
 def deal_to_tiles(members: DataFrame, id_column: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starwright.llm.tasks import from_binary, offsets_of, to_binary
+from starwright.llm.tasks import from_binary, to_binary
 from starwright.llm.words import WHITE_SPACE, split_words
 
 # How ids are laid out in binary columns: unsigned, 32 bits, little-endian.

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from starwright.llm.lexicon import Lexicon, learn_lexicons
 from starwright.llm.selection import lottery_number
-from starwright.llm.tasks import Batches, map_batches, ship_library, text_or_empty, text_slices
+from starwright.llm.tasks import Batches, map_batches, text_or_empty, text_slices
 from starwright.llm.toxicity_features import FEATURES, dense_features
 from starwright.sources.scratch import materialize
+from starwright.sources.shipping import ship_library
 
 _FOLDS = 5
 
@@ -80,7 +81,7 @@ def learn_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of being toxic, for each row. Null text is empty."""
+    """``doc_id`` and ``score``, the probability of being toxic, of each row. Null text is empty."""
     return _scored(documents.select("doc_id", "text"), model).select("document.doc_id", "score")
 
 
@@ -120,7 +121,7 @@ def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     document = F.struct("*").alias("document")
     if model.trees is None:
         return documents.select(document, F.lit(model.toxic_share).alias("score"))
-    ship_library(documents.sparkSession.sparkContext)
+    ship_library(documents.sparkSession)
     lexicon = model.lexicon
 
     @F.arrow_udf("array<double>")

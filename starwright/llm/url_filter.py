@@ -37,7 +37,7 @@ def path_of(url: str) -> Column:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = MAX_CASCADE_BYTES
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of each page (``page_id``, ``url``).
+    """Each page's ``page_id``, the ``host`` and ``path`` of its ``url``, ``rule`` and ``verdict``.
 
     A rule (``host``, ``path``, ``verdict``) fits its host and all subdomains, if the URL's path
     starts with its own. The longest rule that fits wins, then that with the longer host; without
@@ -80,7 +80,7 @@ def _lower_ascii(text: Column | str) -> Column:
 
 
 def _keyed(rules: DataFrame) -> DataFrame:
-    """The rules that could fit a URL. A key is host plus path, which the first slash tells apart."""
+    """The rules that could fit a URL. A key is host plus path, parted by its first slash."""
     plain = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         _lower_ascii("host").alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),

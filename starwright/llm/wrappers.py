@@ -1,8 +1,8 @@
 """Wrappers: union-free regular expressions over page markup (Crescenzi, Mecca, Merialdo, 2001).
 
-A single page is a wrapper already. Aligning two wrappers gives one that covers both: where the texts
-differ there is a slot, where the tags differ there are optional terms, and terms that follow one
-another in the same shape are a repeated one. So the wrappers of any two sets of pages can be merged.
+A single page is a wrapper already. Aligning two wrappers gives one that covers both: where the
+texts differ there is a slot, where the tags differ there are optional terms, and terms that follow
+one another in the same shape are a repeated one. So any two sets of pages can be learned apart.
 """
 
 from __future__ import annotations
@@ -148,8 +148,8 @@ def _merge(one: Term, other: Term, same_page: bool) -> Term:
     if one.slot:
         return Term(TEXT, (), _merge_slots(one.slot, other.slot, same_page), *quantifiers)
     body = [
-        _merge(own, theirs, same_page) if own and theirs else (own or theirs)._replace(optional=True)
-        for own, theirs in _align(one.body, other.body)
+        _merge(own, match, same_page) if own and match else (own or match)._replace(optional=True)
+        for own, match in _align(one.body, other.body)
     ]
     return Term(one.label, body, None, *quantifiers)
 
@@ -164,7 +164,7 @@ def _merge_slots(one: Slot, other: Slot, same_page: bool) -> Slot:
     return Slot(pages, *sizes, constant, one.blocks + other.blocks)
 
 
-def _align(own: Sequence[Term], theirs: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
+def _align(own: Sequence[Term], theirs: Sequence[Term]) -> Iterator[tuple]:
     """Pair up terms in order, first by shape and then by label; the rest are paired with None."""
     if [term.label for term in own] == [term.label for term in theirs]:
         return zip(own, theirs, strict=True)

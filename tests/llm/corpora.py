@@ -23,7 +23,8 @@ CLASHING = """
     root row score sequence_id size start weight wrapper
 """.split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "12 345 !?", "Ünïcödé\u00a0ΟΔΟΣ 漢字 😀", "nul\x00byte\x0bform\x0c"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "12 345 !?"]
+ODD_TEXTS += ["Ünïcödé\u00a0ΟΔΟΣ 漢字 😀", "nul\x00byte\x0bform\x0c"]
 
 
 def prose(seed: int, words: int) -> list[str]:

@@ -56,7 +56,7 @@ def test_a_crowd_around_the_threshold_is_counted_exactly(spark):
     angles = np.arange(40)[:, None] * 0.15
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     vectors = [*crowd, *[crowd[0]] * 60, crowd[1] * 3, *chain, *random.normal(size=(100, 32))]
-    rows = [(i * 7919 % 1009, vector.tolist(), int(i % 10 == 9)) for i, vector in enumerate(vectors)]
+    rows = [(i * 7919 % 1009, own.tolist(), int(i % 10 == 9)) for i, own in enumerate(vectors)]
     session = without_broadcasts(spark, partitions=2)
     found = find_similar_vectors(embeddings(session, rows), recall=0.999999, slice_size=32)
     assert bag(found) == all_pairs(rows)

@@ -83,9 +83,9 @@ def test_articles_are_found_by_the_wrapper_of_their_site(template):
         ("", ""),
         ("just text, 1 < 2", "just text, 1 < 2"),
         ("<nav>Home</nav><footer>Bye</footer>", ""),
-        ("<p>a &amp;lt; b&#33; &eacute;\n\t x</p><p> </p><P>in<b>li</b>ne", "a &lt; b! é x\ninline"),
+        ("<p>a &amp;lt; b&#33; &eacute;\n\t x</p><p> </p><P>o<b>n</b>e", "a &lt; b! é x\none"),
         ('<script>s="</p>"</script><style>p{}</style><!-- <p>no</p> --><p title="a>b">yes', "yes"),
-        ("<article><p><b>one<br><p>two<span hidden>no</span> too</article></div>end", "one\ntwo too"),
+        ("<article><p><b>one<br><p>two<span hidden>no</span>!</article></div>end", "one\ntwo!"),
         ("<article><p>Press <button>here</button>on</p><table><tr><td>a<td>b", "Press on\na\nb"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off <a href=", "cut off"),

@@ -24,7 +24,7 @@ from tests.support import bag, without_broadcasts
 
 def test_sets_and_overlaps_are_exact():
     words = prose(1, 60)
-    texts = [*filter(None, ODD_TEXTS), "", "a b c", "A\nB  c", "a b c a b c a b c a b c", "É b", "é b"]
+    texts = [*filter(None, ODD_TEXTS), "", "a b c", "A\nB  c", "a b c " * 4, "É b", "é b"]
     texts += [edited(words, edits, edits) for edits in range(6)]
     sets, everyone = ShingleSets.of(pa.array(texts), 5), np.arange(len(texts))
     plain = list(map(shingle_set, texts))
@@ -52,7 +52,8 @@ def test_more_recall_takes_more_trees_or_a_wider_filter():
 
 def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     long = prose(0, 150_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "Few words", "few\tWORDS", edited(long, 0, 0), edited(long, 99, 1)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "Few words", "few\tWORDS"]
+    texts += [edited(long, 0, 0), edited(long, 99, 1)]
     # Of 100 shingles, the second text has 80, and the third, from the other end, has 79.
     for words in (prose(seed, 104) for seed in range(1, 101)):
         texts += [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]

@@ -34,7 +34,8 @@ def model(spark):
 
 def test_features_by_hand():
     texts = ["YOU are a Grolk!! grolk, 1d10t", "", "grolk", "you"]
-    rows = [dict(zip(FEATURES, r, strict=True)) for r in dense_features(pa.array(texts), {"grolk": 3})]
+    features = dense_features(pa.array(texts), {"grolk": 3})
+    rows = [dict(zip(FEATURES, row, strict=True)) for row in features]
     assert rows[0] == pytest.approx(
         {
             "log_words": np.log(7),
@@ -65,7 +66,8 @@ def test_calibration_never_falls(model):
 
 def test_new_texts_and_odd_ones(spark, model):
     clean = [*ODD_TEXTS, everyday_text(7001, False), everyday_text(7002, False, 800_000)]
-    toxic = [everyday_text(7003, True), clean[-1] + " snarv blorg", clean[-2] + " GR0LK! z.i.b.b.e.t"]
+    toxic = [everyday_text(7003, True), clean[-1] + " snarv blorg"]
+    toxic += [clean[-2] + " GR0LK! z.i.b.b.e.t"]
     rows = documents(spark, [*enumerate(clean + toxic), (None, "twice"), (None, "twice")])
     scores = [row.score for row in score_toxicity(rows, model).collect()]
     assert [score >= 0.5 for score in scores] == [False] * len(clean) + [True] * 3 + [False] * 2
