@@ -105,6 +105,14 @@ class KeyProbe:
         return _search(self._rows, self._columns)
 
 
+class CountedKeys(KeyProbe):
+    """A probe that needs no search, since ``rows`` has each key once, with its ``size`` in rows."""
+
+    def hot(self, column: str) -> HotKeys:
+        counts = self._rows.select(column, F.lit(column), "size").toDF(column, "_column", "_rows")
+        return _hot(counts, [column])[column]
+
+
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """Find the values, null included, that would fill half a shuffle partition or more.
 
@@ -115,16 +123,20 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
 
 
 def _search(rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
-    partitions = shuffle_partitions(rows)
-    fraction = min(1.0, partitions * PROBE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
+    probed_bytes = shuffle_partitions(rows) * PROBE_BYTES_PER_PARTITION
     counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
     counts = (
         rows.select(*columns)
-        .sample(fraction, seed=0)
+        .sample(min(1.0, probed_bytes / max(input_bytes(rows), 1)), seed=0)
         .groupingSets([[name] for name in columns], *columns)
         .agg(counted.alias("_column"), F.count("*").alias("_rows"))
     )
-    filled = F.col("_rows") * partitions * len(columns) / counts.agg(F.sum("_rows")).scalar()
+    return _hot(counts, columns)
+
+
+def _hot(counts: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    rows = counts.agg(F.sum("_rows")).scalar() / len(columns)
+    filled = F.col("_rows") * shuffle_partitions(counts) / rows
     pieces = {name: {} for name in columns}
     for hot in counts.withColumn("_filled", filled).where(F.col("_filled") >= 0.5).collect():
         # Powers of two keep the expression in piece_count short, however many keys are hot.
