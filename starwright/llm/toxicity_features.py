@@ -34,14 +34,15 @@ _DISGUISED = r"\pL[013457@$!*]+\pL|^[013457]\pL{3}|\pL{3}[013457]$|^(\pL[._-]){2
 
 _OUTER_MARKS = punctuation + "¡¿«»“”„‘’…"
 
+_STEM_LENGTHS, _WORDS_PER_FAMILY_MEMBER = (5, 7), 400
+
 # An insult is aimed at the reader if a second-person word is at most so many words away.
 _NEAR = 5
 
 FEATURES = (
-    "log_words",
-    "lexicon_density",
     "lexicon_evidence",
     "strongest_word",
+    "lexicon_density",
     "insult_density",
     "second_person_rate",
     "second_person_proximity",
@@ -51,6 +52,7 @@ FEATURES = (
     "exclamation_rate",
     "disguised_rate",
     "disguised_insult_density",
+    "log_words",
 )
 
 
@@ -63,33 +65,55 @@ def plain_forms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return plain, np.asarray(disguised)
 
 
+def lexicon_entries(words: Words, plain: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """All that a lexicon could list of each text, once each: the text's number and the entry.
+
+    An entry is a plain form, or a stem and a space for a family of words that the text dwells on:
+    it has several forms with that stem, and the more the longer it is.
+    """
+    sizes, forms = np.diff(words.offsets), plain.dictionary_encode()
+    owner = np.arange(len(sizes)).repeat(sizes)
+    text, form, _ = _distinct_pairs(owner, forms.indices.to_numpy()[words.ids])
+    texts, numbers, entries = [text], [form], [forms.dictionary]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(forms.dictionary, 0, length).dictionary_encode()
+        holder, stem, kinds = _distinct_pairs(text, stems.indices.to_numpy()[form])
+        dwelt_on = kinds >= np.maximum(2, sizes[holder] / _WORDS_PER_FAMILY_MEMBER)
+        texts.append(holder[dwelt_on])
+        numbers.append(stem[dwelt_on] + sum(map(len, entries)))
+        entries.append(pc.binary_join_element_wise(stems.dictionary, "", " "))
+    listed = pa.DictionaryArray.from_arrays(np.concatenate(numbers), pa.concat_arrays(entries))
+    return np.concatenate(texts), listed
+
+
 def dense_features(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
-    """One row of ``FEATURES`` per text, all 0 for an empty one. ``lexicon`` weighs plain forms."""
+    """One row of ``FEATURES`` per text, all 0 for an empty one. ``lexicon`` weighs entries."""
     words = split_words(texts)
     raw, sizes = words.vocabulary, np.diff(words.offsets)
-    plain, disguised = plain_forms(raw)
-    entry = np.asarray(pc.index_in(plain, pa.array(list(lexicon), raw.type)).fill_null(-1))
-    weight = np.array([*lexicon.values(), 0.0])[entry]
-    insult = np.asarray(pc.is_in(plain, pa.array(INSULTS)))
-    addressing = np.asarray(pc.is_in(plain, pa.array(SECOND_PERSON)))
-    offensive = insult | (weight > 0)
     owner = np.arange(len(texts)).repeat(sizes)
 
+    def weights_of(entries: pa.Array) -> np.ndarray:
+        places = pc.index_in(entries, pa.array(list(lexicon), raw.type)).fill_null(-1)
+        return np.array([*lexicon.values(), 0.0])[places]
+
     def rate(per_word: pa.Array | np.ndarray) -> np.ndarray:
         values = np.asarray(per_word)[words.ids]
         places = np.flatnonzero(values)
         return np.bincount(owner[places], values[places], len(texts)) / np.maximum(sizes, 1)
 
-    hits = np.flatnonzero((weight > 0)[words.ids])
-    hits = hits[np.unique(owner[hits] * len(lexicon) + entry[words.ids[hits]], True)[1]]
-    strongest = np.zeros(len(texts))
-    np.maximum.at(strongest, owner[hits], weight[words.ids[hits]])
+    plain, disguised = plain_forms(raw)
+    weight = weights_of(plain)
+    insult = np.asarray(pc.is_in(plain, pa.array(INSULTS)))
+    addressing = np.asarray(pc.is_in(plain, pa.array(SECOND_PERSON)))
+    offensive = insult | (weight > 0)
+    holder, entries = lexicon_entries(words, plain)
+    evidence, strongest = weights_of(entries.dictionary)[entries.indices], np.zeros(len(texts))
+    np.maximum.at(strongest, holder, evidence)
     marks = pc.subtract(pc.utf8_length(raw), pc.utf8_length(pc.utf8_trim(raw, _OUTER_MARKS)))
     features = {
-        "log_words": np.log1p(sizes),
-        "lexicon_density": rate(weight),
-        "lexicon_evidence": np.bincount(owner[hits], weight[words.ids[hits]], len(texts)),
+        "lexicon_evidence": np.bincount(holder, evidence, len(texts)),
         "strongest_word": strongest,
+        "lexicon_density": rate(weight),
         "insult_density": rate(insult),
         "second_person_rate": rate(addressing),
         "second_person_proximity": _proximity(words, owner, offensive, addressing),
@@ -99,19 +123,25 @@ def dense_features(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
         "exclamation_rate": rate(pc.count_substring(raw, "!")),
         "disguised_rate": rate(disguised),
         "disguised_insult_density": rate(disguised & offensive),
+        "log_words": np.log1p(sizes),
     }
     return np.column_stack([features[name] for name in FEATURES])
 
 
+def _distinct_pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs, counts = np.unique(texts << 32 | numbers, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def _proximity(
     words: Words, owner: np.ndarray, offensive: np.ndarray, addressing: np.ndarray
 ) -> np.ndarray:
     """Per text, 1 over the least distance between an offensive and a second-person word."""
     closeness = np.zeros(len(words.offsets) - 1)
     places = np.flatnonzero(offensive[words.ids])
+    texts = owner[places]
     for distance in range(_NEAR, 0, -1):
         for beside in (places - distance, places + distance):
-            texts = owner[places]
             inside = (beside >= words.offsets[texts]) & (beside < words.offsets[texts + 1])
             closeness[texts[inside][addressing[words.ids[beside[inside]]]]] = 1 / distance
     return closeness

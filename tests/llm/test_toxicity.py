@@ -56,6 +56,11 @@ def test_features_by_hand():
     assert not any(rows[1].values()) and rows[2]["second_person_proximity"] == 0
 
 
+def test_a_family_counts_if_a_text_dwells_on_it():
+    texts = ["Grolkish, grolked", "grolkish grolkish", "grolkish grolked" + " and" * 800]
+    assert dense_features(pa.array(texts), {"grolk ": 2})[:, 0].tolist() == [2, 0, 0]
+
+
 def test_lexicon_holds_the_causes_and_not_their_company(model):
     assert sorted(model.lexicon) == sorted(SLURS)
 
