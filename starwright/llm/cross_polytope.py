@@ -43,7 +43,8 @@ class CrossPolytopeIndex:
         aside = _unit(aside - one * (one * aside).sum(axis=1, keepdims=True))
         other = cosine * one + math.sqrt(1 - cosine**2) * aside
         found = (index.buckets(one) == index.buckets(other)[:, :, :1]).any(axis=2).sum()
-        missed = 1 - max(found, 1) / (_TRIAL_PAIRS + 1)
+        # To be safe, the count is lowered by three of its greatest possible standard deviations.
+        missed = 1 - max(found - 1.5 * math.sqrt(_TRIAL_PAIRS), found / 2, 1) / _TRIAL_PAIRS
         return replace(index, tables=math.ceil(math.log(1 - recall, missed)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
