@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.groups import with_group_totals
 from starwright.llm.hashing import scramble
+from starwright.llm.selection import broadcast_if_few
 from starwright.llm.shingles import SKETCH_SIZE, TOKEN_TYPE
 from starwright.llm.tasks import from_binary, map_groups
 from starwright.llm.tiles import least_reachable
 from starwright.operators.frames import stack
-from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize
 
 _BRANCHES = 4
@@ -87,20 +88,23 @@ def candidate_cells(sketches: DataFrame, forest: Forest) -> DataFrame:
     """
     roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("node")
     growing, ended = sketches.select("*", roots, F.lit(math.inf).alias("size")), []
+    anchor = F.min("doc_id").alias("anchor")
     small = F.col("size") <= forest.leaf_size
     dense = F.col("size") >= F.col("parent_size") * _DENSE_SHARE
     while True:
-        level = materialize(_in_company(_branch(growing, forest)))
+        children = with_group_totals(_branch(growing, forest), "node", anchor, having="size > 1")
+        level = materialize(children)
         ended.append(level.where(small | dense))
-        unfinished = level.where(~small & ~dense)
+        unfinished = level.where(~small & ~dense).select("node", "doc_id", "size")
         if unfinished.isEmpty():
             break
-        growing = unfinished.join(sketches, "doc_id")
+        growing = sketches.join(broadcast_if_few(unfinished), "doc_id")
 
     def compare_sketches(leaf: pa.RecordBatch) -> list[np.ndarray]:
         return _cells_of(leaf, forest.least_agreement)
 
-    leaves = stack(ended).where(small).select("node", "doc_id").join(sketches, "doc_id")
+    leaves = stack(ended).where(small).select("node", "doc_id")
+    leaves = sketches.join(broadcast_if_few(leaves), "doc_id")
     cells = map_groups(leaves, ["node"], compare_sketches, ["cell", "doc_id", "anchor"])
     dense_cells = stack(ended).where(~small).select("node", "doc_id", "anchor")
     return cells.distinct().union(dense_cells)
@@ -116,12 +120,6 @@ def _branch(members: DataFrame, forest: Forest) -> DataFrame:
     return branches.select(child.alias("node"), "doc_id", F.col("size").alias("parent_size"))
 
 
-def _in_company(members: DataFrame) -> DataFrame:
-    """The members that aren't alone in their node, with its ``size`` and ``anchor``."""
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
-    return lookup(members, materialize(nodes.where("size > 1")), "node").where("size > 1")
-
-
 def _cells_of(leaf: pa.RecordBatch, least_agreement: int) -> list[np.ndarray]:
     """A cell is named by its members, so that trees which find the same one don't double it."""
     ids = leaf["doc_id"].to_numpy()

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.chosen_path import Forest, candidate_cells
-from starwright.llm.selection import keep_documents, with_ids
+from starwright.llm.groups import join_groups
+from starwright.llm.selection import broadcast_if_few, keep_documents
 from starwright.llm.shingles import SKETCH_SIZE, ShingleSets
 from starwright.llm.tasks import map_groups, map_texts, text_or_empty, to_binary
-from starwright.llm.tiles import TILE, deal_to_tiles, least_reachable
+from starwright.llm.tiles import TILE, deal_to_tiles, least_reachable, slice_count
 from starwright.operators.clusters import connected_components
 from starwright.operators.joins import lookup
+from starwright.operators.skew import CountedKeys
 from starwright.sources.scratch import materialize
 
 # A slice of a tile holds about this much text, or as many documents as a leaf.
@@ -46,7 +48,7 @@ class Similarity:
     threshold: float = 0.8
     width: int = 5
     recall: float = 0.999
-    leaf_size: int = 512
+    leaf_size: int = 256
 
 
 def find_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -59,26 +61,18 @@ def find_near_copies(documents: DataFrame, similarity: Similarity = Similarity()
     forest = Forest(similarity.threshold, similarity.recall, similarity.leaf_size)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty()).dropna()
     sketched = materialize(_sketched(texts, similarity.width))
-    firsts = sketched.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first"))
-    members = materialize(lookup(sketched, materialize(firsts), "set").drop("set"))
+    first = F.min("doc_id").alias("first"), F.min("sketch").alias("sketch")
+    classes = sketched.where("n_shingles > 0").groupBy("set")
+    distinct = materialize(classes.agg(*first, F.count("*").alias("size")))
+    repeated = distinct.where("size > 1").drop("sketch")
+    equal_sets = join_groups(sketched.select("doc_id", "set"), repeated, "set")
 
-    sketches = members.where("doc_id = first").select("doc_id", "sketch")
-    cells = materialize(candidate_cells(sketches, forest))
-    candidates = materialize(cells.groupBy("doc_id").agg(F.min("anchor").alias("group")))
-    load = F.greatest(F.octet_length("text") / _SLICE_BYTES, F.lit(1 / similarity.leaf_size))
-    candidates = materialize(
-        with_ids(texts, candidates).join(candidates, "doc_id").withColumn("load", load)
-    )
-
-    roots = connected_components(_confirmed(_first_tiles(candidates), similarity))
-    undecided = _undecided(cells, roots).join(candidates.select("doc_id", "load"), "doc_id")
-    tiles = deal_to_tiles(materialize(undecided), "doc_id")
-    links = _confirmed(tiles.join(candidates.select("doc_id", "text"), "doc_id"), similarity)
-    equal_sets = members.select("doc_id", "first")
-    roots = connected_components(links.union(roots).union(equal_sets)).toDF("doc_id", "root")
+    sketches = distinct.select(F.col("first").alias("doc_id"), "sketch")
+    links = _confirmed_links(texts, materialize(candidate_cells(sketches, forest)), similarity)
+    roots = connected_components(links.union(equal_sets.select("doc_id", "first")))
 
     component = F.coalesce("root", "doc_id")
-    return members.join(roots, "doc_id", "left").select(
+    return sketched.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -106,43 +100,57 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
     return map_texts(texts, sketch, "doc_id bigint, n_shingles bigint, set binary, sketch binary")
 
 
+def _confirmed_links(texts: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+    groups = materialize(cells.groupBy("doc_id").agg(F.min("anchor").alias("group")))
+    load = F.greatest(F.octet_length("text") / _SLICE_BYTES, F.lit(1 / similarity.leaf_size))
+    candidates = texts.join(broadcast_if_few(groups), "doc_id").withColumn("load", load)
+    candidates = materialize(candidates)
+
+    stars = _spanning_links(_first_tiles(candidates), similarity)
+    roots = materialize(stars.groupBy("doc_id").agg(F.min("root").alias("root")))
+    undecided = _undecided(cells, roots).join(candidates.select("doc_id", "load"), "doc_id")
+    tiles = deal_to_tiles(materialize(undecided), "doc_id").withColumn("hub", F.lit(False))
+    rest = _spanning_links(tiles.join(candidates.select("doc_id", "text"), "doc_id"), similarity)
+    return roots.union(rest)
+
+
 def _first_tiles(candidates: DataFrame) -> DataFrame:
     """Each candidate in one slice of its ``group``, and a few hubs that tie the slices together."""
-    sizes = F.ceil(F.sum(F.least("load", F.lit(1.0)))).alias("slices"), F.count("*").alias("rows")
-    large = materialize(candidates.groupBy("group").agg(*sizes).where("slices > 1"))
-    draw = F.xxhash64("doc_id")
-    is_hub = F.pmod(draw, F.col("rows")) < F.least(F.lit(_HUBS), F.col("rows") / F.col("slices"))
-    own = F.array(F.pmod(draw, F.coalesce("slices", F.lit(1))))
-    slices = F.when(is_hub, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(own)
-    return (
-        lookup(candidates, large, "group")
-        .select("group", F.explode(slices).alias("left_slice"), "doc_id", "text")
-        .withColumns({"right_slice": F.lit(0), "left": F.lit(True), "right": F.lit(True)})
+    sizes = candidates.groupBy("group").agg(F.count("*").alias("size"), slice_count().alias("n"))
+    large = materialize(sizes.where("n > 1"))
+    draw, size, slices = F.xxhash64("doc_id"), F.col("size"), F.col("n")
+    is_hub = F.pmod(draw, size) < F.least(F.lit(_HUBS), size / slices)
+    own = F.when(is_hub, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(F.pmod(draw, slices)))
+    tiles = (
+        lookup(candidates, large, "group", CountedKeys(large))
+        .fillna(1, ["size", "n"])
+        .select("group", F.explode(own).alias("left_slice"), "doc_id", "text", is_hub.alias("hub"))
     )
+    both_sides = {"right_slice": F.lit(0), "left": F.lit(True), "right": F.lit(True)}
+    return tiles.withColumns(both_sides)
 
 
 def _undecided(cells: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of cells that span several components, grouped by their cell's main component.
+    """The members of cells that have several roots, grouped by their cell's main root.
 
-    Those outside that component are on the ``left``, and all are on the ``right``.
+    Those with another root are on the ``left``, and all are on the ``right``.
     """
-    labelled = cells.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    labelled = materialize(labelled.withColumn("root", F.coalesce("root", "doc_id")))
+    labelled = cells.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    labelled = materialize(labelled)
     main = F.max(F.struct("count", "root"))["root"].alias("group")
-    components = labelled.groupBy("cell", "root").count()
-    divided = components.groupBy("cell").agg(main, F.count("*").alias("parts")).where("parts > 1")
+    totals = main, F.sum("count").alias("size"), F.count("*").alias("roots")
+    divided = labelled.groupBy("cell", "root").count().groupBy("cell").agg(*totals)
     return (
-        lookup(labelled, materialize(divided), "cell")
-        .where("parts > 1")
+        join_groups(labelled, materialize(divided.where("roots > 1")), "cell")
         .select("group", "doc_id", (F.col("root") != F.col("group")).alias("left"))
         .distinct()
         .withColumn("right", F.lit(True))
     )
 
 
-def _confirmed(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect the same documents as all the true links within each tile would."""
-    threshold = Fraction(str(similarity.threshold))
+def _spanning_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document with a ``root`` that true links within a tile lead to, a hub if possible."""
+    threshold = Fraction(str(similarity.threshold)).limit_denominator()
 
     def confirm(tile: pa.RecordBatch) -> list[np.ndarray]:
         ids, sets = tile["doc_id"].to_numpy(), ShingleSets.of(tile["text"], similarity.width)
@@ -151,7 +159,8 @@ def _confirmed(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         either = sets.sizes[left, None] + sets.sizes[right] - common
         linked = common * threshold.denominator >= either * threshold.numerator
         ends, other_ends = np.nonzero(linked & (common > 0))
-        roots = least_reachable(ids, left[ends], right[other_ends])
+        preferred = np.lexsort([ids, ~np.asarray(tile["hub"])])
+        roots = ids[preferred][least_reachable(preferred.argsort(), left[ends], right[other_ends])]
         return [ids[ids != roots], roots[ids != roots]]
 
     return map_groups(tiles, TILE, confirm, ["doc_id", "root"])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starwright.sources.scratch import materialize
 
-# So many ids make a hash table of about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# So many numbers make a hash table of about 100 MB at most.
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 
 def lottery_number(*columns: Column | str) -> Column:
@@ -16,9 +16,13 @@ def lottery_number(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among those of the stored table ``ids``."""
-    return documents.join(_id_list(ids), "doc_id", "left_semi")
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """A stored table of numbers, to be broadcast if that is safe, and else shuffled as usual.
+
+    This spares the other side of a join its shuffle, which is worth a count if it holds texts.
+    """
+    few = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_NUMBERS
+    return F.broadcast(numbers) if few else numbers
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -29,13 +33,9 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     tallies = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = materialize(tallies.where(~F.col("kept") | (F.col("n") > 1)))
-    kept = documents.join(_id_list(exceptions), "doc_id", "left_anti")
-    repeated = exceptions.where("kept")
+    kept = documents.join(broadcast_if_few(exceptions.select("doc_id")), "doc_id", "left_anti")
+    repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.union(with_ids(documents, repeated).dropDuplicates(["doc_id", "text"]))
+        once = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.union(once)
     return kept.to(documents.schema)
-
-
-def _id_list(ids: DataFrame) -> DataFrame:
-    listed = ids.select("doc_id")
-    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed

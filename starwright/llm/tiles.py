@@ -6,26 +6,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import lookup
-from starwright.sources.scratch import materialize
+from starwright.llm.groups import with_group_totals
 
 TILE = ("group", "left_slice", "right_slice")
 
 
-def slice_counts(members: DataFrame) -> DataFrame:
-    """For each ``group`` with a ``left`` and another ``right`` row: the slices of either side.
-
-    A row's ``load`` is the share of a slice that it takes up.
-    """
-    loads = (F.sum(F.when(F.col(side), F.least("load", F.lit(1.0)))) for side in ("left", "right"))
-    left, right = map(F.ceil, loads)
-    counts = left.alias("left_slices"), right.alias("right_slices"), F.count("*").alias("rows")
-    groups = members.groupBy("group").agg(*counts)
-    return materialize(groups.dropna().where("rows > 1").drop("rows"))
+def slice_count(members: Column | bool = True) -> Column:
+    """Aggregate: the slices that some members fill, each taking up its ``load`` of one."""
+    return F.ceil(F.sum(F.when(F.lit(members), F.least("load", F.lit(1.0)))))
 
 
 def deal_to_tiles(members: DataFrame, id_column: str) -> DataFrame:
-    """Copy rows to tiles so that each left row meets each right row of its group exactly once.
+    """Copy rows to tiles so that each ``left`` one meets each ``right`` one of its ``group``.
 
     A tile is one left and one right slice of a group, and is named by the columns ``TILE``. In the
     result, ``left`` and ``right`` say on which of its sides a row is; it may be on both.
@@ -42,7 +34,9 @@ def deal_to_tiles(members: DataFrame, id_column: str) -> DataFrame:
         return F.when(F.col(side), every).otherwise(F.array())
 
     tiles = F.array_union(tiles_of("left", across="right"), tiles_of("right", across="left"))
-    copies = lookup(members, slice_counts(members), "group").where(F.col("left_slices").isNotNull())
+    slices = (slice_count(F.col(side)).alias(f"{side}_slices") for side in ("left", "right"))
+    has_pairs = "size > 1 AND left_slices > 0 AND right_slices > 0"
+    copies = with_group_totals(members, "group", *slices, having=has_pairs)
     return copies.select("*", F.inline(tiles)).select(
         *TILE,
         id_column,

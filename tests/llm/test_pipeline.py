@@ -41,7 +41,7 @@ def test_stages_take_effect_in_turn(spark, medium_sources, monkeypatch):
 def test_verdicts_are_applied_alike_with_and_without_a_broadcast(
     shuffling, monkeypatch, broadcast_ids
 ):
-    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", broadcast_ids)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_NUMBERS", broadcast_ids)
     rows = documents(shuffling, [(1, "a"), (2, "b"), (3, "c"), (3, "c"), (4, "d"), (4, "d")])
     verdicts = [(1, True), (2, False), (3, True), (3, True), (4, False), (4, False)]
     kept = selection.keep_documents(rows, frame(shuffling, "doc_id bigint, kept boolean", verdicts))
