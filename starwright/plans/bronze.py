@@ -99,13 +99,12 @@ def inventory(spark: SparkSession, stored: dict[CsvTable, DataFrame]) -> DataFra
     """Per stored table and source column: its type and non-null cells, and the table's size."""
 
     def describe(table: CsvTable, rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
         per_column = (
             record(
                 source_system=table.system,
                 table_name=table.name,
                 column_name=name,
-                stored_type=types[name],
+                stored_type=rows.dtypes[i][1],
                 file_count=F.lit(table.file_count).cast("bigint"),
                 row_count=F.count("*"),
                 filled_count=F.count(f"_{i}"),
