@@ -23,12 +23,17 @@ from starwright.sources.versioned import MergeRule, VersionedTable
 DIMENSION, LINES = "dim_customers_inferred", "fact_sales_inferred"
 
 
+def dimension_table(lake: Lake) -> VersionedTable:
+    """The customers, placeholders included."""
+    return VersionedTable(lake, GOLD, DIMENSION, MergeRule(["customer_id"], _combined))
+
+
 def update_dimension(lake: Lake, crm: DataFrame, lines: DataFrame, load_id: int) -> DataFrame:
     """Merge one load's CRM records and placeholders for its unknown buyers into the dimension.
 
     A row remembers the load that added it and the first that brought its CRM record.
     """
-    table = VersionedTable(lake, GOLD, DIMENSION, MergeRule(["customer_id"], _combined))
+    table = dimension_table(lake)
     records = as_records(crm).withColumn("completed_by", F.lit(load_id))
     buyers = lines.select("customer_id").dropna().distinct()
     sightings = stack([records, buyers]).withColumns(

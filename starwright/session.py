@@ -18,10 +18,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # If a dimension's shuffled pieces turn out this small, the fact needn't be sorted to meet it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A streaming join may hold days of order lines, which the heap could not.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load repeats some hundred plan fragments; these two let it compile each of them only once.
