@@ -11,14 +11,17 @@ from collections.abc import Callable
 from starwright.llm.markup import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, parse_page
 from starwright.llm.wrappers import GROUP, TEXT, Slot, Term, Wrapper
 
+_HEADLINE = "h1"
+
 # Running text. An article is never narrowed down to one of these.
 _PROSE = HEADINGS | {TEXT.tag, GROUP.tag, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
 _MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 0.8
 
-# The share of the weight around it that a part needs to be the article, if marked so and if not.
-_MARKED_SHARE, _UNMARKED_SHARE = 0.2, 0.5
+# The share of the weight around it that a box needs to be the article: if markup says that it is,
+# if it has the headline, and if nothing but its weight speaks for it.
+_MARKED_SHARE, _HEADED_SHARE, _UNMARKED_SHARE = 0.2, 0.15, 0.5
 
 # Boxes that repeat, such as readers' comments and teasers, count this much beside running text.
 _RECORD_DISCOUNT = 0.25
@@ -45,6 +48,10 @@ def _slots(term: Term) -> list[Slot]:
     return [inner.slot for inner in term.walk() if inner.slot]
 
 
+def _find(term: Term, *tags: str) -> list[Term]:
+    return [inner for inner in term.walk() if inner.label.tag in tags]
+
+
 def _weight(term: Term) -> float:
     """The characters outside links that the term holds on an average page."""
     if term.slot:
@@ -63,8 +70,11 @@ def _is_furniture(term: Term, page: Term) -> bool:
     """Marked as furniture, and not a frame around the article, such as a page-wide form."""
     if term.label.role != FURNITURE:
         return False
-    frames = any(inner.label.tag in ("h1", MAIN) for inner in term.walk())
-    return not (frames and _weight(term) > _weight(page) / 2)
+    if not _find(term, _HEADLINE, MAIN, ARTICLE):
+        return True
+    inside, outside = (_without(t, lambda part: part.label.role == FURNITURE) for t in (term, page))
+    leads = _find(inside, _HEADLINE, MAIN) or not _find(outside, _HEADLINE, MAIN, ARTICLE)
+    return not (leads and _weight(inside) > _weight(outside))
 
 
 def _is_menu(term: Term) -> bool:
@@ -72,7 +82,7 @@ def _is_menu(term: Term) -> bool:
         return False
     slots = _slots(term)
     linked = sum(s.link_chars for s in slots) > _MAX_LINK_SHARE * sum(s.chars for s in slots)
-    return linked and not any(inner.label.tag in ("h1", "p", ARTICLE) for inner in term.walk())
+    return linked and not _find(term, _HEADLINE, "p", ARTICLE)
 
 
 def _is_template(slot: Slot, host: Wrapper) -> bool:
@@ -82,36 +92,51 @@ def _is_template(slot: Slot, host: Wrapper) -> bool:
 
 
 def _marked(page: Term, role: str) -> Term | None:
-    best = max((t for t in page.walk() if t.label.role == role), key=_weight, default=None)
+    """The weightiest term of that role among those with a headline, or else of all."""
+    marked = [term for term in page.walk() if term.label.role == role]
+    if headed := [term for term in marked if _find(term, _HEADLINE)]:
+        return max(headed, key=_weight)
+    best = max(marked, key=_weight, default=None)
     return best if best and _weight(best) >= _MARKED_SHARE * _weight(page) else None
 
 
 def _article(page: Term) -> Term:
-    """The marked article, or else the innermost box with most of the weight and its headline."""
-    region, headline = _marked(page, ARTICLE), []
-    if region is None:
-        region = _marked(page, MAIN) or page
-        while (place := _dominant_child(region)) is not None:
-            inside = region is not page
-            before = (t for t in region.body[:place] if inside or t.label.role != HEADER)
-            headline = [h for t in before for h in t.walk() if h.label.tag == "h1"][-1:] or headline
-            region = region.body[place]
+    """The marked article, or else the innermost box that can be told for it, and its headline."""
+    if marked := _marked(page, ARTICLE):
+        # By the rules of HTML, articles inside an article are comments on it.
+        own = _without(marked, lambda t: t.label.role == ARTICLE and not _find(t, _HEADLINE))
+        return _with_bare_headers(own if _find(own, "p") else marked, keep_headings=True)
+    region, headline = _marked(page, MAIN) or page, []
+    while (place := _leading_child(region, outermost=region is page)) is not None:
+        inside = region is not page
+        before = (t for t in region.body[:place] if inside or t.label.role != HEADER)
+        region = region.body[place]
+        passed = [heading for term in before for heading in _find(term, _HEADLINE)]
+        headline = [] if _find(region, _HEADLINE) else passed[-1:] or headline
     return Term(GROUP, [*headline, _with_bare_headers(region, keep_headings=region is not page)])
 
 
-def _dominant_child(box: Term) -> int | None:
+def _leading_child(box: Term, outermost: bool) -> int | None:
     """The place of the one child that the article can be narrowed down to, if there is one."""
-    weights = list(map(_weight, box.body))
-    if not weights or max(weights) <= _UNMARKED_SHARE * sum(weights):
+    weights, tags = list(map(_weight, box.body)), [term.label.tag for term in box.body]
+    boxes = [place for place, tag in enumerate(tags) if tag not in _PROSE]
+    for place in boxes:
+        child = box.body[place]
+        if child.label.role != HEADER and (headlines := _find(child, _HEADLINE)):
+            if weights[place] - sum(map(_weight, headlines)) > _HEADED_SHARE * sum(weights):
+                return place
+    place = max(boxes, key=weights.__getitem__, default=None)
+    if place is None or weights[place] <= _UNMARKED_SHARE * sum(weights):
         return None
-    place = weights.index(max(weights))
-    child, tags = box.body[place], {term.label.tag for term in box.body}
-    is_running_text = "p" in tags and box.label.tag != "html"
-    return None if is_running_text or child.repeated or child.label.tag in _PROSE else place
+    child = box.body[place]
+    is_paragraph = child.repeated or all(inner.slot for inner in child.body)
+    has_sequel = _HEADLINE in tags and sum(t.label == child.label for t in box.body) > 1
+    is_running_text = "p" in tags and (_HEADLINE in tags or not outermost)
+    return None if is_paragraph or has_sequel or is_running_text else place
 
 
 def _with_bare_headers(term: Term, keep_headings: bool) -> Term:
     """Of a header inside the article only the headings stay, and of the page's header nothing."""
     if term.label.role == HEADER:
-        return Term(GROUP, [t for t in term.walk() if keep_headings and t.label.tag in HEADINGS])
+        return Term(GROUP, _find(term, *HEADINGS) if keep_headings else [])
     return term._replace(body=[_with_bare_headers(inner, keep_headings) for inner in term.body])

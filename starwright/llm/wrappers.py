@@ -102,12 +102,13 @@ def _term_of(part: Element | Block, track_blocks: bool) -> Term:
 
 
 def _shape(term: Term) -> tuple:
-    """A term's label, with those of its children and the way down to its first text."""
+    """A term's label, with those two levels below it and on the way down to its first text."""
     first, way = term, [term.label]
     while first.body:
         first = first.body[0]
         way.append(first.label)
-    return frozenset(inner.label for inner in term.body), *way
+    below = (part.label for inner in term.body for part in (inner, *inner.body))
+    return frozenset(below), *way
 
 
 def _fold(terms: list[Term]) -> list[Term]:

@@ -34,6 +34,10 @@ TEMPLATES = {
         <div class="c5">{comments}</div><div class="c6"><ul>{menu}</ul></div></div>""",
     "a table in a form": """<form><table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}
         <tr><td>Imprint and contact</table></form>""",
+    "a layout table": """<table><tr><td>{advert}<tr><td>{advert}<td><h2>{title}</h2>{body}
+        <td><p>{advert}<tr><td>{advert}</table>""",
+    "comments inside the article": """<article><h1>{title}</h1>{body}
+        <section><article>{comments}</article></section></article><div>{advert}</div>""",
 }
 
 
@@ -87,6 +91,7 @@ def test_articles_are_found_by_the_wrapper_of_their_site(template):
         ('<script>s="</p>"</script><style>p{}</style><!-- <p>no</p> --><p title="a>b">yes', "yes"),
         ("<article><p><b>one<br><p>two<span hidden>no</span>!</article></div>end", "one\ntwo!"),
         ("<article><p>Press <button>here</button>on</p><table><tr><td>a<td>b", "Press on\na\nb"),
+        ("<main><h1>a</h1><section><p>bbbb</section><section><h2>c</h2></section>", "a\nbbbb\nc"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>cut off <a href=", "cut off"),
     ],
