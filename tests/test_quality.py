@@ -96,8 +96,9 @@ def test_every_line_is_either_accepted_or_quarantined_whole(spark, awkward_sourc
     lines = clean_sales(sources["crm_sales_details"])
     quarantine_lines(lines, sources, lake)
     accepted, rejected = lake.read(SILVER, ACCEPTED), lake.read(SILVER, QUARANTINE)
-    assert bag(accepted) + bag(rejected.drop("reasons")) == bag(lines)
-    assert not accepted.isEmpty() and rejected.where("reasons = ''").isEmpty()
+    assert bag(accepted.union(rejected).drop("reasons")) == bag(lines)
+    assert set(bag(accepted.select("reasons"))) == {("",)}
+    assert rejected.where("reasons = ''").isEmpty()
 
 
 def test_days_are_judged_by_their_weekday_and_a_dead_feed_stays_missing(spark):
