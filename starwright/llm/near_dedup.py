@@ -4,9 +4,9 @@ Documents with equal sets are merged first. Chosen-path trees then put the other
 candidates, and only those documents' texts are read again, to confirm links on their full sets. No
 pair of documents ever becomes a row: tasks report a spanning forest of what they confirmed.
 
-Confirming takes two passes, so that a huge group of near copies costs linear time. The first sends
-each candidate to one task, and joins most of every group. The second compares whatever a cell still
-holds outside its main component with all the rest.
+Confirming takes two passes, so that a huge group of near copies isn't compared pair by pair. The
+first sends each candidate to one task, and joins most of every group. The second compares whatever
+a cell still holds outside its main component with all the rest.
 """
 
 from __future__ import annotations
