@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions import any_of
 from starwright.functions.csv_text import has_content, header_line, split_cells
 from starwright.operators.joins import lookup
 from starwright.session import session_settings
@@ -143,11 +144,23 @@ class CsvFolder:
         options = {"header": True, "escape": '"', "multiLine": multi_line}
         return self._load(reader.format("csv").options(**options))
 
+    @cached_property
+    def _path_filters(self) -> dict[tuple[str, str], Column]:
+        """Per table, a filter on the file path, by which Spark skips the files of other tables."""
+
+        def has(part: str) -> Column:
+            path = F.col("_metadata.file_path")
+            escaped = self.spark._jvm.java.net.URI("file", None, part, None).getRawPath()
+            return path.contains(escaped) if part.endswith("/") else path.endswith(escaped)
+
+        spellings = self.files.groupBy("source_system", "table_name").agg(
+            F.collect_set(F.regexp_extract("file_path", self.pattern, 0))
+        )
+        return {(system, name): any_of(map(has, own)) for system, name, own in spellings.collect()}
+
     def _by_name(self, table: CsvTable, scan: DataFrame) -> DataFrame:
         """Turn cells by position into the table's columns, following each file's own header."""
-        # This filter depends on the path alone, so Spark skips the files of other tables.
-        system, name = (F.regexp_extract(_scanned_path(), self.pattern, part) for part in (1, 2))
-        lines = scan.where((system == table.system) & (F.lower(name) == table.name))
+        lines = scan.where(self._path_filters[table.system, table.name])
         if table.uniform:
             rows = lines.select(lines.columns[: len(table.columns)]).toDF(*table.columns)
         else:
