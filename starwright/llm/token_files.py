@@ -122,7 +122,7 @@ def write_token_files(documents: DataFrame, vocabulary: Vocabulary, folder: str)
             start += len(ids)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty()).dropna()
-    in_order = texts.orderBy("doc_id", F.octet_length("text"), "text")
+    in_order = texts.orderBy("doc_id", F.xxhash64("text"))
     map_batches(in_order, code_shard, _BLOCKS).write.options(**_CONTAINER).parquet(folder)
 
 
