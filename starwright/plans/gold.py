@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.numbers import total
 from starwright.operators.frames import stack
-from starwright.operators.joins import fan_out
+from starwright.operators.joins import fan_out, lookup
+from starwright.operators.skew import is_small
 from starwright.plans.generations import FACT, STAMP, stamp_fact, verify_star
 from starwright.plans.silver import build_entity, build_silver, load_silver, read_bronze
 from starwright.session import run_together
@@ -217,13 +218,24 @@ def gold_fact_sales(spark: SparkSession, source_dir: str, lake_dir: str | None =
     """Replace ``fact_sales`` and its dimensions; return it with the ids behind its surrogates.
 
     Surrogates change from load to load, so the ids are what lets a reader trace a fact row. They
-    come along from the stored dimensions in the fact's own joins, and aren't stored in it.
+    come from the stored dimensions, and aren't stored in the fact.
     """
     lake, silver = Lake(spark, lake_dir), build_silver(SourceTables(spark, source_dir))
-    dimensions = load_dimensions(silver, lake)
-    traced = materialize(build_fact(silver, dimensions, traced=True))
-    store_fact(lake, traced.drop(*(d.source_id for d in DIMENSIONS.values())), dimensions)
-    return traced
+    return _store_and_trace(lake, silver, load_dimensions(silver, lake))
+
+
+def _store_and_trace(lake: Lake, silver: Tables, dimensions: Tables) -> DataFrame:
+    """The multiplied fact is never shuffled again: its ids are broadcast to it, or come along."""
+    ids = [dimension.source_id for dimension in DIMENSIONS.values()]
+    if not all(map(is_small, dimensions.values())):
+        traced = materialize(build_fact(silver, dimensions, traced=True))
+        store_fact(lake, traced.drop(*ids), dimensions)
+        return traced
+    fact = traced = store_fact(lake, build_fact(silver, dimensions), dimensions)
+    for name, d in DIMENSIONS.items():
+        known = dimensions[name].select(F.col(d.surrogate).alias(d.fact_key), d.source_id)
+        traced = lookup(traced, known, d.fact_key)
+    return traced.select(*fact.columns, *ids)
 
 
 def _load_one(spark: SparkSession, source_dir: str, lake_dir: str | None, name: str) -> DataFrame:
