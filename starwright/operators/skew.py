@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,9 @@ PROBE_BYTES_PER_PARTITION = 64 * 1024
 # A hot key is cut into pieces of at most a quarter of an average partition.
 PIECES_PER_PARTITION = 4
 
+# Spark refuses to hash maps and variants, also inside arrays and structs.
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that the rows are computed from. Starts no job."""
@@ -79,7 +83,8 @@ class HotKeys:
         """
         if not self:
             return F.lit(0)
-        return F.pmod(F.hash(*rows.columns) % 2**30 + F.spark_partition_id(), self.piece_count())
+        values = (name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+        return F.pmod(F.hash(*values) % 2**30 + F.spark_partition_id(), self.piece_count())
 
     def every_salt(self) -> Column:
         """Generator: one row for each piece of the row's key."""

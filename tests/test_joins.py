@@ -135,3 +135,12 @@ def test_flag_missing_leaves_the_rows_unshuffled_if_few_keys_are_unknown(spark):
     flagged = flag_missing(session.range(50_000), {"id": session.range(3, 50_000)})
     assert "hashpartitioning" not in plan_of(flagged)
     assert bag(flagged.where("missing_id").select("id")) == Counter([(0,), (1,), (2,)])
+
+
+def test_rows_with_maps_and_variants_can_be_salted(shuffling):
+    rows, table = keyed(7, 300, range(50)), [(7, -7), (8, -8)]
+    extras = {"tags": F.struct(F.create_map("a", "a")), "json": F.parse_json(F.lit("1"))}
+    wide = frame(shuffling, "key int, a int", rows).withColumns(extras)
+    joined = lookup(wide, frame(shuffling, "key int, b int", table), "key").drop(*extras)
+    assert bag(joined) == Counter(left_join(rows, table))
+    assert largest_task_share(joined) < 0.5
