@@ -51,29 +51,26 @@ def plan_mixture(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     Null is a source of its own, every document counts at least one token, and rows that share
     source and id (null too) are one document. A budget beyond ``max_epochs`` is an error.
     """
-    sized = materialize(_sizes(documents, recipe))
-    sources = _with_quotas(sized, recipe)
-    draw = F.xxhash64("doc_id", F.lit(recipe.seed))
-    placed = lookup(sized, sources, "key").withColumn("block", F.pmod(draw, F.col("blocks")))
-    offset = _tokens_before(["key", "block"], draw, "doc_id")
-    members = placed.withColumn("offset", offset)
-    start = F.col("block_start") + F.col("offset")
-    return (
-        members.join(_block_schedule(placed, recipe.seed), ["key", "block"])
-        .where(start + F.col("n_tokens") / 2 <= F.col("quota"))
-        .withColumn("position", start / F.col("quota"))
-        .select("doc_id", "source", "n_tokens", "epoch", "block", "position", "weight", "exponent")
+    return _readings(documents, recipe).select(
+        "doc_id", "source", "n_tokens", "epoch", "block", "position", "weight", "exponent"
     )
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The documents with all their columns, each as often as ``plan_mixture`` reads it."""
-    readings = plan_mixture(documents, recipe).groupBy("doc_id", "source").count()
-    name = F.struct("doc_id", "source").alias("name")
-    rows = documents.select(name, F.struct("*").alias("document"))
+    """The documents with all their columns, each as often as ``plan_mixture`` reads it.
+
+    A document can tell from its id whether it comes before the last reading of its source. So the
+    texts meet one row per source, and are shuffled only if those are too many to broadcast.
+    """
+    seed = recipe.seed
+    place = F.struct("epoch", _turn(seed), "block", _draw(seed), "doc_id")
+    ends = _readings(documents, recipe).groupBy("key", "blocks").agg(F.max(place).alias("last"))
+    rows = documents.select(_source_key(), "doc_id", F.struct("*").alias("document"))
+    times = F.col("epoch") + (place <= F.col("last")).cast("int")
     return (
-        rows.join(readings.select(name, "count"), "name")
-        .select("document", F.explode(F.sequence(F.lit(1), "count")))
+        lookup(rows, materialize(ends), "key")
+        .withColumns({"epoch": F.col("last.epoch"), "block": _block(seed)})
+        .select("document", F.explode(F.array_repeat(F.lit(True), times)))
         .select("document.*")
     )
 
@@ -110,15 +107,47 @@ def _mass(sizes: Mapping[int, int], exponent: float) -> float:
     return math.fsum(n * tokens**exponent for tokens, n in sizes.items())
 
 
+def _source_key() -> Column:
+    """A name for the source that is never null."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit("")).alias("key")
+
+
+def _draw(seed: int) -> Column:
+    """What decides a document's block, and its place in there."""
+    return F.xxhash64("doc_id", F.lit(seed)).alias("draw")
+
+
+def _block(seed: int) -> Column:
+    return F.pmod(_draw(seed), F.col("blocks"))
+
+
+def _turn(seed: int) -> Column:
+    """What orders the blocks of a source within an epoch."""
+    return F.xxhash64("key", "epoch", "block", F.lit(seed)).alias("turn")
+
+
+def _readings(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    sized = materialize(_sizes(documents, recipe))
+    sources = _with_quotas(sized, recipe)
+    placed = lookup(sized, sources, "key").withColumn("block", _block(recipe.seed))
+    offset = _tokens_before(["key", "block"], _draw(recipe.seed), "doc_id")
+    start = F.col("block_start") + F.col("offset")
+    return (
+        placed.withColumn("offset", offset)
+        .join(_block_schedule(placed, recipe.seed), ["key", "block"])
+        .where(start + F.col("n_tokens") / 2 <= F.col("quota"))
+        .withColumn("position", start / F.col("quota"))
+    )
+
+
 def _sizes(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each document's tokens, and a ``key`` for its source that is never null."""
+    """Each document's tokens, and the ``key`` of its source."""
     words = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+"))
     tokens = F.col(recipe.token_column) if recipe.token_column else words + 1
-    key = F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
     return (
         documents.groupBy("doc_id", "source")
         .agg(F.sum(F.greatest(tokens, F.lit(1))).alias("n_tokens"))
-        .withColumn("key", key)
+        .select("*", _source_key())
     )
 
 
@@ -139,8 +168,8 @@ def _block_schedule(placed: DataFrame, seed: int) -> DataFrame:
     """Per source, the blocks of each epoch that start within the quota, and where they start."""
     blocks = placed.groupBy("key", "block", "tokens", "quota")
     epochs = F.sequence(F.lit(0), F.floor(F.col("quota") / F.col("tokens")).cast("int"))
-    turn = F.xxhash64("key", "epoch", "block", F.lit(seed))
-    start = F.col("epoch") * F.col("tokens") + _tokens_before(["key", "epoch"], turn, "block")
+    earlier = _tokens_before(["key", "epoch"], _turn(seed), "block")
+    start = F.col("epoch") * F.col("tokens") + earlier
     return (
         blocks.agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("epoch", F.explode(epochs))

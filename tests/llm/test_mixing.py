@@ -77,15 +77,23 @@ def test_plan_depends_on_the_seed_but_not_on_the_layout(spark, shuffling):
     assert plan != bag(plan_mixture(frame(spark, SCHEMA, ROWS), Recipe(seed=1)))
 
 
-def test_mixed_documents_follow_the_plan_with_all_their_columns(spark):
+def test_mixed_documents_follow_the_plan_with_all_their_columns(either_plan):
     odd = [(None, "no id", None), (2000, None, ""), (2001, "long " * 100_000, "web")]
-    rows = with_clashes(frame(spark, SCHEMA, [*ROWS, *odd, ROWS[-1]]))
+    rows = with_clashes(frame(either_plan, SCHEMA, [*ROWS, *odd, ROWS[-1]]))
     mixed, readings = mix_sources(rows), bag(plan_mixture(rows).select("doc_id"))
     readings[ROWS[-1][:1]] *= 2
     assert mixed.columns == rows.columns and bag(mixed.select("doc_id")) == readings
     assert readings[None,] > 1
 
 
+@pytest.mark.parametrize("budget", [12, 25_000])
+def test_texts_are_mixed_where_they_lie(spark, budget):
+    rows, recipe = frame(spark, SCHEMA, ROWS), Recipe(budget, seed=7)
+    mixed = mix_sources(rows, recipe)
+    assert bag(mixed.select("doc_id")) == bag(plan_mixture(rows, recipe).select("doc_id"))
+    assert "hashpartitioning" not in plan_of(mixed)
+
+
 def test_empty_table(spark):
     assert mix_sources(frame(spark, SCHEMA, []), Recipe(budget_tokens=10)).isEmpty()
 
