@@ -1,7 +1,8 @@
 """Choose, among the slots of a wrapper that a page fills, those that hold its article.
 
 Slots are weighed by what they hold on the host's average page, so a short article is found where
-the long ones are. Text that is the same on most of the host's pages belongs to the template.
+the long ones are. Text that is the same on most of the host's pages belongs to the template, unless
+it heads a part of the article.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ _HEADLINE = "h1"
 # Running text. An article is never narrowed down to one of these.
 _PROSE = HEADINGS | {TEXT.tag, GROUP.tag, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
+# Elements that name what follows them.
+_CAPTIONS = HEADINGS | {"caption", "dt", "th"}
+
 _MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 0.8
 
@@ -40,8 +44,21 @@ def main_text(html: str, wrapper: Wrapper | None = None) -> str:
     # If most of the marked article is constant, the host's pages are copies of one another.
     if marked and _weight(article) < _weight(marked) / 2:
         article = _article(content)
-    numbers = sorted(number for slot in _slots(article) for number in slot.blocks)
-    return "\n".join(blocks[number].text for number in numbers)
+    numbers = _with_captions(_block_numbers(article), _block_numbers(*_find(content, *_CAPTIONS)))
+    return "\n".join(blocks[number].text for number in sorted(numbers))
+
+
+def _block_numbers(*terms: Term) -> set[int]:
+    return {number for term in terms for slot in _slots(term) for number in slot.blocks}
+
+
+def _with_captions(article: set[int], captions: set[int]) -> set[int]:
+    """Add the runs of captions that lie after the article's start and lead up to a block of it."""
+    start, kept = min(article, default=0), set(article)
+    for number in sorted(captions, reverse=True):
+        if number > start and number + 1 in kept:
+            kept.add(number)
+    return kept
 
 
 def _slots(term: Term) -> list[Slot]:

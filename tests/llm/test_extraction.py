@@ -106,6 +106,18 @@ def test_a_site_of_copies_keeps_its_article():
     assert main_text(page.format(0), wrapper) == "Title\nThe one and only article"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_captions_that_all_articles_share_stay_with_what_they_head(box):
+    template = f"""<h2>Daily</h2><{box}><h1>{{0}}</h1><h2>Method</h2><p>{{1}}</p>
+        <table><tr><th>Item<th>Amount<tr><td>{{2}}<td>{{3}}</table>
+        <h3>Opinions</h3><div class="comments"><p>{{4}}</div></{box}>"""
+    texts = [[" ".join(prose(10 * page + part, 9)) for part in range(5)] for page in range(8)]
+    pages = [template.format(*parts) for parts in texts]
+    title, method, item, amount, _ = texts[0]
+    article = [title, "Method", method, "Item", "Amount", item, amount]
+    assert main_text(pages[0], wrapper_of(*pages)).splitlines() == article
+
+
 SOUP = "<p> </p> <div> </div> <li> <ul> </ul> <h1> <article> <td> <br> <!-- <nav> one two &".split()
 
 
