@@ -4,19 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
+Result = TypeVar("Result")
 
 # Text that a task works on at once. Its working arrays are some tens of times as large.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+# What Spark passes to Python at once. Several copies of it lie outside the executor's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep batches small unless the session has a size of its own."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -26,8 +38,15 @@ def text_or_empty(name: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: then_release_memory(work(batches)), schema)
+
+
+def then_release_memory(results: Iterable[Result]) -> Iterator[Result]:
+    """Pass on a task's results, and then free what allocators would hold in the idle worker."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
@@ -71,10 +90,12 @@ def _whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[list[pa.Rec
         yield unfinished
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows in batches of about ``SLICE_BYTES``; a longer text is never cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Batches:
+    """The same rows in batches of about ``size`` bytes at most; a longer text is never cut."""
     for batch in batches:
-        for start, end in runs_of_size(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES):
+        for start, end in runs_of_size(pc.binary_length(batch[column]).to_numpy(), size):
             yield batch[start:end]
 
 

@@ -41,6 +41,9 @@ from starwright.llm.tokenizing import ID_TYPE, Vocabulary
 _MAGIC = b"SWT1"
 _HEADER, _TRAILER = struct.Struct("<4sIIII"), struct.Struct("<I")
 
+# The model starts afresh in each block, so smaller ones compress worse and take longer.
+_BLOCK_TEXT_BYTES = 4 << 20
+
 _BLOCKS = "shard int, start_in_shard bigint, n_tokens bigint, first_doc_id bigint, block binary"
 
 # Blocks are large and incompressible, and small row groups let several tasks share a file.
@@ -107,7 +110,7 @@ def write_token_files(documents: DataFrame, vocabulary: Vocabulary, folder: str)
 
     def code_shard(batches: Batches) -> Batches:
         shard, start = TaskContext.get().partitionId(), 0
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, size=_BLOCK_TEXT_BYTES):
             ids, offsets = vocabulary.encode(rows["text"])
             block = Block(rows["doc_id"].to_numpy(), np.diff(offsets), ids)
             yield pa.record_batch(

@@ -6,6 +6,7 @@ see each labelled text through a lexicon that was learned without it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,10 +20,16 @@ from pyspark.sql import functions as F
 
 from starwright.llm.lexicon import Lexicon, learn_lexicons
 from starwright.llm.selection import lottery_number
-from starwright.llm.tasks import Batches, map_batches, text_or_empty, text_slices
+from starwright.llm.tasks import (
+    Batches,
+    map_batches,
+    prepare_workers,
+    text_or_empty,
+    text_slices,
+    then_release_memory,
+)
 from starwright.llm.toxicity_features import FEATURES, dense_features
 from starwright.sources.scratch import materialize
-from starwright.sources.shipping import ship_library
 
 _FOLDS = 5
 
@@ -121,12 +128,12 @@ def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     document = F.struct("*").alias("document")
     if model.trees is None:
         return documents.select(document, F.lit(model.toxic_share).alias("score"))
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     lexicon = model.lexicon
 
     @F.arrow_udf("array<double>")
-    def describe(texts: pa.Array) -> pa.Array:
-        return _feature_lists(texts, lexicon)
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release_memory(_feature_lists(texts, lexicon) for texts in batches)
 
     rows = documents.select(document, array_to_vector(describe(text_or_empty())).alias("features"))
     calibrated = model.calibration.transform(_with_estimate(rows, model.trees))
