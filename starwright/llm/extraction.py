@@ -1,4 +1,8 @@
-"""Learn one wrapper per host from all of its pages, and extract the pages' main texts with them."""
+"""Learn the wrappers of each host from all of its pages, and extract the main texts with them.
+
+A host has one wrapper, unless that would grow too large. Then it is split: its pages are learned
+again in groups that share a template, and each page is extracted by the wrapper of its own group.
+"""
 
 from __future__ import annotations
 
@@ -12,83 +16,172 @@ from pyspark.sql import functions as F
 from starwright.llm.main_text import main_text
 from starwright.llm.markup import parse_page
 from starwright.llm.tasks import Batches, map_batches, text_or_empty, text_slices
+from starwright.llm.templates import Signatures
 from starwright.llm.url_filter import host_of
 from starwright.llm.wrappers import Wrapper
 from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize
 
-# A wrapper stops learning when it has grown this large, as it does if pages share no template.
+# A host is split if one wrapper for all of its pages would be larger than this.
 MAX_TERMS = 1000
 
-_HOSTS_IN_MEMORY = 2000
+# With fewer pages, a template's constant text can't be told, and a broader template stands in.
+_MIN_GROUP_PAGES = 4
+
+# A template's pages are dealt into groups of once to twice this size, as varied articles would
+# make one wrapper, and the time to align a page with it, grow with their number.
+_GROUP_PAGES = 50
+
+# A task passes its wrappers on when it has so many, or has put so much text into unbounded ones.
+_GROUPS_IN_MEMORY, _CHARS_IN_MEMORY = 2000, 8 << 20
+
 _SALTS = 256
-_WRAPPERS = "host string, wrapper string"
+_WRAPPERS = "key string, wrapper string"
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper``, as JSON, for each host of the pages (``url``, ``html``).
+    """``host``, ``key`` and ``wrapper``, as JSON, for each group of the pages (``url``, ``html``).
 
-    Every task aligns its own pages, host by host. Only the resulting wrappers are shuffled, and are
-    merged in two steps, so that those of a huge host don't all meet in one task.
+    The key is the host, or ``host/signature/number`` if the host is split. No page is left out.
     """
-    hosted = _hosted(pages).where((F.col("host") != "") & (F.col("html") != ""))
-    wrappers = map_batches(hosted, _merging("html", _page_wrapper), _WRAPPERS)
-    for salts in (_SALTS, 1):
-        dealt = wrappers.repartition("host", F.pmod(F.xxhash64("wrapper"), salts))
-        in_order = dealt.sortWithinPartitions("host", "wrapper")
-        wrappers = map_batches(in_order, _merging("wrapper", Wrapper.from_json), _WRAPPERS)
-    return materialize(wrappers)
+    hosted = _hosted(pages, "url").where((F.col("host") != "") & (F.col("html") != ""))
+    wrappers = _learned(hosted.select(F.col("host").alias("key"), "html"), MAX_TERMS)
+    oversized = wrappers.where(F.col("wrapper").isNull())
+    if oversized.isEmpty():
+        return wrappers
+    signed = materialize(_with_templates(_with_split(hosted, oversized).where("split")))
+    uses = signed.select(F.explode("templates").alias("template"))
+    is_common = (F.col("count") >= _MIN_GROUP_PAGES) | F.col("template").endswith("/")
+    groups = F.greatest(F.floor(F.col("count") / _GROUP_PAGES), F.lit(1)).alias("groups")
+    templates = uses.groupBy("template").count().where(is_common).select("template", groups)
+    grouped = _with_keys(signed, templates).select(F.explode("keys").alias("key"), "html")
+    return materialize(wrappers.where(F.col("wrapper").isNotNull()).union(_learned(grouped)))
 
 
 def extract_texts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and article ``text`` of each page (``page_id``, ``url``, ``html``).
 
-    Each page is aligned with its host's wrapper, which takes in whatever it doesn't cover yet. So
+    Each page is aligned with its group's wrapper, which takes in whatever it doesn't cover yet. So
     a page is judged on its own if its URL is null or has no host, or the host has no wrapper. The
     text is empty if the html is null, or holds nothing but furniture.
     """
 
     def extract(batches: Batches) -> Batches:
-        parsed = lru_cache(_HOSTS_IN_MEMORY)(Wrapper.from_json)
         for rows in text_slices(batches, "html"):
+            parsed = lru_cache(_GROUPS_IN_MEMORY)(Wrapper.from_json)
             pairs = zip(rows["html"].to_pylist(), rows["wrapper"].to_pylist(), strict=True)
             texts = pa.array(main_text(html, stored and parsed(stored)) for html, stored in pairs)
             yield rows.select(["page_id", "url"]).append_column("text", texts)
 
     hosted = _hosted(pages, F.col("page_id").cast("bigint"), "url")
+    keyed = _with_own_key(hosted, wrappers).select("page_id", "url", "html", "key")
     schema = "page_id bigint, url string, text string"
-    return map_batches(lookup(hosted, wrappers.select("host", "wrapper"), "host"), extract, schema)
+    return map_batches(lookup(keyed, wrappers.select("key", "wrapper"), "key"), extract, schema)
 
 
 def _hosted(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return pages.select(*columns, host_of("url").alias("host"), text_or_empty("html"))
 
 
+def _with_own_key(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the ``key`` of each page's wrapper: on a split host, that of its narrowest template."""
+    split = wrappers.where(F.col("key") != F.col("host"))
+    if split.isEmpty():
+        return hosted.withColumn("key", F.col("host"))
+    number = F.substring_index("key", "/", -1).cast("bigint")
+    by_template = split.groupBy(F.substring_index("key", "/", 2).alias("template"))
+    templates = by_template.agg((F.max(number) + 1).alias("groups"))
+    marked = _with_split(hosted, split)
+    grouped = _with_keys(_with_templates(marked.where("split")), templates)
+    whole = marked.where("split IS NULL").select(*hosted.columns, F.col("host").alias("key"))
+    return whole.union(grouped.select(*hosted.columns, F.get("keys", 0)))
+
+
+def _with_split(hosted: DataFrame, split: DataFrame) -> DataFrame:
+    hosts = split.select("host", F.lit(True).alias("split")).distinct()
+    return lookup(hosted, materialize(hosts), "host")
+
+
+def _with_templates(hosted: DataFrame) -> DataFrame:
+    """Add each page's ``templates``, as ``host/signature``, from the narrowest to the broadest."""
+
+    def sign(batches: Batches) -> Batches:
+        for rows in text_slices(batches, "html"):
+            pairs = zip(rows["host"].to_pylist(), rows["html"].to_pylist(), strict=True)
+            templates = [
+                [f"{host}/{signature}" for signature in Signatures.of_page(parse_page(html)[0])]
+                for host, html in pairs
+            ]
+            yield rows.append_column("templates", pa.array(templates))
+
+    schema = hosted.withColumn("templates", F.lit(None).cast("array<string>")).schema
+    return map_batches(hosted, sign, schema.simpleString())
+
+
+def _with_keys(signed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the ``keys`` of a page's groups: one for each of its templates that has ``groups``."""
+    known, ticket = materialize(templates), F.xxhash64("url", "html")
+    rows = signed.withColumn("keys", F.array().cast("array<string>"))
+    key = F.concat("template", F.lit("/"), F.pmod(ticket, F.col("groups")).cast("string"))
+    for level in range(len(Signatures._fields)):
+        rows = lookup(rows.withColumn("template", F.col("templates")[level]), known, "template")
+        rows = rows.withColumn("keys", F.array_append("keys", key)).drop("template", "groups")
+    return rows.withColumn("keys", F.array_compact("keys"))
+
+
+def _learned(keyed: DataFrame, max_terms: int | None = None) -> DataFrame:
+    """The wrapper of the pages of each ``key``, or null if it would exceed ``max_terms``.
+
+    Every task aligns its own pages, key by key. Only the resulting wrappers are shuffled, and are
+    merged in two steps, so that those of a huge host don't all meet in one task.
+    """
+    wrappers = map_batches(keyed, _merging("html", _page_wrapper, max_terms), _WRAPPERS)
+    merge = _merging("wrapper", Wrapper.from_json, max_terms)
+    for salts in (_SALTS, 1):
+        dealt = wrappers.repartition("key", F.pmod(F.xxhash64("wrapper"), salts))
+        wrappers = map_batches(dealt.sortWithinPartitions("key", "wrapper"), merge, _WRAPPERS)
+    host, wrapper = F.substring_index("key", "/", 1), F.nullif("wrapper", F.lit(""))
+    return materialize(wrappers.select(host.alias("host"), "key", wrapper.alias("wrapper")))
+
+
 def _page_wrapper(html: str) -> Wrapper:
     return Wrapper.of_page(parse_page(html)[0])
 
 
-def _merging(column: str, to_wrapper: Callable[[str], Wrapper]) -> Callable[[Batches], Batches]:
-    """A task that merges the wrappers of each host. If its rows are sorted, each host gets one."""
+def _merging(
+    column: str, to_wrapper: Callable[[str], Wrapper], max_terms: int | None
+) -> Callable[[Batches], Batches]:
+    """A task that merges the wrappers of each key. If its rows are sorted, each key gets one.
+
+    The empty text stands for a wrapper beyond ``max_terms``, and for all that it is merged with.
+    """
 
     def merge(batches: Batches) -> Batches:
-        learned: dict[str, Wrapper] = {}
+        learned: dict[str, Wrapper | None] = {}
+        chars = 0
         for rows in text_slices(batches, column):
-            hosts, sources = rows["host"].to_pylist(), rows[column].to_pylist()
-            for host, source in zip(hosts, sources, strict=True):
-                if host not in learned and len(learned) == _HOSTS_IN_MEMORY:
+            keys, sources = rows["key"].to_pylist(), rows[column].to_pylist()
+            for key, source in zip(keys, sources, strict=True):
+                is_full = len(learned) == _GROUPS_IN_MEMORY or chars > _CHARS_IN_MEMORY
+                if is_full and key not in learned:
                     yield from _flushed(learned)
+                    chars = 0
+                if not source or (key in learned and learned[key] is None):
+                    learned[key] = None
+                    continue
                 wrapper = to_wrapper(source)
-                merged = learned[host].merged(wrapper) if host in learned else wrapper
-                if sum(1 for _ in merged.root.walk()) <= MAX_TERMS:
-                    learned[host] = merged
+                learned[key] = learned[key].merged(wrapper) if key in learned else wrapper
+                if max_terms is None:
+                    chars += len(source)
+                elif sum(1 for _ in learned[key].root.walk()) > max_terms:
+                    learned[key] = None
         yield from _flushed(learned)
 
     return merge
 
 
-def _flushed(learned: dict[str, Wrapper]) -> Batches:
+def _flushed(learned: dict[str, Wrapper | None]) -> Batches:
     if learned:
-        stored = [wrapper.to_json() for wrapper in learned.values()]
-        yield pa.record_batch({"host": list(learned), "wrapper": stored})
+        stored = [wrapper.to_json() if wrapper else "" for wrapper in learned.values()]
+        yield pa.record_batch({"key": list(learned), "wrapper": stored})
         learned.clear()

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starwright.llm.extraction import extract_texts, learn_wrappers
+from starwright.llm.extraction import MAX_TERMS, extract_texts, learn_wrappers
 from starwright.llm.main_text import main_text
 from starwright.llm.markup import parse_page
 from starwright.llm.queries import page_texts
@@ -148,6 +148,42 @@ def test_hosts_are_learned_apart_and_odd_rows_survive(either_plan):
     assert sorted(map(tuple, found), key=repr) == sorted(wanted, key=repr)
 
 
+def class_name(number: int) -> str:
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def boxed_page(seed: int, template: int, boxes: range) -> tuple[str, str]:
+    """A page and its article, which has a box of its own class for each paragraph."""
+    title, texts = f"Title {seed}", [f"Paragraph {box} of article {seed}" for box in boxes]
+    body = "".join(map('<div class="{}"><p>{}</div>'.format, map(class_name, boxes), texts))
+    article = f"<article><h1>{title}</h1>{body}<div>Tell {template} friends!</div></article>"
+    return f'<div class="{class_name(template)}">{article}</div>', "\n".join([title, *texts])
+
+
+LARGE_SITES = {
+    "templates": [boxed_page(n, n % 30, range(15)) for n in range(150)],
+    "layouts": [boxed_page(n, 0, range(4 * n, 4 * n + 4)) for n in range(120)],
+    "templates-and-layouts": [boxed_page(n, n % 9, range(8 * n, 8 * n + 8)) for n in range(54)],
+    "long-pages": [boxed_page(n, 0, range(400)) for n in range(5)],
+}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_hosts_too_large_for_one_wrapper_lose_their_notices(either_plan, partitions):
+    for site in LARGE_SITES.values():
+        assert len(list(wrapper_of(*(html for html, _ in site)).root.walk())) > MAX_TERMS
+    sites = {**LARGE_SITES, "small": [boxed_page(n, 0, range(3)) for n in range(5)]}
+    listed = [(name, *page) for name, site in sites.items() for page in site]
+    rows = [(n, f"https://{name}.example/{n}", html) for n, (name, html, _) in enumerate(listed)]
+    rows.append((len(rows), "https://layouts.example", None))
+    pages = with_clashes(frame(either_plan, PAGES, rows)).repartition(partitions)
+    wrappers = learn_wrappers(pages)
+    found = sorted(extract_texts(pages, wrappers).collect())
+    assert [row.text for row in found] == [*(article for _, _, article in listed), ""]
+    broadest = wrappers.where("key = host OR contains(key, '//')").collect()
+    assert sum(Wrapper.from_json(row.wrapper).pages for row in broadest) == len(listed)
+
+
 def test_empty_table(spark):
     pages = frame(spark, PAGES, [])
     assert extract_texts(pages, learn_wrappers(pages)).isEmpty()
