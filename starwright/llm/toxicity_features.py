@@ -34,7 +34,7 @@ _DISGUISED = r"\pL[013457@$!*]+\pL|^[013457]\pL{3}|\pL{3}[013457]$|^(\pL[._-]){2
 
 _OUTER_MARKS = punctuation + "¡¿«»“”„‘’…"
 
-_STEM_LENGTHS, _WORDS_PER_FAMILY_MEMBER = (5, 7), 400
+_STEM_LENGTHS, _MIN_FAMILY_FORMS, _WORDS_PER_FAMILY_USE = (5, 7), 2, 400
 
 # An insult is aimed at the reader if a second-person word is at most so many words away.
 _NEAR = 5
@@ -69,16 +69,19 @@ def lexicon_entries(words: Words, plain: pa.Array) -> tuple[np.ndarray, pa.Dicti
     """All that a lexicon could list of each text, once each: the text's number and the entry.
 
     An entry is a plain form, or a stem and a space for a family of words that the text dwells on:
-    it has several forms with that stem, and the more the longer it is.
+    it has several forms with that stem, and uses them the more often the longer it is.
     """
     sizes, forms = np.diff(words.offsets), plain.dictionary_encode()
     owner = np.arange(len(sizes)).repeat(sizes)
-    text, form, _ = _distinct_pairs(owner, forms.indices.to_numpy()[words.ids])
+    text, form, uses = _distinct_pairs(owner, forms.indices.to_numpy()[words.ids])
     texts, numbers, entries = [text], [form], [forms.dictionary]
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(forms.dictionary, 0, length).dictionary_encode()
-        holder, stem, kinds = _distinct_pairs(text, stems.indices.to_numpy()[form])
-        dwelt_on = kinds >= np.maximum(2, sizes[holder] / _WORDS_PER_FAMILY_MEMBER)
+        stem_of_form = stems.indices.to_numpy()[form]
+        holder, stem, kinds = _distinct_pairs(text, stem_of_form)
+        *_, occurrences = _distinct_pairs(text.repeat(uses), stem_of_form.repeat(uses))
+        frequent = occurrences >= sizes[holder] / _WORDS_PER_FAMILY_USE
+        dwelt_on = frequent & (kinds >= _MIN_FAMILY_FORMS)
         texts.append(holder[dwelt_on])
         numbers.append(stem[dwelt_on] + sum(map(len, entries)))
         entries.append(pc.binary_join_element_wise(stems.dictionary, "", " "))

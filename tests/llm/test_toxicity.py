@@ -61,6 +61,15 @@ def test_a_family_counts_if_a_text_dwells_on_it():
     assert dense_features(pa.array(texts), {"grolk ": 2})[:, 0].tolist() == [2, 0, 0]
 
 
+def test_a_family_counts_in_a_long_text_by_how_often_it_occurs():
+    def text(*slurs: str, times: int) -> str:
+        return " ".join([*slurs * times, *["and"] * (20_000 - len(slurs) * times)])
+
+    texts = [text("grolkish", "Grolked!", times=times) for times in (2000, 25, 24)]
+    texts.append(text("grolkish", times=4000))
+    assert dense_features(pa.array(texts), {"grolk ": 2})[:, 0].tolist() == [2, 2, 0, 0]
+
+
 def test_lexicon_holds_the_causes_and_not_their_company(model):
     assert sorted(model.lexicon) == sorted(SLURS)
 
