@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.selection import lottery_number
@@ -98,12 +98,13 @@ class LanguageModel:
 
 
 def learn_languages(
-    documents: DataFrame, order: int = 4, sample_size: int = 5000, max_grams: int = 500_000
+    documents: DataFrame, order: int = 4, sample_size: int = 5000, max_grams: int | None = None
 ) -> LanguageModel:
     """Learn from documents (``doc_id``, ``text``, ``lang``); a null text or language is skipped.
 
     About ``sample_size`` whole documents per language are counted, picked by a hash of their ids.
-    The ``max_grams`` most frequent grams stay, which bounds the model at 32 bytes for each.
+    All their grams stay, at up to 32 bytes each. If ``max_grams`` is given, the languages share it
+    evenly, though each keeps all its grams of order 0 however small the budget is.
     """
     if not 1 <= order <= 6:
         raise ValueError("order must be from 1 to 6")
@@ -124,10 +125,9 @@ def learn_languages(
         windows.select("lang", F.explode(F.array(*suffixes)).alias("gram"), "n")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        # A suffix is at least as frequent as its gram and sorts before it, so it is never cut off.
-        .orderBy(F.desc("n"), "gram", "lang")
-        .limit(max_grams)
     )
+    if max_grams is not None:
+        counts = _pruned(materialize(counts), max_grams)
     trees = {
         language: ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy())
         for language, own in counts.toArrow().sort_by("gram").to_pandas().groupby("lang")
@@ -170,6 +170,16 @@ def _sample_per_language(documents: DataFrame, size: int) -> DataFrame:
     return drawn.select(F.col("lang").cast("string"), text_or_empty())
 
 
+def _pruned(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The grams of order 0, and then each language's next most frequent one in turn."""
+    is_single = F.col("gram") < 256**2
+    singles = counts.where(is_single)
+    # A suffix is at least as frequent as its gram and sorts before it, so it is never cut off.
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    longer = counts.where(~is_single).withColumn("turn", turn).orderBy("turn", "lang")
+    return singles.union(longer.limit(max(max_grams - singles.count(), 0)).drop("turn"))
+
+
 def _byte_windows(texts: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Every byte of the lower-cased texts with the ``order`` before it, in pieces of bounded size.
 

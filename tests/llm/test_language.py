@@ -75,6 +75,24 @@ def test_pruned_trees_are_still_probability_distributions(spark):
         assert 0.99 < np.exp2(-tree.code_lengths(windows, 3)).sum() <= 1
 
 
+def test_a_small_language_keeps_its_share_of_a_budget_and_all_its_bytes(spark):
+    lessons = frame(spark, SCHEMA, [(1, LESSONS[0][1] * 50, "en"), (2, "über nacht", "de")])
+    for budget, longer in ((1, 0), (45, 10)):
+        trees = learn_languages(lessons, max_grams=budget).trees
+        sizes = {name: len(tree.grams) for name, tree in trees.items()}
+        assert sizes == {"de": 11 + longer, "en": 14 + longer}
+
+
+def test_every_gram_stays_without_a_budget(spark):
+    # Random letters, made up for the test, stand for a language with very many grams.
+    noise = np.random.default_rng(0).integers(97, 123, 400_000, np.uint8).tobytes().decode()
+    small = (2, "über nacht", "de")
+    trees = learn_languages(frame(spark, SCHEMA, [(1, noise * 2, "xx"), small])).trees
+    alone = learn_languages(frame(spark, SCHEMA, [small])).trees
+    assert len(trees["xx"].grams) > 600_000
+    assert trees["de"].grams.tolist() == alone["de"].grams.tolist()
+
+
 def test_odd_texts(spark, model):
     very_long = "the cat " * 20 + "die katze schlief über nacht " * 200_000
     rows = [*enumerate([*ODD_TEXTS, "THE OTHER CAT", very_long]), (None, "the"), (None, "the")]
