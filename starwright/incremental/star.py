@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.defaults import CUT_OFF, SECOND_CUT_OFF
-from starwright.functions.dates import month_number
+from starwright.functions.dates import month_number, number_date
 from starwright.incremental.customers import RECORD, as_records, with_attributes
 from starwright.incremental.deliveries import Load, LoadLog
 from starwright.incremental.keys import next_key
 from starwright.incremental.sales import LINE_KEY, STATE, line_states, with_details
 from starwright.operators.frames import stack
 from starwright.operators.joins import lookup
-from starwright.operators.skew import KeyProbe
+from starwright.operators.sieve import flag_candidates
+from starwright.operators.sizing import sized_tasks
+from starwright.operators.skew import KeyProbe, is_small
 from starwright.operators.winners import greatest_per_key
 from starwright.plans import catalog
 from starwright.plans.catalog import DIMENSIONS, LINE_CUSTOMER, LOAD_DATE, with_load_date
@@ -87,7 +89,8 @@ class CurrentStar:
         """The numbers of the finished loads, and then of each further one as it is carried out."""
         yield from range(1, self._log.last() + 1)
         for load in self._log.pending((sources[table] for table in _STAMPED), cut_offs):
-            self._log.carry_out(load, partial(self._apply, sources))
+            with sized_tasks(sources["crm_sales_details"]):
+                self._log.carry_out(load, partial(self._apply, sources))
             yield load.number
 
     def _present(self, name: str, version: int | None = None) -> DataFrame:
@@ -106,7 +109,10 @@ class CurrentStar:
         states = _line_news(new)
         if load.number > 1:
             states = stack([states, self._stored_states(None if redelivered else new)])
-        self._tables[FACT].merge(self._fact_rows(states).withColumn(LOAD_ID, F.lit(load.number)))
+        rows = self._fact_rows(states)
+        columns = *ROW_KEYS[FACT], F.lit(load.number).alias(LOAD_ID)
+        rows = rows.select(*columns, *rows.drop(*ROW_KEYS[FACT]).columns)
+        self._tables[FACT].merge(rows, ready=True)
         return {"whole": whole, "versions": {n: t.version() for n, t in self._tables.items()}}
 
     def _new_key(self, name: str) -> Column:
@@ -148,20 +154,37 @@ class CurrentStar:
             customers = then_and_now.groupBy("customer_id").count().where("count = 1")
             touched = {"order_num": orders, "customer_id": customers}
             touched = run_together(self.lake.spark, lambda key: materialize(touched[key]), touched)
+            if not all(map(is_small, touched.values())):
+                for key, values in touched.items():
+                    lines = flag_candidates(lines, values.select(key), f"maybe_{key}")
+                lines = lines.where("maybe_order_num OR maybe_customer_id")
             probe = KeyProbe(lines, *touched)
             for key, values in touched.items():
                 flagged = values.select(key, F.lit(True).alias(f"by_{key}"))
                 lines = lookup(lines, flagged, key, probe)
-            lines = lines.where("by_order_num OR by_customer_id")
+            lines = materialize(lines.where("by_order_num OR by_customer_id"))
         return lines.select(*LINE_KEY, STATE, _REMOVED_AT)
 
     def _fact_rows(self, states: DataFrame) -> DataFrame:
+        """One row per line. Only raw states are shuffled; the details follow from them afterwards.
+
+        The join to the orders comes last and leaves the states of a line together, so choosing
+        among them takes no shuffle of its own unless an order is hot.
+        """
         keys = {name: d.keys_of(self._present(name)) for name, d in DIMENSIONS.items()}
         assigned = (F.col(name)["id"].alias(name) for name in _BRIDGES)
         orders = self._orders.read().select("order_num", *assigned, "cancelled_at")
-        lines = materialize(with_details(_greatest_values(LINE_KEY, states)))
+        named = states.withColumn("customer_id", F.col(STATE)["sls_cust_id"])
+        keyed = catalog.with_line_keys(named, keys, catalog.with_order_keys(orders, keys))
+        latest = keyed.withColumn("latest", F.struct(STATE, "customer_key"))
+        latest = latest.drop(STATE, "customer_id", "customer_key")
+        lines = _greatest_values(["order_num", "product_number"], latest)
+        lines = lines.select("*", "latest.*").drop("latest")
+        if not self._tables[FACT].version():
+            month = month_number(number_date(F.col(STATE)["sls_order_dt"]))
+            lines = lines.withColumn("month", month).hint("rebalance", "month")
         carried = ("product_number", STATE, _REMOVED_AT, "cancelled_at")
-        fact = catalog.build_fact(lines, keys, catalog.with_order_keys(orders, keys), *carried)
+        fact = catalog.as_fact(with_details(lines), *carried)
         absent = _is_absent(STATE, F.greatest(_REMOVED_AT, "cancelled_at"))
         return with_load_date(fact).withColumn(_ABSENT, absent).drop("cancelled_at")
 

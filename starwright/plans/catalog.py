@@ -129,7 +129,12 @@ def with_line_keys(lines: DataFrame, keys: Tables, orders: DataFrame | None = No
 
 def build_fact(lines: DataFrame, keys: Tables, orders: DataFrame, *carried: str) -> DataFrame:
     """One fact row per cleaned order line, given ``dimension_keys`` and ``order_keys``."""
-    return with_line_keys(lines, keys, orders).select(
+    return as_fact(with_line_keys(lines, keys, orders), *carried)
+
+
+def as_fact(keyed_lines: DataFrame, *carried: str) -> DataFrame:
+    """Cleaned order lines that have all four surrogates, under the fact's column names."""
+    return keyed_lines.select(
         F.col("order_num").alias("order_number"),
         "product_key",
         "customer_key",

@@ -15,6 +15,7 @@ from starwright.operators.sieve import sift
 from starwright.operators.skew import input_bytes, is_small
 from starwright.sources import files
 from starwright.sources.lake import Lake
+from starwright.sources.scratch import COMPRESSION
 
 _PART, _DELTA = "part", "delta"
 
@@ -73,37 +74,41 @@ class VersionedTable:
         commit = self._commit(version)
         return self._rows(commit, commit.partitions) if commit.version else None
 
-    def merge(self, delivery: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, delivery: DataFrame, batch_id: int | None = None, ready: bool = False) -> None:
         """Upsert the delivery.
 
         A stream passes its ``batch_id``, so that a batch replayed after a stop isn't merged twice.
+        A ``ready`` delivery already has one stored row per key, and is written without a shuffle.
         """
         current = self._commit()
         if batch_id is not None:
             if batch_id <= current.batch_id:
                 return
             current = replace(current, batch_id=batch_id)
+        rows = delivery if ready else self.rule.combine(delivery)
         if not current.version:
-            self._rewrite(current, self.rule.combine(delivery), ())
+            self._rewrite(current, self._placed(rows, gather=not ready), ())
             return
-        current = self._add_delta(current, delivery, kept=current.deltas)
+        current = self._add_delta(current, rows, kept=current.deltas)
         deltas = self._deltas(current)
         if input_bytes(deltas) >= FOLD_AT_SHARE * input_bytes(self._base(current)):
             self.fold()
         elif len(current.deltas) >= MOST_DELTAS:
-            self._add_delta(current, deltas, kept=())
+            self._add_delta(current, self.rule.combine(deltas), kept=())
 
     def fold(self) -> None:
         """Rewrite the partitions that the deltas touch, which spares readers from combining."""
         current = self._commit()
         if current.deltas:
             touched = self._touched(current)
-            self._rewrite(current, self._rows(current, touched), touched)
+            combined, *others = self._merged(current, touched)
+            placed = [self._placed(combined), *(self._placed(o, gather=False) for o in others)]
+            self._rewrite(current, stack(placed), touched)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows at once."""
         current = self._commit()
-        self._rewrite(current, rows, current.partitions)
+        self._rewrite(current, self._placed(rows), current.partitions)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. They may go once nobody reads those."""
@@ -166,31 +171,37 @@ class VersionedTable:
         if self._partition is None:
             return set(commit.partitions)
         deltas = self._deltas(commit)
-        replaced = _by_keys(self._base(commit), deltas.select(*self.rule.key), "left_semi")
+        base, keys = self._base(commit), self._deltas(commit).select(*self.rule.key)
+        if not (is_small(base) or is_small(deltas)):
+            base, _ = sift(base, self._deltas(commit).select(*self.rule.key))
+        replaced = _by_keys(base, keys, "left_semi")
         parts = deltas.union(replaced).select(self._partition).distinct()
         return {f"{_PART}={part}" for (part,) in parts.collect()} & commit.partitions.keys()
 
-    def _add_delta(self, current: _Commit, rows: DataFrame, kept: Sequence[int]) -> _Commit:
-        version, delta = current.version + 1, self.rule.combine(rows)
-        delta.write.mode("overwrite").parquet(f"{self._folder(version)}/{_DELTA}")
+    def _add_delta(self, current: _Commit, delta: DataFrame, kept: Sequence[int]) -> _Commit:
+        version, writer = current.version + 1, delta.write.mode("overwrite")
+        writer.parquet(f"{self._folder(version)}/{_DELTA}", compression=COMPRESSION)
         # A delivery may have wider types than the table, such as fractions for whole amounts.
         schema = self._base(current, ()).unionByName(delta).schema.jsonValue()
         deltas = [*kept, version]
         return self._record(replace(current, version=version, schema=schema, deltas=deltas))
 
-    def _rewrite(self, current: _Commit, rows: DataFrame, replaced: Collection[str]) -> None:
+    def _placed(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Add each row's partition. Gathered by it, each gets few files, a hot one many tasks."""
+        if self._partition is None:
+            return rows.withColumn(_PART, F.lit(0))
+        placed = rows.withColumn(_PART, self._partition)
+        return placed.hint("rebalance", _PART) if gather else placed
+
+    def _rewrite(self, current: _Commit, placed: DataFrame, replaced: Collection[str]) -> None:
         """Write the next version, over whatever a stopped merge left there, and make it current."""
         version = current.version + 1
-        if self._partition is None:
-            placed = rows.withColumn(_PART, F.lit(0))
-        else:
-            # Gathered by partition, each gets few files and a hot one many tasks.
-            placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(_PART).parquet(self._folder(version))
+        writer.partitionBy(_PART).parquet(self._folder(version), compression=COMPRESSION)
         kept = {part: held for part, held in current.partitions.items() if part not in replaced}
         partitions = kept | dict.fromkeys(self._contents(version), version)
-        self._record(_Commit(version, current.batch_id, rows.schema.jsonValue(), partitions))
+        schema = placed.drop(_PART).schema.jsonValue()
+        self._record(_Commit(version, current.batch_id, schema, partitions))
 
 
 def _by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

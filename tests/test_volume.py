@@ -2,10 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from starwright.incremental.star import CurrentStar
 from starwright.operators import sieve, sizing
 from starwright.sources import versioned
 from starwright.sources.lake import SILVER, Lake
-from tests.support import bag
+from starwright.sources.tables import SourceTables
+from tests.shop import clean_shop, line
+from tests.support import bag, write_sources
 
 
 def test_reading_past_a_large_delta_combines_only_rows_near_its_keys(shuffling, tmp_path):
@@ -38,3 +41,32 @@ def test_more_rows_get_more_tasks_for_the_length_of_a_block(shuffling):
         with sizing.sized_tasks(shuffling.range(count)):
             assert shuffling.conf.get("spark.sql.shuffle.partitions") == partitions
     assert shuffling.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def shuffled_columns(rows):
+    """The names and types of all columns that pass through a shuffle."""
+    found, nodes = set(), [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found |= {(f.name(), f.dataType().typeName()) for f in node.schema().fields()}
+    return found
+
+
+def test_a_load_shuffles_the_states_of_lines_without_their_details(
+    shuffling, tmp_path, monkeypatch
+):
+    tables, merged, merge = clean_shop(), {}, versioned.VersionedTable.merge
+    tables["crm_sales_details"].append(line("SO2", customer=404, quantity=9))
+
+    def noted(self, delivery, **options):
+        merged[self.path.rpartition("/")[2]] = delivery
+        merge(self, delivery, **options)
+
+    monkeypatch.setattr(versioned.VersionedTable, "merge", noted)
+    current = CurrentStar(Lake(shuffling, tmp_path / "lake"))
+    list(current.loads(SourceTables(shuffling, write_sources(tmp_path / "sources", tables)), []))
+    assert ("sales_amount", "double") not in shuffled_columns(merged["fact_sales"])
+    fact = current.read()["fact_sales"].selectExpr("quantity", "isnull(customer_key)")
+    assert bag(fact) == {(2, False): 1, (3, False): 1, (9, True): 1}
