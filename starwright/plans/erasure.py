@@ -1,7 +1,7 @@
 """Erase deleted customers from stored Bronze, Silver and Gold, while their sales stay.
 
 Each table that holds any of them is written anew, which leaves no older file behind. Its cleaned
-rows are first kept beside it, so that a stop in the middle of that write loses nothing.
+rows are written beside it and then moved in, so that a stop at any point loses nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import finite_number, total, trailing_number, whole_number
 from starwright.operators.frames import stack
 from starwright.operators.joins import lookup
+from starwright.operators.sieve import sift
+from starwright.operators.skew import is_small
 from starwright.plans import gold
 from starwright.plans.silver import load_silver, read_bronze
 from starwright.session import run_together
@@ -23,7 +25,7 @@ from starwright.sources.lake import BRONZE, GOLD, LOAD_ID, SILVER, Lake
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import ARRIVED_AT, DELETIONS, SOURCE_COLUMNS, SourceTables
 
-_ERASING, _COMPLETE = "_erasing", "_COMPLETE.json"
+_ERASING, _COMPLETE, _EMPTIED = "_erasing", "_COMPLETE.json", "_EMPTIED.json"
 
 
 def _as_id(name: str) -> Column:
@@ -89,15 +91,17 @@ def _erase(lake: Lake, holder: Holder, ids: DataFrame) -> DataFrame:
     rows = lake.spark.read.parquet(lake.path(*holder.place), mergeSchema=True)
     listed = ids.toDF("_id").withColumn("_erased", F.lit(True))
     named = rows.withColumn("_id", holder.to_id(holder.column))
-    hits = named.groupBy("_id").count().join(listed, "_id").agg(total("count")).first()[0]
+    concerned, *others = [named] if is_small(ids) else sift(named, ids.toDF("_id"))
+    hits = concerned.groupBy("_id").count().join(listed, "_id").agg(total("count")).first()[0]
     if hits:
-        marked, stays = lookup(named, listed, "_id"), F.col("_erased").isNull()
+        marked = stack([lookup(concerned, listed, "_id"), *others])
+        stays = F.col("_erased").isNull()
         if holder.amount:
             cleaned = marked.withColumn(holder.column, F.when(stays, F.col(holder.column)))
         else:
             cleaned = marked.where(stays)
         draft = _ERASING, "/".join(holder.place)
-        lake.replace(*draft, cleaned.drop("_id", "_erased"))
+        lake.replace(*draft, cleaned.drop("_id", "_erased"), *{LOAD_ID}.intersection(rows.columns))
         files.write_record(lake.spark, f"{lake.path(*draft)}/{_COMPLETE}", {})
         _put_in_place(lake, holder)
 
@@ -113,12 +117,25 @@ def _erase(lake: Lake, holder: Holder, ids: DataFrame) -> DataFrame:
 
 
 def _put_in_place(lake: Lake, holder: Holder) -> None:
-    """Replace the table by its cleaned rows if those are complete, and then empty their folder."""
-    draft = "/".join(holder.place)
+    """Replace the table by its cleaned rows if those are complete, and then empty their folder.
+
+    The table is emptied only once, since after that it may hold the only copy of some rows.
+    """
+    spark, draft = lake.spark, "/".join(holder.place)
+    folder, table = lake.path(_ERASING, draft), lake.path(*holder.place)
     if lake.has(_ERASING, f"{draft}/{_COMPLETE}"):
-        cleaned = lake.read(_ERASING, draft)
-        lake.replace(*holder.place, cleaned, *{LOAD_ID}.intersection(cleaned.columns))
-        lake.replace(_ERASING, draft, lake.read(*holder.place, cleaned.schema).limit(0))
+        _empty(lake, *holder.place)
+        files.move(spark, f"{folder}/{_COMPLETE}", f"{folder}/{_EMPTIED}")
+    if lake.has(_ERASING, f"{draft}/{_EMPTIED}"):
+        for name in files.list_names(spark, folder):
+            if not name.startswith(("_", ".")):
+                files.move(spark, f"{folder}/{name}", f"{table}/{name}")
+        _empty(lake, _ERASING, draft)
+
+
+def _empty(lake: Lake, layer: str, table: str) -> None:
+    """Replace the table by one without partitions, which has no data file at all."""
+    lake.replace(layer, table, lake.spark.range(0).withColumn(LOAD_ID, F.lit(0)), LOAD_ID)
 
 
 def customer_erasure(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starwright.sources import files
-from starwright.sources.scratch import scratch_folder
+from starwright.sources.scratch import COMPRESSION, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +56,7 @@ class Lake:
         """Replace the table in full."""
         log.info("Writing %s", self.path(layer, table))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = writer.option("compression", COMPRESSION)
         writer.parquet(self.path(layer, table), partitionBy=list(partition_by) or None)
         return self.read(layer, table, rows.schema)
 
@@ -80,7 +81,8 @@ class Lake:
             # Beside a partition folder, readers would overlook the files of a full load.
             if self.has(layer, f"{table}/_SUCCESS") and self._has_own_files(layer, table):
                 raise ValueError(f"{self.path(layer, table)} was loaded in full and can't grow")
-            rows.write.mode("overwrite").parquet(f"{self.path(layer, table)}/{LOAD_ID}={load_id}")
+            folder = f"{self.path(layer, table)}/{LOAD_ID}={load_id}"
+            rows.write.mode("overwrite").parquet(folder, compression=COMPRESSION)
             return
         (
             # Rebalancing merges small partitions into few files and splits those that are hot.
@@ -90,7 +92,7 @@ class Lake:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if start_over else "dynamic")
             .partitionBy(partition_by, LOAD_ID)
-            .parquet(self.path(layer, table))
+            .parquet(self.path(layer, table), compression=COMPRESSION)
         )
 
     def _has_own_files(self, layer: str, table: str) -> bool:

@@ -1,14 +1,17 @@
 """How much is shuffled, written and held by one task. All rows are made up for the tests."""
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starwright.incremental.star import CurrentStar
 from starwright.operators import sieve, sizing
-from starwright.sources import versioned
+from starwright.plans.erasure import customer_erasure
+from starwright.sources import files, versioned
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import SourceTables
-from tests.shop import clean_shop, line
-from tests.support import bag, write_sources
+from tests.shop import MONDAY, clean_shop, line
+from tests.support import bag, data_files, write_sources
 
 
 def test_reading_past_a_large_delta_combines_only_rows_near_its_keys(shuffling, tmp_path):
@@ -70,3 +73,25 @@ def test_a_load_shuffles_the_states_of_lines_without_their_details(
     assert ("sales_amount", "double") not in shuffled_columns(merged["fact_sales"])
     fact = current.read()["fact_sales"].selectExpr("quantity", "isnull(customer_key)")
     assert bag(fact) == {(2, False): 1, (3, False): 1, (9, True): 1}
+
+
+def test_erased_tables_are_written_once_and_a_stop_while_moving_loses_nothing(
+    shuffling, tmp_path, monkeypatch
+):
+    sources = write_sources(tmp_path / "in", clean_shop() | {"crm_cust_deletions": [(2, MONDAY)]})
+    lake, moved, move = Lake(shuffling, tmp_path / "lake"), [], files.move
+
+    def move_and_die(spark, path, new_path):
+        move(spark, path, new_path)
+        if new_path.startswith(lake.path(SILVER, "sales")):
+            moved.append(new_path)
+            raise TimeoutError
+
+    with monkeypatch.context() as patched, pytest.raises(TimeoutError):
+        patched.setattr(files, "move", move_and_die)
+        customer_erasure(shuffling, sources, lake.root)
+    resumed = customer_erasure(shuffling, sources, lake.root).dropna()
+    assert bag(resumed.select("row_count", "amount_total")) == {(3, 35.0): 3}
+    assert bag(lake.read(SILVER, "sales").select("customer_id")) == {(1,): 2, (None,): 1}
+    assert moved[0] in data_files(lake.root)
+    assert "'C2'" not in str([pq.read_table(path).to_pylist() for path in data_files(lake.root)])
