@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import lookup
+from starwright.operators.sizing import sized_tasks
 from starwright.plans.catalog import build_dimension
+from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
 # Every fifth labelled product is held out, to show how good the suggestions are.
@@ -15,6 +17,9 @@ HOLD_OUT_EVERY = 5
 # A word counts as if it had also been seen this often without pointing to any category.
 SCEPTICISM = 2.0
 
+# A task holds a sum for each of its products and each category that their words vote for.
+PRODUCTS_PER_TASK = 50_000
+
 
 def _words(products: DataFrame, *keep: str) -> DataFrame:
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -44,9 +49,14 @@ def suggest_categories(products: DataFrame, labelled: DataFrame) -> DataFrame:
 
     A name without any known word gets the commonest category.
     """
+    with sized_tasks(labelled):
+        votes = materialize(learn_word_votes(labelled))
     winners = (
-        lookup(_words(products, "product_number"), learn_word_votes(labelled), "word")
-        .select("product_number", F.inline("votes"))
+        lookup(_words(products, "product_number"), votes, "word")
+        .repartition(products.count() // PRODUCTS_PER_TASK + 1, "product_number")
+        # A plain inline makes the join an inner one, for which Spark may broadcast all the words.
+        .select("product_number", F.inline_outer("votes"))
+        .where(F.col("vote").isNotNull())
         .groupBy("product_number", "category")
         .agg((-F.sum("vote")).alias("rank"))
         .groupBy("product_number")
@@ -65,8 +75,10 @@ def learn_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(F.col("product_key") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    products = build_dimension(SourceTables(spark, source_dir), "dim_products").select(
-        "product_number", "product_name", "category", role.alias("data_role")
-    )
+    sources = SourceTables(spark, source_dir)
+    with sized_tasks(sources["crm_prd_info"]):
+        products = build_dimension(sources, "dim_products").select(
+            "product_number", "product_name", "category", role.alias("data_role")
+        )
     training = products.where(F.col("data_role") == "train")
     return suggest_categories(products, training).drop("product_name")

@@ -1,17 +1,20 @@
 """How much is shuffled, written and held by one task. All rows are made up for the tests."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starwright.incremental.star import CurrentStar
+from starwright.learning.categories import suggest_categories
 from starwright.operators import sieve, sizing
 from starwright.plans.erasure import customer_erasure
 from starwright.sources import files, versioned
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import SourceTables
 from tests.shop import MONDAY, clean_shop, line
-from tests.support import bag, data_files, write_sources
+from tests.support import bag, data_files, frame, plan_of, write_sources
 
 
 def test_reading_past_a_large_delta_combines_only_rows_near_its_keys(shuffling, tmp_path):
@@ -95,3 +98,11 @@ def test_erased_tables_are_written_once_and_a_stop_while_moving_loses_nothing(
     assert bag(lake.read(SILVER, "sales").select("customer_id")) == {(1,): 2, (None,): 1}
     assert moved[0] in data_files(lake.root)
     assert "'C2'" not in str([pq.read_table(path).to_pylist() for path in data_files(lake.root)])
+
+
+def test_the_votes_for_many_products_are_added_up_in_several_tasks(spark):
+    labelled = frame(spark, "product_name string, category string", [("pan", "K"), ("hoe", "G")])
+    products = spark.range(120_000).selectExpr("id AS product_number", "'red pan' AS product_name")
+    result = suggest_categories(products, labelled)
+    assert re.search(r"hashpartitioning\(product_number#\w+, 3\)", plan_of(result))
+    assert bag(result.groupBy("predicted_category").count()) == {("K", 120_000): 1}
