@@ -1,15 +1,20 @@
 """How much is shuffled, written and held by one task. All rows are made up for the tests."""
 
 import re
+from collections import Counter
+from datetime import date
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.incremental import sales
 from starwright.incremental.star import CurrentStar
 from starwright.learning.categories import suggest_categories
 from starwright.operators import sieve, sizing
 from starwright.plans.erasure import customer_erasure
+from starwright.plans.transit import in_transit
 from starwright.sources import files, versioned
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import SourceTables
@@ -106,3 +111,30 @@ def test_the_votes_for_many_products_are_added_up_in_several_tasks(spark):
     result = suggest_categories(products, labelled)
     assert re.search(r"hashpartitioning\(product_number#\w+, 3\)", plan_of(result))
     assert bag(result.groupBy("predicted_category").count()) == {("K", 120_000): 1}
+
+
+def test_lines_come_out_of_transit_exactly_as_they_went_in(spark):
+    days = [None, date(1900, 1, 1), date(9999, 12, 31)]
+    money = [None, 0.0, -0.0, 0.1, -0.2, float("nan"), float("inf")]
+    schema = (
+        "order_date date, ship_date date, due_date date, "
+        "quantity int, price double, sales_amount double"
+    )
+    lines = frame(spark, schema, list(product(days, days, days, [None, 0, -2], money, money)))
+    arrived = in_transit(lines, lambda rows: rows.repartition(2)).select(lines.columns)
+    assert arrived.dtypes == lines.dtypes
+    assert Counter(map(repr, arrived.collect())) == Counter(map(repr, lines.collect()))
+
+
+def test_a_month_refresh_takes_as_many_tasks_as_its_lines_need(spark, tmp_path, monkeypatch):
+    sources, used, refresh = write_sources(tmp_path, clean_shop()), set(), sales.refresh_fact
+
+    def noted(*arguments):
+        used.add(spark.conf.get("spark.sql.shuffle.partitions"))
+        refresh(*arguments)
+
+    stored_bytes = (tmp_path / "crm_sales_details.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_PARTITION", stored_bytes / 4.5)
+    monkeypatch.setattr(sales, "refresh_fact", noted)
+    assert bag(sales.fact_month_refresh(spark, sources).select("line_count")) == {(2,): 1, (1,): 1}
+    assert used == {"5"}
