@@ -9,6 +9,7 @@ from starwright.functions.numbers import total
 from starwright.functions.text import non_empty
 from starwright.operators.joins import lookup
 from starwright.operators.pairs import frequent_pairs
+from starwright.operators.sizing import sized_tasks
 from starwright.operators.skew import KeyProbe
 from starwright.plans.products import with_valid_version
 from starwright.reports.inputs import report_inputs
@@ -16,6 +17,9 @@ from starwright.reports.lines import order_lines, summed
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import SourceTables
 
+# Lines turn into several pairs each, so a task that pairs them up gets that many times fewer.
+PAIRING_GROWTH = 4
+
 
 def product_margins(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """Sales, cost and margin per product, given the CRM's raw product versions.
@@ -65,12 +69,17 @@ def bought_together(lines: DataFrame, min_orders: int) -> DataFrame:
 
     ``lift`` says how many times more often they meet than if they were bought independently.
     """
+    with sized_tasks(lines, PAIRING_GROWTH):
+        return materialize(_pairs_with_lift(lines, min_orders))
+
+
+def _pairs_with_lift(lines: DataFrame, min_orders: int) -> DataFrame:
     keys = lines.select(non_empty("order_num"), non_empty("product_key")).toDF("basket", "item")
     items = materialize(keys.dropna().distinct())
     pairs = result = materialize(
         frequent_pairs(items, min_orders).toDF("product_a", "product_b", "pair_orders")
     )
-    orders_per_product = items.groupBy("item").count()
+    orders_per_product = materialize(items.groupBy("item").count())
     probe = KeyProbe(pairs, "product_a", "product_b")
     for side in ("a", "b"):
         counts = orders_per_product.toDF(f"product_{side}", f"orders_{side}")

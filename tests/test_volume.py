@@ -15,6 +15,7 @@ from starwright.learning.categories import suggest_categories
 from starwright.operators import sieve, sizing
 from starwright.plans.erasure import customer_erasure
 from starwright.plans.transit import in_transit
+from starwright.reports import products as product_reports
 from starwright.sources import files, versioned
 from starwright.sources.lake import SILVER, Lake
 from starwright.sources.tables import SourceTables
@@ -138,3 +139,19 @@ def test_a_month_refresh_takes_as_many_tasks_as_its_lines_need(spark, tmp_path,
     monkeypatch.setattr(sales, "refresh_fact", noted)
     assert bag(sales.fact_month_refresh(spark, sources).select("line_count")) == {(2,): 1, (1,): 1}
     assert used == {"5"}
+
+
+def test_pairing_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    used, pair_up = [], product_reports.frequent_pairs
+
+    def noted(*arguments):
+        used.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return pair_up(*arguments)
+
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_PARTITION", 800)
+    monkeypatch.setattr(product_reports, "frequent_pairs", noted)
+    for orders in (50, 150):
+        lines = spark.range(2 * orders).selectExpr("string(id DIV 2)", "string(id % 2)")
+        pairs = product_reports.bought_together(lines.toDF("order_num", "product_key"), 3)
+        assert bag(pairs) == {("0", "1", orders, orders, orders, 1.0): 1}
+    assert used == ["4", "12"]
