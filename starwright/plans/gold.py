@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import total
 from starwright.operators.frames import stack
 from starwright.operators.joins import fan_out, lookup
+from starwright.operators.sizing import sized_tasks
 from starwright.operators.skew import is_small
 from starwright.plans.generations import FACT, STAMP, stamp_fact, verify_star
 from starwright.plans.silver import build_entity, build_silver, load_silver, read_bronze
+from starwright.plans.transit import in_transit
 from starwright.session import run_together
 from starwright.sources.lake import GOLD, Lake
 from starwright.sources.scratch import materialize
@@ -137,7 +139,8 @@ def build_fact(
         "customer_id": [keys("dim_customers")],
         "product_key": [keys("dim_products")],
     }
-    fact = fan_out(silver["sales"].select(*matches, *details), matches)
+    lines = silver["sales"].select(*matches, *details)
+    fact = in_transit(lines, lambda rows: fan_out(rows, matches))
     surrogates = (F.col(d.surrogate).alias(d.fact_key) for d in DIMENSIONS.values())
     source_ids = (F.col(carried).alias(name) for name, carried in ids.items())
     return fact.select("order_num", *surrogates, *details, *source_ids)
@@ -159,6 +162,12 @@ def store_fact(lake: Lake, fact: DataFrame, dimensions: Tables) -> DataFrame:
     return stored
 
 
+def load_fact(lake: Lake, silver: Tables, dimensions: Tables) -> DataFrame:
+    """Build the fact from the stored dimensions, replace it, and return it as stored."""
+    with sized_tasks(silver["sales"]):
+        return store_fact(lake, build_fact(silver, dimensions), dimensions)
+
+
 def restamp_fact(lake: Lake) -> None:
     """Stamp a fact that was rewritten in step with the stored dimensions, and so lost its stamp."""
     if not (lake.temporary or lake.has(GOLD, f"{FACT}/{STAMP}")):
@@ -168,7 +177,7 @@ def restamp_fact(lake: Lake) -> None:
 def load_gold(silver: Tables, lake: Lake) -> Tables:
     """Replace the whole star in the lake and return it as stored."""
     dimensions = load_dimensions(silver, lake)
-    return {**dimensions, FACT: store_fact(lake, build_fact(silver, dimensions), dimensions)}
+    return {**dimensions, FACT: load_fact(lake, silver, dimensions)}
 
 
 def read_star(lake: Lake, layer: str = GOLD) -> Tables:

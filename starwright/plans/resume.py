@@ -17,8 +17,7 @@ from starwright.plans.gold import (
     FACT,
     STAR_TABLES,
     build_dimension,
-    build_fact,
-    store_fact,
+    load_fact,
 )
 from starwright.plans.silver import ENTITIES, build_entity
 from starwright.session import run_together
@@ -59,7 +58,7 @@ class LoadAttempt:
             return lake.replace(GOLD, name, build_dimension(silver[DIMENSIONS[name].entity], name))
 
         def fact(_: str) -> DataFrame:
-            return store_fact(lake, build_fact(silver, dimensions), dimensions)
+            return load_fact(lake, silver, dimensions)
 
         silver = run_together(lake.spark, lambda name: self._finish(name, (), entity), ENTITIES)
         dimensions = run_together(

@@ -13,7 +13,9 @@ from starwright.incremental import sales
 from starwright.incremental.star import CurrentStar
 from starwright.learning.categories import suggest_categories
 from starwright.operators import sieve, sizing
+from starwright.plans import gold
 from starwright.plans.erasure import customer_erasure
+from starwright.plans.silver import build_silver
 from starwright.plans.transit import in_transit
 from starwright.reports import products as product_reports
 from starwright.sources import files, versioned
@@ -155,3 +157,13 @@ def test_pairing_takes_more_tasks_for_more_lines(spark, monkeypatch):
         pairs = product_reports.bought_together(lines.toDF("order_num", "product_key"), 3)
         assert bag(pairs) == {("0", "1", orders, orders, orders, 1.0): 1}
     assert used == ["4", "12"]
+
+
+def test_the_fact_is_shuffled_and_stored_in_compact_form(shuffling, tmp_path):
+    silver = build_silver(SourceTables(shuffling, write_sources(tmp_path / "in", clean_shop())))
+    lake = Lake(shuffling, tmp_path / "lake")
+    star = gold.load_gold(silver, lake)
+    assert ("due_date", "integer") in shuffled_columns(gold.build_fact(silver, star))
+    assert ("due_date", "date") in star[gold.FACT].dtypes
+    filled = [file for file in map(pq.read_metadata, data_files(lake.root)) if file.num_rows]
+    assert {file.row_group(0).column(0).compression for file in filled} == {"ZSTD"}
