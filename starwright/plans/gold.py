@@ -6,7 +6,7 @@ carry it. ``quality.audits`` measures that effect; ``plans.catalog`` builds a st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from starwright.plans.silver import build_entity, build_silver, load_silver, rea
 from starwright.plans.transit import in_transit
 from starwright.session import run_together
 from starwright.sources.lake import GOLD, Lake
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import COMPRESSION, materialize
 from starwright.sources.tables import SourceTables, Tables
 
 
@@ -114,18 +114,21 @@ def build_dimension(entity_rows: DataFrame, name: str) -> DataFrame:
 
 
 def build_fact(
-    silver: Tables, dimensions: Tables, details: Sequence[str] = LINE_DETAILS, traced: bool = False
+    silver: Tables,
+    dimensions: Tables,
+    details: Sequence[str] = LINE_DETAILS,
+    traced: Collection[str] = (),
 ) -> DataFrame:
     """Order lines with the surrogates of the stored dimensions, null where nothing matches.
 
-    Only the lines' ``details`` go through the joins. A ``traced`` fact also has the source id of
-    each dimension row that it points to.
+    Only the lines' ``details`` go through the joins. Of each dimension that is named in
+    ``traced``, the fact also has the source id of the row that it points to.
     """
-    ids = {d.source_id: f"_{d.source_id}" for d in DIMENSIONS.values() if traced}
+    ids = {d.source_id: f"_{d.source_id}" for name, d in DIMENSIONS.items() if name in traced}
 
     def keys(name: str) -> DataFrame:
         d = DIMENSIONS[name]
-        carried = [F.col(d.source_id).alias(ids[d.source_id])] if traced else []
+        carried = [F.col(d.source_id).alias(ids[d.source_id])] if name in traced else []
         return dimensions[name].select(d.matched_on, d.surrogate, *carried)
 
     by_order = [
@@ -236,14 +239,17 @@ def gold_fact_sales(spark: SparkSession, source_dir: str, lake_dir: str | None =
 def _store_and_trace(lake: Lake, silver: Tables, dimensions: Tables) -> DataFrame:
     """The multiplied fact is never shuffled again: its ids are broadcast to it, or come along."""
     ids = [dimension.source_id for dimension in DIMENSIONS.values()]
-    if not all(map(is_small, dimensions.values())):
-        traced = materialize(build_fact(silver, dimensions, traced=True))
-        store_fact(lake, traced.drop(*ids), dimensions)
-        return traced
-    fact = traced = store_fact(lake, build_fact(silver, dimensions), dimensions)
+    large = {name: d.source_id for name, d in DIMENSIONS.items() if not is_small(dimensions[name])}
+    if large:
+        with sized_tasks(silver["sales"]):
+            traced = materialize(build_fact(silver, dimensions, traced=large), COMPRESSION)
+            fact = store_fact(lake, traced.drop(*large.values()), dimensions)
+    else:
+        fact = traced = load_fact(lake, silver, dimensions)
     for name, d in DIMENSIONS.items():
-        known = dimensions[name].select(F.col(d.surrogate).alias(d.fact_key), d.source_id)
-        traced = lookup(traced, known, d.fact_key)
+        if name not in large:
+            known = dimensions[name].select(F.col(d.surrogate).alias(d.fact_key), d.source_id)
+            traced = lookup(traced, known, d.fact_key)
     return traced.select(*fact.columns, *ids)
 
 

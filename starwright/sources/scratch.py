@@ -26,12 +26,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared or f"file://{tempfile.gettempdir()}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and continue from the written copy.
 
     This cuts the lineage, freezes generated values and gives later joins the true size to plan by.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

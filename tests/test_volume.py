@@ -167,3 +167,19 @@ def test_the_fact_is_shuffled_and_stored_in_compact_form(shuffling, tmp_path):
     assert ("due_date", "date") in star[gold.FACT].dtypes
     filled = [file for file in map(pq.read_metadata, data_files(lake.root)) if file.num_rows]
     assert {file.row_group(0).column(0).compression for file in filled} == {"ZSTD"}
+
+
+def test_only_the_ids_of_large_dimensions_travel_with_the_fact(spark, tmp_path, monkeypatch):
+    carried, materialize = set(), gold.materialize
+
+    def noted(rows, *options):
+        carried.update(name for name in rows.columns if name.endswith("_id"))
+        return materialize(rows, *options)
+
+    monkeypatch.setattr(gold, "is_small", lambda rows: "customer_sk" not in rows.columns)
+    monkeypatch.setattr(gold, "materialize", noted)
+    fact = gold.gold_fact_sales(spark, write_sources(tmp_path, clean_shop()))
+    assert carried == {"customer_id"}
+    assert bag(fact.select(fact.columns[-4:])) == Counter(
+        [(1, 1, "R1", None), (1, 2, "R1", None), (2, 1, None, "D1")]
+    )
